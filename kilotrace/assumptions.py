@@ -42,3 +42,7 @@ class Assumptions:
     mode_categories: Mapping[str, str] = field(default_factory=MODE_CATEGORIES.copy)
     emission_factors: Mapping[str, float] = field(default_factory=EMISSION_FACTORS.copy)
     diary_days: int = 7
+
+    @property
+    def categories(self) -> list[str]:
+        return sorted(set(self.mode_categories.values()))

@@ -15,7 +15,6 @@ DAY_S = 86400
 
 # A Monday at midnight before every valid time, so counts from it are never negative.
 _ORIGIN = "TIMESTAMP_NTZ '0001-01-01 00:00:00'"
-_UNIX_EPOCH_S = 719162 * DAY_S
 
 
 def seconds_between(start: ColumnOrName, end: ColumnOrName) -> Column:
@@ -47,11 +46,14 @@ def week_start(time: ColumnOrName) -> Column:
     return F.trunc(F.to_date(time), "week")
 
 
-def as_instant(time: ColumnOrName) -> Column:
-    """Read a wall-clock time as UTC, to the second. Watermarks accept only instants."""
-    return F.timestamp_seconds(second_number(time) - _UNIX_EPOCH_S)
+def as_event_time(time: ColumnOrName) -> Column:
+    """A wall-clock time, to the second, in the form that a watermark needs.
 
+    Watermarks accept only zoned timestamps and drop anything before 1970, so the year 1 is put there.
+    """
+    return F.timestamp_seconds(second_number(time))
 
-def as_wall_clock(instant: ColumnOrName) -> Column:
-    """The inverse of :func:`as_instant`."""
-    return add_seconds(F.expr(_ORIGIN), F.unix_seconds(instant) + _UNIX_EPOCH_S)
+
+def from_event_time(event_time: ColumnOrName) -> Column:
+    """The inverse of :func:`as_event_time`."""
+    return period_start(F.unix_seconds(event_time), 1)

@@ -1,6 +1,6 @@
 """Small helpers shared by the other expressions."""
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -33,6 +33,11 @@ def sums(*names: str) -> list[Column]:
     return [F.expr(f"sum(`{name}`) AS `{name}`") for name in names]
 
 
+def doubles(values: Iterable[float]) -> str:
+    """An array of numbers as SQL text, to full precision."""
+    return f"array({', '.join(f'{float(value)!r}D' for value in values)})"
+
+
 def lookup(key: ColumnOrName, table: Mapping[str, object]) -> Column:
     """The value of ``key`` in a small constant table; null if it is not listed."""
     entries = F.create_map(*(F.lit(item) for entry in table.items() for item in entry))

@@ -38,6 +38,16 @@ def grid_cell(
     ]
 
 
+def cell_key(cell_y: ColumnOrName, cell_x: ColumnOrName) -> Column:
+    """A cell as one number, for use as a graph node. Keys sort by ``cell_y``, then ``cell_x``."""
+    return F.shiftleft(as_column(cell_y).cast("long"), 32) + as_column(cell_x) + 2**31
+
+
+def cell_of_key(key: str, name: str = "cell") -> list[Column]:
+    """The columns ``<name>_y`` and ``<name>_x`` of a :func:`cell_key`."""
+    return [F.expr(f"int({key} >> 32) AS {name}_y"), F.expr(f"int(({key} & {2**32 - 1}) - {2**31}) AS {name}_x")]
+
+
 def cartesian_km(lat: ColumnOrName, lon: ColumnOrName) -> list[Column]:
     """Earth-centred x, y and z.
 

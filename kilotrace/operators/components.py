@@ -24,12 +24,12 @@ def connected_components(edges: DataFrame, single_task_edges: int = SINGLE_TASK_
     while edges.count() > single_task_edges:
         leaders = scratch_table(_choose_leaders(edges, seed=len(contractions)))
         contractions.append(leaders)
-        edges = scratch_table(_simplify(_relabel(_relabel(edges, "source", leaders), "target", leaders)))
+        edges = scratch_table(_simplify(relabel(relabel(edges, "source", leaders), "target", leaders)))
 
     node_type = edges.schema["source"].dataType.simpleString()
     labels = edges.coalesce(1).mapInArrow(label_components, f"node {node_type}, component {node_type}")
     for leaders in reversed(contractions):
-        labels = scratch_table(_relabel(leaders, "component", labels))
+        labels = scratch_table(relabel(leaders, "component", labels))
     return labels
 
 
@@ -44,7 +44,7 @@ def _choose_leaders(edges: DataFrame, seed: int) -> DataFrame:
     return offers.groupBy("node").agg(F.min("offer")["node"].alias("component"))
 
 
-def _relabel(frame: DataFrame, column: str, labels: DataFrame) -> DataFrame:
+def relabel(frame: DataFrame, column: str, labels: DataFrame) -> DataFrame:
     """Replace the nodes in ``column`` by their component, where they have one."""
     relabelled = lookup_join(frame, labels.toDF(column, "_label"), [column], "left")
     return relabelled.withColumn(column, F.coalesce("_label", column)).drop("_label")

@@ -46,14 +46,9 @@ def near_pairs(rows: DataFrame, reaches: Sequence[Reach], keys: Sequence[str] =
 
 
 def tight_cell(reaches: Sequence[Reach]) -> Column:
-    """A grid cell so small that any two rows in it are within every reach of each other."""
-    return F.array(
-        *(
-            F.expr(f"floor({axis} / {reach.limit / _MARGIN / len(reach.axes) ** 0.5}D)")
-            for reach in reaches
-            for axis in reach.axes
-        )
-    )
+    """The name of a grid cell so small that any two rows in it are within every reach of each other."""
+    indexes = [f"floor({axis} / {limit / _MARGIN / len(axes) ** 0.5}D)" for axes, limit in reaches for axis in axes]
+    return F.expr(f"concat_ws(',', {', '.join(indexes)})")
 
 
 def link_clusters(

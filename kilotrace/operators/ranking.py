@@ -63,6 +63,11 @@ def _weight_before(window: WindowSpec) -> Column:
     return F.coalesce(F.sum("_weight").over(window.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
 
 
+def log_block(value: str) -> Column:
+    """A block for :func:`with_running_total` that grows with a non-negative measure of unknown scale."""
+    return F.expr(f"floor(ln(`{value}` + 1e-12) * {_BLOCKS_PER_LOG_UNIT})")
+
+
 def value_ranks(frame: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
     """Exact ranks of a non-negative measure, with one row per key and distinct value.
 
@@ -70,8 +75,7 @@ def value_ranks(frame: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
     Equal values are counted before the shuffle, so a mass of zeros is one row.
     """
     counted = frame.groupBy(*keys, value).agg(F.count("*").alias("copies"))
-    block = F.expr(f"floor(ln(`{value}` + 1e-12) * {_BLOCKS_PER_LOG_UNIT})")
-    return with_running_total(counted, keys, [value], block, F.col("copies"))
+    return with_running_total(counted, keys, [value], log_block(value), F.col("copies"))
 
 
 def split_ranks(ranks: DataFrame, parts: Column) -> DataFrame:

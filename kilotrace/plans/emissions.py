@@ -2,7 +2,7 @@
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kilotrace.assumptions import EMISSION_FACTORS, Assumptions
@@ -34,6 +34,7 @@ METRICS = (
     "avg_trip_distance_km",
     "co2_g_per_km",
 )
+METRICS_SCHEMA = ", ".join(f"{name} {'bigint' if name == 'total_trips_week' else 'double'}" for name in METRICS)
 
 
 def with_previous_point(trip_fixes: DataFrame) -> DataFrame:
@@ -92,12 +93,12 @@ def stretches_of_matched(
     return trip_stretches(summarize_trip_slices(fixes_of_matched(matched)), factors)
 
 
-def summarize_trips(stretches: DataFrame) -> DataFrame:
+def summarize_trips(stretches: DataFrame, *extra: Column) -> DataFrame:
     """Distance and CO2 per trip and labels, from stretches or segments. A trip that never moves has no row."""
     return (
         filter_moving_segments(stretches)
         .groupBy(*TRIP, *TRIP_LABELS)
-        .agg(F.expr("sum(distance_km) AS trip_distance_km"), F.expr("sum(co2_g) AS trip_co2_g"))
+        .agg(F.expr("sum(distance_km) AS trip_distance_km"), F.expr("sum(co2_g) AS trip_co2_g"), *extra)
     )
 
 
@@ -126,6 +127,12 @@ def person_metrics(trip_emissions: DataFrame, days: int = 7) -> DataFrame:
     return with_derived_metrics(summarize_persons(trip_emissions), days).select("id", *METRICS)
 
 
+def metrics_of_slices(summaries: DataFrame, assumptions: Assumptions = Assumptions()) -> DataFrame:
+    """The metrics of the people in ``summaries``, which must hold all the slices of their trips."""
+    stretches = trip_stretches(summaries, assumptions.emission_factors)
+    return person_metrics(summarize_trips(stretches), assumptions.diary_days)
+
+
 def zero_fill_metrics(profiles: DataFrame) -> DataFrame:
     return profiles.withColumns({name: F.coalesce(name, F.lit(0)) for name in METRICS})
 

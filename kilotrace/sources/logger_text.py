@@ -13,11 +13,12 @@ LOGGER_HEADERS = {
     "speed": "SPEED",
     "valid": "VALID",
 }
+_BYTE_ORDER_MARK = r"\A\x{FEFF}"
 
 
 def header_layout(header: ColumnOrName) -> Column:
     """A struct with the ``width`` of a header line and each column's position in it, from 1; 0 if absent."""
-    names = F.split(F.regexp_replace(header, r"\A﻿", ""), ",")
+    names = F.split(F.regexp_replace(header, _BYTE_ORDER_MARK, ""), ",")
     positions = [F.array_position(names, title).cast("int").alias(name) for name, title in LOGGER_HEADERS.items()]
     return F.struct(F.size(names).alias("width"), *positions)
 

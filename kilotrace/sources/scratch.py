@@ -27,6 +27,11 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return f"{scratch_root(spark)}/{purpose}-{uuid.uuid4().hex[:12]}"
 
 
+def output_folder(spark: SparkSession, output_dir: str | None) -> str:
+    """Where a job writes: the folder that the caller chose, or else a new one in the working space."""
+    return str(output_dir) if output_dir else scratch_folder(spark, "output")
+
+
 def checkpoint(frame: DataFrame) -> DataFrame:
     """Compute a frame now and keep it, for a result that several later steps read."""
     scratch_root(frame.sparkSession)
