@@ -46,10 +46,11 @@ def _transfers(edges: DataFrame, nodes: DataFrame, count: int) -> DataFrame:
         "source", "target AS node", "weight / out_weight AS share"
     )
     from_pool = nodes.selectExpr("NULL AS source", "node", f"{1 / count}D AS share")
-    # Whatever reaches a dead end also reaches the pool.
+    # Whatever reaches a dead end also reaches the pool. The pool always feeds itself, so its row never vanishes.
     return (
         lookup_join(along_edges.union(from_pool), nodes, ["node"])
-        .selectExpr("source", "explode(IF(out_weight = 0, array(node, NULL), array(node))) AS node", "share")
+        .selectExpr("source", "stack(2, node, share, NULL, IF(out_weight = 0, share, 0)) AS (node, share)")
+        .where("share > 0 OR source IS NULL")
         .groupBy("source", "node")
         .agg(F.expr("sum(share) AS share"))
     )

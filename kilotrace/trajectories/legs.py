@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from kilotrace.assumptions import Assumptions
 from kilotrace.functions.clock import HOUR_S, seconds_between
-from kilotrace.functions.columns import lookup, sums
+from kilotrace.functions.columns import lookup, sums, with_column_once
 from kilotrace.functions.modes import LEG_MODES, emission_factor, filled_slots, mode_category
 from kilotrace.operators.joins import lookup_join
 from kilotrace.operators.kernels import align_to_legs
@@ -54,10 +54,10 @@ def trip_leg_emissions(segments: DataFrame, timed_trips: DataFrame, assumptions:
 
     # Student's t with four degrees of freedom: a bus waiting at a stop must not pass for a walk.
     likelihood = "coalesce(-ln(m.spread) - 2.5 * log1p(pow((s.log_speed - m.mean) / m.spread, 2) / 4), 0)"
+    multimodal = tracks.where("trip_complexity = 'Multi'").withColumn("models", F.transform("legs", speed_model))
     return (
-        tracks.where("trip_complexity = 'Multi'")
-        .withColumn("models", F.transform("legs", speed_model))
-        .withColumn("leg", leg_of_each_step(F.expr(f"transform(steps, s -> transform(models, m -> {likelihood}))")))
+        with_column_once(multimodal, "scores", F.expr(f"transform(steps, s -> transform(models, m -> {likelihood}))"))
+        .withColumn("leg", leg_of_each_step("scores"))
         .selectExpr(*TRIP, "legs", "inline(arrays_zip(steps, leg))")
         .selectExpr(*TRIP, "leg + 1 AS leg_no", "legs[leg] AS mode", "steps.*")
         .groupBy(*TRIP, "leg_no", "mode", mode_category("mode", assumptions.mode_categories).alias("category"))

@@ -3,7 +3,7 @@ from pathlib import Path
 
 import pytest
 
-from kilotrace import build_session
+from kilotrace import Study, build_session
 from tests.awkward_study import awkward_tables
 from tests.support import write_tables
 
@@ -42,3 +42,27 @@ def awkward_dir(tmp_path_factory) -> str:
 @pytest.fixture(scope="session")
 def empty_dir(tmp_path_factory) -> str:
     return write_tables(tmp_path_factory.mktemp("empty"))
+
+
+@pytest.fixture
+def configure(spark):
+    """A function that changes session settings for the length of one test."""
+    before = {}
+
+    def change(settings: dict[str, str]) -> None:
+        for key, value in settings.items():
+            before.setdefault(key, spark.conf.get(key, None))
+            spark.conf.set(key, value)
+
+    yield change
+    for key, value in before.items():
+        if value is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, value)
+
+
+@pytest.fixture
+def make_study(spark, tmp_path_factory):
+    """A function that turns lists of raw rows into a study."""
+    return lambda **tables: Study.from_tables(spark, write_tables(tmp_path_factory.mktemp("study"), **tables))
