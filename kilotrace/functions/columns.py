@@ -33,15 +33,20 @@ def sums(*names: str) -> list[Column]:
     return [F.expr(f"sum(`{name}`) AS `{name}`") for name in names]
 
 
-def doubles(values: Iterable[float]) -> str:
-    """An array of numbers as SQL text, to full precision."""
-    return f"array({', '.join(f'{float(value)!r}D' for value in values)})"
+def sql_literal(value: str | float) -> str:
+    """A text or a number as SQL, to full precision."""
+    if isinstance(value, str):
+        return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+    return f"{float(value)!r}D"
 
 
-def lookup(key: ColumnOrName, table: Mapping[str, object]) -> Column:
+def sql_array(values: Iterable[str | float]) -> str:
+    return f"array({', '.join(map(sql_literal, values))})"
+
+
+def lookup(key: ColumnOrName, table: Mapping[str, str | float]) -> Column:
     """The value of ``key`` in a small constant table; null if it is not listed."""
-    entries = F.create_map(*(F.lit(item) for entry in table.items() for item in entry))
-    return F.try_element_at(entries, key)
+    return F.try_element_at(F.expr(f"map_from_arrays({sql_array(table)}, {sql_array(table.values())})"), key)
 
 
 def with_column_once(frame: DataFrame, name: str, value: Column) -> DataFrame:

@@ -20,7 +20,7 @@ def mode_category(mode: ColumnOrName, categories: Mapping[str, str] = MODE_CATEG
 
 def emission_factor(category: ColumnOrName, factors: Mapping[str, float] = EMISSION_FACTORS) -> Column:
     """Grams of CO2 per km; 0 for a null or unlisted category."""
-    return F.coalesce(lookup(category, {name: float(g) for name, g in factors.items()}), F.lit(0.0))
+    return F.coalesce(lookup(category, factors), F.lit(0.0))
 
 
 def filled_slots(slots: Sequence[str] = LEG_MODES) -> Column:
@@ -30,4 +30,4 @@ def filled_slots(slots: Sequence[str] = LEG_MODES) -> Column:
 
 def trip_complexity(slots: Sequence[str] = LEG_CATEGORIES) -> Column:
     """``Multi`` if the slots hold more than one distinct value, otherwise ``Single``."""
-    return F.when(F.size(F.array_distinct(filled_slots(slots))) > 1, "Multi").otherwise("Single")
+    return F.when(F.least(*slots) != F.greatest(*slots), "Multi").otherwise("Single")

@@ -23,7 +23,7 @@ class ProfileStore:
     def initialize(self, study: Study) -> None:
         """Save the metrics of the data as first delivered; an existing store is left alone."""
         if not self._table.exists:
-            profiles = emissions.attach_person_metrics(study.cohort_ids, study.person_metrics)
+            profiles = emissions.build_emission_profiles(study.stretches, study.cohort_ids, study.assumptions.diary_days)
             self._table.commit(
                 profiles.selectExpr("*", "false AS affected", "co2_kg_per_week AS previous_co2_kg_per_week")
             )
@@ -34,7 +34,7 @@ class ProfileStore:
         They are recomputed from all of their raw rows, so the result equals a full rerun however often
         the refresh is repeated. Nobody else's GPS rows are parsed, matched or measured.
         """
-        late_fixes = checkpoint(uploaded_points(study.table("gps_uploads")).select(*points.FIX))
+        late_fixes = checkpoint(uploaded_points(study.table("gps_uploads")).select(*points.FIX).distinct())
         changed = checkpoint(study.table("trip_corrections").select("id").union(late_fixes.select("id")).distinct())
         people = checkpoint(
             self._table.matching(changed, ["id"]).selectExpr("id", "true AS affected", "previous_co2_kg_per_week")
@@ -51,6 +51,6 @@ def _recompute(study: Study, people: DataFrame, late_fixes: DataFrame) -> DataFr
     diary = apply_corrections(study.table("trips"), study.table("trip_corrections"))
     timed = trips.build_timed_trips(diary, people, assumptions.mode_categories)
     their_rows = keep_listed(study.table("gps_points"), people.selectExpr("id || '.csv' AS file_name"), ["file_name"])
-    fixes = points.distinct_fixes(points.valid_points(their_rows).select(*points.FIX).union(late_fixes))
+    fixes = points.thinned_points(their_rows).union(late_fixes)
     summaries = emissions.summarize_trip_slices(matching.fixes_in_trips(fixes, timed))
     return emissions.metrics_of_slices(summaries, assumptions)

@@ -18,7 +18,7 @@ from kilotrace.sources.scratch import checkpoint
 FEATURES = {
     "minutes": "minutes",
     "pace": "pace",
-    "paced_km": "minutes * pace",
+    "paced_km": "paced_km",
     "centres_km": "nanvl(centres_km, NULL)",
     "same_area": "area_o = area_d",
     "multimodal": "trip_complexity = 'Multi'",
@@ -31,6 +31,8 @@ FEATURES = {
 
 # Added before taking logarithms, so that a few metres of jitter do not count as a huge relative error.
 _OFFSET_KM = 0.1
+# A longer declared duration is taken for a slip in the date.
+_MAX_MINUTES = 360
 
 
 def impute_trip_distance(
@@ -38,16 +40,19 @@ def impute_trip_distance(
 ) -> DataFrame:
     """Every trip with ``predicted_km`` from a random forest; null only if there is nothing to learn from.
 
-    The forest learns log distance, so that tracks inflated by GPS jumps do not pull it, from the measured
-    trips of people who are not held out. ``carry`` names further columns of ``facts`` to keep.
+    A first guess is the declared duration at the usual pace of the mode. The forest learns by what factor to
+    correct it, on a log scale so that tracks inflated by GPS jumps do not pull it. Both learn only from
+    people who are not held out. ``carry`` names further columns of ``facts`` to keep.
     """
     trips = checkpoint(_described_trips(facts, cohort, areas))
     kept = [*TRIP, "held_out", "distance_km"]
     rows = checkpoint(
-        lookup_join(trips, _usual_pace(trips), ["main_mode"], "left").select(*kept, *carry, *feature_columns(FEATURES))
+        lookup_join(trips, _usual_pace(trips), ["main_mode"], "left")
+        .withColumn("paced_km", F.expr("coalesce(minutes * pace, usual_km, 1)"))
+        .select(*kept, *carry, *feature_columns(FEATURES))
     )
-    measured = rows.where("distance_km IS NOT NULL")
-    training = training_set(measured.withColumn("label", F.expr(f"double(float(ln(distance_km + {_OFFSET_KM})))")))
+    correction = F.expr(f"double(float(ln((float(distance_km) + {_OFFSET_KM}) / (paced_km + {_OFFSET_KM}))))")
+    training = training_set(rows.where("distance_km IS NOT NULL").withColumn("label", correction))
     if training is None:
         return rows.selectExpr(*kept, "double(NULL) AS predicted_km", *carry)
     stages = [
@@ -57,7 +62,8 @@ def impute_trip_distance(
         ),
     ]
     predicted = Pipeline(stages=stages).fit(training).transform(rows)
-    return predicted.selectExpr(*kept, f"greatest(exp(nanvl(prediction, 0)) - {_OFFSET_KM}, 0) AS predicted_km", *carry)
+    corrected = f"greatest((paced_km + {_OFFSET_KM}) * exp(prediction) - {_OFFSET_KM}, 0)"
+    return predicted.selectExpr(*kept, f"{corrected} AS predicted_km", *carry)
 
 
 def _described_trips(facts: DataFrame, cohort: DataFrame, areas: DataFrame) -> DataFrame:
@@ -66,18 +72,20 @@ def _described_trips(facts: DataFrame, cohort: DataFrame, areas: DataFrame) -> D
     for end in "od":
         centres = areas.selectExpr(f"area_code AS area_{end}", f"centre_lat AS lat_{end}", f"centre_lon AS lon_{end}")
         trips = lookup_join(trips, centres, [f"area_{end}"], "left")
+    minutes = seconds_between("start_ts", "end_ts") / MINUTE_S
     return trips.withColumns(
         {
             "held_out": is_held_out(),
-            "minutes": F.when(F.expr("start_ts < end_ts"), seconds_between("start_ts", "end_ts") / MINUTE_S),
+            "minutes": F.when((minutes > 0) & (minutes <= _MAX_MINUTES), minutes),
             "centres_km": haversine_km("lat_o", "lon_o", "lat_d", "lon_d"),
         }
     )
 
 
 def _usual_pace(trips: DataFrame) -> DataFrame:
-    """The geometric mean of km per declared minute for each mode code, over the training trips."""
-    return trips.where("NOT held_out").groupBy("main_mode").agg(F.expr("exp(avg(ln(distance_km / minutes))) AS pace"))
+    """For each mode code, the geometric means of km per declared minute and of km, over the training trips."""
+    means = ("exp(avg(ln(distance_km / minutes))) AS pace", "exp(avg(ln(distance_km))) AS usual_km")
+    return trips.where("NOT held_out").groupBy("main_mode").agg(*map(F.expr, means))
 
 
 def held_out_error(imputed: DataFrame) -> dict:

@@ -15,7 +15,6 @@ from kilotrace.functions.geo import haversine_km
 from kilotrace.models.training import feature_columns, is_held_out, training_set
 from kilotrace.operators.paths import connect_slices, path_totals, summarize_slices
 from kilotrace.plans.matching import fixes_in_trips
-from kilotrace.plans.points import FIX
 from kilotrace.plans.trips import TRIP
 
 MIN_TRACK_POINTS = 5
@@ -50,9 +49,9 @@ FEATURES = {
 
 def movement_features(points: DataFrame, timed_trips: DataFrame) -> DataFrame:
     """The ``FEATURES`` of every track with enough points, from its times, positions and speeds alone."""
-    fixes = points.groupBy(*FIX).agg(F.expr(f"least(max(speed), {_SPEED_LIMITS[-1]}) AS speed"))
+    fixes = points.withColumn("speed", F.least("speed", F.lit(_SPEED_LIMITS[-1])))
     tallies = [F.expr(f"{tally} AS {name}") for name, tally in {**_TALLIES, "top_speed": "max(speed)"}.items()]
-    summaries = summarize_slices(fixes_in_trips(fixes, timed_trips, labels=()), TRIP, extra=tallies)
+    summaries = summarize_slices(fixes_in_trips(fixes, timed_trips, labels=()), TRIP, extra=tallies, tiebreak=["speed"])
     return (
         connect_slices(summaries, TRIP)
         .groupBy(*TRIP)

@@ -4,7 +4,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kilotrace.functions.columns import doubles
+from kilotrace.functions.columns import sql_array
 from kilotrace.operators.joins import lookup_join
 from kilotrace.plans.individuals import cast_individuals, fill_individual_defaults, in_gps_cohort
 from kilotrace.sources.scratch import checkpoint
@@ -34,7 +34,7 @@ def raked_cohort_weights(individuals: DataFrame, iterations: int = 20) -> DataFr
     targets = _collect_cells(by_sex, "everyone[{cell}]")
 
     def with_sex_factor(cell_factors: np.ndarray) -> DataFrame:
-        current = f"aggregate(zip_with(cohort, {doubles(cell_factors.flat)}, (w, f) -> w * f), 0D, (a, b) -> a + b)"
+        current = f"aggregate(zip_with(cohort, {sql_array(cell_factors.flat)}, (w, f) -> w * f), 0D, (a, b) -> a + b)"
         return by_sex.withColumn("sex_factor", F.expr(f"try_divide(target, {current})"))
 
     factors, sexes = np.ones(_SHAPE), by_sex.withColumn("sex_factor", F.lit(1.0))
@@ -51,7 +51,7 @@ def raked_cohort_weights(individuals: DataFrame, iterations: int = 20) -> DataFr
         "age_group",
         "has_car",
         "weight_indiv",
-        f"weight_indiv * sex_factor * {doubles(factors.flat)}[cell] AS raked_weight",
+        f"weight_indiv * sex_factor * {sql_array(factors.flat)}[cell] AS raked_weight",
     )
 
 

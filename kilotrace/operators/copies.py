@@ -1,0 +1,30 @@
+"""Protection against one row that is repeated so often that its copies would swamp a task."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from kilotrace.operators.joins import lookup_join
+
+# At this rate a row with 100,000 copies is drawn about 20 times, and missed with a chance of 1 in 60,000.
+SAMPLE_RATE = 2e-4
+_MIN_DRAWS = 5
+_MAX_ROWS = 10_000
+
+
+def draw_sample(rows: DataFrame) -> DataFrame:
+    return rows.sample(SAMPLE_RATE, seed=0)
+
+
+def thin_copies(rows: DataFrame, sample: DataFrame | None = None) -> DataFrame:
+    """The same set of rows, with those that occur in masses reduced to one. Lesser repeats may stay.
+
+    This is for steps that ignore repeats anyway. ``distinct`` would protect them too, but costs a second
+    shuffle of everything. Here one job looks at a sample, and nothing more happens unless it finds a
+    mass of copies. If ``rows`` are costly to derive, pass a ``sample`` derived from :func:`draw_sample`.
+    """
+    drawn = (draw_sample(rows) if sample is None else sample).groupBy(*rows.columns).count()
+    masses = drawn.where(f"count >= {_MIN_DRAWS}").orderBy(F.desc("count")).limit(_MAX_ROWS).drop("count").collect()
+    if not masses:
+        return rows
+    once = rows.sparkSession.createDataFrame(masses, rows.schema)
+    return lookup_join(rows, F.broadcast(once), rows.columns, "left_anti").union(once)

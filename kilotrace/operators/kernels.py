@@ -47,10 +47,8 @@ def anchored_runs(
     in the caller, which adds up the parts. Runs that are known to be too short are left out.
     """
     seed = None
-    for batch in batches:
+    for batch in _without_repeats(batches):
         rows = batch if seed is None else pd.concat([seed, batch], ignore_index=True)
-        if rows.empty:
-            continue
         opens_block = ((rows["id"] != rows["id"].shift()) | (rows["block"].diff() != 0)).to_numpy()
         after_gap = (rows["last_s"].diff() > max_gap_s).to_numpy()
         starts = _run_starts(rows["lat"].to_numpy(), rows["lon"].to_numpy(), opens_block | after_gap, radius_rad)
@@ -67,6 +65,15 @@ def anchored_runs(
         yield runs[partial | (runs["last_s"] - runs["anchor_s"] >= min_duration_s).to_numpy()]
 
 
+def _without_repeats(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    last = None
+    for batch in filter(len, batches):
+        columns = [batch[name].to_numpy() for name in batch]
+        differs = np.logical_or.reduce([values[1:] != values[:-1] for values in columns])
+        yield batch[np.append([values[0] for values in columns] != last, differs)]
+        last = [values[-1] for values in columns]
+
+
 def _run_starts(lat: np.ndarray, lon: np.ndarray, forced: np.ndarray, radius_rad: float) -> np.ndarray:
     lat, lon = np.radians(lat), np.radians(lon)
     xs, ys, zs = np.cos(lat) * np.cos(lon), np.cos(lat) * np.sin(lon), np.sin(lat)

@@ -34,15 +34,20 @@ def path_order(labels: Sequence[str] = ()) -> list[ColumnOrName]:
 
 
 def summarize_slices(
-    sliced: DataFrame, keys: Sequence[str], labels: Sequence[str] = (), extra: Sequence[Column] = ()
+    sliced: DataFrame,
+    keys: Sequence[str],
+    labels: Sequence[str] = (),
+    extra: Sequence[Column] = (),
+    tiebreak: Sequence[str] = (),
 ) -> DataFrame:
     """Measure the steps inside each slice of each path, one row per slice and labels.
 
     The ``first_*`` and ``last_*`` columns are filled on the row that holds that end of the slice.
     A slice depends on no other, so a late point changes only the summary of its own.
-    ``extra`` aggregates may use ``is_new``, which is false on a row that repeats the point before it.
+    ``extra`` aggregates may use ``is_new``, which is false on a row that repeats the point before it;
+    the least in ``tiebreak`` of such rows is the new one.
     """
-    inside = within_slice(keys, path_order(labels))
+    inside = within_slice(keys, path_order([*labels, *tiebreak]))
     steps = sliced.withColumns(
         {**lagged(PREVIOUS, inside), "closes": F.lead(F.lit(False), 1, True).over(inside)}
     ).withColumns(

@@ -41,6 +41,13 @@ def lagged(sources: Mapping[str, str], window: WindowSpec) -> dict[str, Column]:
     return {name: F.lag(source).over(window) for name, source in sources.items()}
 
 
+def drop_repeats(sliced: DataFrame, keys: Sequence[str], order: Sequence[str], same: Sequence[str] = ()) -> DataFrame:
+    """Keep the first of the rows of a key that agree in ``same``, a prefix of ``order`` and by default all of it."""
+    value = F.struct(*(same or order))
+    repeated = value.eqNullSafe(F.lag(value).over(within_slice(keys, order)))
+    return sliced.withColumn("_repeated", repeated).where("NOT _repeated").drop("_repeated")
+
+
 def with_previous(
     sliced: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName], sources: Mapping[str, str]
 ) -> DataFrame:

@@ -72,15 +72,13 @@ def trip_stretches(summaries: DataFrame, factors: Mapping[str, float] = EMISSION
     return with_segment_emissions(connect_slices(summaries, TRIP), factors)
 
 
-def pooled_stretches(matched: DataFrame, factors: Mapping[str, float] = EMISSION_FACTORS) -> DataFrame:
+def pooled_stretches(matched_fixes: DataFrame, factors: Mapping[str, float] = EMISSION_FACTORS) -> DataFrame:
     """Stretches of paths that are told apart by trip key alone, as in figures published earlier.
 
     All points outside trips, of all people, form one path, so its steps jump from person to person.
     That path is as dense as the whole feed and is therefore cut into slices of one minute.
     """
-    labels = ("id", *TRIP_LABELS)
-    fixes = with_slices(matched.select("tripkey", *labels, *POINT).distinct(), slice_s=MINUTE_S)
-    summaries = summarize_slices(fixes, ["tripkey"], labels)
+    summaries = summarize_slices(with_slices(matched_fixes, slice_s=MINUTE_S), ["tripkey"], ("id", *TRIP_LABELS))
     return with_segment_emissions(connect_slices(summaries, ["tripkey"]), factors)
 
 
@@ -89,8 +87,9 @@ def stretches_of_matched(
 ) -> DataFrame:
     """Stretches from saved matched points. Points outside trips are ignored unless they are pooled."""
     if pool_unmatched:
-        return pooled_stretches(matched, factors)
-    return trip_stretches(summarize_trip_slices(fixes_of_matched(matched)), factors)
+        return pooled_stretches(fixes_of_matched(matched), factors)
+    trip_fixes = with_slices(fixes_of_matched(matched.where("tripkey IS NOT NULL")))
+    return trip_stretches(summarize_trip_slices(trip_fixes), factors)
 
 
 def summarize_trips(stretches: DataFrame, *extra: Column) -> DataFrame:
@@ -142,12 +141,9 @@ def attach_person_metrics(people: DataFrame, metrics: DataFrame) -> DataFrame:
     return zero_fill_metrics(lookup_join(people, metrics, ["id"], "left"))
 
 
-def build_emission_profiles(
-    matched: DataFrame, cohort: DataFrame, assumptions: Assumptions = Assumptions(), pool_unmatched: bool = False
-) -> DataFrame:
-    """The cohort's forms with their weekly metrics, from matched points."""
-    stretches = stretches_of_matched(matched, assumptions.emission_factors, pool_unmatched)
-    return attach_person_metrics(cohort, person_metrics(summarize_trips(stretches), assumptions.diary_days))
+def build_emission_profiles(stretches: DataFrame, cohort: DataFrame, days: int = 7) -> DataFrame:
+    """The cohort's forms with their weekly metrics."""
+    return attach_person_metrics(cohort, person_metrics(summarize_trips(stretches), days))
 
 
 def trip_facts(diary: DataFrame, stretches: DataFrame) -> DataFrame:

@@ -1,10 +1,13 @@
 """GPS rows: from logger text to typed, validated points."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kilotrace.functions.columns import with_column_once
 from kilotrace.functions.parsing import parse_double, parse_local_timestamp, participant_of_file
+from kilotrace.operators.copies import draw_sample, thin_copies
 
 # A fix is a person's position at a time; a point is a fix with what the logger reported about it.
 FIX = ("id", "local_ts", "lat", "lon")
@@ -55,6 +58,6 @@ def rejected_rows(raw: DataFrame) -> DataFrame:
     return cast_gps(raw).withColumn("reason", reject_reason()).where("reason IS NOT NULL").drop("parsed")
 
 
-def distinct_fixes(points: DataFrame) -> DataFrame:
-    """Each fix once. Copies collapse before the shuffle, so no number of them can overload a slice."""
-    return points.select(*FIX).distinct()
+def thinned_points(raw: DataFrame, columns: Sequence[str] = FIX) -> DataFrame:
+    """The given columns of the valid points, for steps that ignore repeats: masses of copies are removed."""
+    return thin_copies(valid_points(raw).select(*columns), valid_points(draw_sample(raw)))

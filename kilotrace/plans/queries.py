@@ -2,7 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from kilotrace.plans.emissions import build_emission_profiles
+from kilotrace.plans.emissions import build_emission_profiles, pooled_stretches
+from kilotrace.plans.matching import matched_fixes
 from kilotrace.plans.study import Study
 
 
@@ -34,4 +35,4 @@ def trip_tracks(spark: SparkSession, data_dir: str) -> DataFrame:
 def emission_profiles_pooled(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weekly profiles with all points outside trips pooled into one path, to reconcile with older figures."""
     study = Study.from_tables(spark, data_dir)
-    return build_emission_profiles(study.matched_points, study.cohort, pool_unmatched=True)
+    return build_emission_profiles(pooled_stretches(matched_fixes(study.fixes, study.timed_trips)), study.cohort)

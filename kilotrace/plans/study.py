@@ -15,7 +15,7 @@ class Study:
     """The starting point of every analysis.
 
     Each attribute is a plan, built on first use. No rows are cached, so an action reads just the tables
-    and columns that its result needs.
+    and columns that its result needs. Building a plan may run a light job that sizes up the data.
     """
 
     def __init__(self, source: Source, assumptions: Assumptions = Assumptions()):
@@ -70,7 +70,8 @@ class Study:
 
     @cached_property
     def fixes(self) -> DataFrame:
-        return points.distinct_fixes(self.points)
+        """Each person's positions over time. Repeats may occur, but no masses of them."""
+        return points.thinned_points(self.table("gps_points"))
 
     @cached_property
     def matched_points(self) -> DataFrame:
@@ -99,14 +100,10 @@ class Study:
     def trip_emissions(self) -> DataFrame:
         return emissions.summarize_trips(self.stretches)
 
-    @cached_property
-    def person_metrics(self) -> DataFrame:
-        return emissions.person_metrics(self.trip_emissions, self.assumptions.diary_days)
-
     @cached_property
     def profiles(self) -> DataFrame:
         """The cohort's forms with their weekly distance and CO2."""
-        return emissions.attach_person_metrics(self.cohort, self.person_metrics)
+        return emissions.build_emission_profiles(self.stretches, self.cohort, self.assumptions.diary_days)
 
     @cached_property
     def facts(self) -> DataFrame:

@@ -59,10 +59,10 @@ def _count_points(intervals: DataFrame, points: DataFrame) -> DataFrame:
     return counted.where("side <> 0").groupBy(*intervals.columns).agg(F.expr("sum(side * before) AS shared_points"))
 
 
-def trip_gps_coverage(diary: DataFrame, points: DataFrame, max_silence_s: int = 60) -> DataFrame:
+def trip_gps_coverage(diary: DataFrame, fix_times: DataFrame, max_silence_s: int = 60) -> DataFrame:
     """How much of each trip the logger recorded; time between fixes up to ``max_silence_s`` apart is covered."""
     spans = diary.where("start_ts < end_ts").select(*TRIP, "start_ts", "end_ts")
-    silences = _silences(join_intervals(points.select("id", "local_ts").distinct(), spans), max_silence_s)
+    silences = _silences(drop_repeats(join_intervals(fix_times, spans), TRIP, ["local_ts"]), max_silence_s)
     margins = {
         "declared_s": seconds_between("start_ts", "end_ts"),
         "lead_s": F.col("first_s") - second_number("start_ts"),
@@ -92,10 +92,10 @@ def _silences(trip_times: DataFrame, max_silence_s: int) -> DataFrame:
         f"sum(covered_s + {_if_short('gap_s', max_silence_s)}) AS covered_s",
     )
     spans = trip_times.withColumn("first_s", second_number("local_ts")).selectExpr(
-        *TRIP, *SLICE_COLUMNS, "first_s", "first_s AS last_s", "1 AS fix_count", "0 AS longest_s", "0 AS covered_s"
+        "*", "first_s AS last_s", "1 AS fix_count", "0 AS longest_s", "0 AS covered_s"
     )
     levels = [
-        (within_slice(TRIP, ["first_s"]), (*TRIP, *SLICE_COLUMNS)),
+        (within_slice(TRIP, ["local_ts"]), (*TRIP, *SLICE_COLUMNS)),
         (Window.partitionBy(*TRIP).orderBy("first_s"), TRIP),
     ]
     for window, keys in levels:

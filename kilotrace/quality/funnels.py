@@ -55,26 +55,16 @@ def match_coverage(matched: DataFrame) -> DataFrame:
     return counts.withColumn("assigned_pct", percent("assigned_rows", "total_rows"))
 
 
-def matched_row_counts(points: DataFrame, timed_trips: DataFrame) -> DataFrame:
-    """Per id: its ``point_rows``, the ``matched_rows`` that matching makes of them, and those with a key.
+def count_matches(points: DataFrame, timed_trips: DataFrame) -> DataFrame:
+    """Rows whose ``matched_rows`` add up, per id, to those of the matching, and ``assigned_rows`` to those with a key.
 
-    Copies of points and of trips are multiplied as numbers instead of being paired as rows.
+    Copies of a trip enter as a number instead of each being paired with the points.
     """
-    instants = points.groupBy("id", "local_ts").agg(F.count("*").alias("copies"))
     intervals = timed_trips.groupBy("id", "start_ts", "end_ts").agg(
-        F.expr("count(*) AS trip_rows"), F.expr("count(tripkey) AS keyed_rows")
-    )
-    return (
-        join_intervals(instants, intervals, "left")
-        .groupBy("lane", "id", "local_ts", "copies")
-        .agg(F.expr("coalesce(sum(trip_rows), 1) AS matches"), F.expr("coalesce(sum(keyed_rows), 0) AS keyed"))
-        .groupBy("id")
-        .agg(
-            F.expr("sum(copies) AS point_rows"),
-            F.expr("sum(copies * matches) AS matched_rows"),
-            F.expr("sum(copies * keyed) AS assigned_rows"),
-        )
+        F.expr("count(*) AS copies"), F.expr("count(tripkey) AS assigned_rows")
     )
+    matches = join_intervals(points, intervals, "left", may_broadcast=True)
+    return matches.selectExpr("id", "coalesce(copies, 1) AS matched_rows", "assigned_rows")
 
 
 def stage_row_counts(study: Study) -> DataFrame:
@@ -92,10 +82,8 @@ def stage_row_counts(study: Study) -> DataFrame:
                 "timed_trips": "count(start_ts, end_ts)",
             },
         ),
-        _counts(
-            matched_row_counts(study.points, study.timed_trips),
-            {"valid_points": "sum(point_rows)", "matched_points": "sum(matched_rows)"},
-        ),
+        _counts(study.points, {"valid_points": rows}),
+        _counts(count_matches(study.points, study.timed_trips), {"matched_points": "sum(matched_rows)"}),
         _counts(
             summarize_trips(study.stretches, F.expr("sum(segment_count) AS segments")),
             {"trip_segments": "sum(segments)", "trip_emissions": rows},

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from kilotrace.functions.columns import sum_or_zero
 from kilotrace.plans.individuals import in_gps_cohort
-from kilotrace.quality.funnels import matched_row_counts
+from kilotrace.quality.funnels import count_matches
 
 # A person's status is the first whose count is 0.
 _DROP_OUTS = {
@@ -28,7 +28,8 @@ def source_reconciliation(
         individuals.select("id", F.lit(1).alias("person_rows"), in_gps_cohort().cast("int").alias("cohort_rows")),
         trips.selectExpr("id", "1 AS trip_rows"),
         timed_trips.selectExpr("id", "1 AS timed_trip_rows"),
-        matched_row_counts(points, timed_trips),
+        points.selectExpr("id", "1 AS point_rows"),
+        count_matches(points, timed_trips),
     ]
     stacked = reduce(lambda one, other: one.unionByName(other, allowMissingColumns=True), counts)
     cases = " ".join(f"WHEN {count} = 0 THEN '{status}'" for status, count in _DROP_OUTS.items())

@@ -11,6 +11,8 @@ SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # The analyses share most of their stages, so their generated code is worth keeping.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # Logger files are small and parsing is costly, so files are split and packed more finely than by default.
+    "spark.sql.files.openCostInBytes": "1m",
     "spark.ui.enabled": "false",
 }
 

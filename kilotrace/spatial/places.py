@@ -6,8 +6,10 @@ from pyspark.sql import functions as F
 from kilotrace.functions.clock import HOUR_S, add_seconds
 from kilotrace.functions.geo import cartesian_km, grid_cell, haversine_km
 from kilotrace.operators.intervals import join_intervals
+from kilotrace.operators.paths import POINT
 from kilotrace.operators.proximity import Reach, link_clusters, tight_cell
 from kilotrace.operators.ranking import first_rows
+from kilotrace.operators.slices import drop_repeats
 from kilotrace.plans.trips import TRIP
 from kilotrace.sources.scratch import checkpoint
 
@@ -20,6 +22,7 @@ def home_cells(fixes: DataFrame, cells_per_degree: int = 500) -> DataFrame:
     night = F.to_date(add_seconds("local_ts", -NIGHT_ENDS_HOUR * HOUR_S)).alias("night")
     sightings = checkpoint(
         fixes.where(f"hour(local_ts) >= {NIGHT_BEGINS_HOUR} OR hour(local_ts) < {NIGHT_ENDS_HOUR}")
+        .distinct()
         .groupBy("id", *grid_cell("lat", "lon", cells_per_degree), night)
         .count()
     )
@@ -37,7 +40,7 @@ def radius_of_gyration(fixes: DataFrame, timed_trips: DataFrame) -> DataFrame:
     join left them, and no person's fixes are brought together.
     """
     intervals = timed_trips.where("tripkey IS NOT NULL").select("id", "start_ts", "end_ts").distinct()
-    travelled = join_intervals(fixes, intervals, "left_semi")
+    travelled = drop_repeats(join_intervals(fixes, intervals, "left_semi"), ["id"], POINT)
     per_lane = travelled.groupBy("lane", "id").agg(
         F.count("*").alias("fixes"),
         *(F.expr(f"{measure}({axis}) AS {measure}_{axis}") for axis in ("lat", "lon") for measure in ("sum", "min", "max")),

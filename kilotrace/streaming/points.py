@@ -5,9 +5,10 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from kilotrace.assumptions import Assumptions
 from kilotrace.functions.clock import week_start
-from kilotrace.operators.slices import with_lane
+from kilotrace.operators.paths import POINT
+from kilotrace.operators.slices import drop_repeats, with_lane
 from kilotrace.plans import emissions, matching, points
-from kilotrace.plans.trips import TRIP
+from kilotrace.plans.trips import TRIP, TRIP_LABELS
 from kilotrace.sources.scratch import checkpoint, scratch_table
 from kilotrace.sources.stored_table import DEFAULT_BUCKETS, StoredTable, hash_bucket
 from kilotrace.streaming.feeds import MergeJob, StreamJob
@@ -81,8 +82,8 @@ class PersonEmissions(MergeJob):
 
     def merge(self, batch: DataFrame, batch_id: int) -> None:
         trip_slice = (*TRIP, "slice")
-        fixes = points.distinct_fixes(points.valid_points(batch))
-        arrived = scratch_table(matching.fixes_in_trips(fixes, self._trips).distinct())
+        matched = matching.fixes_in_trips(points.thinned_points(batch), self._trips)
+        arrived = scratch_table(drop_repeats(matched, TRIP, (*POINT, *TRIP_LABELS)))
         self._fixes.add_new(arrived)
 
         changed = checkpoint(emissions.summarize_trip_slices(with_lane(self._fixes.matching(arrived, trip_slice))))

@@ -11,7 +11,6 @@ from kilotrace.operators.kernels import simplify_lines
 from kilotrace.operators.paths import POINT
 from kilotrace.operators.ranking import with_running_total
 from kilotrace.operators.slices import with_previous
-from kilotrace.plans.matching import fixes_in_trips
 from kilotrace.plans.trips import TRIP
 
 METRES_PER_DEGREE = 111195
@@ -21,14 +20,13 @@ BLOCK_POINTS = 50_000
 _MEDIAN_REACH = 2
 
 
-def resample_tracks(points: DataFrame, timed_trips: DataFrame, max_gap_s: int = 300) -> DataFrame:
+def resample_tracks(trip_fixes: DataFrame, max_gap_s: int = 300) -> DataFrame:
     """Each track's position at every whole minute that it covers.
 
     Positions are interpolated linearly across gaps of up to ``max_gap_s`` and never extrapolated. Of
     several fixes in one second, the one with the least latitude, then longitude, counts.
     """
-    per_second = points.groupBy("id", "local_ts").agg(F.min(F.struct("lat", "lon")).alias("position"))
-    fixes = fixes_in_trips(per_second.select("id", "local_ts", "position.*"), timed_trips, labels=())
+    fixes = drop_repeats(trip_fixes, TRIP, POINT, same=["local_ts"])
     previous = {"prev_s": "own_s", "prev_lat": "lat", "prev_lon": "lon"}
     steps = with_previous(fixes.withColumn("own_s", second_number("local_ts")), TRIP, ["local_ts"], previous)
 

@@ -9,7 +9,7 @@ from kilotrace.operators.intervals import join_intervals
 from kilotrace.operators.paths import path_totals, summarize_slices, with_entry_step
 from kilotrace.operators.slices import with_slices
 from kilotrace.plans.matching import outside_trips, trip_intervals
-from kilotrace.plans.points import distinct_fixes
+from kilotrace.plans.points import FIX
 from kilotrace.plans.trips import restrict_to_cohort
 
 
@@ -19,7 +19,7 @@ def nearest_trips(points: DataFrame, timed_trips: DataFrame, tolerance_s: int =
     ``offset_s`` is negative before the trip and positive after it. A trip that has ended wins a tie
     against one that is yet to start.
     """
-    unmatched = outside_trips(points.select("id", "local_ts").distinct(), timed_trips)
+    unmatched = outside_trips(points.select("id", "local_ts"), timed_trips).distinct()
     widened = (
         trip_intervals(timed_trips, labels=())
         .where("tripkey IS NOT NULL AND start_ts <= end_ts")
@@ -57,7 +57,7 @@ def undeclared_trips(
     Slices are as long as the greatest gap within a run, so no run breaks inside one and runs can be
     found among the slices alone.
     """
-    moving = outside_trips(distinct_fixes(points.where(F.col("speed") >= min_speed_kmh)), timed_trips)
+    moving = outside_trips(points.where(F.col("speed") >= min_speed_kmh).select(*FIX), timed_trips).distinct()
     slices = with_entry_step(summarize_slices(with_slices(moving, slice_s=max_gap_s), ["id"]), ["id"])
     breaks_so_far = F.count_if(F.expr(f"entry_s > {max_gap_s}")).over(Window.partitionBy("id").orderBy("slice"))
     runs = (

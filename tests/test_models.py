@@ -1,5 +1,6 @@
 import math
 from collections import Counter, defaultdict
+from functools import partial
 from statistics import median
 
 import numpy as np
@@ -47,16 +48,18 @@ def test_bootstrap_matches_a_plain_resampling(spark, part_rows):
     groups = {0: np.append(np.zeros(30), rng.lognormal(2, 1.5, 50)), 1: rng.lognormal(2, 1, 10), 2: np.ones(9)}
     rows = [(cars, kg) for cars, values in groups.items() for kg in values.tolist()]
     profiles = spark.createDataFrame(rows, "nb_car int, co2_kg_per_week double")
+    # With this many replicates chance moves a quantile by about 0.001, so a biased method would show.
+    bootstrap = partial(sampling.bootstrap_mean_emissions, replicates=20_000, part_rows=part_rows)
 
-    *estimated, too_small = rows_of(sampling.bootstrap_mean_emissions(profiles, part_rows=part_rows).orderBy("nb_car"))
+    *estimated, too_small = rows_of(bootstrap(profiles).orderBy("nb_car"))
 
     for row in estimated:
         values = groups[row["nb_car"]]
-        limits = np.quantile(rng.choice(values, (50_000, len(values))).mean(axis=1), [0.015, 0.035, 0.965, 0.985])
-        assert row["std_error"] == pytest.approx(values.std() / math.sqrt(len(values)), rel=0.06)
+        limits = np.quantile(rng.choice(values, (100_000, len(values))).mean(axis=1), [0.02, 0.03, 0.97, 0.98])
+        assert row["std_error"] == pytest.approx(values.std() / math.sqrt(len(values)), rel=0.03)
         assert limits[0] <= row["ci_low"] <= limits[1] < limits[2] <= row["ci_high"] <= limits[3]
     assert list(too_small.values()) == [2, 9, 1.0, None, None, None]
-    assert_same_rows(sampling.bootstrap_mean_emissions(profiles.repartition(3), part_rows=part_rows), [*estimated, too_small])
+    assert_same_rows(bootstrap(profiles.repartition(3)), [*estimated, too_small])
 
 
 def test_raking_equals_row_by_row_scaling(spark, awkward_dir):

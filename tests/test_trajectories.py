@@ -14,7 +14,7 @@ from tests.support import KM_PER_DEGREE, assert_same_rows, at, fix, haversine, p
 
 def sequential_stays(fixes: list[dict]) -> list[dict]:
     runs = []
-    for id, time, lat, lon in sorted(tuple(row.values()) for row in fixes):
+    for id, time, lat, lon in sorted({tuple(row.values()) for row in fixes}):
         run = runs[-1] if runs else None
         if run and run[0][0] == id and (time - run[-1][1]).total_seconds() <= 6 * 3600:
             if haversine(*run[0][2:], lat, lon) <= 0.2:
