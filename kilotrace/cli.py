@@ -15,13 +15,27 @@ from kilotrace.assumptions import Assumptions
 from kilotrace.errors import InputError, VerificationError
 from kilotrace.jobs.stages import EXPORT, Workspace
 from kilotrace.jobs.weekly import STAGES, WeeklyRun
+from kilotrace.plans.study import Study
 from kilotrace.quality.profiling import profile_table
 from kilotrace.session import build_session
 from kilotrace.sources.csv_files import CsvFiles
 from kilotrace.sources.datasets import read_stage, write_stage
 from kilotrace.sources.tables import ParquetTables
+from kilotrace.streaming.feeds import Feed
+from kilotrace.streaming.history import TripHistory
+from kilotrace.streaming.monitoring import CellSpeeds, FeedHealth, LoggerSessions
+from kilotrace.streaming.points import PersonEmissions, PointIngest, TripMatching
 
 _CSV_TABLES = ("individuals", "trips", "gps_points")
+_FEED_JOBS = {
+    "gps_ingest": PointIngest,
+    "cell_speeds": CellSpeeds,
+    "logger_sessions": LoggerSessions,
+    "feed_health": FeedHealth,
+    "trip_history": TripHistory,
+}
+# Streaming jobs that need the trip diary beside their feed.
+_DIARY_JOBS = {"trip_matching": TripMatching, "person_emissions": PersonEmissions}
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
@@ -64,6 +78,13 @@ def _parser() -> argparse.ArgumentParser:
     query.add_argument("--output", help="where a saving or streaming job keeps its tables between runs")
     query.add_argument("--save", help="overwrite this Parquet dataset with the whole result")
 
+    stream = add_command("stream", _stream)
+    stream.add_argument("job", choices=[*_FEED_JOBS, *_DIARY_JOBS])
+    stream.add_argument("--tables", required=True, help="a folder of raw Parquet tables, to which files are added")
+    stream.add_argument("--output", required=True, help="the folder for the job's tables and checkpoints")
+    stream.add_argument("--every", help='look for new files this often, such as "1 minute" (default: once)')
+    stream.add_argument("--files-per-batch", type=int, help="work off a backlog in steps of this many files")
+
     add_command("inspect", _inspect).add_argument("path", help="a Parquet dataset, such as gps_with_trip.parquet")
     add_command("list", _list)
     return parser
@@ -126,6 +147,17 @@ def _query(options: argparse.Namespace) -> None:
     _show(result)
 
 
+def _stream(options: argparse.Namespace) -> None:
+    """Run a streaming job, or resume it from its output folder."""
+    spark = build_session()
+    tables = ParquetTables(spark, options.tables)
+    if options.job in _DIARY_JOBS:
+        job = _DIARY_JOBS[options.job](spark, options.output, Study(tables).timed_trips)
+    else:
+        job = _FEED_JOBS[options.job](spark, options.output)
+    _show(job.run(Feed(tables.location(job.table), options.every, options.files_per_batch)))
+
+
 def _inspect(options: argparse.Namespace) -> None:
     """Show the schema, size and ten rows of a saved dataset."""
     dataset = read_stage(build_session(), options.path)

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from kilotrace.operators.crowds import balance, draw_sample
 from kilotrace.operators.joins import keep_listed
 from kilotrace.plans import emissions, matching, points, trips
 from kilotrace.plans.corrections import apply_corrections
@@ -23,7 +24,8 @@ class ProfileStore:
     def initialize(self, study: Study) -> None:
         """Save the metrics of the data as first delivered; an existing store is left alone."""
         if not self._table.exists:
-            profiles = emissions.build_emission_profiles(study.stretches, study.cohort_ids, study.assumptions.diary_days)
+            days = study.assumptions.diary_days
+            profiles = emissions.build_emission_profiles(study.stretches, study.cohort_ids, days)
             self._table.commit(
                 profiles.selectExpr("*", "false AS affected", "co2_kg_per_week AS previous_co2_kg_per_week")
             )
@@ -51,6 +53,7 @@ def _recompute(study: Study, people: DataFrame, late_fixes: DataFrame) -> DataFr
     diary = apply_corrections(study.table("trips"), study.table("trip_corrections"))
     timed = trips.build_timed_trips(diary, people, assumptions.mode_categories)
     their_rows = keep_listed(study.table("gps_points"), people.selectExpr("id || '.csv' AS file_name"), ["file_name"])
-    fixes = points.thinned_points(their_rows).union(late_fixes)
+    all_fixes = points.valid_points(their_rows).select(*points.FIX).union(late_fixes)
+    fixes = balance(all_fixes, sample=points.valid_points(draw_sample(their_rows)))
     summaries = emissions.summarize_trip_slices(matching.fixes_in_trips(fixes, timed))
     return emissions.metrics_of_slices(summaries, assumptions)

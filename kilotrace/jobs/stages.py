@@ -119,7 +119,8 @@ def measure(workspace: Workspace) -> Report:
     assumptions = workspace.assumptions
     cohort = workspace.load("individuals_clean", ("id", "age", "sex", "nb_car"))
     matched = workspace.load("gps_with_trip", matching.MATCHED_COLUMNS)
-    stretches = emissions.stretches_of_matched(matched, assumptions.emission_factors, workspace.pool_unmatched)
+    to_stretches = emissions.pooled_stretches if workspace.pool_unmatched else emissions.stretches_of_matched
+    stretches = to_stretches(matched, assumptions.emission_factors)
     measured = checkpoint(emissions.summarize_trips(stretches, F.expr("sum(segment_count) AS segments")))
     metrics = emissions.person_metrics(measured, assumptions.diary_days)
 

@@ -47,9 +47,9 @@ FEATURES = {
 }
 
 
-def movement_features(points: DataFrame, timed_trips: DataFrame) -> DataFrame:
+def movement_features(fixes_with_speed: DataFrame, timed_trips: DataFrame) -> DataFrame:
     """The ``FEATURES`` of every track with enough points, from its times, positions and speeds alone."""
-    fixes = points.withColumn("speed", F.least("speed", F.lit(_SPEED_LIMITS[-1])))
+    fixes = fixes_with_speed.withColumn("speed", F.least("speed", F.lit(_SPEED_LIMITS[-1])))
     tallies = [F.expr(f"{tally} AS {name}") for name, tally in {**_TALLIES, "top_speed": "max(speed)"}.items()]
     summaries = summarize_slices(fixes_in_trips(fixes, timed_trips, labels=()), TRIP, extra=tallies, tiebreak=["speed"])
     return (

@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from kilotrace.models import behaviour, distance_imputation, mode_detection, raking, sampling
-from kilotrace.plans.points import FIX, thinned_points
 from kilotrace.plans.study import Study
 from kilotrace.quality.profiling import log_report, preview
 from kilotrace.sources.scratch import checkpoint, output_folder
@@ -46,8 +45,7 @@ def traveller_segments(spark: SparkSession, data_dir: str) -> DataFrame:
 def mode_from_gps(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Each track's mode category as learned from its movement; the model is saved as ``mode_model``."""
     study = Study.from_tables(spark, data_dir)
-    points = thinned_points(study.table("gps_points"), [*FIX, "speed"])
-    features = mode_detection.movement_features(points, study.timed_trips)
+    features = mode_detection.movement_features(study.fixes_with_speed, study.timed_trips)
     labelled = checkpoint(mode_detection.with_declared_category(features, study.diary))
     model = mode_detection.train_mode_model(labelled, study.assumptions.categories)
     if model is not None:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from kilotrace.functions.clock import period_number
 from kilotrace.operators.joins import broadcast_if_small
-from kilotrace.operators.slices import LANES, SLICE_S, with_lane, with_slices
+from kilotrace.operators.slices import LANES, SLICE_S, with_lane, with_pieces
 
 
 def join_intervals(
@@ -14,7 +14,7 @@ def join_intervals(
     """Join each event (``id``, ``local_ts``) to every interval (``id``, ``start_ts``, ``end_ts``) around it.
 
     Both ends count, and an interval that ends before it starts holds nothing. ``how`` is ``inner``,
-    ``left``, ``left_semi`` or ``left_anti``. The result keeps the ``slice`` and ``lane`` of the events.
+    ``left``, ``left_semi`` or ``left_anti``. The result also has the slice columns of the events.
 
     The join runs on id and lane, so a busy person is spread over up to ``LANES`` tasks and an event is
     compared only with the intervals that cross its lane. An event has one lane, so no pair appears twice.
@@ -31,4 +31,5 @@ def join_intervals(
     )
     by_lane = broadcast_if_small(by_lane) if may_broadcast else by_lane.hint("merge")
     inside = F.expr("lane = _lane AND id = _id AND local_ts >= start_ts AND local_ts <= end_ts")
-    return with_slices(events).join(by_lane, inside, how).drop("_id", "_lane")
+    in_lanes = with_lane(events.withColumn("slice", period_number("local_ts", SLICE_S)))
+    return with_pieces(in_lanes.join(by_lane, inside, how).drop("_id", "_lane"))

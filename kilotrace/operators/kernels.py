@@ -41,8 +41,8 @@ def anchored_runs(
 ) -> Iterator[pd.DataFrame]:
     """Cut sorted blocks of fixes into runs that stay within ``radius_rad`` of their first fix.
 
-    Rows come in and go out as (id, block, anchor_s, lat, lon, last_s, point_count); those that go out
-    add ``lat_sum`` and ``lon_sum``. An incoming row with a ``point_count`` of 0 is a *seed*: it stands
+    Rows come in as (id, block, anchor_s, lat, lon, last_s, point_count); runs go out with ``lat_sum``,
+    ``lon_sum`` and ``seeded`` added. An incoming row with a ``point_count`` of 0 is a *seed*: it stands
     for a run that is still open. Seeds carry a run from batch to batch here, and from block to block
     in the caller, which adds up the parts. Runs that are known to be too short are left out.
     """
@@ -59,9 +59,10 @@ def anchored_runs(
             point_count=np.add.reduceat(weight, starts),
             lat_sum=np.add.reduceat(rows["lat"].to_numpy() * weight, starts),
             lon_sum=np.add.reduceat(rows["lon"].to_numpy() * weight, starts),
+            seeded=weight[starts] == 0,
         )
         seed = runs.tail(1)[rows.columns].assign(point_count=0)
-        partial = (weight[starts] == 0) | np.append(opens_block, True)[ends]
+        partial = runs["seeded"].to_numpy() | np.append(opens_block, True)[ends]
         yield runs[partial | (runs["last_s"] - runs["anchor_s"] >= min_duration_s).to_numpy()]
 
 

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from kilotrace.functions.clock import seconds_between
 from kilotrace.functions.columns import ColumnOrName, nulls_last, sums
 from kilotrace.functions.geo import haversine_km
-from kilotrace.operators.slices import SLICE_COLUMNS, lagged, within_slice
+from kilotrace.operators.slices import SLICE_COLUMNS, SLICE_ORDER, lagged, within_slice
 
 POINT = ("local_ts", "lat", "lon")
 
@@ -70,7 +70,9 @@ def summarize_slices(
 
 def with_entry_step(summaries: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Add ``entry_km`` and ``entry_s``: the step that leads into the slice from the one before, if any."""
-    earlier = Window.partitionBy(*keys).orderBy("slice").rangeBetween(Window.unboundedPreceding, -1)
+    # Only the rows that hold an end of their slice need to meet; the others stay spread out.
+    apart = F.expr(f"IF(first_ts IS NULL AND last_ts IS NULL, {SLICE_ORDER}, NULL)")
+    earlier = Window.partitionBy(*keys, apart).orderBy(F.expr(SLICE_ORDER)).rangeBetween(Window.unboundedPreceding, -1)
     came_from = {prev: F.last(last, ignorenulls=True).over(earlier) for prev, last in zip(PREVIOUS, LAST)}
     entry = {
         "entry_km": haversine_km("prev_lat", "prev_lon", "first_lat", "first_lon"),
@@ -94,6 +96,6 @@ def path_totals() -> list[Column]:
     return [
         *sums("point_count", "distance_km"),
         F.expr("max(max_gap_s) AS max_gap_s"),
-        *(F.expr(f"min_by({name}, first_ts) AS {name}") for name in FIRST),
-        *(F.expr(f"max_by({name}, last_ts) AS {name}") for name in LAST),
+        *(F.expr(f"min_by({name}, IF(first_ts IS NULL, NULL, {SLICE_ORDER})) AS {name}") for name in FIRST),
+        *(F.expr(f"max_by({name}, IF(last_ts IS NULL, NULL, {SLICE_ORDER})) AS {name}") for name in LAST),
     ]

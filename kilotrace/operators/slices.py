@@ -6,6 +6,9 @@ one key did in one slice or a couple of rows per slice, never the key's whole hi
 
 A *lane* is the slice number on a cycle of about six weeks. An interval of any length crosses at most
 ``LANES`` lanes, which bounds the copies that an interval join makes of it.
+
+A slice that is too crowded for one task is cut further into *pieces*, which then act as slices of their
+own; see :mod:`kilotrace.operators.crowds`.
 """
 
 from collections.abc import Mapping, Sequence
@@ -19,18 +22,29 @@ from kilotrace.functions.columns import ColumnOrName
 SLICE_S = 900
 # A prime, so that trips made at the same time every day fall into different lanes.
 LANES = 4093
-SLICE_COLUMNS = ("slice", "lane")
+MAX_PIECES = 128
+
+SLICE_COLUMNS = ("slice", "lane", "piece")
+# A number that grows along the slices and pieces of a key.
+SLICE_ORDER = f"slice * {MAX_PIECES} + piece"
 
 
-def with_slices(frame: DataFrame, time: str = "local_ts", slice_s: int = SLICE_S) -> DataFrame:
-    """Add the ``slice`` and ``lane`` of each row's time."""
-    return with_lane(frame.withColumn("slice", period_number(time, slice_s)))
+def with_slices(frame: DataFrame, slice_s: int = SLICE_S) -> DataFrame:
+    """Add the ``SLICE_COLUMNS`` of each row's ``local_ts``."""
+    return with_pieces(with_lane(frame.withColumn("slice", period_number("local_ts", slice_s))))
 
 
 def with_lane(frame: DataFrame) -> DataFrame:
     return frame.withColumn("lane", F.expr(f"pmod(slice, {LANES})"))
 
 
+def with_pieces(frame: DataFrame) -> DataFrame:
+    """Leave slices whole, or move the pieces that they were cut into to lanes, and so tasks, of their own."""
+    if "piece" not in frame.columns:
+        return frame.withColumn("piece", F.lit(0))
+    return frame.withColumn("lane", F.expr("lane + piece"))
+
+
 def within_slice(keys: Sequence[str], order: Sequence[ColumnOrName]) -> WindowSpec:
     """The rows of one key in one slice. After an interval join this window needs no new shuffle."""
     return Window.partitionBy(*SLICE_COLUMNS, *keys).orderBy(*order)
@@ -41,9 +55,9 @@ def lagged(sources: Mapping[str, str], window: WindowSpec) -> dict[str, Column]:
     return {name: F.lag(source).over(window) for name, source in sources.items()}
 
 
-def drop_repeats(sliced: DataFrame, keys: Sequence[str], order: Sequence[str], same: Sequence[str] = ()) -> DataFrame:
-    """Keep the first of the rows of a key that agree in ``same``, a prefix of ``order`` and by default all of it."""
-    value = F.struct(*(same or order))
+def drop_repeats(sliced: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """Keep one of the rows of a key that agree in all of ``order``, without a shuffle of its own."""
+    value = F.struct(*order)
     repeated = value.eqNullSafe(F.lag(value).over(within_slice(keys, order)))
     return sliced.withColumn("_repeated", repeated).where("NOT _repeated").drop("_repeated")
 
@@ -64,6 +78,6 @@ def with_previous(
             "_closes": F.lead(F.lit(False), 1, True).over(inside),
         }
     )
-    across = Window.partitionBy(*keys).orderBy("slice", "_closes")
+    across = Window.partitionBy(*keys).orderBy(F.expr(SLICE_ORDER), "_closes")
     openers = marked.where("_opens OR _closes").withColumns(lagged(sources, across)).where("_opens")
     return marked.where("NOT _opens").unionByName(openers).drop("_opens", "_closes")

@@ -6,10 +6,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kilotrace.assumptions import EMISSION_FACTORS, Assumptions
-from kilotrace.functions.clock import MINUTE_S
 from kilotrace.functions.columns import sums, with_column_once
 from kilotrace.functions.geo import haversine_km
 from kilotrace.functions.modes import emission_factor
+from kilotrace.operators.crowds import balance
 from kilotrace.operators.joins import lookup_join
 from kilotrace.operators.paths import (
     FIRST,
@@ -22,7 +22,6 @@ from kilotrace.operators.paths import (
     summarize_slices,
 )
 from kilotrace.operators.slices import with_previous, with_slices
-from kilotrace.plans.matching import fixes_of_matched
 from kilotrace.plans.trips import TRIP, TRIP_LABELS
 
 METRICS = (
@@ -72,24 +71,23 @@ def trip_stretches(summaries: DataFrame, factors: Mapping[str, float] = EMISSION
     return with_segment_emissions(connect_slices(summaries, TRIP), factors)
 
 
-def pooled_stretches(matched_fixes: DataFrame, factors: Mapping[str, float] = EMISSION_FACTORS) -> DataFrame:
+def pooled_stretches(fixes: DataFrame, factors: Mapping[str, float] = EMISSION_FACTORS) -> DataFrame:
     """Stretches of paths that are told apart by trip key alone, as in figures published earlier.
 
-    All points outside trips, of all people, form one path, so its steps jump from person to person.
-    That path is as dense as the whole feed and is therefore cut into slices of one minute.
+    All fixes outside trips, of all people, form one path, so its steps jump from person to person.
     """
-    summaries = summarize_slices(with_slices(matched_fixes, slice_s=MINUTE_S), ["tripkey"], ("id", *TRIP_LABELS))
+    summaries = summarize_slices(fixes, ["tripkey"], ("id", *TRIP_LABELS))
     return with_segment_emissions(connect_slices(summaries, ["tripkey"]), factors)
 
 
 def stretches_of_matched(
     matched: DataFrame, factors: Mapping[str, float] = EMISSION_FACTORS, pool_unmatched: bool = False
 ) -> DataFrame:
-    """Stretches from saved matched points. Points outside trips are ignored unless they are pooled."""
+    """Stretches from points that were matched and saved earlier. Those outside trips are ignored unless pooled."""
+    fixes = matched.select(*TRIP, *TRIP_LABELS, *POINT)
     if pool_unmatched:
-        return pooled_stretches(fixes_of_matched(matched), factors)
-    trip_fixes = with_slices(fixes_of_matched(matched.where("tripkey IS NOT NULL")))
-    return trip_stretches(summarize_trip_slices(trip_fixes), factors)
+        return pooled_stretches(with_slices(balance(fixes, keys=["tripkey"])), factors)
+    return trip_stretches(summarize_trip_slices(with_slices(balance(fixes.where("tripkey IS NOT NULL")))), factors)
 
 
 def summarize_trips(stretches: DataFrame, *extra: Column) -> DataFrame:

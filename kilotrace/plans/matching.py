@@ -4,10 +4,9 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from kilotrace.operators.copies import thin_copies
 from kilotrace.operators.intervals import join_intervals
 from kilotrace.operators.paths import POINT
-from kilotrace.operators.slices import SLICE_COLUMNS, drop_repeats
+from kilotrace.operators.slices import drop_repeats
 from kilotrace.plans.trips import TRIP, TRIP_LABELS
 
 MATCHED_COLUMNS = ("id", "tripkey", *POINT, "speed", "valid", "trip_complexity", "main_mode_std")
@@ -37,7 +36,7 @@ def build_matched_points(points: DataFrame, timed_trips: DataFrame) -> DataFrame
 def fixes_in_trips(fixes: DataFrame, timed_trips: DataFrame, labels: Sequence[str] = TRIP_LABELS) -> DataFrame:
     """The fixes of every trip that has a key, with its labels, partitioned for work per slice.
 
-    Fixes may repeat, in the input and in the result, but the input must be free of masses of copies.
+    ``fixes`` should be balanced. They may repeat, in the input and in the result.
     """
     intervals = trip_intervals(timed_trips, labels).where("tripkey IS NOT NULL").distinct()
     return join_intervals(fixes, intervals).drop("start_ts", "end_ts")
@@ -48,18 +47,12 @@ def track_points(fixes: DataFrame, timed_trips: DataFrame) -> DataFrame:
     return drop_repeats(fixes_in_trips(fixes, timed_trips, labels=()), TRIP, POINT)
 
 
-def matched_fixes(fixes: DataFrame, timed_trips: DataFrame) -> DataFrame:
-    """All fixes with the key and labels of each trip around them, or with nulls."""
-    intervals = trip_intervals(timed_trips).distinct()
-    return match_points_to_trips(fixes, intervals).select(*TRIP, *TRIP_LABELS, *POINT)
-
-
-def fixes_of_matched(matched: DataFrame) -> DataFrame:
-    """What :func:`matched_fixes` gives, from points that were matched and saved earlier."""
-    return thin_copies(matched.select(*TRIP, *TRIP_LABELS, *POINT))
+def fixes_with_trips(fixes: DataFrame, timed_trips: DataFrame) -> DataFrame:
+    """Like :func:`fixes_in_trips`, but keeping trips without a key and, with nulls, fixes outside all trips."""
+    return match_points_to_trips(fixes, trip_intervals(timed_trips).distinct())
 
 
 def outside_trips(events: DataFrame, timed_trips: DataFrame) -> DataFrame:
     """The events that no trip of their person contains, with or without a key."""
     intervals = timed_trips.select("id", "start_ts", "end_ts").distinct()
-    return join_intervals(events, intervals, "left_anti").drop(*SLICE_COLUMNS)
+    return join_intervals(events, intervals, "left_anti").select(*events.columns)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from kilotrace.functions.columns import with_column_once
 from kilotrace.functions.parsing import parse_double, parse_local_timestamp, participant_of_file
-from kilotrace.operators.copies import draw_sample, thin_copies
+from kilotrace.operators.crowds import balance, draw_sample
 
 # A fix is a person's position at a time; a point is a fix with what the logger reported about it.
 FIX = ("id", "local_ts", "lat", "lon")
@@ -58,6 +58,6 @@ def rejected_rows(raw: DataFrame) -> DataFrame:
     return cast_gps(raw).withColumn("reason", reject_reason()).where("reason IS NOT NULL").drop("parsed")
 
 
-def thinned_points(raw: DataFrame, columns: Sequence[str] = FIX) -> DataFrame:
-    """The given columns of the valid points, for steps that ignore repeats: masses of copies are removed."""
-    return thin_copies(valid_points(raw).select(*columns), valid_points(draw_sample(raw)))
+def balanced_points(raw: DataFrame, columns: Sequence[str] = FIX, keys: Sequence[str] = ("id",)) -> DataFrame:
+    """The given columns of the valid points, made safe for work per key and slice that ignores repeats."""
+    return balance(valid_points(raw).select(*columns), valid_points(draw_sample(raw)), keys)

@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from kilotrace.plans.emissions import build_emission_profiles, pooled_stretches
-from kilotrace.plans.matching import matched_fixes
+from kilotrace.plans.matching import fixes_with_trips
+from kilotrace.plans.points import balanced_points
 from kilotrace.plans.study import Study
 
 
@@ -35,4 +36,5 @@ def trip_tracks(spark: SparkSession, data_dir: str) -> DataFrame:
 def emission_profiles_pooled(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weekly profiles with all points outside trips pooled into one path, to reconcile with older figures."""
     study = Study.from_tables(spark, data_dir)
-    return build_emission_profiles(pooled_stretches(matched_fixes(study.fixes, study.timed_trips)), study.cohort)
+    fixes = fixes_with_trips(balanced_points(study.table("gps_points"), keys=()), study.timed_trips)
+    return build_emission_profiles(pooled_stretches(fixes), study.cohort)

@@ -70,8 +70,12 @@ class Study:
 
     @cached_property
     def fixes(self) -> DataFrame:
-        """Each person's positions over time. Repeats may occur, but no masses of them."""
-        return points.thinned_points(self.table("gps_points"))
+        """Each person's positions over time. Repeats may occur; crowded slices are cut into pieces."""
+        return points.balanced_points(self.table("gps_points"))
+
+    @cached_property
+    def fixes_with_speed(self) -> DataFrame:
+        return points.balanced_points(self.table("gps_points"), (*points.FIX, "speed"))
 
     @cached_property
     def matched_points(self) -> DataFrame:

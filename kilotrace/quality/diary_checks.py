@@ -8,7 +8,7 @@ from kilotrace.functions.columns import percent
 from kilotrace.operators.intervals import join_intervals
 from kilotrace.operators.joins import lookup_join
 from kilotrace.operators.ranking import value_ranks, with_running_total
-from kilotrace.operators.slices import SLICE_COLUMNS, SLICE_S, within_slice
+from kilotrace.operators.slices import SLICE_COLUMNS, SLICE_S, drop_repeats, within_slice
 from kilotrace.plans.trips import TRIP
 from kilotrace.sources.scratch import checkpoint
 

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from kilotrace.plans.points import rejected_rows, thinned_points
+from kilotrace.plans.points import balanced_points, rejected_rows
 from kilotrace.plans.study import Study
 from kilotrace.quality import diary_checks, funnels, keys, profiling
 from kilotrace.sources.datasets import write_stage
@@ -65,7 +65,7 @@ def overlapping_trips(spark: SparkSession, data_dir: str) -> DataFrame:
 def trip_gps_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of each trip the logger recorded, since silence understates distance."""
     study = Study.from_tables(spark, data_dir)
-    return diary_checks.trip_gps_coverage(study.diary, thinned_points(study.table("gps_points"), ["id", "local_ts"]))
+    return diary_checks.trip_gps_coverage(study.diary, balanced_points(study.table("gps_points"), ["id", "local_ts"]))
 
 
 def implausible_mode_trips(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -21,6 +21,9 @@ class Folder:
     def child(self, name: str) -> str:
         return f"{self.path}/{name}"
 
+    def exists(self) -> bool:
+        return self._file_system.exists(self._hadoop_path(self.path))
+
     def has(self, name: str) -> bool:
         return self._file_system.exists(self._hadoop_path(self.child(name)))
 

@@ -10,6 +10,7 @@ from kilotrace.operators.paths import POINT
 from kilotrace.operators.proximity import Reach, link_clusters, tight_cell
 from kilotrace.operators.ranking import first_rows
 from kilotrace.operators.slices import drop_repeats
+from kilotrace.plans.points import FIX
 from kilotrace.plans.trips import TRIP
 from kilotrace.sources.scratch import checkpoint
 
@@ -17,11 +18,12 @@ NIGHT_BEGINS_HOUR = 22
 NIGHT_ENDS_HOUR = 6
 
 
-def home_cells(fixes: DataFrame, cells_per_degree: int = 500) -> DataFrame:
+def home_cells(points: DataFrame, cells_per_degree: int = 500) -> DataFrame:
     """For each person, the cell in which their logger was seen on the most nights."""
     night = F.to_date(add_seconds("local_ts", -NIGHT_ENDS_HOUR * HOUR_S)).alias("night")
     sightings = checkpoint(
-        fixes.where(f"hour(local_ts) >= {NIGHT_BEGINS_HOUR} OR hour(local_ts) < {NIGHT_ENDS_HOUR}")
+        points.where(f"hour(local_ts) >= {NIGHT_BEGINS_HOUR} OR hour(local_ts) < {NIGHT_ENDS_HOUR}")
+        .select(*FIX)
         .distinct()
         .groupBy("id", *grid_cell("lat", "lon", cells_per_degree), night)
         .count()

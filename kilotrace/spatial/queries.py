@@ -35,7 +35,7 @@ def declared_area_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def home_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each person's home, inferred from where their logger spends the nights."""
-    return places.home_cells(Study.from_tables(spark, data_dir).fixes)
+    return places.home_cells(Study.from_tables(spark, data_dir).points)
 
 
 def radius_of_gyration(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,32 +2,51 @@
 
 import re
 from abc import ABC, abstractmethod
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from kilotrace.errors import VerificationError
+from kilotrace.errors import InputError, VerificationError
+from kilotrace.sources.files import Folder
 from kilotrace.sources.tables import SCHEMAS
 
+_POLL_S = 5
 
-def read_feed(spark: SparkSession, table: str, path: str, files_per_batch: int | None = None) -> DataFrame:
-    """Stream the Parquet files of a raw table, with its declared schema, as they appear under ``path``."""
-    reader = spark.readStream.schema(SCHEMAS[table])
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    # A stream's path must be a folder or a pattern; as a pattern, a single file is accepted too.
-    return reader.parquet(re.sub(r"([^/]+)/?$", r"{\1}", str(path)))
+
+@dataclass(frozen=True)
+class Feed:
+    """Parquet files that appear under ``path``.
+
+    A job looks for new ones ``every`` so often, such as ``"1 minute"``; by default it takes what is there
+    and stops. ``files_per_batch`` works off a backlog in steps, oldest files first.
+    """
+
+    path: str
+    every: str | None = None
+    files_per_batch: int | None = None
+
+    def read(self, spark: SparkSession, table: str) -> DataFrame:
+        """The feed as a stream with the declared schema of a raw table."""
+        # By default Spark would skip a file that is copied in with a modification time over a week old.
+        reader = spark.readStream.schema(SCHEMAS[table]).option("maxFileAge", "10000d")
+        if self.files_per_batch:
+            reader = reader.option("maxFilesPerTrigger", self.files_per_batch)
+        # A stream's path must be a folder or a pattern; as a pattern, a single file is accepted too.
+        return reader.parquet(re.sub(r"([^/]+)/?$", r"{\1}", str(self.path)))
 
 
 class StreamJob(ABC):
     """A job whose tables and checkpoints share one folder. Starting it there again resumes it."""
 
+    table = "gps_points"
+
     def __init__(self, spark: SparkSession, output_dir: str):
         self.spark = spark
         self.output_dir = str(output_dir)
 
     @abstractmethod
-    def writers(self, feed: DataFrame) -> dict[str, DataStreamWriter]:
+    def writers(self, rows: DataFrame) -> dict[str, DataStreamWriter]:
         """The streaming queries of the job, by name."""
 
     @abstractmethod
@@ -37,23 +56,27 @@ class StreamJob(ABC):
     def path(self, name: str) -> str:
         return f"{self.output_dir}/{name}"
 
-    def start(self, feed: DataFrame, every: str | None = None) -> list[StreamingQuery]:
-        """Look for new files ``every`` so often, such as ``"1 minute"``; by default take what is there and stop."""
-        trigger = {"processingTime": every} if every else {"availableNow": True}
+    def start(self, feed: Feed) -> list[StreamingQuery]:
+        """Start the job's queries in the background."""
+        if not Folder(self.spark, feed.path).exists():
+            raise InputError(f"The input {self.table} is missing: there is nothing at {feed.path}")
+        trigger = {"processingTime": feed.every} if feed.every else {"availableNow": True}
         return [
             writer.trigger(**trigger).start(checkpointLocation=self.path(f"_checkpoints/{name}"))
-            for name, writer in self.writers(feed).items()
+            for name, writer in self.writers(feed.read(self.spark, self.table)).items()
         ]
 
-    def catch_up(self, feed: DataFrame) -> DataFrame:
-        """Process all files that have arrived and return the table."""
-        queries = self.start(feed)
+    def run(self, feed: Feed) -> DataFrame:
+        """Run until the feed is worked off, or until one of the queries fails, and return the table."""
+        running = self.start(feed)
         try:
-            for query in queries:
-                query.awaitTermination()
-                _check_nothing_dropped(query)
+            while running:
+                for query in list(running):
+                    if query.awaitTermination(_POLL_S):
+                        running.remove(query)
+                    _check_nothing_dropped(query)
         finally:
-            for query in queries:
+            for query in running:
                 query.stop()
         return self.result()
 
@@ -69,8 +92,8 @@ class MergeJob(StreamJob):
     def merge(self, batch: DataFrame, batch_id: int) -> None:
         """Bring the tables up to date with one batch of raw rows."""
 
-    def writers(self, feed: DataFrame) -> dict[str, DataStreamWriter]:
-        return {"merge": feed.writeStream.foreachBatch(self.merge)}
+    def writers(self, rows: DataFrame) -> dict[str, DataStreamWriter]:
+        return {"merge": rows.writeStream.foreachBatch(self.merge)}
 
 
 def _check_nothing_dropped(query: StreamingQuery) -> None:

@@ -23,7 +23,8 @@ def number_versions(changes: DataFrame) -> DataFrame:
 
     The next version is found by its number, so a trip that is edited endlessly needs no window of its own.
     """
-    counted = with_running_total(changes, TRIP, ["valid_from", "change_id"], period_number("valid_from", MINUTE_S), F.lit(1))
+    minute = period_number("valid_from", MINUTE_S)
+    counted = with_running_total(changes, TRIP, ["valid_from", "change_id"], minute, F.lit(1))
     versions = checkpoint(counted.withColumn("version_no", F.expr("int(before + 1)")))
     ends = versions.selectExpr(*TRIP, "version_no - 1 AS version_no", "valid_from AS valid_to")
     return (
@@ -39,6 +40,8 @@ class TripHistory(MergeJob):
     The history of each trip in a batch is rebuilt, so a late change takes its place and a repeat adds nothing.
     """
 
+    table = "trip_corrections"
+
     def __init__(self, spark: SparkSession, output_dir: str, buckets: int = DEFAULT_BUCKETS):
         super().__init__(spark, output_dir)
         self._history = StoredTable(spark, self.path("history"), _SCHEMA, hash_bucket(*TRIP, buckets=buckets))

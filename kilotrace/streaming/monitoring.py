@@ -46,8 +46,8 @@ class CellSpeeds(StreamJob):
         )
         self._windows = StoredTable(spark, self.path("cell_speeds"), schema, week_start("window_start"))
 
-    def writers(self, feed: DataFrame) -> dict[str, DataStreamWriter]:
-        points = valid_points(feed, "received_at")
+    def writers(self, rows: DataFrame) -> dict[str, DataStreamWriter]:
+        points = valid_points(rows, "received_at")
         timely = F.col("received_at").between(F.col("local_ts"), add_seconds("local_ts", MAX_DELAY_S))
         measures = (
             "count(*) AS point_count",

@@ -5,8 +5,9 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from kilotrace.assumptions import Assumptions
 from kilotrace.functions.clock import week_start
+from kilotrace.operators.crowds import balance
 from kilotrace.operators.paths import POINT
-from kilotrace.operators.slices import drop_repeats, with_lane
+from kilotrace.operators.slices import drop_repeats, with_slices
 from kilotrace.plans import emissions, matching, points
 from kilotrace.plans.trips import TRIP, TRIP_LABELS
 from kilotrace.sources.scratch import checkpoint, scratch_table
@@ -16,8 +17,9 @@ from kilotrace.streaming.feeds import MergeJob, StreamJob
 _TRIP_SLICE = "id string, tripkey string, main_mode_std string, trip_complexity string, slice bigint"
 _FIX_SCHEMA = f"{_TRIP_SLICE}, local_ts timestamp_ntz, lat double, lon double"
 _SUMMARY_SCHEMA = (
-    f"{_TRIP_SLICE}, point_count bigint, segment_count bigint, distance_km double, max_gap_s bigint, "
-    "first_ts timestamp_ntz, first_lat double, first_lon double, last_ts timestamp_ntz, last_lat double, last_lon double"
+    f"{_TRIP_SLICE}, piece int, point_count bigint, segment_count bigint, distance_km double, max_gap_s bigint, "
+    "first_ts timestamp_ntz, first_lat double, first_lon double, "
+    "last_ts timestamp_ntz, last_lat double, last_lon double"
 )
 _MATCHED_SCHEMA = f"{points.POINT_SCHEMA}, tripkey string, trip_complexity string, main_mode_std string"
 
@@ -47,8 +49,8 @@ class TripMatching(StreamJob):
         super().__init__(spark, output_dir)
         self._trips = checkpoint(matching.trip_intervals(timed_trips))
 
-    def writers(self, feed: DataFrame) -> dict[str, DataStreamWriter]:
-        matched = matching.build_matched_points(points.valid_points(feed), self._trips)
+    def writers(self, rows: DataFrame) -> dict[str, DataStreamWriter]:
+        matched = matching.build_matched_points(points.valid_points(rows), self._trips)
         return {"match": matched.writeStream.format("parquet").option("path", self.path("gps_with_trip"))}
 
     def result(self) -> DataFrame:
@@ -82,11 +84,12 @@ class PersonEmissions(MergeJob):
 
     def merge(self, batch: DataFrame, batch_id: int) -> None:
         trip_slice = (*TRIP, "slice")
-        matched = matching.fixes_in_trips(points.thinned_points(batch), self._trips)
+        matched = matching.fixes_in_trips(points.balanced_points(batch), self._trips)
         arrived = scratch_table(drop_repeats(matched, TRIP, (*POINT, *TRIP_LABELS)))
         self._fixes.add_new(arrived)
 
-        changed = checkpoint(emissions.summarize_trip_slices(with_lane(self._fixes.matching(arrived, trip_slice))))
+        touched = self._fixes.matching(arrived, trip_slice).drop("slice")
+        changed = checkpoint(emissions.summarize_trip_slices(with_slices(balance(touched))))
         self._summaries.upsert(changed, trip_slice)
 
         metrics = emissions.metrics_of_slices(self._summaries.matching(changed, ["id"]), self._assumptions)

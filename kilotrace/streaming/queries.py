@@ -9,48 +9,48 @@ from pyspark.sql import DataFrame, SparkSession
 from kilotrace.plans.study import Study
 from kilotrace.sources.scratch import output_folder
 from kilotrace.sources.tables import ParquetTables
-from kilotrace.streaming.feeds import read_feed
+from kilotrace.streaming.feeds import Feed, StreamJob
 from kilotrace.streaming.history import TripHistory
 from kilotrace.streaming.monitoring import CellSpeeds, FeedHealth, LoggerSessions
 from kilotrace.streaming.points import PersonEmissions, PointIngest, TripMatching
 
 
-def _feed(spark: SparkSession, data_dir: str, table: str = "gps_points") -> DataFrame:
-    return read_feed(spark, table, ParquetTables(spark, data_dir).location(table))
+def _catch_up(job: StreamJob, data_dir: str) -> DataFrame:
+    return job.run(Feed(ParquetTables(job.spark, data_dir).location(job.table)))
 
 
 def stream_gps_ingest(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """A clean table that holds each valid point once, with invalid rows quarantined."""
-    return PointIngest(spark, output_folder(spark, output_dir)).catch_up(_feed(spark, data_dir))
+    return _catch_up(PointIngest(spark, output_folder(spark, output_dir)), data_dir)
 
 
 def stream_trip_matching(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Arriving points attached to the declared trips that contain their time."""
     trips = Study.from_tables(spark, data_dir).timed_trips
-    return TripMatching(spark, output_folder(spark, output_dir), trips).catch_up(_feed(spark, data_dir))
+    return _catch_up(TripMatching(spark, output_folder(spark, output_dir), trips), data_dir)
 
 
 def stream_person_emissions(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Each participant's distance and CO2, exact although points arrive late and out of order."""
     trips = Study.from_tables(spark, data_dir).timed_trips
-    return PersonEmissions(spark, output_folder(spark, output_dir), trips).catch_up(_feed(spark, data_dir))
+    return _catch_up(PersonEmissions(spark, output_folder(spark, output_dir), trips), data_dir)
 
 
 def stream_cell_speeds(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Live traffic speeds per map cell and quarter hour."""
-    return CellSpeeds(spark, output_folder(spark, output_dir)).catch_up(_feed(spark, data_dir))
+    return _catch_up(CellSpeeds(spark, output_folder(spark, output_dir)), data_dir)
 
 
 def stream_logger_sessions(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Each logger's recording sessions, to see when devices are on."""
-    return LoggerSessions(spark, output_folder(spark, output_dir)).catch_up(_feed(spark, data_dir))
+    return _catch_up(LoggerSessions(spark, output_folder(spark, output_dir)), data_dir)
 
 
 def stream_feed_health(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The GPS feed hour by hour: volume, reporting loggers, rejects and lateness."""
-    return FeedHealth(spark, output_folder(spark, output_dir)).catch_up(_feed(spark, data_dir))
+    return _catch_up(FeedHealth(spark, output_folder(spark, output_dir)), data_dir)
 
 
 def stream_trip_history(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """An audit trail of diary corrections, with the period in which each version was valid."""
-    return TripHistory(spark, output_folder(spark, output_dir)).catch_up(_feed(spark, data_dir, "trip_corrections"))
+    return _catch_up(TripHistory(spark, output_folder(spark, output_dir)), data_dir)

@@ -8,7 +8,8 @@ from kilotrace.trajectories import legs, shapes, speeds, stays, unmatched
 
 def resampled_tracks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tracks from loggers with different rates on one grid of whole minutes."""
-    return shapes.resample_tracks(Study.from_tables(spark, data_dir).trip_fixes)
+    study = Study.from_tables(spark, data_dir)
+    return shapes.resample_tracks(study.points, study.timed_trips)
 
 
 def smoothed_tracks(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -35,7 +36,7 @@ def nearest_trip_for_unmatched(spark: SparkSession, data_dir: str) -> DataFrame:
 def undeclared_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """Travel in the GPS data that no diary trip covers, and that the emissions therefore miss."""
     study = Study.from_tables(spark, data_dir)
-    return unmatched.undeclared_trips(study.points, study.timed_trips, study.cohort_ids)
+    return unmatched.undeclared_trips(study.fixes_with_speed, study.timed_trips, study.cohort_ids)
 
 
 def trip_leg_emissions(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,8 +9,10 @@ from kilotrace.functions.clock import MINUTE_S, period_start, second_number
 from kilotrace.functions.geo import haversine_km
 from kilotrace.operators.kernels import simplify_lines
 from kilotrace.operators.paths import POINT
-from kilotrace.operators.ranking import with_running_total
-from kilotrace.operators.slices import with_previous
+from kilotrace.operators.ranking import first_rows, with_running_total
+from kilotrace.operators.slices import SLICE_ORDER, with_previous
+from kilotrace.plans.matching import fixes_in_trips
+from kilotrace.plans.points import FIX
 from kilotrace.plans.trips import TRIP
 
 METRES_PER_DEGREE = 111195
@@ -20,13 +22,13 @@ BLOCK_POINTS = 50_000
 _MEDIAN_REACH = 2
 
 
-def resample_tracks(trip_fixes: DataFrame, max_gap_s: int = 300) -> DataFrame:
+def resample_tracks(points: DataFrame, timed_trips: DataFrame, max_gap_s: int = 300) -> DataFrame:
     """Each track's position at every whole minute that it covers.
 
     Positions are interpolated linearly across gaps of up to ``max_gap_s`` and never extrapolated. Of
     several fixes in one second, the one with the least latitude, then longitude, counts.
     """
-    fixes = drop_repeats(trip_fixes, TRIP, POINT, same=["local_ts"])
+    fixes = fixes_in_trips(first_rows(points.select(*FIX), ["local_ts", "id"], ["lat", "lon"]), timed_trips, labels=())
     previous = {"prev_s": "own_s", "prev_lat": "lat", "prev_lon": "lon"}
     steps = with_previous(fixes.withColumn("own_s", second_number("local_ts")), TRIP, ["local_ts"], previous)
 
@@ -48,7 +50,7 @@ def resample_tracks(trip_fixes: DataFrame, max_gap_s: int = 300) -> DataFrame:
 
 def number_points(track_points: DataFrame, **minima: Column) -> DataFrame:
     """Add each point's ``point_no`` in its track, from 1, the track's ``total`` and any track-wide minima."""
-    counted = with_running_total(track_points, TRIP, POINT, F.col("slice"), F.lit(1), minima)
+    counted = with_running_total(track_points, TRIP, POINT, F.expr(SLICE_ORDER), F.lit(1), minima)
     return counted.selectExpr(*TRIP, "before + 1 AS point_no", *POINT, "total", *minima)
 
 

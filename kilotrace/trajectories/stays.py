@@ -10,7 +10,7 @@ from kilotrace.functions.columns import sums
 from kilotrace.functions.geo import EARTH_RADIUS_KM
 from kilotrace.operators.joins import broadcast_if_small, drop_listed, lookup_join
 from kilotrace.operators.kernels import anchored_runs
-from kilotrace.operators.slices import SLICE_S
+from kilotrace.operators.slices import SLICE_ORDER, with_slices
 from kilotrace.sources.scratch import checkpoint, scratch_table
 
 BLOCK_FIXES = 250_000
@@ -18,7 +18,7 @@ BLOCK_FIXES = 250_000
 _BLOCK = ("id", "block")
 _RUN_SCHEMA = (
     "id string, block bigint, anchor_s bigint, lat double, lon double, last_s bigint, point_count bigint, "
-    "lat_sum double, lon_sum double"
+    "lat_sum double, lon_sum double, seeded boolean"
 )
 
 
@@ -42,7 +42,7 @@ def stay_points(
     )
 
     def scan(rows: DataFrame) -> DataFrame:
-        ordered = rows.repartition(*_BLOCK).sortWithinPartitions(*_BLOCK, "last_s", "lat", "lon")
+        ordered = rows.repartition(*_BLOCK).sortWithinPartitions(*_BLOCK, "point_count", "last_s", "lat", "lon")
         return ordered.mapInPandas(kernel, _RUN_SCHEMA)
 
     blocks = _cut_into_blocks(fixes, block_fixes)
@@ -70,18 +70,16 @@ def stay_points(
 
 
 def _cut_into_blocks(fixes: DataFrame, block_fixes: int) -> DataFrame:
-    """Each fix as a run of its own, in a ``block`` named by its starting second; the first is block 0."""
-    timed = scratch_table(fixes.select("id", second_number("local_ts").alias("last_s"), "lat", "lon"))
-    sliced = timed.withColumn("slice_s", F.expr(f"last_s - last_s % {SLICE_S}"))
-    so_far = F.sum("count").over(Window.partitionBy("id").orderBy("slice_s"))
-    later_blocks = (
-        sliced.groupBy("id", "slice_s")
-        .count()
-        .withColumn("number", F.floor((so_far - F.col("count")) / block_fixes))
-        .where("number > 0")
-        .select("id", "slice_s", F.min("slice_s").over(Window.partitionBy("id", "number")).alias("block"))
+    """Each fix as a run of its own, in numbered blocks of whole slices."""
+    sliced = scratch_table(
+        with_slices(fixes).select(
+            "id", F.expr(SLICE_ORDER).alias("slice"), second_number("local_ts").alias("last_s"), "lat", "lon"
+        )
     )
-    return lookup_join(sliced, broadcast_if_small(checkpoint(later_blocks)), ["id", "slice_s"], "left").selectExpr(
+    before = F.sum("count").over(Window.partitionBy("id").orderBy("slice")) - F.col("count")
+    numbered = sliced.groupBy("id", "slice").count().select("id", "slice", F.floor(before / block_fixes).alias("block"))
+    later_blocks = broadcast_if_small(checkpoint(numbered.where("block > 0")))
+    return lookup_join(sliced, later_blocks, ["id", "slice"], "left").selectExpr(
         "id", "coalesce(block, 0) AS block", "last_s AS anchor_s", "lat", "lon", "last_s", "1L AS point_count"
     )
 
@@ -92,7 +90,7 @@ def _open_runs(runs: DataFrame) -> DataFrame:
     A block in which no run begins hands on what it is given, so one stay can span many blocks at once.
     """
     ends = runs.groupBy(*_BLOCK).agg(
-        F.expr("max(IF(anchor_s >= block, struct(anchor_s, lat, lon), NULL)) AS anchor"),
+        F.expr("max(IF(seeded, NULL, struct(anchor_s, lat, lon))) AS anchor"),
         F.expr("max(last_s) AS last_s"),
     )
     earlier = Window.partitionBy("id").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)

@@ -7,9 +7,8 @@ from kilotrace.functions.clock import add_seconds, seconds_between
 from kilotrace.functions.geo import haversine_km
 from kilotrace.operators.intervals import join_intervals
 from kilotrace.operators.paths import path_totals, summarize_slices, with_entry_step
-from kilotrace.operators.slices import with_slices
+from kilotrace.operators.slices import SLICE_ORDER, with_slices
 from kilotrace.plans.matching import outside_trips, trip_intervals
-from kilotrace.plans.points import FIX
 from kilotrace.plans.trips import restrict_to_cohort
 
 
@@ -44,7 +43,7 @@ def nearest_trips(points: DataFrame, timed_trips: DataFrame, tolerance_s: int =
 
 
 def undeclared_trips(
-    points: DataFrame,
+    fixes_with_speed: DataFrame,
     timed_trips: DataFrame,
     cohort: DataFrame,
     min_speed_kmh: float = 2.0,
@@ -57,12 +56,12 @@ def undeclared_trips(
     Slices are as long as the greatest gap within a run, so no run breaks inside one and runs can be
     found among the slices alone.
     """
-    moving = outside_trips(points.where(F.col("speed") >= min_speed_kmh).select(*FIX), timed_trips).distinct()
+    moving = outside_trips(fixes_with_speed.where(F.col("speed") >= min_speed_kmh), timed_trips)
     slices = with_entry_step(summarize_slices(with_slices(moving, slice_s=max_gap_s), ["id"]), ["id"])
-    breaks_so_far = F.count_if(F.expr(f"entry_s > {max_gap_s}")).over(Window.partitionBy("id").orderBy("slice"))
+    in_order = Window.partitionBy("id").orderBy(F.expr(SLICE_ORDER))
     runs = (
         slices.withColumn("distance_km", F.expr(f"distance_km + IF(entry_s <= {max_gap_s}, entry_km, 0)"))
-        .withColumn("run", breaks_so_far)
+        .withColumn("run", F.count_if(F.expr(f"entry_s > {max_gap_s}")).over(in_order))
         .groupBy("id", "run")
         .agg(*path_totals())
         .where(f"point_count >= {min_points}")

@@ -108,7 +108,8 @@ def _travelling_together(rng: random.Random, trips: list[dict], points: list[dic
                 trips.append(trip(id, f"again{number}", start, start + 1200, mode))
             for step in range(7):
                 aside = rng.choice([0.0, 0.0, 0.0009, 0.0021])
-                points.append(fix(id, start + step * 200, *_wrap(lat - step * 0.0025 - number * 0.001, lon + aside), 30.0))
+                position = _wrap(lat - step * 0.0035 - number * 0.001, lon + aside)
+                points.append(fix(id, start + step * 200, *position, 30.0))
 
 
 def _edge_cases(rng: random.Random, trips: list[dict], points: list[dict]) -> None:

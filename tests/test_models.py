@@ -144,7 +144,7 @@ def test_modes_are_learned_without_held_out_labels(spark, sample, sample_dir, tm
     assert 1 - mode_detection.held_out_accuracy(predictions)["accuracy"] <= (1 - commonest) * 2 / 3
     assert predictions.count() == sum(row["point_count"] >= 5 for row in sql_rows("trip_tracks", sample_dir))
 
-    features = checkpoint(mode_detection.movement_features(sample.points, sample.timed_trips))
+    features = checkpoint(mode_detection.movement_features(sample.fixes_with_speed, sample.timed_trips))
     relabelled = sample.diary.withColumn("main_mode_std", F.when(is_held_out(), "Minibus").otherwise(F.col("main_mode_std")))
     labelled = mode_detection.with_declared_category(features, relabelled).repartition(3)
     retrained = mode_detection.train_mode_model(labelled, sample.assumptions.categories)

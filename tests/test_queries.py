@@ -1,10 +1,11 @@
 """Every named query against its equivalent SQL, on awkward and on empty tables."""
 
-from concurrent.futures import ThreadPoolExecutor
+from concurrent.futures import Future, ThreadPoolExecutor
 
 import pytest
 
 from kilotrace import catalog
+from kilotrace.operators import crowds
 from tests.support import assert_same_rows, rows_of, sql_result
 
 QUERIES = catalog.queries()
@@ -18,31 +19,61 @@ ALWAYS_FILLED = {
     "stage_row_counts",
     "trip_cleaning_funnel",
 }
+# One query for each way of working on slices.
+SLICED = [
+    "emission_profiles",
+    "emission_profiles_pooled",
+    "hourly_emissions",
+    "radius_of_gyration",
+    "smoothed_tracks",
+    "stream_person_emissions",
+    "trip_gps_coverage",
+    "trip_segments",
+    "trip_tracks",
+    "undeclared_trips",
+]
+
+
+def run_all(spark, data_dir: str, names) -> dict[str, Future]:
+    """The result of each query as an Arrow table. Tiny jobs leave cores idle, so several run at once."""
+    with ThreadPoolExecutor(4) as pool:
+        return {name: pool.submit(lambda query: query(spark, data_dir).toArrow(), QUERIES[name]) for name in names}
+
+
+def assert_equals_sql(result, name: str, data_dir: str) -> None:
+    expected = sql_result(name, data_dir)
+    assert result.column_names == expected.column_names
+    assert_same_rows(result.to_pylist(), expected.to_pylist())
 
 
 @pytest.fixture(scope="module", params=["awkward_dir", "empty_dir"])
-def outcomes(request, spark):
-    """The folder and the outcome of every query on it. Tiny jobs leave cores idle, so several run at once."""
+def results(request, spark):
     data_dir = request.getfixturevalue(request.param)
+    return data_dir, run_all(spark, data_dir, QUERIES)
 
-    def run(query):
-        result = query(spark, data_dir)
-        return result.columns, rows_of(result)
 
-    with ThreadPoolExecutor(4) as pool:
-        return request.param, data_dir, {name: pool.submit(run, query) for name, query in QUERIES.items()}
+@pytest.fixture(scope="module")
+def crowded_results(spark, awkward_dir):
+    """Results when nearly every slice counts as crowded and is cut into pieces of a point or two."""
+    with pytest.MonkeyPatch.context() as patch:
+        for name, value in {"CROWDED_ROWS": 2, "_SAMPLE_RATE": 0.6, "_MASS_DRAWS": 2}.items():
+            patch.setattr(crowds, name, value)
+        return run_all(spark, awkward_dir, SLICED)
 
 
 @pytest.mark.parametrize("name", QUERIES)
-def test_query_returns_what_its_sql_states(outcomes, name):
-    kind, data_dir, results = outcomes
-    columns, rows = results[name].result()
+def test_query_returns_what_its_sql_states(results, empty_dir, name):
+    data_dir, by_name = results
+    result = by_name[name].result()
 
-    assert bool(rows) == (kind == "awkward_dir" or name in ALWAYS_FILLED)
+    assert (len(result) > 0) == (data_dir != empty_dir or name in ALWAYS_FILLED)
     if catalog.has_sql(name):
-        expected = sql_result(name, data_dir)
-        assert columns == expected.column_names
-        assert_same_rows(rows, expected.to_pylist())
+        assert_equals_sql(result, name, data_dir)
+
+
+@pytest.mark.parametrize("name", SLICED)
+def test_cutting_slices_into_pieces_changes_no_result(crowded_results, awkward_dir, name):
+    assert_equals_sql(crowded_results[name].result(), name, awkward_dir)
 
 
 def test_every_query_says_what_it_is_for():

@@ -6,9 +6,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from kilotrace import Study
-from kilotrace.operators.copies import thin_copies
+from kilotrace.functions.clock import add_seconds
+from kilotrace.operators.crowds import balance
 from kilotrace.operators.joins import broadcast_if_small, keep_listed
-from kilotrace.plans.matching import fixes_in_trips
+from kilotrace.plans.matching import track_points
+from kilotrace.plans.points import FIX
 from tests.support import at, executed_plan
 
 # What a cluster sees: nothing is small enough to broadcast, and partitions are not merged.
@@ -28,16 +30,24 @@ def test_points_are_parsed_and_shuffled_once_without_python(spark, configure, aw
     assert len(re.findall(r"- Exchange hashpartitioning\((lane|slice)#", plan)) == 1
 
 
-def test_one_endless_trip_is_spread_evenly(spark, configure):
+@pytest.mark.parametrize(
+    ("second", "lat", "distinct"),
+    [("30 * id", "0", 400_000), ("0", "id / 1e6", 400_000), ("IF(id % 10 = 0, 3 * id, 0)", "0", 40_000)],
+    ids=["endless trip", "stuck clock", "mass of copies"],
+)
+def test_one_persons_trip_is_spread_over_all_tasks(spark, configure, second, lat, distinct):
     configure(LARGE_INPUT)
-    fixes = spark.range(40_000).select(F.lit("p").alias("id"), (F.lit(str(at(0))).cast("timestamp_ntz") + F.expr("INTERVAL 30 SECONDS * id")).alias("local_ts"))
+    time = add_seconds(F.expr(f"TIMESTAMP_NTZ '{at(0)}'"), F.expr(second))
+    fixes = spark.range(400_000).select(F.lit("p"), time, F.expr(f"double({lat})"), F.lit(0.0)).toDF(*FIX)
     trips = spark.createDataFrame(
         [("p", "t", at(0), at(10**9))], "id string, tripkey string, start_ts timestamp_ntz, end_ts timestamp_ntz"
     )
 
-    per_task = fixes_in_trips(fixes, trips, labels=()).groupBy(F.spark_partition_id()).count().collect()
+    balanced = balance(fixes)
+    per_task = [count for _, count in track_points(balanced, trips).groupBy(F.spark_partition_id()).count().collect()]
 
-    assert [row["count"] for row in per_task] == pytest.approx([5000] * 8, rel=0.25)
+    assert balanced.count() == sum(per_task) == distinct
+    assert max(per_task) < distinct / 4
 
 
 def test_a_hot_key_is_split_even_between_aggregates_on_that_key(spark, configure):
@@ -48,14 +58,6 @@ def test_a_hot_key_is_split_even_between_aggregates_on_that_key(spark, configure
     assert "skew=true" in executed_plan(keep_listed(rows, rows, ["key"]).groupBy("key").sum("value"))
 
 
-def test_masses_of_copies_are_thinned_and_no_row_is_lost(spark):
-    rows = spark.range(500_000).selectExpr("IF(id < 1000, id div 2, IF(id % 2 = 0, -1, NULL)) AS value")
-
-    counts = dict(thin_copies(rows).groupBy("value").count().collect())
-
-    assert counts == {**dict.fromkeys(range(500), 2), -1: 1, None: 1}
-
-
 @pytest.mark.parametrize(("limit_bytes", "strategy"), [(10**6, "BroadcastHashJoin"), (10**4, "SortMergeJoin")])
 def test_an_exploded_side_is_broadcast_only_if_it_measures_small(spark, limit_bytes, strategy):
     exploded = spark.range(1).selectExpr("explode(sequence(1L, 1000L)) AS id", "repeat('x', 100) AS text")

@@ -8,7 +8,7 @@ from pyspark.errors import StreamingQueryException
 from kilotrace import Study
 from kilotrace.errors import VerificationError
 from kilotrace.sources.files import Journal
-from kilotrace.streaming.feeds import read_feed
+from kilotrace.streaming.feeds import Feed
 from kilotrace.streaming.history import TripHistory
 from kilotrace.streaming.monitoring import CellSpeeds, FeedHealth, LoggerSessions
 from kilotrace.streaming.points import PersonEmissions, PointIngest, TripMatching
@@ -16,23 +16,23 @@ from tests.awkward_study import DAY, awkward_tables
 from tests.support import assert_same_rows, fix, sql_rows, write_table
 
 
-class Feed:
+class Deliveries:
     """A folder into which a raw table is delivered a third at a time."""
 
-    def __init__(self, spark, folder, table="gps_points", in_order=False):
+    def __init__(self, folder, table="gps_points", in_order=False):
         rows = awkward_tables()[table]
         if in_order:
             rows.sort(key=lambda row: row["received_at"])
         self._thirds = enumerate(batched(rows, len(rows) // 3 + 1))
-        self._spark, self._folder, self._table = spark, folder / "feed", table
+        self._folder, self._table = folder / "feed", table
 
     def deliver(self):
         number, rows = next(self._thirds)
         write_table(self._folder / f"{number}.parquet", self._table, rows)
-        return read_feed(self._spark, self._table, self._folder, files_per_batch=1)
+        return Feed(self._folder, files_per_batch=1)
 
 
-def run_with_a_stop(new_job, feed: Feed):
+def run_with_a_stop(new_job, feed: Deliveries):
     """The stop comes after the batch has changed its first table, so Spark repeats a half-applied batch."""
     publish = Journal.append
 
@@ -40,15 +40,15 @@ def run_with_a_stop(new_job, feed: Feed):
         publish(journal, entry)
         raise RuntimeError("stopped for the test")
 
-    new_job().catch_up(feed.deliver())
+    new_job().run(feed.deliver())
     with pytest.MonkeyPatch.context() as patch, pytest.raises(StreamingQueryException, match="stopped for the test"):
         patch.setattr(Journal, "append", publish_then_stop)
-        new_job().catch_up(feed.deliver())
-    return new_job().catch_up(feed.deliver())
+        new_job().run(feed.deliver())
+    return new_job().run(feed.deliver())
 
 
 def test_ingest_holds_each_point_once(spark, awkward_dir, tmp_path):
-    table = run_with_a_stop(lambda: PointIngest(spark, tmp_path), Feed(spark, tmp_path))
+    table = run_with_a_stop(lambda: PointIngest(spark, tmp_path), Deliveries(tmp_path))
 
     assert_same_rows(table, sql_rows("stream_gps_ingest", awkward_dir))
     rejected = sum(row["outcome"] != "ok" for row in sql_rows("checked_points", awkward_dir))
@@ -56,41 +56,41 @@ def test_ingest_holds_each_point_once(spark, awkward_dir, tmp_path):
 
 
 def test_matching_adds_no_copies_when_a_batch_is_repeated(spark, awkward_dir, tmp_path):
-    trips, feed = Study.from_tables(spark, awkward_dir).timed_trips, Feed(spark, tmp_path)
+    trips, feed = Study.from_tables(spark, awkward_dir).timed_trips, Deliveries(tmp_path)
     for _ in range(2):
-        TripMatching(spark, tmp_path, trips).catch_up(feed.deliver())
+        TripMatching(spark, tmp_path, trips).run(feed.deliver())
     # Without its commit record, the second batch counts as stopped just after writing its output.
     for name in ("1", ".1.crc"):
         (tmp_path / "_checkpoints" / "match" / "commits" / name).unlink()
 
-    table = TripMatching(spark, tmp_path, trips).catch_up(feed.deliver())
+    table = TripMatching(spark, tmp_path, trips).run(feed.deliver())
 
     assert_same_rows(table, sql_rows("matched_points", awkward_dir))
 
 
 def test_late_points_replace_the_segments_that_they_split(spark, awkward_dir, tmp_path):
     trips = Study.from_tables(spark, awkward_dir).timed_trips
-    table = run_with_a_stop(lambda: PersonEmissions(spark, tmp_path, trips), Feed(spark, tmp_path))
+    table = run_with_a_stop(lambda: PersonEmissions(spark, tmp_path, trips), Deliveries(tmp_path))
     assert_same_rows(table, sql_rows("stream_person_emissions", awkward_dir))
 
 
 def test_late_points_join_sessions(spark, awkward_dir, tmp_path):
-    table = run_with_a_stop(lambda: LoggerSessions(spark, tmp_path), Feed(spark, tmp_path))
+    table = run_with_a_stop(lambda: LoggerSessions(spark, tmp_path), Deliveries(tmp_path))
     assert_same_rows(table, sql_rows("stream_logger_sessions", awkward_dir))
 
 
 def test_feed_health_counts_files_once_across_batches(spark, awkward_dir, tmp_path):
-    table = run_with_a_stop(lambda: FeedHealth(spark, tmp_path), Feed(spark, tmp_path))
+    table = run_with_a_stop(lambda: FeedHealth(spark, tmp_path), Deliveries(tmp_path))
     assert_same_rows(table, sql_rows("stream_feed_health", awkward_dir))
 
 
 def test_late_changes_renumber_the_history(spark, awkward_dir, tmp_path):
-    table = run_with_a_stop(lambda: TripHistory(spark, tmp_path), Feed(spark, tmp_path, "trip_corrections"))
+    table = run_with_a_stop(lambda: TripHistory(spark, tmp_path), Deliveries(tmp_path, "trip_corrections"))
     assert_same_rows(table, sql_rows("stream_trip_history", awkward_dir))
 
 
 def test_cell_speeds_count_or_set_aside_every_point(spark, awkward_dir, tmp_path):
-    table = run_with_a_stop(lambda: CellSpeeds(spark, tmp_path), Feed(spark, tmp_path, in_order=True))
+    table = run_with_a_stop(lambda: CellSpeeds(spark, tmp_path), Deliveries(tmp_path, in_order=True))
 
     expected = sql_rows("stream_cell_speeds", awkward_dir)
     assert_same_rows(table, expected)
@@ -101,7 +101,7 @@ def test_cell_speeds_count_or_set_aside_every_point(spark, awkward_dir, tmp_path
 def test_cell_speeds_report_a_feed_that_is_out_of_order(spark, tmp_path):
     def deliver(day):
         write_table(tmp_path / "feed" / f"{day}.parquet", "gps_points", [fix("p", day * DAY, 1.0, 1.0)])
-        return CellSpeeds(spark, tmp_path).catch_up(read_feed(spark, "gps_points", tmp_path / "feed"))
+        return CellSpeeds(spark, tmp_path).run(Feed(tmp_path / "feed"))
 
     deliver(9)
     with pytest.raises(VerificationError, match="watermark"):
