@@ -17,7 +17,10 @@ _LOGGER_FILE_ENDING = ".csv"
 def parse_double(text: ColumnOrName) -> Column:
     """A finite decimal number, with optional sign, exponent and surrounding white space."""
     text = as_column(text)
-    number = F.when(text.rlike(_DECIMAL_CHARACTERS), text).try_cast("double")
+    # Unpadded text that ends in a digit and is not hexadecimal can go to the cast without the costly pattern.
+    plain = (text >= "+") & F.contains(F.lit("0123456789"), F.substring(text, -1, 1))
+    plain &= ~(text.contains("x") | text.contains("X"))
+    number = F.when(plain | text.rlike(_DECIMAL_CHARACTERS), text).try_cast("double")
     return F.nullif(F.nullif(number, F.lit(math.inf)), F.lit(-math.inf))
 
 

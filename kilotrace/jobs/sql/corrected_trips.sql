@@ -2,7 +2,9 @@
 SELECT *
 FROM trips AS t
 WHERE NOT EXISTS (
-    SELECT 1 FROM trip_corrections AS c WHERE c.id = t.id AND c.tripkey = t.tripkey AND change_kind IN ('delete', 'upsert')
+    SELECT 1
+    FROM trip_corrections AS c
+    WHERE c.id = t.id AND c.tripkey = t.tripkey AND change_kind IN ('delete', 'upsert')
 )
 UNION ALL
 SELECT * EXCLUDE (change_id, edited_at, change_kind)

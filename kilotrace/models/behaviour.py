@@ -14,7 +14,7 @@ SHARE_CATEGORIES = {"car_share": "Car", "coach_share": "Coach", "train_share": "
 SHARES = (*SHARE_CATEGORIES, "other_share")
 
 _ACCESS_TERMS = {"licence": "driving_licence <=> 'Yes'", "transit_pass": "navigo_sub <=> 'Yes'"}
-_PERSON_TERMS = {"age": "age", "nb_car": "nb_car", "nbpers_house": "nbpers_house", "male": "sex <=> 'M'", **_ACCESS_TERMS}
+_PERSON_TERMS = {**{name: name for name in ("age", "nb_car", "nbpers_house")}, "male": "sex <=> 'M'", **_ACCESS_TERMS}
 
 
 def emission_drivers(profiles: DataFrame) -> DataFrame:

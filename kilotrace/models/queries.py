@@ -2,10 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from kilotrace.models import behaviour, distance_imputation, mode_detection, raking, sampling
+from kilotrace.models import behaviour, completion, distance_imputation, mode_detection, raking, sampling
 from kilotrace.plans.study import Study
 from kilotrace.quality.profiling import log_report, preview
 from kilotrace.sources.scratch import checkpoint, output_folder
+from kilotrace.trajectories.unmatched import undeclared_trips
 
 
 def stratified_trip_sample(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -61,3 +62,13 @@ def imputed_trip_distance(spark: SparkSession, data_dir: str) -> DataFrame:
     imputed = checkpoint(distance_imputation.impute_trip_distance(study.facts, study.cohort, study.table("areas")))
     log_report("Distance imputation", distance_imputation.held_out_error(imputed))
     return imputed
+
+
+def completed_emissions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each participant's measured CO2, completed by trips without a track and by undeclared travel."""
+    study = Study.from_tables(spark, data_dir)
+    imputed = distance_imputation.impute_trip_distance(
+        study.facts, study.cohort, study.table("areas"), carry=["main_mode_std", "co2_g"]
+    )
+    undeclared = undeclared_trips(study.fixes_with_speed, study.timed_trips, study.cohort_ids)
+    return completion.completed_emissions(study.cohort_ids, imputed, undeclared)

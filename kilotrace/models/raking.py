@@ -61,7 +61,7 @@ def _classified_respondents(individuals: DataFrame) -> DataFrame:
         fill_individual_defaults(cast_individuals(individuals))
         .where("id IS NOT NULL AND weight_indiv > 0")
         .withColumn("in_cohort", in_gps_cohort())
-        .selectExpr("id", "sex", "weight_indiv", "in_cohort", f"CASE {age_index} END AS age_index", "nb_car > 0 AS has_car")
+        .selectExpr("*", f"CASE {age_index} END AS age_index", "nb_car > 0 AS has_car")
         .withColumn("age_group", F.get(F.lit(list(AGE_GROUPS)), "age_index"))
         .withColumn("cell", F.expr("2 * age_index + int(has_car)"))
     )

@@ -8,8 +8,8 @@ import sys
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import cloudpickle
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -37,8 +37,8 @@ def label_components(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
 
 
 def anchored_runs(
-    batches: Iterator[pd.DataFrame], radius_rad: float, max_gap_s: int, min_duration_s: int
-) -> Iterator[pd.DataFrame]:
+    batches: Iterator[pa.RecordBatch], radius_rad: float, max_gap_s: int, min_duration_s: int
+) -> Iterator[pa.RecordBatch]:
     """Cut sorted blocks of fixes into runs that stay within ``radius_rad`` of their first fix.
 
     Rows come in as (id, block, anchor_s, lat, lon, last_s, point_count); runs go out with ``lat_sum``,
@@ -46,33 +46,37 @@ def anchored_runs(
     for a run that is still open. Seeds carry a run from batch to batch here, and from block to block
     in the caller, which adds up the parts. Runs that are known to be too short are left out.
     """
-    seed = None
+    seed = []
     for batch in _without_repeats(batches):
-        rows = batch if seed is None else pd.concat([seed, batch], ignore_index=True)
-        opens_block = ((rows["id"] != rows["id"].shift()) | (rows["block"].diff() != 0)).to_numpy()
-        after_gap = (rows["last_s"].diff() > max_gap_s).to_numpy()
-        starts = _run_starts(rows["lat"].to_numpy(), rows["lon"].to_numpy(), opens_block | after_gap, radius_rad)
+        rows = pa.concat_batches([*seed, batch])
+        anchor_s, lat, lon, last_s, weight = (column.to_numpy() for column in rows.columns[2:])
+        opens_block = _differs_from_previous(rows.select(["id", "block"]))
+        starts = _run_starts(lat, lon, opens_block | (np.diff(last_s, prepend=0) > max_gap_s), radius_rad)
         ends = np.append(starts[1:], len(rows))
-        weight = rows["point_count"].to_numpy()
-        runs = rows.iloc[starts].assign(
-            last_s=rows["last_s"].to_numpy()[ends - 1],
-            point_count=np.add.reduceat(weight, starts),
-            lat_sum=np.add.reduceat(rows["lat"].to_numpy() * weight, starts),
-            lon_sum=np.add.reduceat(rows["lon"].to_numpy() * weight, starts),
-            seeded=weight[starts] == 0,
-        )
-        seed = runs.tail(1)[rows.columns].assign(point_count=0)
-        partial = runs["seeded"].to_numpy() | np.append(opens_block, True)[ends]
-        yield runs[partial | (runs["last_s"] - runs["anchor_s"] >= min_duration_s).to_numpy()]
-
-
-def _without_repeats(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    last = None
+        anchors = rows.take(starts).drop_columns(["last_s", "point_count"])
+        measures = {
+            "last_s": last_s[ends - 1],
+            "point_count": np.add.reduceat(weight, starts),
+            "lat_sum": np.add.reduceat(lat * weight, starts),
+            "lon_sum": np.add.reduceat(lon * weight, starts),
+            "seeded": weight[starts] == 0,
+        }
+        runs = pa.record_batch({**dict(zip(anchors.column_names, anchors.columns)), **measures})
+        seed = [pa.RecordBatch.from_pylist([{**runs[-1:].to_pylist()[0], "point_count": 0}], rows.schema)]
+        partial = measures["seeded"] | np.append(opens_block, True)[ends]
+        yield runs.filter(partial | (measures["last_s"] - anchor_s[starts] >= min_duration_s))
+
+
+def _differs_from_previous(rows: pa.RecordBatch) -> np.ndarray:
+    changes = [pc.not_equal(column[1:], column[:-1]).to_numpy(zero_copy_only=False) for column in rows.columns]
+    return np.append(True, np.logical_or.reduce(changes))
+
+
+def _without_repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    last = []
     for batch in filter(len, batches):
-        columns = [batch[name].to_numpy() for name in batch]
-        differs = np.logical_or.reduce([values[1:] != values[:-1] for values in columns])
-        yield batch[np.append([values[0] for values in columns] != last, differs)]
-        last = [values[-1] for values in columns]
+        yield batch.filter(_differs_from_previous(pa.concat_batches([*last, batch]))[len(last) :])
+        last = [batch[-1:]]
 
 
 def _run_starts(lat: np.ndarray, lon: np.ndarray, forced: np.ndarray, radius_rad: float) -> np.ndarray:

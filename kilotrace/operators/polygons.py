@@ -39,11 +39,16 @@ class AreaIndex:
         cell = self._cell
         in_row = f"filter(edges, e -> {cell('e.low.lat')} <= _row AND _row <= {cell('e.high.lat')})"
         not_west = f"filter(edges, e -> {cell('greatest(e.low.lon, e.high.lon)')} >= _column)"
+        borders = F.expr(f"exists(edges, e -> {cell('least(e.low.lon, e.high.lon)')} <= _column)")
+        centre = [(F.col(index) + 0.5) * self._cell_degrees for index in ("_row", "_column")]
         cells = (
             rings.withColumn("_row", F.expr(f"explode(sequence({cell('south')}, {cell('north')}))"))
             .withColumn("edges", F.expr(in_row))
             .withColumn("_column", F.expr(f"explode(sequence({cell('west')}, {cell('east')}))"))
             .withColumn("edges", F.expr(not_west))
+            # A cell that no edge comes near is outside, or else wholly inside, which null edges stand for.
+            .where(borders | _contains(F.col("edges"), *centre))
+            .withColumn("edges", F.when(borders, F.col("edges")))
             .groupBy("_row", "_column")
             .agg(F.expr("sort_array(collect_list(struct(area_code, edges))) AS _candidates"))
         )

@@ -39,7 +39,8 @@ def with_running_total(
     """
     minima = minima or {}
     whole_key = Window.partitionBy(*keys)
-    blocked = frame.withColumns({"_block": block, "_weight": weight})
+    # Without a null check to push into only one of its two readers, Spark shares the shuffles below ``frame``.
+    blocked = frame.withColumns({"_block": F.coalesce(block, F.lit(0)), "_weight": weight})
     offsets = (
         blocked.groupBy("_block", *keys)
         .agg(F.sum("_weight").alias("_weight"), *(F.min(value).alias(name) for name, value in minima.items()))

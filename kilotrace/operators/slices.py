@@ -20,8 +20,7 @@ from kilotrace.functions.clock import period_number
 from kilotrace.functions.columns import ColumnOrName
 
 SLICE_S = 900
-# A prime, so that trips made at the same time every day fall into different lanes.
-LANES = 4093
+LANES = 4096
 MAX_PIECES = 128
 
 SLICE_COLUMNS = ("slice", "lane", "piece")
@@ -35,14 +34,18 @@ def with_slices(frame: DataFrame, slice_s: int = SLICE_S) -> DataFrame:
 
 
 def with_lane(frame: DataFrame) -> DataFrame:
-    return frame.withColumn("lane", F.expr(f"pmod(slice, {LANES})"))
+    # A join key that may be null would make Spark compute it once more, for a null check before the join.
+    return frame.withColumn("lane", F.expr(f"coalesce(pmod(slice, {LANES}), 0)"))
 
 
 def with_pieces(frame: DataFrame) -> DataFrame:
     """Leave slices whole, or move the pieces that they were cut into to lanes, and so tasks, of their own."""
-    if "piece" not in frame.columns:
-        return frame.withColumn("piece", F.lit(0))
-    return frame.withColumn("lane", F.expr("lane + piece"))
+    return frame.withColumn("lane", F.expr("lane + piece")) if is_cut(frame) else frame.withColumn("piece", F.lit(0))
+
+
+def is_cut(fixes: DataFrame) -> bool:
+    """Whether balancing has cut crowded slices of these fixes into pieces."""
+    return "piece" in fixes.columns
 
 
 def within_slice(keys: Sequence[str], order: Sequence[ColumnOrName]) -> WindowSpec:
@@ -55,10 +58,10 @@ def lagged(sources: Mapping[str, str], window: WindowSpec) -> dict[str, Column]:
     return {name: F.lag(source).over(window) for name, source in sources.items()}
 
 
-def drop_repeats(sliced: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """Keep one of the rows of a key that agree in all of ``order``, without a shuffle of its own."""
-    value = F.struct(*order)
-    repeated = value.eqNullSafe(F.lag(value).over(within_slice(keys, order)))
+def drop_repeats(sliced: DataFrame, keys: Sequence[str], same: Sequence[str], then: Sequence[str] = ()) -> DataFrame:
+    """Of the rows of a key and slice that agree in ``same``, keep the least in ``then``. Needs no shuffle."""
+    value = F.struct(*same)
+    repeated = value.eqNullSafe(F.lag(value).over(within_slice(keys, [*same, *then])))
     return sliced.withColumn("_repeated", repeated).where("NOT _repeated").drop("_repeated")
 
 

@@ -4,12 +4,13 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from kilotrace.functions.clock import HOUR_S, period_number, second_number, seconds_between
-from kilotrace.functions.columns import percent
+from kilotrace.functions.columns import percent, sums
+from kilotrace.functions.parsing import parse_local_timestamp
 from kilotrace.operators.intervals import join_intervals
 from kilotrace.operators.joins import lookup_join
 from kilotrace.operators.ranking import value_ranks, with_running_total
 from kilotrace.operators.slices import SLICE_COLUMNS, SLICE_S, drop_repeats, within_slice
-from kilotrace.plans.trips import TRIP
+from kilotrace.plans.trips import TRIP, restrict_to_cohort
 from kilotrace.sources.scratch import checkpoint
 
 
@@ -126,3 +127,16 @@ def implausible_mode_trips(facts: DataFrame) -> DataFrame:
         "WHEN speed_kmh < q1_kmh / 4 THEN 'too_slow' END"
     )
     return lookup_join(speeds, quartiles, ["main_mode"]).withColumn("verdict", verdict).where("verdict IS NOT NULL")
+
+
+def stay_at_home_check(trips: DataFrame, cohort: DataFrame, undeclared: DataFrame) -> DataFrame:
+    """Each day that a cohort member declared without trips, with the undeclared travel that began on it.
+
+    Reporting no trip is the easiest way to skip a diary day, and it biases emissions downward.
+    """
+    day = F.to_date(parse_local_timestamp(F.expr("date_o || ' 00:00:00'"))).alias("diary_date")
+    declared = trips.where("id_trip_days = 'NoTrip'").select("id", day).where("diary_date IS NOT NULL").distinct()
+    travelled = undeclared.groupBy("id", F.to_date("start_ts").alias("diary_date")).agg(
+        F.count("*").alias("journeys"), *sums("distance_km")
+    )
+    return restrict_to_cohort(declared, cohort).join(travelled, ["id", "diary_date"], "left").fillna(0)

@@ -7,6 +7,7 @@ from kilotrace.plans.study import Study
 from kilotrace.quality import diary_checks, funnels, keys, profiling
 from kilotrace.sources.datasets import write_stage
 from kilotrace.sources.scratch import output_folder
+from kilotrace.trajectories.unmatched import undeclared_trips
 
 
 def raw_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -71,3 +72,10 @@ def trip_gps_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 def implausible_mode_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trips whose measured speed does not fit their declared mode, as candidates for recoding."""
     return diary_checks.implausible_mode_trips(Study.from_tables(spark, data_dir).facts)
+
+
+def stay_at_home_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Days declared as without trips, beside the travel that the logger recorded on them."""
+    study = Study.from_tables(spark, data_dir)
+    undeclared = undeclared_trips(study.fixes_with_speed, study.timed_trips, study.cohort_ids)
+    return diary_checks.stay_at_home_check(study.table("trips"), study.cohort_ids, undeclared)

@@ -2,7 +2,8 @@
 SELECT
     *,
     date_diff('second', overlap_start, overlap_end) AS overlap_s,
-    (SELECT count(*) FROM valid_points WHERE id = pair.id AND local_ts BETWEEN overlap_start AND overlap_end) AS shared_points
+    (SELECT count(*) FROM valid_points WHERE id = pair.id AND local_ts BETWEEN overlap_start AND overlap_end)
+        AS shared_points
 FROM (
     SELECT a.id, a.tripkey AS tripkey_a, b.tripkey AS tripkey_b,
         greatest(a.start_ts, b.start_ts) AS overlap_start, least(a.end_ts, b.end_ts) AS overlap_end

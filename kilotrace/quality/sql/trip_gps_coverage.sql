@@ -4,7 +4,8 @@ WITH fix_times AS (
     FROM trip_facts AS t
     JOIN valid_points AS p ON p.id = t.id AND p.local_ts BETWEEN t.start_ts AND t.end_ts
 ), silences AS (
-    SELECT id, tripkey, date_diff('second', lag(local_ts) OVER (PARTITION BY id, tripkey ORDER BY local_ts), local_ts) AS s
+    SELECT id, tripkey,
+        date_diff('second', lag(local_ts) OVER (PARTITION BY id, tripkey ORDER BY local_ts), local_ts) AS s
     FROM (SELECT * FROM fix_times UNION ALL SELECT id, tripkey, unnest([start_ts, end_ts]) FROM trip_facts)
 )
 SELECT

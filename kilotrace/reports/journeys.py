@@ -1,10 +1,13 @@
 """Trips in their context: between which areas, and in which chains."""
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kilotrace.functions.clock import HOUR_S, period_number
+from kilotrace.functions.clock import HOUR_S, MINUTE_S, period_number, seconds_between
 from kilotrace.functions.columns import sum_or_zero, sums
+from kilotrace.operators.joins import drop_listed, keep_listed, lookup_join
 from kilotrace.operators.ranking import with_running_total
 from kilotrace.sources.scratch import checkpoint
 
@@ -52,3 +55,64 @@ def home_based_tours(facts: DataFrame) -> DataFrame:
             "co2_g",
         )
     )
+
+
+def publishable_flows(facts: DataFrame, areas: DataFrame, min_people: int = 3) -> DataFrame:
+    """Origin-destination flows in as much detail as can be published without singling anyone out.
+
+    A pair of areas is shown if at least ``min_people`` travel it. The other trips are pooled by pair of
+    districts under the same rule, and what is then left forms one ``rest`` row without places. Every trip
+    is in exactly one row, so the rows add up and none can be uncovered by subtracting others.
+    """
+    trips = facts.groupBy("id", "area_o", "area_d").agg(
+        F.count("*").alias("trip_count"), *(sum_or_zero(name).alias(name) for name in ("distance_km", "co2_g"))
+    )
+    for end in "od":
+        districts = areas.selectExpr(f"area_code AS area_{end}", f"district AS district_{end}")
+        trips = lookup_join(trips, districts, [f"area_{end}"], "left")
+
+    measures = [F.expr("count(DISTINCT id) AS people"), *sums("trip_count", "distance_km", "co2_g")]
+    remaining, published = checkpoint(trips), []
+    for level in ("area", "district"):
+        pair = [f"{level}_o", f"{level}_d"]
+        inside_region = remaining.where("district_o IS NOT NULL AND district_d IS NOT NULL")
+        safe = checkpoint(inside_region.groupBy(*pair).agg(*measures).where(f"people >= {min_people}"))
+        published.append(safe.select(F.lit(level), "*"))
+        remaining = drop_listed(remaining, safe, pair)
+    unplaced = ("'rest' AS level", "string(NULL) AS origin", "string(NULL) AS destination")
+    return reduce(DataFrame.union, published, remaining.groupBy(*map(F.expr, unplaced)).agg(*measures))
+
+
+def mode_shift_potential(facts: DataFrame, areas: DataFrame, max_slowdown: float = 1.5) -> DataFrame:
+    """For each pair of areas travelled by car, the cleanest way in which others are seen to make that journey.
+
+    A category qualifies if it emits less per km and its mean declared duration is at most ``max_slowdown``
+    times the car's. ``avoidable_co2_kg`` is the saving if the car's distance were covered that way.
+    """
+    trips = facts.where("distance_km IS NOT NULL AND start_ts < end_ts AND area_o <> area_d")
+    for end in ("area_o", "area_d"):
+        trips = keep_listed(trips, areas.selectExpr(f"area_code AS {end}"), [end])
+    per_category = trips.groupBy("area_o", "area_d", F.expr("main_mode_std AS category")).agg(
+        F.count("*").alias("trips"),
+        (F.avg(seconds_between("start_ts", "end_ts")) / MINUTE_S).alias("minutes"),
+        *sums("distance_km", "co2_g"),
+    )
+    option = "struct(co2_g / distance_km AS g_per_km, category, trips, minutes, distance_km)"
+    qualifies = f"o.category IS NOT NULL AND o.g_per_km < car.g_per_km AND o.minutes <= {max_slowdown} * car.minutes"
+    return (
+        per_category.groupBy("area_o", "area_d")
+        .agg(F.expr(f"collect_list({option}) AS options"))
+        .withColumn("car", F.expr("explode(filter(options, o -> o.category = 'Car'))"))
+        .withColumn("best", F.expr(f"array_min(filter(options, o -> {qualifies}))"))
+        .selectExpr(
+            "area_o",
+            "area_d",
+            "car.trips AS car_trips",
+            "car.minutes AS car_minutes",
+            "car.distance_km * car.g_per_km / 1000 AS car_co2_kg",
+            "best.category AS alternative",
+            "best.trips AS alternative_trips",
+            "best.minutes AS alternative_minutes",
+            "coalesce(car.distance_km * (car.g_per_km - best.g_per_km) / 1000, 0) AS avoidable_co2_kg",
+        )
+    )

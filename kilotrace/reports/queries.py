@@ -88,6 +88,18 @@ def od_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     return journeys.od_matrix(Study.from_tables(spark, data_dir).facts)
 
 
+def publishable_flows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Flows between areas, coarsened to districts or pooled wherever fewer than three people travel them."""
+    study = Study.from_tables(spark, data_dir)
+    return journeys.publishable_flows(study.facts, study.table("areas"))
+
+
+def mode_shift_potential(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The car CO2 between two areas that a cleaner mode, seen there at a similar duration, would avoid."""
+    study = Study.from_tables(spark, data_dir)
+    return journeys.mode_shift_potential(study.facts, study.table("areas"))
+
+
 def home_based_tours(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each person's trips chained into tours that end at home, with their purposes and CO2."""
     return journeys.home_based_tours(Study.from_tables(spark, data_dir).facts)

@@ -6,14 +6,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kilotrace.assumptions import EMISSION_FACTORS, Assumptions
-from kilotrace.functions.clock import HOUR_S, seconds_between
 from kilotrace.functions.modes import LEG_CATEGORIES, emission_factor
 from kilotrace.operators.joins import lookup_join
+from kilotrace.plans.emissions import with_segment_kind
 from kilotrace.plans.trips import TRIP
 
-MAX_GROUND_SPEED_KMH = 200
-MAX_AIR_SPEED_KMH = 1200
-
 
 def factor_scenarios(
     trip_emissions: DataFrame, cohort_ids: DataFrame, factor_sets: DataFrame, assumptions: Assumptions = Assumptions()
@@ -70,18 +67,6 @@ def multimodal_emission_range(
     )
 
 
-def with_segment_kind(segments: DataFrame, max_gap_s: int = 300) -> DataFrame:
-    """Add ``duration_s`` and ``kind``: a ``jump`` if impossibly fast, else a ``gap`` if long, else ``kept``."""
-    limit = f"IF(main_mode_std = 'Plane contrail', {MAX_AIR_SPEED_KMH}, {MAX_GROUND_SPEED_KMH})"
-    kind = f"""
-        CASE WHEN duration_s = 0 THEN 'jump'
-             WHEN distance_km / (duration_s / {HOUR_S}) > {limit} THEN 'jump'
-             WHEN duration_s > {max_gap_s} THEN 'gap'
-             ELSE 'kept' END
-    """
-    return segments.withColumn("duration_s", seconds_between("prev_ts", "local_ts")).withColumn("kind", F.expr(kind))
-
-
 def filtered_trip_emissions(segments: DataFrame, max_gap_s: int = 300) -> DataFrame:
     """Each trip's distance and CO2 without jumps and signal gaps, beside what each of them removes."""
     measures = (

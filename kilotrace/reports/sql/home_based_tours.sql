@@ -4,8 +4,11 @@ SELECT
     list(coalesce(purpose_d, 'UNKNOWN') ORDER BY trip_no) AS purposes, purposes[-1] = 'HOME' AS ends_home,
     coalesce(sum(distance_km), 0) AS distance_km, coalesce(sum(co2_g), 0) AS co2_g
 FROM (
-    SELECT *, count(*) OVER earlier AS trip_no, (1 + count(if(purpose_d = 'HOME', 1, NULL)) OVER earlier)::INTEGER AS tour_no
+    SELECT *, count(*) OVER earlier AS trip_no,
+        (1 + count(if(purpose_d = 'HOME', 1, NULL)) OVER earlier)::INTEGER AS tour_no
     FROM trip_facts
-    WINDOW earlier AS (PARTITION BY id ORDER BY start_ts, end_ts, tripkey ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
+    WINDOW earlier AS (
+        PARTITION BY id ORDER BY start_ts, end_ts, tripkey ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING
+    )
 )
 GROUP BY id, tour_no

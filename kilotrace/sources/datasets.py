@@ -44,4 +44,5 @@ def export_csv(profiles: DataFrame, path: str, files: int = 1) -> None:
 def fingerprint(spark: SparkSession, path: str) -> str:
     """A digest of the names, sizes and modification times of all files under a path. Reads no content."""
     files = spark.read.option("recursiveFileLookup", "true").load(path, format="binaryFile")
-    return files.selectExpr("concat_ws('-', count(*), hex(bit_xor(xxhash64(path, length, modificationTime))))").first()[0]
+    digest = "concat_ws('-', count(*), hex(bit_xor(xxhash64(path, length, modificationTime))))"
+    return files.selectExpr(digest).first()[0]

@@ -113,5 +113,6 @@ class StoredTable:
     def unused_folders(self) -> list[str]:
         """Folders that the current version does not need. Remove them only while no job uses the table."""
         used = {folder for folders in self._folders.values() for folder in folders}
-        found = [f"{version}/{name}" for version in self._data.names("*") for name in self._data.names(f"{version}/part=*")]
+        versions = self._data.names("*")
+        found = [f"{version}/{name}" for version in versions for name in self._data.names(f"{version}/part=*")]
         return [self._data.child(folder) for folder in found if folder not in used]

@@ -39,7 +39,8 @@ def route_corridors(
     candidates = checkpoint(
         routes.withColumn("grid", F.explode(F.sequence(F.lit(1), F.lit(grids))))
         .withColumn("cells", _cells_of_waypoints(width_km))
-        .selectExpr(*TRIP, "xxhash64(grid, least(cells, reverse(cells))) AS bundle", "cells > reverse(cells) AS returning")
+        .withColumn("returning", F.expr("cells > reverse(cells)"))
+        .selectExpr(*TRIP, "xxhash64(grid, least(cells, reverse(cells))) AS bundle", "returning")
     )
     sizes = candidates.groupBy("bundle").count().where(f"count >= {min_trips}")
     chosen = first_rows(lookup_join(candidates, sizes, ["bundle"]), TRIP, [F.desc("count"), "bundle"])
@@ -75,6 +76,7 @@ def with_waypoints(tracks: DataFrame, track_points: DataFrame) -> DataFrame:
         "*", "last_lat - first_lat AS north", "(last_lon - first_lon) * stretch AS east"
     )
     up, right, squared = "(lat - first_lat)", "(lon - first_lon) * stretch", "(north * north + east * east)"
+    mean_offsets = [f"avg(IF(waypoint = {i} AND abs(sideways) <= 1, sideways, NULL))" for i in range(1, SECTIONS)]
     bends = (
         lookup_join(track_points, frames.select(*TRIP, "first_lat", "first_lon", "stretch", "north", "east"), TRIP)
         .selectExpr(
@@ -83,13 +85,7 @@ def with_waypoints(tracks: DataFrame, track_points: DataFrame) -> DataFrame:
             f"({up} * east - {right} * north) / {squared} AS sideways",
         )
         .groupBy(*TRIP)
-        .agg(
-            F.array(
-                F.lit(0.0),
-                *(F.expr(f"avg(IF(waypoint = {i} AND abs(sideways) <= 1, sideways, NULL))") for i in range(1, SECTIONS)),
-                F.lit(0.0),
-            ).alias("bends")
-        )
+        .agg(F.expr(f"array(0, {', '.join(mean_offsets)}, 0) AS bends"))
     )
     waypoints = f"""
         transform(bends, (bend, i) -> named_struct(

@@ -23,8 +23,8 @@ def cell_flows(tracks: DataFrame, cells_per_degree: int) -> DataFrame:
 
 def cell_flow_rank(tracks: DataFrame, cells_per_degree: int = 100, iterations: int = 20) -> DataFrame:
     """The PageRank of each cell in the network of trips that lead from one cell to another."""
-    edges = cell_flows(tracks, cells_per_degree).where("source <> target").selectExpr("source", "target", "trips AS weight")
-    return pagerank(edges, iterations).select(
+    moves = cell_flows(tracks, cells_per_degree).where("source <> target")
+    return pagerank(moves.selectExpr("source", "target", "trips AS weight"), iterations).select(
         *cell_of_key("node"), F.expr("out_weight AS departures"), F.expr("in_weight AS arrivals"), "score"
     )
 

@@ -46,8 +46,9 @@ def busy_links(segments: DataFrame, cells_per_degree: int = 100, one_in: int = 1
     Links are few beside segments and are counted before the shuffle, so no sketch is needed and the
     counts are exact.
     """
-    ends = [*grid_cell("prev_lat", "prev_lon", cells_per_degree, "from"), *grid_cell("lat", "lon", cells_per_degree, "to")]
-    moves = segments.select(*ends).where("from_y <> to_y OR from_x <> to_x")
+    origin = grid_cell("prev_lat", "prev_lon", cells_per_degree, "from")
+    target = grid_cell("lat", "lon", cells_per_degree, "to")
+    moves = segments.select(*origin, *target).where("from_y <> to_y OR from_x <> to_x")
     links = checkpoint(moves.groupBy(*moves.columns).agg(F.count("*").alias("passages")))
     total = links.agg(F.sum("passages")).scalar()
     return links.withColumn("total_passages", total).where(f"passages * {one_in} >= total_passages")

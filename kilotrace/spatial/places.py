@@ -45,7 +45,7 @@ def radius_of_gyration(fixes: DataFrame, timed_trips: DataFrame) -> DataFrame:
     travelled = drop_repeats(join_intervals(fixes, intervals, "left_semi"), ["id"], POINT)
     per_lane = travelled.groupBy("lane", "id").agg(
         F.count("*").alias("fixes"),
-        *(F.expr(f"{measure}({axis}) AS {measure}_{axis}") for axis in ("lat", "lon") for measure in ("sum", "min", "max")),
+        *(F.expr(f"{total}({axis}) AS {total}_{axis}") for axis in ("lat", "lon") for total in ("sum", "min", "max")),
     )
     centres = per_lane.select("lane", "id", _mean_of_person("lat"), _mean_of_person("lon"))
     measures = (

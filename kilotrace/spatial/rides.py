@@ -94,4 +94,5 @@ def _with_cliques(rides: DataFrame, rule: Togetherness) -> DataFrame:
     """The rides in one tight cell are connected, unless all are one person's, who cannot ride with themselves."""
     placed = rides.withColumn("cell", tight_cell(rule.reaches()))
     cells = placed.groupBy("cell").agg(F.expr("min(id) <> max(id) AS shared"))
-    return lookup_join(placed, cells, ["cell"]).withColumn("clique", F.expr("IF(shared, cell, to_json(array(id, tripkey)))"))
+    clique = F.expr("IF(shared, cell, to_json(array(id, tripkey)))")
+    return lookup_join(placed, cells, ["cell"]).withColumn("clique", clique)

@@ -6,6 +6,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from kilotrace.assumptions import Assumptions
 from kilotrace.functions.clock import week_start
 from kilotrace.operators.crowds import balance
+from kilotrace.operators.joins import keep_listed
 from kilotrace.operators.paths import POINT
 from kilotrace.operators.slices import drop_repeats, with_slices
 from kilotrace.plans import emissions, matching, points
@@ -88,8 +89,9 @@ class PersonEmissions(MergeJob):
         arrived = scratch_table(drop_repeats(matched, TRIP, (*POINT, *TRIP_LABELS)))
         self._fixes.add_new(arrived)
 
-        touched = self._fixes.matching(arrived, trip_slice).drop("slice")
-        changed = checkpoint(emissions.summarize_trip_slices(with_slices(balance(touched))))
+        stored = self._fixes.read(self._fixes.partitions_of(arrived)).drop("slice")
+        touched = keep_listed(with_slices(balance(stored)), arrived, trip_slice)
+        changed = checkpoint(emissions.summarize_trip_slices(touched))
         self._summaries.upsert(changed, trip_slice)
 
         metrics = emissions.metrics_of_slices(self._summaries.matching(changed, ["id"]), self._assumptions)

@@ -5,24 +5,25 @@ each mode is learned from the trips with a single leg. A multi-modal track is th
 that make its speeds most likely under the declared sequence of modes.
 """
 
-import numpy as np
-import pandas as pd
+from collections.abc import Callable
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kilotrace.assumptions import Assumptions
 from kilotrace.functions.clock import HOUR_S, seconds_between
-from kilotrace.functions.columns import lookup, sums, with_column_once
+from kilotrace.functions.columns import lookup, sums
 from kilotrace.functions.modes import LEG_MODES, emission_factor, filled_slots, mode_category
 from kilotrace.operators.joins import lookup_join
 from kilotrace.operators.kernels import align_to_legs
+from kilotrace.plans.emissions import with_segment_kind
 from kilotrace.plans.trips import TRIP, distinct_trips
-from kilotrace.reports.sensitivity import with_segment_kind
-from kilotrace.sources.scratch import checkpoint
+from kilotrace.sources.scratch import scratch_table
 
 # A track is reduced to at most this many equal time steps, so one row holds it whatever its length.
 MAX_STEPS = 120
-MIN_STEP_S = 20
+MIN_STEP_S = 45
 
 # Speeds are modelled as ln(1 + km/h). The vague model serves modes that no single-leg trip shows.
 _VAGUE_MEAN, _VAGUE_SPREAD = 3.0, 1.0
@@ -31,38 +32,29 @@ _MIN_SPREAD = 0.25
 _SKIP_PENALTY = 4.0
 
 
-def trip_leg_emissions(segments: DataFrame, timed_trips: DataFrame, assumptions: Assumptions = Assumptions()) -> DataFrame:
+def trip_leg_emissions(
+    segments: DataFrame, timed_trips: DataFrame, assumptions: Assumptions = Assumptions()
+) -> DataFrame:
     """One row per recorded leg of every measured multi-modal trip.
 
     ``leg_no`` is the leg's place among the declared modes; a leg that the logger missed has no row.
     ``end_lat`` and ``end_lon`` are where the mode changes or the trip ends. The distances of a trip's legs
     add up to its measured distance, and ``main_mode_co2_g`` is what the weekly figures charge for the leg.
     """
-    diary = distinct_trips(timed_trips, LEG_MODES).withColumn("legs", filled_slots())
-    tracks = checkpoint(_stepped_tracks(segments, diary.where("trip_complexity = 'Multi' OR size(legs) = 1")))
-    means, spreads = _speed_models(tracks.where("size(legs) = 1"), list(assumptions.mode_categories))
-
-    def speed_model(mode: Column) -> Column:
-        return F.struct(
-            F.coalesce(lookup(mode, means), F.lit(_VAGUE_MEAN)).alias("mean"),
-            F.coalesce(lookup(mode, spreads), F.lit(_VAGUE_SPREAD)).alias("spread"),
-        )
-
-    @F.pandas_udf("array<int>")
-    def leg_of_each_step(scores: pd.Series) -> pd.Series:
-        return scores.map(lambda rows: align_to_legs(np.stack(rows), _SKIP_PENALTY))
-
-    # Student's t with four degrees of freedom: a bus waiting at a stop must not pass for a walk.
-    likelihood = "coalesce(-ln(m.spread) - 2.5 * log1p(pow((s.log_speed - m.mean) / m.spread, 2) / 4), 0)"
-    multimodal = tracks.where("trip_complexity = 'Multi'").withColumn("models", F.transform("legs", speed_model))
+    diary = scratch_table(
+        distinct_trips(timed_trips, LEG_MODES)
+        .select(*TRIP, "start_ts", "end_ts", "trip_complexity", filled_slots().alias("legs"))
+        .where("trip_complexity = 'Multi' OR size(legs) = 1")
+    )
+    steps = scratch_table(_time_steps(segments, diary))
+    fit = _learn_speeds(steps.where("size(legs) = 1"), list(assumptions.mode_categories))
+    scored = steps.where("size(legs) > 1").withColumn("scores", F.transform("legs", fit))
     return (
-        with_column_once(multimodal, "scores", F.expr(f"transform(steps, s -> transform(models, m -> {likelihood}))"))
-        .withColumn("leg", leg_of_each_step("scores"))
-        .selectExpr(*TRIP, "legs", "inline(arrays_zip(steps, leg))")
-        .selectExpr(*TRIP, "leg + 1 AS leg_no", "legs[leg] AS mode", "steps.*")
+        _assign_legs(scored)
         .groupBy(*TRIP, "leg_no", "mode", mode_category("mode", assumptions.mode_categories).alias("category"))
         .agg(
-            *map(F.expr, ("min(start_ts) AS start_ts", "max(finish.local_ts) AS end_ts")),
+            F.expr("min(start_ts) AS start_ts"),
+            F.expr("max(finish.local_ts) AS end_ts"),
             *(F.expr(f"max_by(finish.{axis}, step) AS end_{axis}") for axis in ("lat", "lon")),
             *sums("distance_km"),
             F.expr("sum(co2_g) AS main_mode_co2_g"),
@@ -71,29 +63,29 @@ def trip_leg_emissions(segments: DataFrame, timed_trips: DataFrame, assumptions:
     )
 
 
-def _stepped_tracks(segments: DataFrame, diary: DataFrame) -> DataFrame:
-    """Each trip with its ``steps`` in order. GPS jumps add distance but say nothing about speed."""
+def _time_steps(segments: DataFrame, diary: DataFrame) -> DataFrame:
+    """Each trip's segments summed per ``step``. GPS jumps add distance but say nothing about speed."""
     step_s = F.greatest(F.lit(MIN_STEP_S), seconds_between("start_ts", "end_ts") / MAX_STEPS)
-    step = F.least(F.greatest(F.floor(seconds_between("start_ts", "local_ts") / step_s), F.lit(0)), F.lit(MAX_STEPS))
+    clocks = diary.select(*TRIP, "start_ts", step_s.alias("step_s"))
+    elapsed = F.floor(seconds_between("start_ts", "local_ts") / F.col("step_s"))
     speed = f"try_divide(sum(IF(kind = 'jump', 0, distance_km)), sum(IF(kind = 'jump', 0, duration_s)) / {HOUR_S})"
-    steps = (
-        lookup_join(with_segment_kind(segments), diary.select(*TRIP, "start_ts", "end_ts"), TRIP)
-        .groupBy(*TRIP, step.alias("step"))
+    return (
+        lookup_join(with_segment_kind(segments), clocks, TRIP)
+        .groupBy(F.least(elapsed, F.lit(MAX_STEPS)).alias("step"), *TRIP)
         .agg(
-            *map(F.expr, ("min(prev_ts) AS start_ts", "max(struct(local_ts, lat, lon)) AS finish")),
+            F.expr("min(prev_ts) AS start_ts"),
+            F.expr("max(struct(local_ts, lat, lon)) AS finish"),
             F.expr(f"log1p({speed}) AS log_speed"),
             *sums("distance_km", "co2_g"),
         )
-        .groupBy(*TRIP)
-        .agg(F.expr("sort_array(collect_list(struct(step, start_ts, finish, log_speed, distance_km, co2_g))) AS steps"))
+        .join(diary.select(*TRIP, "legs"), list(TRIP))
     )
-    return steps.join(diary.select(*TRIP, "trip_complexity", "legs"), list(TRIP))
 
 
-def _speed_models(single_leg_tracks: DataFrame, modes: list[str]) -> tuple[dict[str, float], dict[str, float]]:
-    """The mean and spread of the log speed of each known mode."""
+def _learn_speeds(single_leg_steps: DataFrame, modes: list[str]) -> Callable[[Column], Column]:
+    """A function from a mode to the log-likelihood of a step's speed under that mode."""
     learned = (
-        single_leg_tracks.selectExpr("legs[0] AS mode", "explode(steps.log_speed) AS log_speed")
+        single_leg_steps.selectExpr("get(legs, 0) AS mode", "log_speed")
         .where(F.col("mode").isin(modes) & F.col("log_speed").isNotNull())
         .groupBy("mode")
         .agg(F.avg("log_speed"), F.stddev_pop("log_speed"))
@@ -101,4 +93,29 @@ def _speed_models(single_leg_tracks: DataFrame, modes: list[str]) -> tuple[dict[
     means, spreads = dict.fromkeys(modes, _VAGUE_MEAN), dict.fromkeys(modes, _VAGUE_SPREAD)
     for mode, mean, spread in learned.collect():
         means[mode], spreads[mode] = mean, max(spread, _MIN_SPREAD)
-    return means, spreads
+
+    def fit(mode: Column) -> Column:
+        spread = F.coalesce(lookup(mode, spreads), F.lit(_VAGUE_SPREAD))
+        deviation = (F.col("log_speed") - F.coalesce(lookup(mode, means), F.lit(_VAGUE_MEAN))) / spread
+        # Student's t with four degrees of freedom: a bus waiting at a stop must not pass for a walk.
+        return F.coalesce(-F.ln(spread) - F.log1p(F.pow(deviation, 2) / 4) * 2.5, F.lit(0.0))
+
+    return fit
+
+
+def _assign_legs(scored_steps: DataFrame) -> DataFrame:
+    """Give each step its ``leg_no`` and ``mode``, from its ``scores`` under each of the trip's ``legs``."""
+
+    @F.arrow_udf("array<int>")
+    def best_legs(scores: pa.Array, leg_counts: pa.Array) -> pa.Array:
+        tables = (trip.values.to_numpy().reshape(-1, legs) for trip, legs in zip(scores, leg_counts.to_pylist()))
+        return pa.array([align_to_legs(table, _SKIP_PENALTY) for table in tables], pa.list_(pa.int32()))
+
+    step = F.struct("step", "scores", "start_ts", "finish", "distance_km", "co2_g")
+    return (
+        scored_steps.groupBy(*TRIP, "legs")
+        .agg(F.sort_array(F.collect_list(step)).alias("steps"))
+        .withColumn("leg", best_legs(F.flatten("steps.scores"), F.size("legs")))
+        .selectExpr(*TRIP, "legs", "inline(arrays_zip(steps, leg))")
+        .selectExpr(*TRIP, "leg + 1 AS leg_no", "legs[leg] AS mode", "steps.*")
+    )

@@ -9,7 +9,7 @@ from kilotrace.trajectories import legs, shapes, speeds, stays, unmatched
 def resampled_tracks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tracks from loggers with different rates on one grid of whole minutes."""
     study = Study.from_tables(spark, data_dir)
-    return shapes.resample_tracks(study.points, study.timed_trips)
+    return shapes.resample_tracks(study.fixes, study.timed_trips)
 
 
 def smoothed_tracks(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,7 +10,7 @@ from kilotrace.functions.geo import haversine_km
 from kilotrace.operators.kernels import simplify_lines
 from kilotrace.operators.paths import POINT
 from kilotrace.operators.ranking import first_rows, with_running_total
-from kilotrace.operators.slices import SLICE_ORDER, with_previous
+from kilotrace.operators.slices import SLICE_ORDER, drop_repeats, is_cut, with_previous
 from kilotrace.plans.matching import fixes_in_trips
 from kilotrace.plans.points import FIX
 from kilotrace.plans.trips import TRIP
@@ -22,15 +22,18 @@ BLOCK_POINTS = 50_000
 _MEDIAN_REACH = 2
 
 
-def resample_tracks(points: DataFrame, timed_trips: DataFrame, max_gap_s: int = 300) -> DataFrame:
+def resample_tracks(fixes: DataFrame, timed_trips: DataFrame, max_gap_s: int = 300) -> DataFrame:
     """Each track's position at every whole minute that it covers.
 
     Positions are interpolated linearly across gaps of up to ``max_gap_s`` and never extrapolated. Of
     several fixes in one second, the one with the least latitude, then longitude, counts.
     """
-    fixes = fixes_in_trips(first_rows(points.select(*FIX), ["local_ts", "id"], ["lat", "lon"]), timed_trips, labels=())
+    if is_cut(fixes):
+        # One second may be spread over several pieces. With one fix per second no slice is crowded any more.
+        fixes = first_rows(fixes.select(*FIX), ["local_ts", "id"], ["lat", "lon"])
+    seconds = drop_repeats(fixes_in_trips(fixes, timed_trips, labels=()), TRIP, ["local_ts"], then=["lat", "lon"])
     previous = {"prev_s": "own_s", "prev_lat": "lat", "prev_lon": "lon"}
-    steps = with_previous(fixes.withColumn("own_s", second_number("local_ts")), TRIP, ["local_ts"], previous)
+    steps = with_previous(seconds.withColumn("own_s", second_number("local_ts")), TRIP, ["local_ts"], previous)
 
     # A fix answers for the minutes since the fix before it; after a gap, only for its own second.
     since_s = f"IF(own_s - prev_s <= {max_gap_s}, prev_s, own_s - 1)"

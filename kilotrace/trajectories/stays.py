@@ -43,7 +43,7 @@ def stay_points(
 
     def scan(rows: DataFrame) -> DataFrame:
         ordered = rows.repartition(*_BLOCK).sortWithinPartitions(*_BLOCK, "point_count", "last_s", "lat", "lon")
-        return ordered.mapInPandas(kernel, _RUN_SCHEMA)
+        return ordered.mapInArrow(kernel, _RUN_SCHEMA)
 
     blocks = _cut_into_blocks(fixes, block_fixes)
     runs = checkpoint(scan(blocks))

@@ -2,6 +2,7 @@
 
 import random
 
+from kilotrace.sources.tables import TRIP_COLUMNS
 from tests.support import at, fix, person, trip
 
 DAY = 86400
@@ -10,10 +11,10 @@ SKIPPED_HOUR = 6 * DAY + 7200
 
 MODES = ["WALKING", "PRIV_CAR_DRIVER", "TAXI", "BUS", "TRAMWAY", "SUBWAY", "PLANE", "ON_DEMAND", "bus", "OTHER", " "]
 NUMBERS = ["1", "2", "0", "35", "64", "51.7", "-3.9", " 34\t", "5.", ".5", "+5.2e+01", "999"]
-NOT_NUMBERS = ["4+", "1,5", "NaN", "Infinity", "1e999", "1d", "0x10", "٣", "1 2", ".", "e5", "", "3e10", None]
+NOT_NUMBERS = ["4+", "1,5", "NaN", "Infinity", "1e999", "1d", "0x1p3", "\x015", "٣", "1 2", ".", "e5", "", "3e10", None]
 BAD_TIMES = ["2025-02-30 10:00:00", "2025-03-24 24:00:00", "2025-03-24 10:00:60", "0000-01-01 00:00:00", None]
 BAD_SHAPES = [" 2025-03-24 10:00:00", "2025-03-24 10:00:00\n", "2025-03-24T10:00:00", "2025-03-24 8:00:00"]
-TEXTS = ['say "hi", twice', "back\\slash\\", "two\nlines", "cr\r\nlf", "lone\rcr", " padded ", "é😀", "", "#1", '"', None]
+TEXTS = ['"hi", twice', "back\\slash\\", "two\nlines", "cr\r\nlf", "lone\rcr", " padded ", "é😀", "", "#1", '"', None]
 IDS = ["1_1", "1_10", "1_2", "_under", "a b", "50%+", "é😀", " 1_1", "x.csv", "a:b"]
 # Places on both sides of the equator, the prime meridian and the date line, and beside a pole.
 HOMES = [(0.0, 0.0), (46.9, 0.01), (-10.0, 179.999), (89.9985, 30.0)]
@@ -25,7 +26,7 @@ def awkward_tables(seed: int = 7) -> dict[str, list[dict]]:
     for build in (_wandering, _travelling_together, _edge_cases):
         build(rng, trips, points)
     trips += [{**row, "main_mode": rng.choice(MODES)} for row in rng.sample(trips, 12)] + rng.sample(trips, 10)
-    trips += [{**row, rng.choice(sorted(row)): None} for row in rng.sample(trips, 25)]
+    trips += [{**row, rng.choice(TRIP_COLUMNS): None} for row in rng.sample(trips, 25)]
     points += [{**row, "received_at": at(9 * DAY + 0.5)} for row in rng.sample(points, 80)]
     points += [{**row, "speed": "77", "valid": rng.choice(TEXTS)} for row in rng.sample(points, 60)]
     points += [_damaged(rng, row) for row in rng.sample(points, 120)]
@@ -81,15 +82,17 @@ def _wandering(rng: random.Random, trips: list[dict], points: list[dict]) -> Non
             for _ in range(rng.randint(5, 30)):
                 second += rng.choice([0, 1, 20, 30, 45, 60, 60, 61, 120, 300, 301, 600, 601])
                 lat, lon = _wrap(lat + rng.uniform(-stride, stride), lon + rng.uniform(-stride, stride))
-                points.append(fix(id, second, lat, lon, speed, received_at=at(second + rng.choice([-1, 0, 90.5, DAY, DAY + 0.5]))))
+                delay = rng.choice([-1, 0, 90.5, DAY, DAY + 0.5])
+                points.append(fix(id, second, lat, lon, speed, received_at=at(second + delay)))
+        trips.append({"id": id, "id_trip_days": "NoTrip", "date_o": str(at(second).date())})
         start = began
         for count in range(12):
             end = start + rng.choice([0, 600, 900, 1800, 3000, -600])
             legs = rng.choices([*MODES, None], k=rng.randint(1, 5))
             other = {
                 "purpose_d": rng.choice(["HOME", "HOME", "WORK", "home", None]),
-                "area_o": rng.choice(["A", "B", "OUTSIDE", None]),
-                "area_d": rng.choice(["A", "b", None]),
+                "area_o": rng.choice(["A", "A", "B", "B", "C", "OUTSIDE", None]),
+                "area_d": rng.choice(["A", "A", "A", "B", "C", "b", None]),
                 "duration": rng.choice(NUMBERS + NOT_NUMBERS),
                 "weight_day": rng.choice(NUMBERS + NOT_NUMBERS[:3]),
             }
@@ -128,7 +131,7 @@ def _edge_cases(rng: random.Random, trips: list[dict], points: list[dict]) -> No
         {},
     ]
     far_apart = [(90.0, 0.0), (-90.0, 180.0), (12.0, -180.0), (-0.0, -0.0), (0.0, 0.0)]
-    on_borders = [(0.25, 0.0), (0.5, 0.5), (0.25, 0.25), (0.375, 0.25), (0.125, 0.25), (0.25, 0.125), (0.5, -0.25), (0.5, 0.25)]
+    on_borders = [(y / 8, x / 8) for y, x in [(2, 0), (4, 4), (2, 2), (3, 2), (1, 2), (2, 1), (4, -2), (4, 2)]]
     points += [fix("edge", 100 * step, lat, lon) for step, (lat, lon) in enumerate(far_apart + on_borders)]
     points += [fix("edge", days * DAY, 1.0, days / 1e5) for days in (-30000, -9000, 43, 85, 399, 401)]
     points += [fix("still", second, 46.123456, 0.1, 0.0) for second in range(0, 3000, 450)]

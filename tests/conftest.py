@@ -7,6 +7,8 @@ from kilotrace import Study, build_session
 from tests.awkward_study import awkward_tables
 from tests.support import write_tables
 
+SHORT_JOB_JVM_OPTIONS = "-XX:+UseParallelGC -Xmn400m -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=256m"
+
 
 @pytest.fixture(scope="session")
 def spark():
@@ -21,7 +23,7 @@ def spark():
             "spark.ui.showConsoleProgress": "false",
             "spark.buffer.pageSize": "1m",
             "spark.driver.memory": "3g",
-            "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -Xmn400m -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=256m",
+            "spark.driver.extraJavaOptions": SHORT_JOB_JVM_OPTIONS,
         },
     )
     session.sparkContext.setLogLevel("ERROR")

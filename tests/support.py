@@ -2,15 +2,18 @@
 
 import math
 from collections.abc import Iterable, Sequence
+from contextlib import contextmanager
 from datetime import datetime, timedelta
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame
 
 from kilotrace import catalog
+from kilotrace.operators import crowds
 from kilotrace.sources.tables import GPS_COLUMNS, INDIVIDUAL_COLUMNS, TRIP_COLUMNS
 
 MONDAY = datetime(2025, 3, 24)
@@ -60,7 +63,7 @@ def person(id: str | None, **answers: str | None) -> dict:
     return {"id": id, **usual, **answers}
 
 
-def trip(id: str | None, tripkey: str | None, start_s: int, end_s: int, *modes: str | None, **other: str | None) -> dict:
+def trip(id: str | None, tripkey: str | None, start_s: int, end_s: int, *modes: str | None, **other) -> dict:
     """A diary row. The first of ``modes`` is the main mode; the rest, or else that one, are the legs."""
     main_mode, *legs = modes or ("TAXI",)
     date_o, time_o = str(at(start_s)).split()
@@ -136,3 +139,12 @@ def executed_plan(frame: DataFrame) -> str:
     """Run a frame and return the plan that adaptive execution ended up with."""
     frame.collect()
     return frame._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+
+
+@contextmanager
+def crowded_everywhere():
+    """Nearly every slice counts as crowded, and is cut into pieces of a point or two."""
+    with pytest.MonkeyPatch.context() as patch:
+        for name, value in {"CROWDED_ROWS": 2, "_SAMPLE_RATE": 0.6, "_MASS_DRAWS": 2}.items():
+            patch.setattr(crowds, name, value)
+        yield

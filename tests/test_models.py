@@ -9,7 +9,7 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
 from kilotrace import Study
-from kilotrace.models import behaviour, distance_imputation, mode_detection, queries, sampling
+from kilotrace.models import behaviour, completion, distance_imputation, mode_detection, queries, sampling
 from kilotrace.models.training import is_held_out
 from kilotrace.sources.scratch import checkpoint
 from tests.support import assert_same_rows, fix, person, rows_of, sql_rows, trip, write_tables
@@ -79,7 +79,7 @@ def test_raking_equals_row_by_row_scaling(spark, awkward_dir):
         return "unknown" if age is None else "under_30" if age < 30 else "30_to_59" if age < 60 else "60_plus"
 
     def totals(rows, margin):
-        return {value: sum(row["raked_weight"] for row in rows if row[margin] == value) for value in {row[margin] for row in rows}}
+        return sum((Counter({row[margin]: row["raked_weight"]}) for row in rows), Counter())
 
     everyone, cohort = classified("typed_individuals"), classified("clean_individuals")
     for margin in ["sex", "age_group", "has_car"] * 20:
@@ -96,7 +96,9 @@ def access(row: dict) -> list[bool]:
 
 def test_emission_model_is_the_ridge_optimum(spark, awkward_dir):
     rows = [row for row in sql_rows("emission_profiles", awkward_dir) if row["age"] in range(120)]
-    inputs = np.array([[1, row["age"], row["nb_car"], row["nbpers_house"], row["sex"] == "M", *access(row)] for row in rows])
+    inputs = np.array(
+        [[1, row["age"], row["nb_car"], row["nbpers_house"], row["sex"] == "M", *access(row)] for row in rows]
+    )
     outcome = np.log1p([row["co2_kg_per_week"] for row in rows])
     optimum = np.linalg.solve(inputs.T @ inputs + np.diag([0] + [1] * 6), inputs.T @ outcome)
     terms = ["intercept", "age", "nb_car", "nbpers_house", "male", "licence", "transit_pass"]
@@ -145,11 +147,13 @@ def test_modes_are_learned_without_held_out_labels(spark, sample, sample_dir, tm
     assert predictions.count() == sum(row["point_count"] >= 5 for row in sql_rows("trip_tracks", sample_dir))
 
     features = checkpoint(mode_detection.movement_features(sample.fixes_with_speed, sample.timed_trips))
-    relabelled = sample.diary.withColumn("main_mode_std", F.when(is_held_out(), "Minibus").otherwise(F.col("main_mode_std")))
+    other_labels = F.when(is_held_out(), "Minibus").otherwise(F.col("main_mode_std"))
+    relabelled = sample.diary.withColumn("main_mode_std", other_labels)
     labelled = mode_detection.with_declared_category(features, relabelled).repartition(3)
     retrained = mode_detection.train_mode_model(labelled, sample.assumptions.categories)
     for model in (retrained, PipelineModel.load(str(tmp_path / "mode_model"))):
-        assert_same_rows(mode_detection.predict_modes(features, model), predictions.drop("held_out", "declared_category"))
+        again = mode_detection.predict_modes(features, model)
+        assert_same_rows(again, predictions.drop("held_out", "declared_category"))
 
 
 def test_distances_are_learned_without_held_out_distances(sample, facts):
@@ -181,3 +185,16 @@ def test_models_cope_with_one_training_trip_or_none(spark, tmp_path, id):
         assert (mode.predicted_category, distance.predicted_km) == (None, None)
     else:
         assert (mode.predicted_category, distance.predicted_km) == ("Train", pytest.approx(distance.distance_km))
+
+
+def test_missing_travel_is_charged_at_its_mode_or_the_persons_own_rate(spark):
+    ids = spark.createDataFrame([("p",), ("idle",)], "id string")
+    imputed = spark.createDataFrame(
+        [("p", 10.0, 7.0, "Car", 1940.0), ("p", None, 10.0, "Train", None)],
+        "id string, distance_km double, predicted_km double, main_mode_std string, co2_g double",
+    )
+    undeclared = spark.createDataFrame([("p", 4.0), ("idle", 3.0)], "id string, distance_km double")
+
+    found = {id: figures for id, *figures in completion.completed_emissions(ids, imputed, undeclared).collect()}
+
+    assert found == {"p": pytest.approx([10, 10, 4, 1.94, 0.61, 0.51, 3.06]), "idle": [0, 0, 3, 0, 0, 0, 0]}

@@ -17,6 +17,7 @@ from kilotrace.operators.proximity import Reach, link_clusters, near_pairs, tigh
 from kilotrace.operators.ranking import split_ranks, value_ranks
 from kilotrace.operators.regression import fit_logistic, fit_ridge
 from kilotrace.operators.slices import LANES, SLICE_S, with_previous, with_slices
+from kilotrace.sources.scratch import checkpoint
 from tests.support import assert_same_rows, at, rows_of
 
 
@@ -94,14 +95,15 @@ def test_near_pairs_are_exactly_those_within_reach(spark):
 
     pairs = near_pairs(frame, [Reach(["x"], 2), Reach(["t"], 5)], ["key"]).select("a.n", "b.n").collect()
 
-    close = [(a[0], b[0]) for a in rows for b in rows if a[1] == b[1] and abs(a[2] - b[2]) <= 2 and abs(a[3] - b[3]) <= 5]
-    assert sorted(pairs) == close
+    same_key = [(a, b) for a, b in product(rows, rows) if a[1] == b[1]]
+    assert sorted(pairs) == [(a[0], b[0]) for a, b in same_key if abs(a[2] - b[2]) <= 2 and abs(a[3] - b[3]) <= 5]
 
 
 def test_clusters_of_dense_clumps_and_scattered_rows(spark):
     rng = random.Random(3)
     centres = [complex(rng.uniform(-7, 7), rng.uniform(-7, 7)) for _ in range(60)]
-    points = [centre + complex(rng.gauss(0, 0.1), rng.gauss(0, 0.1)) for centre in centres for _ in range(rng.choice([1, 12]))]
+    repeated = [centre for centre in centres for _ in range(rng.choice([1, 12]))]
+    points = [centre + complex(rng.gauss(0, 0.1), rng.gauss(0, 0.1)) for centre in repeated]
     reaches = [Reach(["x", "y"], 1.0)]
     frame = spark.createDataFrame([(n, p.real, p.imag) for n, p in enumerate(points)], "n int, x double, y double")
 
@@ -134,8 +136,12 @@ def test_pagerank_equals_the_power_method(spark, sources):
 
 
 def test_points_in_concave_and_overlapping_areas(spark):
-    notched = [(0, 0), (0, 4), (4, 4), (2, 2), (4, 0)]
-    rings = {"B": notched, "A": [(0, 4), (0, 6), (1, 6), (1, 3)], "0": [(0, 0), (9, 9)], "1": [(0, 0), (0, 9), (None, 9), (9, 0)]}
+    rings = {
+        "B": [(0, 0), (0, 4), (4, 4), (2, 2), (4, 0)],
+        "A": [(0, 4), (0, 6), (1, 6), (1, 3)],
+        "0": [(0, 0), (9, 9)],
+        "1": [(0, 0), (0, 9), (None, 9), (9, 0)],
+    }
     areas = spark.createDataFrame(rings.items(), "area_code string, boundary array<struct<lat: int, lon: int>>")
     areas = areas.withColumn("boundary", F.col("boundary").cast("array<struct<lat: double, lon: double>>"))
     cases = {
@@ -178,8 +184,9 @@ def test_logistic_fit_has_no_gradient_left(spark, noise):
     inputs = np.column_stack([np.ones(60), rng.normal(0, 20, 60), np.append(rng.integers(0, 3, 59), 1e6)])
     outcome, copies = inputs[:, 1] + rng.normal(0, noise, 60) > 5, rng.integers(1, 4, 60)
     rows = list(zip(*inputs[:, 1:].T.tolist(), outcome.astype(int).tolist(), copies.tolist()))
+    frame = checkpoint(spark.createDataFrame(rows, "a double, b double, outcome int, copies bigint"))
 
-    count, found = fit_logistic(spark.createDataFrame(rows, "a double, b double, outcome int, copies bigint").cache(), "ab")
+    count, found = fit_logistic(frame, "ab")
 
     coefficients = np.array(list(found.values()))
     chance = (1 + np.tanh(inputs @ coefficients / 2)) / 2

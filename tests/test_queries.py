@@ -5,8 +5,7 @@ from concurrent.futures import Future, ThreadPoolExecutor
 import pytest
 
 from kilotrace import catalog
-from kilotrace.operators import crowds
-from tests.support import assert_same_rows, rows_of, sql_result
+from tests.support import assert_same_rows, crowded_everywhere, sql_result
 
 QUERIES = catalog.queries()
 # Reports that describe their input, and so have rows even if it has none.
@@ -25,6 +24,7 @@ SLICED = [
     "emission_profiles_pooled",
     "hourly_emissions",
     "radius_of_gyration",
+    "resampled_tracks",
     "smoothed_tracks",
     "stream_person_emissions",
     "trip_gps_coverage",
@@ -54,10 +54,7 @@ def results(request, spark):
 
 @pytest.fixture(scope="module")
 def crowded_results(spark, awkward_dir):
-    """Results when nearly every slice counts as crowded and is cut into pieces of a point or two."""
-    with pytest.MonkeyPatch.context() as patch:
-        for name, value in {"CROWDED_ROWS": 2, "_SAMPLE_RATE": 0.6, "_MASS_DRAWS": 2}.items():
-            patch.setattr(crowds, name, value)
+    with crowded_everywhere():
         return run_all(spark, awkward_dir, SLICED)
 
 

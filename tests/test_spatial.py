@@ -41,9 +41,8 @@ def test_cell_visitors_on_small_counts(spark, awkward_dir):
 
 
 def test_cell_visitors_count_a_crowd_once_over_all_months(spark):
-    points = spark.range(90_000).selectExpr(
-        "string(id % 60000) AS id", "make_timestamp_ntz(2025, id div 30000 + 1, 1, 0, 0, 0) AS local_ts", "1D AS lat", "1D AS lon"
-    )
+    month = "make_timestamp_ntz(2025, id div 30000 + 1, 1, 0, 0, 0) AS local_ts"
+    points = spark.range(90_000).selectExpr("string(id % 60000) AS id", month, "1D AS lat", "1D AS lon")
     people = {row.period: row.people for row in grids.cell_visitors(points).collect()}
     assert people == pytest.approx({"2025-01": 30000, "2025-02": 30000, "2025-03": 30000, "all": 60000}, rel=0.05)
 
@@ -60,8 +59,9 @@ def test_cell_ranks_follow_the_trips(spark, awkward_dir):
 
     found = flows.cell_flow_rank(Study.from_tables(spark, awkward_dir).tracks).collect()
 
-    expected = [(*cell, departures[cell], arrivals[cell], pytest.approx(scores[cell], rel=1e-10)) for cell in sorted(scores)]
-    assert sorted(found) == expected
+    assert sorted(found) == [
+        (*cell, departures[cell], arrivals[cell], pytest.approx(scores[cell], rel=1e-10)) for cell in sorted(scores)
+    ]
 
 
 def test_basins_separate_towns_with_little_traffic_between_them(make_study):
@@ -74,7 +74,8 @@ def test_basins_separate_towns_with_little_traffic_between_them(make_study):
 
     cells = basins.mobility_basins(study.tracks, min_containment=0.75)
 
-    assert sorted(cells.select("cell_x", "basin_x", "basin_cells").distinct().collect()) == [(0, 0, 2), (18, 18, 2), (36, 36, 2)]
+    found = cells.select("cell_x", "basin_x", "basin_cells").distinct().collect()
+    assert sorted(found) == [(0, 0, 2), (18, 18, 2), (36, 36, 2)]
 
 
 def test_every_basin_holds_most_of_its_trips(spark, sample_dir):

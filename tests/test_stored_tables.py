@@ -105,7 +105,9 @@ def test_a_repeated_refresh_equals_a_full_rerun(spark, awkward_dir, tmp_path):
     before = {row["id"]: row["co2_kg_per_week"] for row in sql_rows("emission_profiles", awkward_dir)}
     after = {row["id"]: {name: row[name] for name in METRICS} for row in sql_rows("emission_profiles", rerun_dir)}
     affected = {row["id"] for row in late + tables["trip_corrections"]}
-    expected = [{"id": id, "affected": id in affected, "previous_co2_kg_per_week": before[id], **after[id]} for id in before]
+    expected = [
+        {"id": id, "affected": id in affected, "previous_co2_kg_per_week": before[id], **after[id]} for id in before
+    ]
     assert any(row["co2_kg_per_week"] != row["previous_co2_kg_per_week"] for row in expected)
 
     for _ in range(2):

@@ -9,20 +9,33 @@ import pytest
 
 from kilotrace import Study
 from kilotrace.trajectories import legs, shapes, speeds, stays
-from tests.support import KM_PER_DEGREE, assert_same_rows, at, fix, haversine, person, rows_of, sql_rows, trip
+from tests.support import (
+    KM_PER_DEGREE,
+    assert_same_rows,
+    at,
+    crowded_everywhere,
+    fix,
+    haversine,
+    person,
+    rows_of,
+    sql_rows,
+    trip,
+)
 
 
 def sequential_stays(fixes: list[dict]) -> list[dict]:
+    def continues(run, id, time, lat, lon):
+        in_time = (time - run[-1][1]).total_seconds() <= 6 * 3600
+        return run[0][0] == id and in_time and haversine(*run[0][2:], lat, lon) <= 0.2
+
     runs = []
-    for id, time, lat, lon in sorted({tuple(row.values()) for row in fixes}):
-        run = runs[-1] if runs else None
-        if run and run[0][0] == id and (time - run[-1][1]).total_seconds() <= 6 * 3600:
-            if haversine(*run[0][2:], lat, lon) <= 0.2:
-                run.append((id, time, lat, lon))
-                continue
-        runs.append([(id, time, lat, lon)])
+    for point in sorted({(row["id"], row["local_ts"], row["lat"], row["lon"]) for row in fixes}):
+        if not (runs and continues(runs[-1], *point)):
+            runs.append([])
+        runs[-1].append(point)
+    columns = ("id", "arrival_ts", "departure_ts", "point_count", "lat", "lon")
     return [
-        dict(id=ids[0], arrival_ts=times[0], departure_ts=times[-1], point_count=len(ids), lat=fmean(lats), lon=fmean(lons))
+        dict(zip(columns, (ids[0], times[0], times[-1], len(ids), fmean(lats), fmean(lons))))
         for ids, times, lats, lons in (zip(*run) for run in runs)
         if (times[-1] - times[0]).total_seconds() >= 1200
     ]
@@ -34,6 +47,12 @@ def test_stays_equal_a_sequential_scan(spark, awkward_dir, block_fixes):
     assert_same_rows(stays.stay_points(fixes, block_fixes=block_fixes), sequential_stays(rows_of(fixes)))
 
 
+def test_stays_survive_cuts_within_one_second(spark, awkward_dir):
+    with crowded_everywhere():
+        fixes = Study.from_tables(spark, awkward_dir).fixes
+    assert_same_rows(stays.stay_points(fixes, block_fixes=15), sequential_stays(rows_of(fixes)))
+
+
 def test_stays_that_span_blocks_or_never_fall_into_step(make_study):
     parked = [fix("parked", 1000 * step, 10.0, 10.0) for step in range(1500)]
     creeping = [fix("creeping", 450 * step, 0.0, step * 0.03 / KM_PER_DEGREE) for step in range(50)]
@@ -125,7 +144,8 @@ def test_legs_add_up_to_their_trips(spark, awkward_dir):
 
     columns = ("id", "tripkey", "distance_km", "co2_g")
     totals = found.groupBy("id", "tripkey").sum("distance_km", "main_mode_co2_g").toDF(*columns)
-    measured = [row for row in sql_rows("trip_facts", awkward_dir) if row["trip_complexity"] == "Multi" and row["distance_km"]]
+    facts = sql_rows("trip_facts", awkward_dir)
+    measured = [row for row in facts if row["trip_complexity"] == "Multi" and row["distance_km"]]
     assert_same_rows(totals, [{name: row[name] for name in columns} for row in measured])
 
 

@@ -194,14 +194,15 @@ def test_csv_export_keeps_any_text_and_its_order(spark, tmp_path):
 def test_command_line(workspace, tmp_path, capsys):
     files, tables = workspace.source, str(tmp_path / "tables")
     inputs = ["--individuals", files.individuals, "--trips", files.trips, "--gps", files.gps_points]
+    weekly = ["weekly", *inputs, "--output", workspace.output_dir]
     (tmp_path / "typo.json").write_text(json.dumps({"days": 5}))
 
-    assert main(["weekly", *inputs, "--output", workspace.output_dir, "--stage", "clean"]) == 0
+    assert main([*weekly, "--stage", "clean"]) == 0
     assert main(["inspect", workspace.path("trips_clean")]) == 0
     assert main(["load", *inputs, "--tables", tables]) == 0
     assert main(["query", "match_coverage", "--tables", tables, "--save", str(tmp_path / "coverage")]) == 0
     assert main(["list"]) == 0
-    assert main(["weekly", *inputs, "--output", workspace.output_dir, "--assumptions", str(tmp_path / "typo.json")]) == 1
+    assert main([*weekly, "--assumptions", str(tmp_path / "typo.json")]) == 1
 
     printed = capsys.readouterr()
     assert all(text in printed.out for text in ("5 rows", "null_count", "|75.0", "top_emitters"))
