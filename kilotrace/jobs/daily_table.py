@@ -3,10 +3,9 @@
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from kilotrace.reports.periods import person_daily_emissions
-from kilotrace.sources.stored_table import StoredTable
+from kilotrace.sources.stored_table import StoredTable, by_date
 
 _SCHEMA = "id string, travel_date date, trip_count bigint, distance_km double, co2_g double, co2_g_7_days double"
 
@@ -15,7 +14,7 @@ class DailyTable:
     """Partitioned by date."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._table = StoredTable(spark, path, _SCHEMA, F.col("travel_date"))
+        self._table = StoredTable(spark, path, _SCHEMA, by_date("travel_date"))
 
     def rebuild(self, stretches: DataFrame, first: date = date.min, last: date = date.max) -> None:
         """Replace the dates from ``first`` to ``last``, also those that no longer have rows, and keep the rest.

@@ -7,7 +7,7 @@ from kilotrace.operators.ranking import first_rows
 from kilotrace.plans.corrections import CHANGE_COLUMNS, deciding_changes, newest_first
 from kilotrace.plans.trips import TRIP
 from kilotrace.sources.scratch import checkpoint
-from kilotrace.sources.stored_table import DEFAULT_BUCKETS, StoredTable, hash_bucket
+from kilotrace.sources.stored_table import DEFAULT_BUCKETS, StoredTable, by_hash
 from kilotrace.sources.tables import SCHEMAS
 
 
@@ -18,7 +18,7 @@ class DiaryStore:
     """
 
     def __init__(self, spark: SparkSession, path: str, buckets: int = DEFAULT_BUCKETS):
-        self._table = StoredTable(spark, path, SCHEMAS["trip_corrections"], hash_bucket(*TRIP, buckets=buckets))
+        self._table = StoredTable(spark, path, SCHEMAS["trip_corrections"], by_hash(TRIP, buckets))
 
     def initialize(self, trips: DataFrame) -> None:
         """Store the diary as first delivered; an existing store is left alone."""

@@ -3,13 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kilotrace.functions.clock import week_start
 from kilotrace.operators.ranking import first_rows
 from kilotrace.plans.points import FIX, POINT_COLUMNS, POINT_SCHEMA
 from kilotrace.plans.uploads import rejected_uploads, uploaded_points
 from kilotrace.sources.datasets import write_stage
 from kilotrace.sources.scratch import checkpoint
-from kilotrace.sources.stored_table import StoredTable
+from kilotrace.sources.stored_table import StoredTable, by_week
 
 # Of several rows for one fix, the greatest in these columns supplies the values.
 _PRECEDENCE = ("uploaded_at", "upload_id", "speed", "valid")
@@ -26,7 +25,7 @@ class PointStore:
 
     def __init__(self, spark: SparkSession, path: str):
         schema = f"{POINT_SCHEMA}, upload_id bigint, uploaded_at timestamp_ntz"
-        self._table = StoredTable(spark, path, schema, week_start("local_ts"))
+        self._table = StoredTable(spark, path, schema, by_week("local_ts"))
         self._precedence = [F.desc_nulls_last(name) for name in _PRECEDENCE]
 
     def initialize(self, points: DataFrame) -> None:

@@ -10,7 +10,7 @@ from kilotrace.plans.emissions import METRICS_SCHEMA
 from kilotrace.plans.study import Study
 from kilotrace.plans.uploads import uploaded_points
 from kilotrace.sources.scratch import checkpoint
-from kilotrace.sources.stored_table import DEFAULT_BUCKETS, StoredTable, hash_bucket
+from kilotrace.sources.stored_table import DEFAULT_BUCKETS, StoredTable, by_hash
 
 _SCHEMA = f"id string, affected boolean, previous_co2_kg_per_week double, {METRICS_SCHEMA}"
 
@@ -19,7 +19,7 @@ class ProfileStore:
     """One row per cohort member: current metrics, and the CO2 figure from before any late data."""
 
     def __init__(self, spark: SparkSession, path: str, buckets: int = DEFAULT_BUCKETS):
-        self._table = StoredTable(spark, path, _SCHEMA, hash_bucket("id", buckets=buckets))
+        self._table = StoredTable(spark, path, _SCHEMA, by_hash(["id"], buckets))
 
     def initialize(self, study: Study) -> None:
         """Save the metrics of the data as first delivered; an existing store is left alone."""

@@ -105,7 +105,8 @@ def classify(workspace: Workspace) -> Report:
 def match(workspace: Workspace) -> Report:
     """Stage four: validate the GPS rows and attach them to trips. The raw files are read only once."""
     tally = Observation()
-    typed = points.cast_gps(workspace.source.read("gps_points")).observe(
+    parsed = points.cast_gps(workspace.source.read("gps_points")).select("parsed", "valid")
+    typed = parsed.observe(
         tally, F.count("*").alias("raw_points"), F.count_if(points.reject_reason().isNull()).alias("valid_points")
     )
     timed = trips.time_trips(workspace.load("trips_complexity", (*trips.TRIP, *trips.TRIP_LABELS)))

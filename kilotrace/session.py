@@ -7,6 +7,7 @@ from pyspark.sql import SparkSession
 SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording the Python call site of every column expression is most of the cost of building a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # The analyses share most of their stages, so their generated code is worth keeping.

@@ -3,7 +3,7 @@
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kilotrace.errors import InputError
@@ -20,6 +20,7 @@ from kilotrace.sources.tables import (
 CSV_DIALECT = {
     "header": "true",
     "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
 }
@@ -32,8 +33,16 @@ _COLUMN_OF_HEADER = {
     **{header.lower(): name for name, header in LOGGER_HEADERS.items()},
     "key": "tripkey",
 }
-# Spark reports a file's name as part of a URI, where a plus sign is not a space.
-_FILE_NAME = "url_decode(replace(_metadata.file_name, '+', '%2B')) AS file_name"
+
+
+def _percent_decoded(name: str) -> Column:
+    """Undo percent-encoding, in which a plus sign is not a space. Most names have none and skip the work."""
+    return F.expr(f"IF(contains({name}, '%'), url_decode(replace({name}, '+', '%2B')), {name})")
+
+
+def with_file_name(rows: DataFrame) -> DataFrame:
+    """Put ``file_name`` before the columns of a file scan. Spark reports it as part of a URI."""
+    return rows.select(_percent_decoded("_metadata.file_name").alias("file_name"), "*")
 
 
 def name_columns(frame: DataFrame) -> DataFrame:
@@ -56,7 +65,7 @@ def read_gps_traces(spark: SparkSession, path: str, **options: str) -> DataFrame
     The files must share one header, in any column order. One that differs stops the read.
     """
     rows = spark.read.options(**{**_READ_OPTIONS, **_GPS_FILES, **options}).csv(path)
-    return name_columns(rows.selectExpr(_FILE_NAME, "*"))
+    return name_columns(with_file_name(rows))
 
 
 def read_mixed_gps_traces(spark: SparkSession, path: str) -> DataFrame:
@@ -64,12 +73,8 @@ def read_mixed_gps_traces(spark: SparkSession, path: str) -> DataFrame:
 
     Costs a second scan, which finds the headers. A line that does not fit its header has null fields.
     """
-    lines = (
-        spark.read.options(**_GPS_FILES)
-        .text(path)
-        .selectExpr(_FILE_NAME, "_metadata.file_path AS file_path", "value AS line")
-        .where("line <> ''")
-    )
+    text = with_file_name(spark.read.options(**_GPS_FILES).text(path))
+    lines = text.selectExpr("file_name", "_metadata.file_path AS file_path", "value AS line").where("line <> ''")
     is_header = F.col("line").contains(LOGGER_HEADERS["local_datetime"])
     headers = lines.where(is_header).groupBy("file_path").agg(F.first("line").alias("header"))
     layouts = headers.select("file_path", header_layout("header").alias("layout"))
@@ -117,4 +122,4 @@ class CsvFiles:
             rows = read_mixed_gps_traces(self.spark, path)
         else:
             rows = read_gps_traces(self.spark, path, **self.options)
-        return rows.withColumn("file_name", F.url_decode("file_name")) if self.encoded_gps_names else rows
+        return rows.withColumn("file_name", _percent_decoded("file_name")) if self.encoded_gps_names else rows

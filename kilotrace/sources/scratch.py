@@ -2,6 +2,7 @@
 
 import tempfile
 import uuid
+from urllib.parse import urlparse
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -14,11 +15,13 @@ def scratch_root(spark: SparkSession) -> str:
     Only a local session may leave the setting out; it then gets a temporary folder.
     """
     context = spark.sparkContext
-    if context.getCheckpointDir() is None:
-        shared = spark.conf.get("spark.checkpoint.dir", None)
-        if shared is None and not context.master.startswith("local"):
+    shared, current = spark.conf.get("spark.checkpoint.dir", None), context.getCheckpointDir()
+    if shared and (current is None or urlparse(shared).path.strip("./") not in current):
+        context.setCheckpointDir(shared)
+    elif current is None:
+        if not context.master.startswith("local"):
             raise InputError("Set spark.checkpoint.dir to a folder that every executor can reach")
-        context.setCheckpointDir(shared or tempfile.mkdtemp(prefix="kilotrace-"))
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="kilotrace-"))
     return context.getCheckpointDir()
 
 

@@ -2,11 +2,14 @@
 
 import uuid
 from collections.abc import Iterable, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from kilotrace.errors import InputError
+from kilotrace.functions.clock import week_start
 from kilotrace.functions.columns import ColumnOrName
 from kilotrace.operators.joins import drop_listed, keep_listed
 from kilotrace.operators.ranking import first_rows
@@ -17,9 +20,23 @@ DEFAULT_BUCKETS = 16
 _MAX_FOLDERS_PER_PARTITION = 16
 
 
-def hash_bucket(*keys: str, buckets: int = DEFAULT_BUCKETS) -> Column:
-    """A partition for tables whose rows have no date."""
-    return F.pmod(F.xxhash64(*keys), F.lit(buckets))
+class Partitioning(NamedTuple):
+    """How a table is divided. ``value`` is never null and takes a bounded number of values."""
+
+    name: str
+    value: Column
+
+
+def by_date(column: str) -> Partitioning:
+    return Partitioning(column, F.col(column))
+
+
+def by_week(time: str) -> Partitioning:
+    return Partitioning(f"week of {time}", week_start(time))
+
+
+def by_hash(keys: Sequence[str], buckets: int = DEFAULT_BUCKETS) -> Partitioning:
+    return Partitioning(f"{buckets} buckets of {', '.join(keys)}", F.pmod(F.xxhash64(*keys), F.lit(buckets)))
 
 
 class StoredTable:
@@ -29,16 +46,20 @@ class StoredTable:
     of current folders under ``_versions``. A job that stops in between has changed nothing. Files are
     never deleted; :meth:`unused_folders` lists what may go.
 
-    ``partition`` must be non-null and take a bounded number of values, such as a date or a hash bucket,
-    and rows with equal keys must share it. Methods read ``rows`` more than once, so checkpoint them first.
+    Rows with equal keys must fall into the same partition. Methods read ``rows`` more than once, so
+    checkpoint them first if they are costly.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, partition: Column):
+    def __init__(self, spark: SparkSession, path: str, schema: str, partitioning: Partitioning):
         self._spark = spark
         self._schema = StructType.fromDDL(schema)
-        self._partition = partition.cast("string")
+        self._partitioning = partitioning.name
+        self._partition = partitioning.value.cast("string")
         self._data = Folder(spark, f"{path}/data")
         self._versions = Journal(spark, f"{path}/_versions")
+        stored_by = self._versions.latest.get("partitioning", partitioning.name)
+        if stored_by != partitioning.name:
+            raise InputError(f"{path} is partitioned by {stored_by}, not by {partitioning.name}")
 
     @property
     def exists(self) -> bool:
@@ -85,7 +106,8 @@ class StoredTable:
         for written in self._data.names(f"{version}/part=*"):
             folders.setdefault(written.removeprefix("part="), []).append(f"{version}/{written}")
         progress = {} if batch_id is None else {"batch_id": batch_id}
-        self._versions.append({**self._versions.latest, **progress, "folders": folders})
+        layout = {"partitioning": self._partitioning, "folders": folders}
+        self._versions.append({**self._versions.latest, **progress, **layout})
 
     def add_new(self, rows: DataFrame) -> None:
         """Append those of the distinct ``rows`` that the table does not hold yet."""
@@ -94,10 +116,13 @@ class StoredTable:
         scattered = [name for name in touched if len(self._folders[name]) >= _MAX_FOLDERS_PER_PARTITION]
         self.commit(new.unionByName(self.read(scattered)), scattered)
 
-    def upsert(self, rows: DataFrame, keys: Sequence[str], batch_id: int | None = None) -> None:
-        """Replace all stored rows of each key in ``rows`` by those rows."""
-        touched = self.partitions_of(rows)
-        others = drop_listed(self.read(touched), rows, keys)
+    def upsert(
+        self, rows: DataFrame, keys: Sequence[str], batch_id: int | None = None, removing: DataFrame | None = None
+    ) -> None:
+        """Replace all stored rows of each key in ``rows`` by those rows, and drop the keys in ``removing``."""
+        outdated = rows if removing is None else rows.unionByName(removing)
+        touched = self.partitions_of(outdated)
+        others = drop_listed(self.read(touched), outdated, keys)
         self.commit(others.unionByName(rows.select(*self._schema.names)), touched, batch_id)
 
     def merge(self, rows: DataFrame, keys: Sequence[str], precedence: Sequence[ColumnOrName]) -> None:

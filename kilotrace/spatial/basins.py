@@ -24,7 +24,7 @@ def mobility_basins(
 ) -> DataFrame:
     """One row per cell in which a track begins or ends, with its basin and the basin's figures.
 
-    A basin is named by its first cell. Its ``containment``, the share of its trip ends whose other end
+    A basin is named by its busiest cell. Its ``containment``, the share of its trip ends whose other end
     is in the basin too, exceeds ``min_containment``. It holds at least ``min_share`` of all trip ends,
     unless no trip connects it to any other. Each trip's CO2 is split between the basins of its two ends.
     """
@@ -52,12 +52,14 @@ def mobility_basins(
         )
 
     cells = checkpoint(cells)
-    extents = cells.groupBy("source").agg(F.expr("min(cell) AS first_cell"), F.expr("count(*) AS basin_cells"))
+    extents = cells.groupBy("source").agg(
+        F.expr("max(struct(trip_ends, cell)).cell AS core"), F.expr("count(*) AS basin_cells")
+    )
     figures = basins.selectExpr("source", "trip_ends AS basin_trip_ends", "containment", "co2_kg AS basin_co2_kg")
     return lookup_join(cells, extents.join(figures, "source"), ["source"]).select(
         *cell_of_key("cell"),
         "trip_ends",
-        *cell_of_key("first_cell", "basin"),
+        *cell_of_key("core", "basin"),
         "basin_cells",
         "basin_trip_ends",
         "containment",

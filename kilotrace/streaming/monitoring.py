@@ -18,9 +18,10 @@ from kilotrace.functions.clock import (
 )
 from kilotrace.functions.columns import sums
 from kilotrace.functions.geo import grid_cell
+from kilotrace.operators.joins import keep_listed
 from kilotrace.plans.points import cast_gps, reject_reason, valid_points
 from kilotrace.sources.scratch import checkpoint
-from kilotrace.sources.stored_table import DEFAULT_BUCKETS, StoredTable, hash_bucket
+from kilotrace.sources.stored_table import StoredTable, by_week
 from kilotrace.streaming.feeds import MergeJob, StreamJob
 
 # A point that takes longer than this to arrive is late.
@@ -44,7 +45,7 @@ class CellSpeeds(StreamJob):
             "window_start timestamp_ntz, cell_y int, cell_x int, "
             "point_count bigint, stopped_count bigint, avg_speed double, max_speed double"
         )
-        self._windows = StoredTable(spark, self.path("cell_speeds"), schema, week_start("window_start"))
+        self._windows = StoredTable(spark, self.path("cell_speeds"), schema, by_week("window_start"))
 
     def writers(self, rows: DataFrame) -> dict[str, DataStreamWriter]:
         points = valid_points(rows, "received_at")
@@ -80,14 +81,14 @@ class LoggerSessions(MergeJob):
     """The spans in which each logger recorded with no silence above ``max_gap_s``.
 
     A batch is reduced to spans and merged with the stored sessions of its people, so a late point can
-    extend a session or join two. No points are kept.
+    extend a session or join two. No points are kept, and only weeks with a changed session are rewritten.
     """
 
-    def __init__(self, spark: SparkSession, output_dir: str, max_gap_s: int = 600, buckets: int = DEFAULT_BUCKETS):
+    def __init__(self, spark: SparkSession, output_dir: str, max_gap_s: int = 600):
         super().__init__(spark, output_dir)
         self._max_gap_s = max_gap_s
         schema = "id string, start_ts timestamp_ntz, end_ts timestamp_ntz, point_count bigint, max_speed double"
-        self._sessions = StoredTable(spark, self.path("sessions"), schema, hash_bucket("id", buckets=buckets))
+        self._sessions = StoredTable(spark, self.path("sessions"), schema, by_week("end_ts"))
 
     def merge(self, batch: DataFrame, batch_id: int) -> None:
         if self._sessions.has_batch(batch_id):
@@ -97,8 +98,12 @@ class LoggerSessions(MergeJob):
         )
         # Points within one period of max_gap_s are in one session, whatever their order.
         spans = checkpoint(_unite(instants.withColumn("group", period_number("start_ts", self._max_gap_s))))
-        known = self._sessions.matching(spans, ["id"])
-        self._sessions.upsert(checkpoint(self._sessionize(spans.unionByName(known))), ["id"], batch_id)
+        # A session that ended before this week is too far from every new point to be touched.
+        horizon = spans.select(week_start(add_seconds(F.min("start_ts"), -self._max_gap_s)).cast("string")).first()[0]
+        recent = self._sessions.read(week for week in self._sessions.partitions if horizon and week >= horizon)
+        known = checkpoint(keep_listed(recent, spans, ["id"]))
+        merged = checkpoint(self._sessionize(spans.unionByName(known)))
+        self._sessions.upsert(merged.subtract(known), ["id", "end_ts"], batch_id, removing=known.subtract(merged))
 
     def _sessionize(self, spans: DataFrame) -> DataFrame:
         in_order = Window.partitionBy("id").orderBy("start_ts", "end_ts")
@@ -132,7 +137,7 @@ class FeedHealth(MergeJob):
 
     def __init__(self, spark: SparkSession, output_dir: str):
         super().__init__(spark, output_dir)
-        week = week_start("hour_start")
+        week = by_week("hour_start")
         per_file = f"hour_start timestamp_ntz, file_name string, row_count bigint, {self._FIGURES}"
         per_hour = f"hour_start timestamp_ntz, row_count bigint, file_count bigint, {self._FIGURES}"
         self._file_hours = StoredTable(spark, self.path("file_hours"), per_file, week)

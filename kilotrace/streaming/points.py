@@ -1,18 +1,19 @@
 """Keeping the point tables and each person's emissions current."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from kilotrace.assumptions import Assumptions
 from kilotrace.functions.clock import week_start
 from kilotrace.operators.crowds import balance
-from kilotrace.operators.joins import keep_listed
+from kilotrace.operators.joins import keep_listed, lookup_join
 from kilotrace.operators.paths import POINT
 from kilotrace.operators.slices import drop_repeats, with_slices
 from kilotrace.plans import emissions, matching, points
 from kilotrace.plans.trips import TRIP, TRIP_LABELS
 from kilotrace.sources.scratch import checkpoint, scratch_table
-from kilotrace.sources.stored_table import DEFAULT_BUCKETS, StoredTable, hash_bucket
+from kilotrace.sources.stored_table import StoredTable, by_date, by_week
 from kilotrace.streaming.feeds import MergeJob, StreamJob
 
 _TRIP_SLICE = "id string, tripkey string, main_mode_std string, trip_complexity string, slice bigint"
@@ -20,8 +21,9 @@ _FIX_SCHEMA = f"{_TRIP_SLICE}, local_ts timestamp_ntz, lat double, lon double"
 _SUMMARY_SCHEMA = (
     f"{_TRIP_SLICE}, piece int, point_count bigint, segment_count bigint, distance_km double, max_gap_s bigint, "
     "first_ts timestamp_ntz, first_lat double, first_lon double, "
-    "last_ts timestamp_ntz, last_lat double, last_lon double"
+    "last_ts timestamp_ntz, last_lat double, last_lon double, first_week date"
 )
+_METRICS_SCHEMA = f"id string, {emissions.METRICS_SCHEMA}, first_week date"
 _MATCHED_SCHEMA = f"{points.POINT_SCHEMA}, tripkey string, trip_complexity string, main_mode_std string"
 
 
@@ -33,7 +35,7 @@ class PointIngest(MergeJob):
 
     def __init__(self, spark: SparkSession, output_dir: str):
         super().__init__(spark, output_dir)
-        self._points = StoredTable(spark, self.path("points"), points.POINT_SCHEMA, week_start("local_ts"))
+        self._points = StoredTable(spark, self.path("points"), points.POINT_SCHEMA, by_week("local_ts"))
 
     def merge(self, batch: DataFrame, batch_id: int) -> None:
         points.rejected_rows(batch).write.parquet(self.path(f"rejected/batch={batch_id}"), mode="overwrite")
@@ -65,23 +67,20 @@ class PersonEmissions(MergeJob):
     A batch is added to the stored fixes. Only the trip slices that it falls into are measured again, and
     the metrics of its people are summed anew from their stored slice summaries. Every step replaces rather
     than adds, so repeating any part of a batch is harmless.
+
+    Summaries and metrics are partitioned by the week of each person's first trip. People report for about
+    a week, so a batch rewrites only the latest few partitions however long the study runs.
     """
 
     def __init__(
-        self,
-        spark: SparkSession,
-        output_dir: str,
-        timed_trips: DataFrame,
-        assumptions: Assumptions = Assumptions(),
-        buckets: int = DEFAULT_BUCKETS,
+        self, spark: SparkSession, output_dir: str, timed_trips: DataFrame, assumptions: Assumptions = Assumptions()
     ):
         super().__init__(spark, output_dir)
         self._trips = checkpoint(matching.trip_intervals(timed_trips))
         self._assumptions = assumptions
-        by_person = hash_bucket("id", buckets=buckets)
-        self._fixes = StoredTable(spark, self.path("trip_fixes"), _FIX_SCHEMA, week_start("local_ts"))
-        self._summaries = StoredTable(spark, self.path("trip_slices"), _SUMMARY_SCHEMA, by_person)
-        self._metrics = StoredTable(spark, self.path("metrics"), f"id string, {emissions.METRICS_SCHEMA}", by_person)
+        self._fixes = StoredTable(spark, self.path("trip_fixes"), _FIX_SCHEMA, by_week("local_ts"))
+        self._summaries = StoredTable(spark, self.path("trip_slices"), _SUMMARY_SCHEMA, by_date("first_week"))
+        self._metrics = StoredTable(spark, self.path("metrics"), _METRICS_SCHEMA, by_date("first_week"))
 
     def merge(self, batch: DataFrame, batch_id: int) -> None:
         trip_slice = (*TRIP, "slice")
@@ -91,11 +90,15 @@ class PersonEmissions(MergeJob):
 
         stored = self._fixes.read(self._fixes.partitions_of(arrived)).drop("slice")
         touched = keep_listed(with_slices(balance(stored)), arrived, trip_slice)
-        changed = checkpoint(emissions.summarize_trip_slices(touched))
+        changed = self._with_first_week(emissions.summarize_trip_slices(touched))
         self._summaries.upsert(changed, trip_slice)
 
         metrics = emissions.metrics_of_slices(self._summaries.matching(changed, ["id"]), self._assumptions)
-        self._metrics.upsert(checkpoint(metrics), ["id"])
+        self._metrics.upsert(self._with_first_week(metrics), ["id"])
+
+    def _with_first_week(self, rows: DataFrame) -> DataFrame:
+        first_weeks = self._trips.groupBy("id").agg(week_start(F.min("start_ts")).alias("first_week"))
+        return checkpoint(lookup_join(rows, first_weeks, ["id"]))
 
     def result(self) -> DataFrame:
-        return self._metrics.read()
+        return self._metrics.read().drop("first_week")

@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from kilotrace import Study
+from kilotrace.errors import InputError
 from kilotrace.jobs import queries
 from kilotrace.jobs.daily_table import DailyTable
 from kilotrace.jobs.diary_store import DiaryStore
@@ -16,7 +17,7 @@ from kilotrace.plans.uploads import rejected_uploads, uploaded_points
 from kilotrace.quality.queries import gps_reject_reasons
 from kilotrace.sources import stored_table
 from kilotrace.sources.files import Journal
-from kilotrace.sources.stored_table import StoredTable
+from kilotrace.sources.stored_table import Partitioning, StoredTable, by_hash
 from tests.awkward_study import DAY, awkward_tables
 from tests.support import assert_same_rows, at, fix, person, sql_rows, trip, write_tables
 
@@ -35,7 +36,8 @@ def stopping_before_publishing():
 
 def test_changes_rewrite_only_their_partitions(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(stored_table, "_MAX_FOLDERS_PER_PARTITION", 2)
-    table, rival = (StoredTable(spark, str(tmp_path), "id bigint", F.expr("id div 10")) for _ in range(2))
+    in_tens = Partitioning("tens", F.expr("id div 10"))
+    table, rival = (StoredTable(spark, str(tmp_path), "id bigint", in_tens) for _ in range(2))
     for start, end in [(0, 12), (11, 14), (13, 16)]:
         table.add_new(spark.range(start, end))
 
@@ -44,6 +46,8 @@ def test_changes_rewrite_only_their_partitions(spark, tmp_path, monkeypatch):
     assert [folder.rsplit("/", 1)[1] for folder in table.unused_folders()] == ["part=1", "part=1"]
     with pytest.raises(FileExistsError):
         rival.commit(spark.range(1))
+    with pytest.raises(InputError, match="partitioned by tens"):
+        StoredTable(spark, str(tmp_path), "id bigint", by_hash(["id"]))
 
 
 def test_uploads_merge_in_any_order_and_survive_a_stop(spark, awkward_dir, tmp_path):
