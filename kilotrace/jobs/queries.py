@@ -17,7 +17,8 @@ from kilotrace.jobs.stages import EXPORT, Workspace
 from kilotrace.jobs.weekly import WeeklyRun
 from kilotrace.plans import uploads
 from kilotrace.plans.study import Study
-from kilotrace.quality.profiling import log_report, preview, profile_table
+from kilotrace.quality.profiling import profile_table
+from kilotrace.reporting import preview
 from kilotrace.sources.scratch import output_folder
 
 
@@ -36,14 +37,14 @@ def weekly_emissions(spark: SparkSession, data_dir: str, output_dir: str | None
 def clean_individuals(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The typed forms of the participants who carried a logger, saved as ``individuals_clean``."""
     _, workspace = _open(spark, data_dir, output_dir)
-    log_report("Participants", stages.clean_people(workspace))
+    workspace.publish("Participants", stages.clean_people(workspace))
     return workspace.load("individuals_clean")
 
 
 def clean_trips(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The complete trips of the GPS cohort, saved as ``trips_clean`` beside the cohort itself."""
     _, workspace = _open(spark, data_dir, output_dir)
-    log_report("Stage clean", stages.clean(workspace))
+    workspace.publish("Stage clean", stages.clean(workspace))
     return workspace.load("trips_clean")
 
 
@@ -51,7 +52,7 @@ def standardized_trips(spark: SparkSession, data_dir: str, output_dir: str | Non
     """Clean trips with the emission category of each mode, saved as ``trips_std``."""
     study, workspace = _open(spark, data_dir, output_dir)
     workspace.save("trips_clean", study.clean_trips)
-    log_report("Stage standardize", stages.standardize(workspace))
+    workspace.publish("Stage standardize", stages.standardize(workspace))
     return workspace.load("trips_std")
 
 
@@ -59,7 +60,7 @@ def classified_trips(spark: SparkSession, data_dir: str, output_dir: str | None
     """Trips labelled single-mode or multi-modal, saved as ``trips_complexity``."""
     study, workspace = _open(spark, data_dir, output_dir)
     workspace.save("trips_std", study.standardized_trips)
-    log_report("Stage classify", stages.classify(workspace))
+    workspace.publish("Stage classify", stages.classify(workspace))
     return workspace.load("trips_complexity")
 
 
@@ -67,7 +68,7 @@ def matched_points(spark: SparkSession, data_dir: str, output_dir: str | None =
     """Every valid point with the trips that contain its time, saved as ``gps_with_trip``."""
     study, workspace = _open(spark, data_dir, output_dir)
     workspace.save("trips_complexity", study.classified_trips)
-    log_report("Stage match", stages.match(workspace))
+    workspace.publish("Stage match", stages.match(workspace))
     return workspace.load("gps_with_trip")
 
 
@@ -76,7 +77,7 @@ def emission_profiles(spark: SparkSession, data_dir: str, output_dir: str | None
     study, workspace = _open(spark, data_dir, output_dir)
     workspace.save("individuals_clean", study.cohort)
     workspace.save("gps_with_trip", study.matched_points)
-    log_report("Stage measure", stages.measure(workspace))
+    workspace.publish("Stage measure", stages.measure(workspace))
     return workspace.load(EXPORT)
 
 
@@ -86,7 +87,7 @@ def inspect_matched_points(spark: SparkSession, data_dir: str, output_dir: str |
     if not workspace.is_complete("gps_with_trip"):
         workspace.save("gps_with_trip", study.matched_points)
     saved = workspace.load("gps_with_trip")
-    log_report("gps_with_trip", {"sample": preview(saved, 10)})
+    workspace.publish("gps_with_trip", {"sample": preview(saved, 10)})
     return profile_table(saved)
 
 
@@ -127,7 +128,7 @@ def corrected_trips(spark: SparkSession, data_dir: str, output_dir: str | None =
     study, workspace = _open(spark, data_dir, output_dir)
     store = DiaryStore(spark, f"{workspace.output_dir}/diary")
     store.initialize(study.table("trips"))
-    log_report("Corrected trips", store.merge(study.table("trip_corrections")))
+    workspace.publish("Corrected trips", store.merge(study.table("trip_corrections")))
     return store.read()
 
 

@@ -11,7 +11,7 @@ from kilotrace.errors import InputError
 from kilotrace.functions.modes import LEG_CATEGORIES, MODE_COLUMNS
 from kilotrace.plans import emissions, individuals, matching, points, trips
 from kilotrace.quality import funnels
-from kilotrace.quality.profiling import preview
+from kilotrace.reporting import Report, preview, publish_report
 from kilotrace.reports import modes, people
 from kilotrace.sources.csv_files import CSV_DIALECT
 from kilotrace.sources.datasets import export_csv, export_parquet, read_stage, write_stage
@@ -19,8 +19,6 @@ from kilotrace.sources.files import Folder
 from kilotrace.sources.scratch import checkpoint
 from kilotrace.sources.tables import Source, require_columns
 
-Report = dict[str, object]
-
 EXPORT = "individuals_with_co2"
 # A breakdown is saved in full; this many of its groups are repeated in the stage's report.
 _REPORTED_GROUPS = 20
@@ -63,6 +61,9 @@ class Workspace:
             raise InputError(f"{path} is missing or half-written; run the stage that saves {dataset} first")
         return require_columns(read_stage(self.source.spark, path), required, path)
 
+    def publish(self, title: str, report: Report) -> None:
+        publish_report(self.source.spark, self.output_dir, title, report)
+
 
 def clean_people(workspace: Workspace) -> Report:
     """The first half of stage one: save the typed forms of the GPS cohort."""

@@ -9,8 +9,8 @@ from dataclasses import dataclass
 
 from kilotrace.errors import InputError
 from kilotrace.jobs import stages
-from kilotrace.jobs.stages import EXPORT, Report, Workspace
-from kilotrace.quality.profiling import log_report
+from kilotrace.jobs.stages import EXPORT, Workspace
+from kilotrace.reporting import Report, log_report
 from kilotrace.sources.datasets import fingerprint
 from kilotrace.sources.files import Journal
 

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from kilotrace.models import behaviour, completion, distance_imputation, mode_detection, raking, sampling
 from kilotrace.plans.study import Study
-from kilotrace.quality.profiling import log_report, preview
+from kilotrace.reporting import preview, publish_report
 from kilotrace.sources.scratch import checkpoint, output_folder
 from kilotrace.trajectories.unmatched import undeclared_trips
 
@@ -35,11 +35,11 @@ def car_choice_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return behaviour.car_choice_model(study.facts, study.cohort)
 
 
-def traveller_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+def traveller_segments(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Participants grouped into types by how they divide their distance among modes."""
     segmented = behaviour.traveller_segments(Study.from_tables(spark, data_dir).trip_emissions)
     summary = preview(behaviour.describe_segments(segmented), len(behaviour.SHARES), order_by=["segment"])
-    log_report("Traveller segments", {"segments": summary})
+    publish_report(spark, output_folder(spark, output_dir), "Traveller segments", {"segments": summary})
     return segmented
 
 
@@ -49,18 +49,20 @@ def mode_from_gps(spark: SparkSession, data_dir: str, output_dir: str | None = N
     features = mode_detection.movement_features(study.fixes_with_speed, study.timed_trips)
     labelled = checkpoint(mode_detection.with_declared_category(features, study.diary))
     model = mode_detection.train_mode_model(labelled, study.assumptions.categories)
+    output_dir = output_folder(spark, output_dir)
     if model is not None:
-        model.write().overwrite().save(f"{output_folder(spark, output_dir)}/mode_model")
+        model.write().overwrite().save(f"{output_dir}/mode_model")
     predictions = checkpoint(mode_detection.predict_modes(labelled, model))
-    log_report("Mode detection", mode_detection.held_out_accuracy(predictions))
+    publish_report(spark, output_dir, "Mode detection", mode_detection.held_out_accuracy(predictions))
     return predictions
 
 
-def imputed_trip_distance(spark: SparkSession, data_dir: str) -> DataFrame:
+def imputed_trip_distance(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """An estimated distance for every trip, so that trips without a track need not count as zero."""
     study = Study.from_tables(spark, data_dir)
     imputed = checkpoint(distance_imputation.impute_trip_distance(study.facts, study.cohort, study.table("areas")))
-    log_report("Distance imputation", distance_imputation.held_out_error(imputed))
+    errors = distance_imputation.held_out_error(imputed)
+    publish_report(spark, output_folder(spark, output_dir), "Distance imputation", errors)
     return imputed
 
 

@@ -31,24 +31,30 @@ def draw_sample(rows: DataFrame) -> DataFrame:
 def balance(fixes: DataFrame, sample: DataFrame | None = None, keys: Sequence[str] = ("id",)) -> DataFrame:
     """Make fixes safe for work per slice that ignores repeats. The set of distinct rows stays the same.
 
-    If a key has more than about ``CROWDED_ROWS`` in one slice, masses of copies are reduced to one row, and
-    a column ``piece`` cuts the crowded slices into consecutive ranges of points. The sample decides only how
-    work is divided, never a result. If ``fixes`` are costly to derive, pass a ``sample`` of them that is
-    derived from :func:`draw_sample`.
+    A key's slice is crowded if it holds ``CROWDED_ROWS`` and would fill half a shuffle partition by itself.
+    If any is, masses of copies are reduced to one row, and a column ``piece`` cuts the crowded slices into
+    consecutive ranges of points. The sample decides only how work is divided, never a result. If ``fixes``
+    are costly to derive, pass a ``sample`` of them that is derived from :func:`draw_sample`.
     """
-    slice_number = period_number("local_ts", SLICE_S)
+    group, slice_number = [*keys, "slice"], period_number("local_ts", SLICE_S)
     drawn = (draw_sample(fixes) if sample is None else sample).select(*fixes.columns, slice_number.alias("slice"))
-    crowded = drawn.groupBy(*keys, "slice").count().where(f"count >= {CROWDED_ROWS * _SAMPLE_RATE}")
-    if crowded.isEmpty():
+    sizes = drawn.groupBy(*group).count()
+    largest, total = sizes.selectExpr("coalesce(max(count), 0)", "coalesce(sum(count), 0)").first()
+    limit = _crowded_draws(total, int(fixes.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    if largest < limit:
         return fixes
 
-    crowd = checkpoint(keep_listed(drawn, crowded, [*keys, "slice"]).groupBy(*drawn.columns).count())
+    crowd = checkpoint(keep_listed(drawn, sizes.where(f"count >= {limit}"), group).groupBy(*drawn.columns).count())
     masses = crowd.where(f"count >= {_MASS_DRAWS}").select(*fixes.columns)
     thinned = lookup_join(fixes, broadcast_if_small(masses), fixes.columns, "left_anti").union(masses)
 
     point = F.struct(*(name for name in POINT if name in fixes.columns))
-    cuts = first_rows(crowd, ["slice"], [F.xxhash64(point)], MAX_PIECES - 1)
-    cuts = checkpoint(cuts.groupBy("slice").agg(F.collect_list(point).alias("cuts")))
+    chosen = first_rows(crowd, group, [F.xxhash64(point)], MAX_PIECES - 1)
+    cuts = checkpoint(chosen.groupBy(*group).agg(F.collect_list(point).alias("cuts")))
     passed = F.array_size(F.filter("cuts", lambda cut: cut <= point))
-    with_cuts = lookup_join(thinned.withColumn("slice", slice_number), broadcast_if_small(cuts), ["slice"], "left")
+    with_cuts = lookup_join(thinned.withColumn("slice", slice_number), broadcast_if_small(cuts), group, "left")
     return with_cuts.select(*fixes.columns, F.coalesce(passed, F.lit(0)).alias("piece"))
+
+
+def _crowded_draws(all_draws: int, partitions: int) -> float:
+    return max(CROWDED_ROWS * _SAMPLE_RATE, all_draws / partitions / 2)

@@ -1,25 +1,11 @@
-"""Describing tables: sizes, nulls, distinct values and sample rows."""
+"""Describing tables: sizes, nulls and distinct values."""
 
-import json
-import logging
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-log = logging.getLogger("kilotrace.report")
-
-
-def preview(frame: DataFrame, count: int, columns: Sequence[str] = ("*",), order_by: Sequence[str] = ()) -> list[dict]:
-    """Up to ``count`` untruncated rows for a report: any rows, or the first by ``order_by``."""
-    ordered = frame.orderBy(*order_by) if order_by else frame
-    return [row.asDict() for row in ordered.select(*columns).take(count)]
-
-
-def log_report(title: str, report: Mapping[str, object]) -> None:
-    log.info("%s: %s", title, json.dumps(report, ensure_ascii=False, default=str))
-
 
 def profile_table(frame: DataFrame) -> DataFrame:
     """One row per column with its position, type and null count, beside the size of the table."""

@@ -3,7 +3,7 @@
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kilotrace.errors import InputError
@@ -35,14 +35,12 @@ _COLUMN_OF_HEADER = {
 }
 
 
-def _percent_decoded(name: str) -> Column:
-    """Undo percent-encoding, in which a plus sign is not a space. Most names have none and skip the work."""
-    return F.expr(f"IF(contains({name}, '%'), url_decode(replace({name}, '+', '%2B')), {name})")
-
-
 def with_file_name(rows: DataFrame) -> DataFrame:
-    """Put ``file_name`` before the columns of a file scan. Spark reports it as part of a URI."""
-    return rows.select(_percent_decoded("_metadata.file_name").alias("file_name"), "*")
+    """Put ``file_name`` before the columns of a file scan."""
+    name = F.col("_metadata.file_name")
+    # Spark reports the name as part of a URI, in which a plus sign is not a space. Most names need no decoding.
+    decoded = F.when(name.contains("%"), F.url_decode(F.replace(name, F.lit("+"), F.lit("%2B")))).otherwise(name)
+    return rows.select(decoded.alias("file_name"), "*")
 
 
 def name_columns(frame: DataFrame) -> DataFrame:
@@ -87,8 +85,7 @@ class CsvFiles:
     """A study's raw tables as CSV.
 
     ``options`` go to Spark's CSV reader, for another separator or encoding. Set ``mixed_gps_headers`` if
-    the loggers write different columns, and ``encoded_gps_names`` if their file names are percent-encoded
-    because the ids hold characters that a file name cannot.
+    the loggers write different columns.
     """
 
     spark: SparkSession
@@ -97,7 +94,6 @@ class CsvFiles:
     gps_points: str | None = None
     options: Mapping[str, str] = field(default_factory=dict)
     mixed_gps_headers: bool = False
-    encoded_gps_names: bool = False
 
     def location(self, table: str) -> str:
         path = getattr(self, table, None)
@@ -106,20 +102,15 @@ class CsvFiles:
         return path
 
     def settings(self) -> dict:
-        return {"options": dict(self.options), "mixed": self.mixed_gps_headers, "encoded": self.encoded_gps_names}
+        return {"options": dict(self.options), "mixed_gps_headers": self.mixed_gps_headers}
 
     def read(self, table: str) -> DataFrame:
         path = self.location(table)
         with expecting_input(table, path):
-            if table == "gps_points":
-                frame = self._read_gps(path)
-            else:
+            if table != "gps_points":
                 frame = read_survey_csv(self.spark, path, **self.options)
+            elif self.mixed_gps_headers:
+                frame = read_mixed_gps_traces(self.spark, path)
+            else:
+                frame = read_gps_traces(self.spark, path, **self.options)
         return require_columns(frame, REQUIRED_COLUMNS[table], path)
-
-    def _read_gps(self, path: str) -> DataFrame:
-        if self.mixed_gps_headers:
-            rows = read_mixed_gps_traces(self.spark, path)
-        else:
-            rows = read_gps_traces(self.spark, path, **self.options)
-        return rows.withColumn("file_name", _percent_decoded("file_name")) if self.encoded_gps_names else rows

@@ -21,7 +21,7 @@ _MAX_FOLDERS_PER_PARTITION = 16
 
 
 class Partitioning(NamedTuple):
-    """How a table is divided. ``value`` is never null and takes a bounded number of values."""
+    """How a table is divided. ``value`` must take a bounded number of values."""
 
     name: str
     value: Column
@@ -54,7 +54,7 @@ class StoredTable:
         self._spark = spark
         self._schema = StructType.fromDDL(schema)
         self._partitioning = partitioning.name
-        self._partition = partitioning.value.cast("string")
+        self._partition = F.coalesce(partitioning.value.cast("string"), F.lit("null"))
         self._data = Folder(spark, f"{path}/data")
         self._versions = Journal(spark, f"{path}/_versions")
         stored_by = self._versions.latest.get("partitioning", partitioning.name)

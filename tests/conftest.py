@@ -21,6 +21,7 @@ def spark():
             # Small batches make the Python steps carry their state from one batch to the next.
             "spark.sql.execution.arrow.maxRecordsPerBatch": "500",
             "spark.ui.showConsoleProgress": "false",
+            "spark.sql.ui.explainMode": "simple",
             "spark.buffer.pageSize": "1m",
             "spark.driver.memory": "3g",
             "spark.driver.extraJavaOptions": SHORT_JOB_JVM_OPTIONS,

@@ -145,6 +145,6 @@ def executed_plan(frame: DataFrame) -> str:
 def crowded_everywhere():
     """Nearly every slice counts as crowded, and is cut into pieces of a point or two."""
     with pytest.MonkeyPatch.context() as patch:
-        for name, value in {"CROWDED_ROWS": 2, "_SAMPLE_RATE": 0.6, "_MASS_DRAWS": 2}.items():
+        for name, value in {"_crowded_draws": lambda *sizes: 2, "_SAMPLE_RATE": 0.6, "_MASS_DRAWS": 2}.items():
             patch.setattr(crowds, name, value)
         yield

@@ -5,6 +5,7 @@ import json
 from dataclasses import replace
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from py4j.protocol import Py4JJavaError
 
@@ -126,7 +127,8 @@ def test_whole_run_with_its_reports_and_exports(workspace):
     assert [reports["measure"][name] for name in ("segments", "trips", "people")] == [4, 3, 2]
     assert [group["nb_car"] for group in reports["measure"]["by_car_ownership"]] == [0, 1]
 
-    assert len(list(Path(workspace.path(EXPORT)).glob("*.snappy.parquet"))) == 1
+    (exported,) = Path(workspace.path(EXPORT)).glob("*.snappy.parquet")
+    assert pq.read_table(exported)["id"].to_pylist() == ["1_1", "1_2", "1_3"]
     (exported,) = Path(workspace.path(EXPORT, "csv")).glob("*.csv")
     with exported.open(newline="") as file:
         rows = [(row["id"], row["Q1.note"]) for row in csv.DictReader(file)]
