@@ -1,6 +1,6 @@
 """Dividing the region into basins within which most trips stay.
 
-The method is that of travel-to-work areas (Smart, 1974). Every cell starts as a basin. A basin that is
+The method follows that of travel-to-work areas (Smart, 1974). Every cell starts as a basin. A basin that is
 too small, or does not hold most of its own trips, merges with the partner to which it is tied most
 strongly. All such basins merge at once, so their number at least halves with every pass.
 """
@@ -15,8 +15,8 @@ from kilotrace.operators.joins import lookup_join
 from kilotrace.sources.scratch import checkpoint, scratch_table
 from kilotrace.spatial.flows import cell_flows
 
-# The tie between two basins counts half if their centres are this far apart, which keeps basins compact.
-_HALF_TIE_KM = 2.0
+# Ties weaken in proportion to distance beyond about this, which keeps basins compact.
+_NEARBY_KM = 2.0
 
 
 def mobility_basins(
@@ -81,6 +81,6 @@ def _strongest_ties(links: DataFrame, weak: DataFrame, basins: DataFrame) -> Dat
     outward = links.where("source <> target").select("source", "target", "trip_ends")
     partners = basins.selectExpr("source AS target", "trip_ends AS partner_ends", "lat AS to_lat", "lon AS to_lon")
     options = lookup_join(lookup_join(outward, weak.select("source", "lat", "lon"), ["source"]), partners, ["target"])
-    remoteness = F.pow(haversine_km("lat", "lon", "to_lat", "to_lon") / _HALF_TIE_KM, 2) + 1
-    tie = F.expr("pow(trip_ends, 2) / partner_ends") / remoteness
+    remoteness = F.hypot(haversine_km("lat", "lon", "to_lat", "to_lon"), F.lit(_NEARBY_KM))
+    tie = F.expr("trip_ends / partner_ends") / remoteness
     return options.groupBy("source").agg(F.max(F.struct(tie, "target"))["target"].alias("target"))

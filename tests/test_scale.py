@@ -11,6 +11,8 @@ from kilotrace.operators.crowds import balance
 from kilotrace.operators.joins import broadcast_if_small, keep_listed
 from kilotrace.plans.matching import track_points
 from kilotrace.plans.points import FIX
+from kilotrace.spatial.places import personal_places
+from kilotrace.spatial.rides import occupancy_adjusted_emissions
 from tests.support import at, executed_plan
 
 # What a cluster sees: nothing is small enough to broadcast, and partitions are not merged.
@@ -63,3 +65,27 @@ def test_an_exploded_side_is_broadcast_only_if_it_measures_small(spark, limit_by
     exploded = spark.range(1).selectExpr("explode(sequence(1L, 1000L)) AS id", "repeat('x', 100) AS text")
 
     assert strategy in executed_plan(spark.range(10).join(broadcast_if_small(exploded, limit_bytes), "id", "left"))
+
+
+def two_crowds(spark, size: int, person: str, apart_degrees: float):
+    """Simultaneous tracks that end in two tight clumps, just too far apart, diagonally, to be linked."""
+    spread = f"id % 2 * {apart_degrees} + pmod(hash(id, {{}}), 1000) / 1e8"
+    return spark.range(2 * size).selectExpr(
+        f"{person} AS id",
+        "string(id) AS tripkey",
+        *(f"TIMESTAMP_NTZ '{at(0)}' AS {end}_ts" for end in ("first", "last")),
+        *(f"1D AS {name}" for name in ("first_lat", "first_lon", "path_km", "direct_km", "co2_g")),
+        f"{spread.format(1)} AS last_lat",
+        f"{spread.format(2)} AS last_lon",
+    )
+
+
+def test_a_depot_with_countless_visits_needs_no_pairs(spark):
+    places = personal_places(two_crowds(spark, 100_000, "'courier'", apart_degrees=0.001))
+    assert places.select("visit_count").collect() == [(100_000,)] * 2
+
+
+def test_a_crowd_on_one_route_needs_no_pairs(spark):
+    tracks = two_crowds(spark, 50_000, "string(id)", apart_degrees=0.002)
+    shares = occupancy_adjusted_emissions(tracks, tracks.selectExpr("id", "tripkey", "'Car' AS main_mode_std"))
+    assert sorted(shares.select("party_id", "occupants").distinct().collect()) == [("0", 50_000), ("1", 50_000)]
