@@ -1,7 +1,5 @@
 """Distances and grids on a spherical Earth. Positions are latitude and longitude in degrees."""
 
-import math
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -10,17 +8,12 @@ from kilotrace.functions.columns import ColumnOrName, as_column
 EARTH_RADIUS_KM = 6371.0
 
 
-def haversine_km(lat1: ColumnOrName, lon1: ColumnOrName, lat2: ColumnOrName, lon2: ColumnOrName) -> Column:
-    """Great-circle distance; exactly 0 for equal positions and null if a coordinate is null."""
-    lat1, lon1, lat2, lon2 = map(as_column, (lat1, lon1, lat2, lon2))
-    narrowing = F.cos(F.radians(lat1)) * F.cos(F.radians(lat2))
-    half_angle = F.asin(F.sqrt(_haversine(lat2 - lat1) + narrowing * _haversine(lon2 - lon1)))
+def haversine_km(lat1: str, lon1: str, lat2: str, lon2: str) -> Column:
+    """Great-circle distance between named columns; exactly 0 for equal positions and null if one is null."""
+    north, east = (f"pow(sin(({to} - {start}) * (pi() / 360)), 2)" for start, to in [(lat1, lat2), (lon1, lon2)])
+    half_angle = f"asin(sqrt({north} + cos(radians({lat1})) * cos(radians({lat2})) * {east}))"
     # At antipodes the sine can come out a hair above 1, which has no arcsine.
-    return F.nanvl(half_angle, F.lit(math.pi / 2)) * (2 * EARTH_RADIUS_KM)
-
-
-def _haversine(degrees: Column) -> Column:
-    return F.pow(F.sin(degrees * (math.pi / 360)), 2)
+    return F.expr(f"nanvl({half_angle}, pi() / 2) * {2 * EARTH_RADIUS_KM}D")
 
 
 def grid_index(degrees: ColumnOrName, cells_per_degree: Column | int) -> Column:

@@ -1,42 +1,38 @@
-"""Strict readers for text fields. Anything malformed becomes null and never raises."""
+"""Strict readers for text fields. Anything malformed becomes null and never raises.
 
-import math
+Each takes a column name or an SQL expression.
+"""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from kilotrace.functions.columns import ColumnOrName, as_column
-
 # The cast checks the grammar; this keeps out what it would also accept, such as NaN, 1d and 0x1p3.
 _DECIMAL_CHARACTERS = r"\A[0-9.eE+\s-]*+\z"
 # The cast checks the calendar; this keeps out short, padded and zoned forms, and the year 0.
 _TIMESTAMP_SHAPE = r"\A(?!0000)\d{4}-\d\d-\d\d \d\d:\d\d:\d\d\z"
-_LOGGER_FILE_ENDING = ".csv"
 
 
-def parse_double(text: ColumnOrName) -> Column:
+def parse_double(text: str) -> Column:
     """A finite decimal number, with optional sign, exponent and surrounding white space."""
-    text = as_column(text)
     # Unpadded text that ends in a digit and is not hexadecimal can go to the cast without the costly pattern.
-    plain = (text >= "+") & F.contains(F.lit("0123456789"), F.substring(text, -1, 1))
-    plain &= ~(text.contains("x") | text.contains("X"))
-    number = F.when(plain | text.rlike(_DECIMAL_CHARACTERS), text).try_cast("double")
-    return F.nullif(F.nullif(number, F.lit(math.inf)), F.lit(-math.inf))
+    plain = f"""
+        {text} >= '+' AND contains('0123456789', substring({text}, -1))
+        AND NOT contains({text}, 'x') AND NOT contains({text}, 'X')
+    """
+    number = f"try_cast(IF(({plain}) OR {text} RLIKE r'{_DECIMAL_CHARACTERS}', {text}, NULL) AS double)"
+    return F.expr(f"nullif(nullif({number}, double('inf')), double('-inf'))")
 
 
-def parse_int(text: ColumnOrName) -> Column:
+def parse_int(text: str) -> Column:
     """A number cut toward zero (``51.7`` gives 51); null beyond 32 bits."""
     return parse_double(text).try_cast("int")
 
 
-def parse_local_timestamp(text: ColumnOrName) -> Column:
+def parse_local_timestamp(text: str) -> Column:
     """Exactly ``yyyy-MM-dd HH:mm:ss``, as a wall-clock time that no time zone shifts."""
-    text = as_column(text)
-    return F.when(text.rlike(_TIMESTAMP_SHAPE), text).try_cast("timestamp_ntz")
+    return F.expr(f"try_cast(IF({text} RLIKE r'{_TIMESTAMP_SHAPE}', {text}, NULL) AS timestamp_ntz)")
 
 
-def participant_of_file(file_name: ColumnOrName) -> Column:
+def participant_of_file(name: str) -> Column:
     """The id in a logger file name ``<id>.csv``; null for another ending or an empty id."""
-    file_name = as_column(file_name)
-    stem = F.left(file_name, F.length(file_name) - len(_LOGGER_FILE_ENDING))
-    return F.when(file_name.endswith(_LOGGER_FILE_ENDING) & (file_name != _LOGGER_FILE_ENDING), stem)
+    return F.expr(f"IF(endswith({name}, '.csv') AND {name} <> '.csv', left({name}, length({name}) - 4), NULL)")

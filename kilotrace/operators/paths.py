@@ -61,7 +61,7 @@ def summarize_slices(
         "count_if(is_new) AS point_count",
         "count_if(step_km > 0) AS segment_count",
         "coalesce(sum(step_km), 0) AS distance_km",
-        "max(step_s) AS max_gap_s",
+        "max(IF(is_new, step_s, NULL)) AS max_gap_s",
         *(f"max(IF(prev_ts IS NULL, {source}, NULL)) AS {name}" for name, source in FIRST.items()),
         *(f"max(IF(closes, {source}, NULL)) AS {name}" for name, source in LAST.items()),
     ]

@@ -147,7 +147,7 @@ def metrics_of_slices(summaries: DataFrame, assumptions: Assumptions = Assumptio
 
 
 def zero_fill_metrics(profiles: DataFrame) -> DataFrame:
-    return profiles.withColumns({name: F.coalesce(name, F.lit(0)) for name in METRICS})
+    return profiles.withColumns({name: F.expr(f"coalesce({name}, 0)") for name in METRICS})
 
 
 def attach_person_metrics(people: DataFrame, metrics: DataFrame) -> DataFrame:

@@ -83,8 +83,8 @@ def with_trip_interval(trips: DataFrame) -> DataFrame:
     """Add ``start_ts`` and ``end_ts``. Each end has its own date, so a trip can cross midnight."""
     return trips.withColumns(
         {
-            "start_ts": parse_local_timestamp(F.expr("date_o || ' ' || time_o")),
-            "end_ts": parse_local_timestamp(F.expr("date_d || ' ' || time_d")),
+            "start_ts": parse_local_timestamp("date_o || ' ' || time_o"),
+            "end_ts": parse_local_timestamp("date_d || ' ' || time_d"),
         }
     )
 

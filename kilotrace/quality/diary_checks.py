@@ -134,7 +134,7 @@ def stay_at_home_check(trips: DataFrame, cohort: DataFrame, undeclared: DataFram
 
     Reporting no trip is the easiest way to skip a diary day, and it biases emissions downward.
     """
-    day = F.to_date(parse_local_timestamp(F.expr("date_o || ' 00:00:00'"))).alias("diary_date")
+    day = F.to_date(parse_local_timestamp("date_o || ' 00:00:00'")).alias("diary_date")
     declared = trips.where("id_trip_days = 'NoTrip'").select("id", day).where("diary_date IS NOT NULL").distinct()
     travelled = undeclared.groupBy("id", F.to_date("start_ts").alias("diary_date")).agg(
         F.count("*").alias("journeys"), *sums("distance_km")

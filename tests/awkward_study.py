@@ -16,6 +16,7 @@ BAD_TIMES = ["2025-02-30 10:00:00", "2025-03-24 24:00:00", "2025-03-24 10:00:60"
 BAD_SHAPES = [" 2025-03-24 10:00:00", "2025-03-24 10:00:00\n", "2025-03-24T10:00:00", "2025-03-24 8:00:00"]
 TEXTS = ['"hi", twice', "back\\slash\\", "two\nlines", "cr\r\nlf", "lone\rcr", " padded ", "é😀", "", "#1", '"', None]
 IDS = ["1_1", "1_10", "1_2", "_under", "a b", "50%+", "é😀", " 1_1", "x.csv", "a:b"]
+BRIEF_IDS = [f"brief{n}" for n in range(50)]
 # Places on both sides of the equator, the prime meridian and the date line, and beside a pole.
 HOMES = [(0.0, 0.0), (46.9, 0.01), (-10.0, 179.999), (89.9985, 30.0)]
 
@@ -23,7 +24,7 @@ HOMES = [(0.0, 0.0), (46.9, 0.01), (-10.0, 179.999), (89.9985, 30.0)]
 def awkward_tables(seed: int = 7) -> dict[str, list[dict]]:
     rng = random.Random(seed)
     trips, points = [], []
-    for build in (_wandering, _travelling_together, _edge_cases):
+    for build in (_wandering, _travelling_together, _coincidences, _edge_cases):
         build(rng, trips, points)
     trips += [{**row, "main_mode": rng.choice(MODES)} for row in rng.sample(trips, 12)] + rng.sample(trips, 10)
     trips += [{**row, rng.choice(TRIP_COLUMNS): None} for row in rng.sample(trips, 25)]
@@ -47,7 +48,7 @@ def awkward_tables(seed: int = 7) -> dict[str, list[dict]]:
 
 
 def _individuals(rng: random.Random) -> list[dict]:
-    ids = [*IDS, *IDS[:4], *(f"rider{n}" for n in range(6)), "edge", "still", "idle", None]
+    ids = [*IDS, *IDS[:4], *BRIEF_IDS, *(f"rider{n}" for n in range(6)), "edge", "still", "idle", None]
     rows = [
         person(
             id,
@@ -115,6 +116,17 @@ def _travelling_together(rng: random.Random, trips: list[dict], points: list[dic
                 points.append(fix(id, start + step * 200, *position, 30.0))
 
 
+def _coincidences(rng: random.Random, trips: list[dict], points: list[dict]) -> None:
+    """Many brief records drawn from very few times, places and keys, so that ties and repeats abound."""
+    seconds = [DAY - 900 + offset for offset in (0, 1, 60, 61, 300, 301, 600, 899, 900, 901, 1200, 1800)]
+    for id in BRIEF_IDS:
+        places = [(0.25 + rng.choice([0, 1, 5]) / 1024, 0.125 + rng.choice([0, 7]) / 1024) for _ in range(3)]
+        for _ in range(rng.randint(0, 5)):
+            trips.append(trip(id, rng.choice(["a", "b", None]), *sorted(rng.choices(seconds, k=2)), rng.choice(MODES)))
+        for _ in range(rng.choice([1, 2, 6, 20])):
+            points += [fix(id, rng.choice(seconds), *rng.choice(places), rng.choice([0.0, 2.0]))] * rng.randint(1, 2)
+
+
 def _edge_cases(rng: random.Random, trips: list[dict], points: list[dict]) -> None:
     trips += [
         trip("edge", "endless", 0, 0, date_o="0001-01-01", date_d="9999-12-31"),
@@ -127,6 +139,7 @@ def _edge_cases(rng: random.Random, trips: list[dict], points: list[dict]) -> No
         trip("edge", "none", 0, 1000, id_trip_days="NoTrip"),
         trip("edge", "untraced", 0, 1000, id_trip_days="NoTraces"),
         trip("still", "parked", 0, 4000),
+        trip("still", "one fix twice", 9000, 9060),
         trip("idle", "unlogged", 0, 30),
         {},
     ]
@@ -134,7 +147,7 @@ def _edge_cases(rng: random.Random, trips: list[dict], points: list[dict]) -> No
     on_borders = [(y / 8, x / 8) for y, x in [(2, 0), (4, 4), (2, 2), (3, 2), (1, 2), (2, 1), (4, -2), (4, 2)]]
     points += [fix("edge", 100 * step, lat, lon) for step, (lat, lon) in enumerate(far_apart + on_borders)]
     points += [fix("edge", days * DAY, 1.0, days / 1e5) for days in (-30000, -9000, 43, 85, 399, 401)]
-    points += [fix("still", second, 46.123456, 0.1, 0.0) for second in range(0, 3000, 450)]
+    points += [fix("still", second, 46.123456, 0.1, 0.0) for second in [*range(0, 3000, 450), 9030, 9030]]
 
 
 def _damaged(rng: random.Random, row: dict) -> dict:

@@ -7,7 +7,9 @@ from kilotrace import Study, build_session
 from tests.awkward_study import awkward_tables
 from tests.support import write_tables
 
-SHORT_JOB_JVM_OPTIONS = "-XX:+UseParallelGC -Xmn400m -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=256m"
+SHORT_JOB_JVM_OPTIONS = (
+    "-XX:+UseParallelGC -Xms2g -Xmn400m -XX:MetaspaceSize=512m -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=256m"
+)
 
 
 @pytest.fixture(scope="session")

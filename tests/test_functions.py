@@ -40,7 +40,7 @@ def test_timestamps_must_be_exact_and_real(spark):
 def test_wall_clock_arithmetic_ignores_daylight_saving(spark):
     skipped = parsing.parse_local_timestamp("text")
     measures = F.struct(
-        clock.seconds_between(parsing.parse_local_timestamp(F.lit("2025-03-30 01:00:00")), skipped),
+        clock.seconds_between(parsing.parse_local_timestamp("'2025-03-30 01:00:00'"), skipped),
         clock.period_start(clock.period_number(skipped, 900), 900),
         clock.from_event_time(clock.as_event_time(skipped)),
         clock.week_start(skipped),
