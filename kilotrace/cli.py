@@ -20,6 +20,7 @@ from kilotrace.quality.profiling import profile_table
 from kilotrace.session import build_session
 from kilotrace.sources.csv_files import CsvFiles
 from kilotrace.sources.datasets import read_stage, write_stage
+from kilotrace.sources.files import Folder
 from kilotrace.sources.tables import ParquetTables
 from kilotrace.streaming.feeds import Feed
 from kilotrace.streaming.history import TripHistory
@@ -76,7 +77,7 @@ def _parser() -> argparse.ArgumentParser:
     query.add_argument("name", choices=list(catalog.queries()), metavar="NAME", help="see the command list")
     query.add_argument("--tables", required=True, help="a folder of raw Parquet tables")
     query.add_argument("--output", help="where a saving or streaming job keeps its tables between runs")
-    query.add_argument("--save", help="overwrite this Parquet dataset with the whole result")
+    query.add_argument("--save", help="write the whole result to this new Parquet dataset")
 
     stream = add_command("stream", _stream)
     stream.add_argument("job", choices=[*_FEED_JOBS, *_DIARY_JOBS])
@@ -109,6 +110,12 @@ def _read_assumptions(path: str | None) -> Assumptions:
         raise InputError(f"Cannot use the assumptions in {path}: {error}") from error
 
 
+def _save_new(frame: DataFrame, path: str) -> None:
+    if Folder(frame.sparkSession, path).exists():
+        raise InputError(f"{path} exists already; choose another path")
+    print(f"{write_stage(frame, path):>14,} rows  {path}")
+
+
 def _show(frame: DataFrame, rows: int = 20) -> None:
     frame.show(rows, truncate=False)
 
@@ -131,7 +138,7 @@ def _load(options: argparse.Namespace) -> None:
     tables = ParquetTables(files.spark, options.tables)
     for table in _CSV_TABLES:
         if getattr(options, table):
-            print(f"{write_stage(files.read(table), tables.location(table)):>14,} rows  {tables.location(table)}")
+            _save_new(files.read(table), tables.location(table))
 
 
 def _query(options: argparse.Namespace) -> None:
@@ -142,7 +149,7 @@ def _query(options: argparse.Namespace) -> None:
     spark = build_session()
     result = query(spark, options.tables, options.output) if options.output else query(spark, options.tables)
     if options.save:
-        write_stage(result, options.save)
+        _save_new(result, options.save)
         result = read_stage(spark, options.save)
     _show(result)
 

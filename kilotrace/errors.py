@@ -2,7 +2,7 @@
 
 
 class InputError(Exception):
-    """An input, or a column or setting that a job needs, is missing."""
+    """An input, or a column or setting that a job needs, is missing or unusable."""
 
 
 class VerificationError(Exception):

@@ -13,8 +13,7 @@ from kilotrace.plans import emissions, individuals, matching, points, trips
 from kilotrace.quality import funnels
 from kilotrace.reporting import Report, preview, publish_report
 from kilotrace.reports import modes, people
-from kilotrace.sources.csv_files import CSV_DIALECT
-from kilotrace.sources.datasets import export_csv, export_parquet, read_stage, write_stage
+from kilotrace.sources.datasets import export_csv, export_parquet, read_stage, write_csv, write_stage
 from kilotrace.sources.files import Folder
 from kilotrace.sources.scratch import checkpoint
 from kilotrace.sources.tables import Source, require_columns
@@ -143,5 +142,5 @@ def measure(workspace: Workspace) -> Report:
 
 
 def _breakdown(workspace: Workspace, name: str, groups: DataFrame) -> list[dict]:
-    groups.write.options(**CSV_DIALECT).csv(workspace.path(f"emissions_{name}", "csv"), mode="overwrite")
+    write_csv(groups, workspace.path(f"emissions_{name}", "csv"))
     return preview(groups, _REPORTED_GROUPS)

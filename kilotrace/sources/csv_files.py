@@ -1,10 +1,12 @@
 """The CSV files that a travel survey delivers: participants, the trip diary and one GPS file per person."""
 
+import csv
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from kilotrace.errors import InputError
 from kilotrace.sources.logger_text import LOGGER_HEADERS, header_layout, with_logger_fields
@@ -62,7 +64,13 @@ def read_gps_traces(spark: SparkSession, path: str, **options: str) -> DataFrame
 
     The files must share one header, in any column order. One that differs stops the read.
     """
-    rows = spark.read.options(**{**_READ_OPTIONS, **_GPS_FILES, **options}).csv(path)
+    # Spark's own search for the header, and its default buffer per file, are slow on very many small files.
+    first_line = spark.read.options(**_GPS_FILES).text(path).where("value <> ''").first()
+    if first_line is None:
+        raise InputError(f"The input gps_points is missing: there are no CSV files with a header at {path}")
+    (headers,) = csv.reader([first_line.value], delimiter=options.get("sep", ","))
+    reader = spark.read.options(**{**_READ_OPTIONS, **_GPS_FILES, "inputBufferSize": "65536", **options})
+    rows = reader.schema(StructType([StructField(header, StringType()) for header in headers])).csv(path)
     return name_columns(with_file_name(rows))
 
 
@@ -84,7 +92,7 @@ def read_mixed_gps_traces(spark: SparkSession, path: str) -> DataFrame:
 class CsvFiles:
     """A study's raw tables as CSV.
 
-    ``options`` go to Spark's CSV reader, for another separator or encoding. Set ``mixed_gps_headers`` if
+    ``options`` go to Spark's CSV reader, such as another ``sep``. Set ``mixed_gps_headers`` if
     the loggers write different columns.
     """
 

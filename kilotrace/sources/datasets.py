@@ -1,12 +1,22 @@
 """Datasets that a job overwrites as a whole: stage outputs and final exports."""
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from kilotrace.errors import VerificationError
+from kilotrace.errors import InputError, VerificationError
 from kilotrace.sources.csv_files import CSV_DIALECT
+from kilotrace.sources.files import Folder
 from kilotrace.sources.tables import expecting_input
 
+_SPARK_OUTPUT = "{part-*,_SUCCESS,_temporary,.*.crc}"
+
+
+def _overwriting(frame: DataFrame, path: str) -> DataFrameWriter:
+    """A writer that replaces earlier output, complete or not, but refuses a path that holds anything else."""
+    if not Folder(frame.sparkSession, path).holds_only(_SPARK_OUTPUT):
+        raise InputError(f"{path} holds files that are not the output of an earlier run; choose another path")
+    return frame.write.mode("overwrite")
+
 
 def read_stage(spark: SparkSession, path: str) -> DataFrame:
     with expecting_input("dataset", path):
@@ -19,13 +29,18 @@ def write_stage(frame: DataFrame, path: str) -> int:
     Rows are counted while they are written, and the check reads only the file footers.
     """
     written = Observation()
-    frame.observe(written, F.count("*").alias("rows")).write.parquet(path, mode="overwrite", compression="snappy")
+    _overwriting(frame.observe(written, F.count("*").alias("rows")), path).parquet(path, compression="snappy")
     found = frame.sparkSession.read.schema(frame.schema).parquet(path).count()
     if found != written.get["rows"]:
         raise VerificationError(f"{path} holds {found} rows, but {written.get['rows']} were written")
     return found
 
 
+def write_csv(frame: DataFrame, path: str) -> None:
+    """Overwrite a folder of CSV files with headers. A null is an empty field; empty text is quoted."""
+    _overwriting(frame, path).options(**CSV_DIALECT).csv(path)
+
+
 def sort_profiles(profiles: DataFrame, files: int = 1) -> DataFrame:
     """Sort by ``id`` into a number of files whose names continue the order."""
     return profiles.repartitionByRange(files, "id").sortWithinPartitions("id")
@@ -37,8 +52,8 @@ def export_parquet(profiles: DataFrame, path: str, files: int = 1) -> int:
 
 
 def export_csv(profiles: DataFrame, path: str, files: int = 1) -> None:
-    """Like :func:`export_parquet`, as CSV with a header. A null is an empty field; empty text is ``""``."""
-    sort_profiles(profiles, files).write.options(**CSV_DIALECT).csv(path, mode="overwrite")
+    """Like :func:`export_parquet`, as CSV."""
+    write_csv(sort_profiles(profiles, files), path)
 
 
 def fingerprint(spark: SparkSession, path: str) -> str:

@@ -27,6 +27,11 @@ class Folder:
     def has(self, name: str) -> bool:
         return self._file_system.exists(self._hadoop_path(self.child(name)))
 
+    def holds_only(self, pattern: str) -> bool:
+        """Whether this is absent, or a folder in which every entry matches a glob pattern."""
+        is_file = self._file_system.isFile(self._hadoop_path(self.path))
+        return not is_file and len(self._glob("*")) == len(self._glob(pattern))
+
     def names(self, pattern: str) -> list[str]:
         """The names of the entries that match a glob pattern, sorted."""
         return [status.getPath().getName() for status in self._glob(pattern)]

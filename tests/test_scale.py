@@ -5,7 +5,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from kilotrace import Study
+from kilotrace import Study, catalog
 from kilotrace.functions.clock import add_seconds
 from kilotrace.operators.crowds import balance
 from kilotrace.operators.joins import broadcast_if_small, keep_listed
@@ -32,6 +32,12 @@ def test_points_are_parsed_and_shuffled_once_without_python(spark, configure, aw
     assert len(re.findall(r"- Exchange hashpartitioning\((lane|slice)#", plan)) == 1
 
 
+@pytest.mark.parametrize("name", ["radius_of_gyration", "resampled_tracks", "simplified_tracks", "smoothed_tracks"])
+def test_two_passes_over_the_points_share_one_scan(spark, configure, awkward_dir, name):
+    configure(LARGE_INPUT)
+    assert executed_plan(catalog.queries()[name](spark, awkward_dir)).count("FileScan parquet [file_name") == 1
+
+
 @pytest.mark.parametrize(
     ("second", "lat", "distinct"),
     [("30 * id", "0", 400_000), ("0", "id / 1e6", 400_000), ("IF(id % 10 = 0, 3 * id, 0)", "0", 40_000)],

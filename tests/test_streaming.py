@@ -6,6 +6,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from kilotrace import Study
+from kilotrace.cli import main
 from kilotrace.errors import VerificationError
 from kilotrace.sources.files import Journal
 from kilotrace.streaming.feeds import Feed
@@ -98,6 +99,31 @@ def test_cell_speeds_count_or_set_aside_every_point(spark, awkward_dir, tmp_path
     assert set_aside + sum(row["point_count"] for row in expected) == len(sql_rows("valid_points", awkward_dir))
 
 
+def test_a_stream_runs_from_the_command_line(spark, awkward_dir, tmp_path, capsys):
+    command = ["stream", "trip_matching", "--output", str(tmp_path), "--tables"]
+
+    assert main([*command, awkward_dir, "--files-per-batch", "1"]) == 0
+    assert main([*command, str(tmp_path / "absent")]) == 1
+
+    assert "main_mode_std" in capsys.readouterr().out
+
+
+def test_a_continuous_job_picks_up_new_files(spark, tmp_path):
+    write_table(tmp_path / "feed" / "0.parquet", "gps_points", [fix("p", second, 1.0, 1.0) for second in (0, 1200)])
+    job = LoggerSessions(spark, tmp_path)
+    (query,) = job.start(Feed(tmp_path / "feed", every="1 second"))
+    try:
+        query.processAllAvailable()
+        assert job.result().count() == 2
+        write_table(tmp_path / "late.parquet", "gps_points", [fix("p", 600, 1.0, 1.0)])
+        (tmp_path / "feed" / "1.parquet").hardlink_to(tmp_path / "late.parquet")
+        query.processAllAvailable()
+    finally:
+        query.stop()
+
+    assert job.result().select("point_count").collect() == [(3,)]
+
+
 def test_cell_speeds_report_a_feed_that_is_out_of_order(spark, tmp_path):
     def deliver(day):
         write_table(tmp_path / "feed" / f"{day}.parquet", "gps_points", [fix("p", day * DAY, 1.0, 1.0)])

@@ -16,7 +16,7 @@ from kilotrace.jobs.stages import EXPORT, Workspace
 from kilotrace.jobs.weekly import STAGES, WeeklyRun
 from kilotrace.plans.points import valid_points
 from kilotrace.sources.csv_files import CsvFiles, read_survey_csv
-from kilotrace.sources.datasets import export_csv
+from kilotrace.sources.datasets import export_csv, write_stage
 from tests.awkward_study import TEXTS
 from tests.support import KM_PER_DEGREE, rows_of
 
@@ -162,8 +162,10 @@ def test_restart_redoes_only_what_is_unfinished_or_stale(workspace, stages_run,
 
 
 def test_missing_inputs_stop_the_run_before_any_work(workspace, stages_run, tmp_path):
-    with pytest.raises(InputError, match="gps_points is missing"):
-        WeeklyRun(replace(workspace, source=replace(workspace.source, gps_points=str(tmp_path / "absent")))).run()
+    (tmp_path / "empty").mkdir()
+    for folder in ("absent", "empty"):
+        with pytest.raises(InputError, match="gps_points is missing"):
+            WeeklyRun(replace(workspace, source=replace(workspace.source, gps_points=str(tmp_path / folder)))).run()
     with pytest.raises(InputError, match="stage standardize has not finished"):
         WeeklyRun(workspace).run("classify")
     (tmp_path / "trips.csv").write_text(FILES["trips.csv"].replace("Time_D", "Arrival"))
@@ -193,6 +195,17 @@ def test_csv_export_keeps_any_text_and_its_order(spark, tmp_path):
     assert [row for part in parts for row in read_survey_csv(spark, str(part)).collect()] == rows
 
 
+def test_only_earlier_output_is_overwritten(spark, tmp_path):
+    (tmp_path / "notes.txt").write_text("keep me")
+
+    for path in (tmp_path, tmp_path / "notes.txt"):
+        with pytest.raises(InputError, match="choose another path"):
+            write_stage(spark.range(3), str(path))
+
+    assert (tmp_path / "notes.txt").read_text() == "keep me"
+    assert [write_stage(spark.range(rows), str(tmp_path / "dataset")) for rows in (3, 2)] == [3, 2]
+
+
 def test_command_line(workspace, tmp_path, capsys):
     files, tables = workspace.source, str(tmp_path / "tables")
     inputs = ["--individuals", files.individuals, "--trips", files.trips, "--gps", files.gps_points]
