@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from kilotrace.functions.clock import period_number
 from kilotrace.operators.joins import broadcast_if_small
-from kilotrace.operators.slices import LANES, SLICE_S, with_lane, with_pieces
+from kilotrace.operators.slices import LANES, SLICE_S, with_lane, with_pieces, with_whole_slices
 
 
 def join_intervals(
@@ -31,5 +31,4 @@ def join_intervals(
     )
     by_lane = broadcast_if_small(by_lane) if may_broadcast else by_lane.hint("merge")
     inside = F.expr("lane = _lane AND id = _id AND local_ts >= start_ts AND local_ts <= end_ts")
-    in_lanes = with_lane(events.withColumn("slice", period_number("local_ts", SLICE_S)))
-    return with_pieces(in_lanes.join(by_lane, inside, how).drop("_id", "_lane"))
+    return with_pieces(with_whole_slices(events).join(by_lane, inside, how).drop("_id", "_lane"))

@@ -30,7 +30,12 @@ SLICE_ORDER = f"slice * {MAX_PIECES} + piece"
 
 def with_slices(frame: DataFrame, slice_s: int = SLICE_S) -> DataFrame:
     """Add the ``SLICE_COLUMNS`` of each row's ``local_ts``."""
-    return with_pieces(with_lane(frame.withColumn("slice", period_number("local_ts", slice_s))))
+    return with_pieces(with_whole_slices(frame, slice_s))
+
+
+def with_whole_slices(frame: DataFrame, slice_s: int = SLICE_S) -> DataFrame:
+    """Add only ``slice`` and ``lane``, for a join on them. :func:`with_pieces` follows the join."""
+    return with_lane(frame.withColumn("slice", period_number("local_ts", slice_s)))
 
 
 def with_lane(frame: DataFrame) -> DataFrame:

@@ -33,8 +33,8 @@ def route_corridors(
     This only counts; no two tracks are ever compared, so a motorway costs no more than its traffic.
     """
     by_car = diary.where("main_mode_std = 'Car'").select(*TRIP)
-    drives = checkpoint(tracks.where(F.col("direct_km") >= min_direct_km).join(by_car, list(TRIP)))
-    routes = checkpoint(with_waypoints(drives, track_points).select(*TRIP, "waypoints", "path_km", "co2_g"))
+    drives = tracks.where(F.col("direct_km") >= min_direct_km).join(by_car, list(TRIP))
+    routes = checkpoint(_routes(drives, track_points))
 
     candidates = checkpoint(
         routes.withColumn("grid", F.explode(F.sequence(F.lit(1), F.lit(grids))))
@@ -66,33 +66,37 @@ def route_corridors(
     return ranked.selectExpr("before + 1 AS corridor_rank", "trip_count", "people", "distance_km", "co2_kg", "path")
 
 
-def with_waypoints(tracks: DataFrame, track_points: DataFrame) -> DataFrame:
-    """Add ``waypoints``: evenly spaced points on the line between a track's ends, moved sideways onto it.
+def _routes(tracks: DataFrame, track_points: DataFrame) -> DataFrame:
+    """Each track's ``waypoints``: evenly spaced points on the line between its ends, moved sideways onto it.
 
     Each moves by the mean sideways offset of the fixes abreast of it. That ignores speed, stops and
     direction, and fixes farther off than the trip is long are taken for GPS jumps. The ends must differ.
     """
-    frames = tracks.withColumn("stretch", F.expr("cos(radians((first_lat + last_lat) / 2))")).selectExpr(
-        "*", "last_lat - first_lat AS north", "(last_lon - first_lon) * stretch AS east"
+    lines = tracks.withColumn("narrowing", F.expr("cos(radians((first_lat + last_lat) / 2))")).selectExpr(
+        *TRIP,
+        "path_km",
+        "co2_g",
+        "first_lat",
+        "first_lon",
+        "narrowing",
+        "last_lat - first_lat AS north",
+        "(last_lon - first_lon) * narrowing AS east",
     )
-    up, right, squared = "(lat - first_lat)", "(lon - first_lon) * stretch", "(north * north + east * east)"
+    up, right, squared = "(lat - first_lat)", "(lon - first_lon) * narrowing", "(north * north + east * east)"
     mean_offsets = [f"avg(IF(waypoint = {i} AND abs(sideways) <= 1, sideways, NULL))" for i in range(1, SECTIONS)]
-    bends = (
-        lookup_join(track_points, frames.select(*TRIP, "first_lat", "first_lon", "stretch", "north", "east"), TRIP)
-        .selectExpr(
-            *TRIP,
-            f"rint({SECTIONS} * ({up} * north + {right} * east) / {squared}) AS waypoint",
-            f"({up} * east - {right} * north) / {squared} AS sideways",
-        )
-        .groupBy(*TRIP)
-        .agg(F.expr(f"array(0, {', '.join(mean_offsets)}, 0) AS bends"))
-    )
     waypoints = f"""
         transform(bends, (bend, i) -> named_struct(
             'lat', first_lat + north * i / {SECTIONS} + east * coalesce(bend, 0),
-            'lon', first_lon + (east * i / {SECTIONS} - north * coalesce(bend, 0)) / stretch))
+            'lon', first_lon + (east * i / {SECTIONS} - north * coalesce(bend, 0)) / narrowing))
     """
-    return frames.join(bends, list(TRIP)).select(*tracks.columns, F.expr(waypoints).alias("waypoints"))
+    return (
+        lookup_join(track_points, lines, TRIP)
+        .withColumn("waypoint", F.expr(f"rint({SECTIONS} * ({up} * north + {right} * east) / {squared})"))
+        .withColumn("sideways", F.expr(f"({up} * east - {right} * north) / {squared}"))
+        .groupBy(*lines.columns)
+        .agg(F.expr(f"array(0, {', '.join(mean_offsets)}, 0) AS bends"))
+        .selectExpr(*TRIP, "path_km", "co2_g", f"{waypoints} AS waypoints")
+    )
 
 
 def _cells_of_waypoints(width_km: float) -> Column:

@@ -7,9 +7,9 @@ from pyspark.sql.streaming import DataStreamWriter
 from kilotrace.assumptions import Assumptions
 from kilotrace.functions.clock import week_start
 from kilotrace.operators.crowds import balance
-from kilotrace.operators.joins import keep_listed, lookup_join
+from kilotrace.operators.joins import lookup_join
 from kilotrace.operators.paths import POINT
-from kilotrace.operators.slices import drop_repeats, with_slices
+from kilotrace.operators.slices import drop_repeats, with_pieces, with_whole_slices
 from kilotrace.plans import emissions, matching, points
 from kilotrace.plans.trips import TRIP, TRIP_LABELS
 from kilotrace.sources.scratch import checkpoint, scratch_table
@@ -83,19 +83,21 @@ class PersonEmissions(MergeJob):
         self._metrics = StoredTable(spark, self.path("metrics"), _METRICS_SCHEMA, by_date("first_week"))
 
     def merge(self, batch: DataFrame, batch_id: int) -> None:
-        trip_slice = (*TRIP, "slice")
         matched = matching.fixes_in_trips(points.balanced_points(batch), self._trips)
         arrived = scratch_table(drop_repeats(matched, TRIP, (*POINT, *TRIP_LABELS)))
         self._fixes.add_new(arrived)
 
-        stored = self._fixes.read(self._fixes.partitions_of(arrived)).drop("slice")
-        touched = keep_listed(with_slices(balance(stored)), arrived, trip_slice)
-        changed = self._with_first_week(emissions.summarize_trip_slices(touched))
-        self._summaries.upsert(changed, trip_slice)
+        changed = self._with_first_week(emissions.summarize_trip_slices(self._slices_touched_by(arrived)))
+        self._summaries.upsert(changed, [*TRIP, "slice"])
 
         metrics = emissions.metrics_of_slices(self._summaries.matching(changed, ["id"]), self._assumptions)
         self._metrics.upsert(self._with_first_week(metrics), ["id"])
 
+    def _slices_touched_by(self, arrived: DataFrame) -> DataFrame:
+        keys = [*TRIP, "slice", "lane"]
+        stored = balance(self._fixes.read(self._fixes.partitions_of(arrived)).drop("slice"))
+        return with_pieces(with_whole_slices(stored).join(arrived.select(*keys).distinct(), keys, "left_semi"))
+
     def _with_first_week(self, rows: DataFrame) -> DataFrame:
         first_weeks = self._trips.groupBy("id").agg(week_start(F.min("start_ts")).alias("first_week"))
         return checkpoint(lookup_join(rows, first_weeks, ["id"]))
