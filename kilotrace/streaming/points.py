@@ -9,7 +9,7 @@ from kilotrace.functions.clock import week_start
 from kilotrace.operators.crowds import balance
 from kilotrace.operators.joins import lookup_join
 from kilotrace.operators.paths import POINT
-from kilotrace.operators.slices import drop_repeats, with_pieces, with_whole_slices
+from kilotrace.operators.slices import drop_repeats, with_lane, with_pieces, with_whole_slices
 from kilotrace.plans import emissions, matching, points
 from kilotrace.plans.trips import TRIP, TRIP_LABELS
 from kilotrace.sources.scratch import checkpoint, scratch_table
@@ -94,9 +94,9 @@ class PersonEmissions(MergeJob):
         self._metrics.upsert(self._with_first_week(metrics), ["id"])
 
     def _slices_touched_by(self, arrived: DataFrame) -> DataFrame:
-        keys = [*TRIP, "slice", "lane"]
+        touched = with_lane(arrived.select(*TRIP, "slice").distinct())
         stored = balance(self._fixes.read(self._fixes.partitions_of(arrived)).drop("slice"))
-        return with_pieces(with_whole_slices(stored).join(arrived.select(*keys).distinct(), keys, "left_semi"))
+        return with_pieces(with_whole_slices(stored).join(touched, touched.columns, "left_semi"))
 
     def _with_first_week(self, rows: DataFrame) -> DataFrame:
         first_weeks = self._trips.groupBy("id").agg(week_start(F.min("start_ts")).alias("first_week"))
