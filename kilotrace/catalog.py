@@ -33,6 +33,7 @@ def _statements() -> dict[str, str]:
 
 
 def has_sql(name: str) -> bool:
+    """Whether :func:`equivalent_sql` can state a query."""
     return name in _statements()
 
 

@@ -64,6 +64,7 @@ def movement_features(fixes_with_speed: DataFrame, timed_trips: DataFrame) -> Da
 
 
 def with_declared_category(features: DataFrame, diary: DataFrame) -> DataFrame:
+    """Add each track's ``declared_category``, possibly null, and whether it is ``held_out``."""
     declared = diary.select(*TRIP, is_held_out().alias("held_out"), F.expr("main_mode_std AS declared_category"))
     return features.join(declared, list(TRIP))
 

@@ -25,6 +25,7 @@ _MASS_DRAWS = 5
 
 
 def draw_sample(rows: DataFrame) -> DataFrame:
+    """A repeatable sample at the rate that :func:`balance` expects."""
     return rows.sample(_SAMPLE_RATE, seed=0)
 
 

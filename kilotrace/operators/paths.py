@@ -30,6 +30,7 @@ PREVIOUS, FIRST, LAST = point_columns("prev"), point_columns("first"), point_col
 
 
 def path_order(labels: Sequence[str] = ()) -> list[ColumnOrName]:
+    """The order of a path's points."""
     return [*POINT, *nulls_last(*labels)]
 
 

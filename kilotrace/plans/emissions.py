@@ -116,6 +116,7 @@ def summarize_trips(stretches: DataFrame, *extra: Column) -> DataFrame:
 
 
 def summarize_persons(trip_emissions: DataFrame) -> DataFrame:
+    """Each person's total distance and CO2, number of trips with a key, and mean trip distance."""
     totals = (
         "sum(trip_distance_km) AS total_distance_km_week",
         "sum(trip_co2_g) AS total_co2_g_week",

@@ -15,6 +15,7 @@ def in_gps_cohort() -> Column:
 
 
 def select_gps_cohort(individuals: DataFrame) -> DataFrame:
+    """The forms of the people who carried a logger."""
     return individuals.where(in_gps_cohort())
 
 
@@ -25,6 +26,7 @@ def cast_individuals(individuals: DataFrame) -> DataFrame:
 
 
 def fill_individual_defaults(individuals: DataFrame) -> DataFrame:
+    """Replace missing answers by their ``DEFAULT_ANSWERS``."""
     return individuals.withColumns(
         {name: F.coalesce(name, F.lit(default)) for name, default in DEFAULT_ANSWERS.items()}
     )

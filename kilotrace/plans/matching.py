@@ -13,6 +13,7 @@ MATCHED_COLUMNS = ("id", "tripkey", *POINT, "speed", "valid", "trip_complexity",
 
 
 def trip_intervals(timed_trips: DataFrame, labels: Sequence[str] = TRIP_LABELS) -> DataFrame:
+    """Just the columns that matching needs."""
     return timed_trips.select(*TRIP, *labels, "start_ts", "end_ts")
 
 

@@ -43,6 +43,7 @@ def drop_placeholder_trips(trips: DataFrame) -> DataFrame:
 
 
 def drop_incomplete_trips(trips: DataFrame) -> DataFrame:
+    """Drop the rows without a main mode or without both times. Blank text still counts as given."""
     return trips.where(CLEANING_RULES["mode"]).where(CLEANING_RULES["times"])
 
 
@@ -95,6 +96,7 @@ def filter_timed_trips(trips: DataFrame) -> DataFrame:
 
 
 def time_trips(trips: DataFrame) -> DataFrame:
+    """The trips whose start and end can be read, with both as timestamps."""
     return filter_timed_trips(with_trip_interval(trips))
 
 

@@ -27,6 +27,7 @@ def mode_distribution(standardized_trips: DataFrame) -> DataFrame:
 
 
 def top_modes(trips: DataFrame, count: int = 10) -> DataFrame:
+    """The most frequent raw main modes by ``place``; ties go to the least code."""
     return top_rows(trips.groupBy("main_mode").agg(F.expr(_TRIP_COUNT)), [F.desc("trip_count"), "main_mode"], count)
 
 

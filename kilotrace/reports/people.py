@@ -13,10 +13,12 @@ _MEAN_CO2 = "avg(co2_kg_per_week) AS avg_co2_kg_week"
 
 
 def population_emissions(profiles: DataFrame) -> DataFrame:
+    """One row with the number of people and their mean and total weekly CO2, unweighted."""
     return profiles.selectExpr(_PERSON_COUNT, _MEAN_CO2, "sum(co2_kg_per_week) AS total_co2_kg_population_week")
 
 
 def mean_emissions_by(profiles: DataFrame, column: str) -> DataFrame:
+    """Mean weekly CO2 and the number of people for each value of a column; null is a value."""
     return profiles.groupBy(column).agg(F.expr(_MEAN_CO2), F.expr(_PERSON_COUNT))
 
 
@@ -29,6 +31,7 @@ def emissions_by_sex(profiles: DataFrame) -> DataFrame:
 
 
 def top_emitters(profiles: DataFrame, count: int = 10) -> DataFrame:
+    """The highest emitters by ``place``; ties go to the least id."""
     person = ("id", "age", "sex", "nb_car")
     order = [F.desc("co2_kg_per_week"), *nulls_last(*person)]
     return top_rows(profiles.select(*person, "co2_kg_per_week"), order, count)

@@ -19,6 +19,7 @@ def _overwriting(frame: DataFrame, path: str) -> DataFrameWriter:
 
 
 def read_stage(spark: SparkSession, path: str) -> DataFrame:
+    """A saved Parquet dataset; raises ``InputError`` if there is none."""
     with expecting_input("dataset", path):
         return spark.read.parquet(path)
 

@@ -105,6 +105,7 @@ class ParquetTables:
 
 
 def require_columns(frame: DataFrame, names: Iterable[str], path: str) -> DataFrame:
+    """Return ``frame``, or raise ``InputError`` naming the columns that it lacks."""
     present = set(frame.columns)
     missing = [name for name in names if name not in present]
     if missing:
