@@ -4,33 +4,28 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kilotrace.operators.joins import lookup_join
-from kilotrace.operators.kernels import label_components
-from kilotrace.sources.scratch import checkpoint, scratch_table
+from kilotrace.sources.scratch import scratch_table
 
-SINGLE_TASK_EDGES = 200_000
 
-
-def connected_components(edges: DataFrame, single_task_edges: int = SINGLE_TASK_EDGES) -> DataFrame:
+def connected_components(edges: DataFrame) -> DataFrame:
     """The ``component`` of every ``node`` that an edge (``source``, ``target``) joins to another.
 
     A component is named after one of its nodes. The graph is shrunk by randomised contraction
-    (Bögeholz, Brand and Todor, 2020): each node merges into the neighbour with the least hash. Every
-    pass removes a fixed share of the nodes whatever the shape of the graph, so even a long chain takes
-    a logarithmic number of passes. What is left once at most ``single_task_edges`` remain is finished
-    in one task.
+    (Bögeholz, Brand and Todor, 2020) until no edge is left: each node merges into the neighbour with the
+    least hash. Every pass removes a fixed share of the nodes whatever the shape of the graph, so even a
+    long chain takes a logarithmic number of passes.
     """
-    edges = checkpoint(_simplify(edges))
+    edges = scratch_table(_simplify(edges))
     contractions = []
-    while edges.count() > single_task_edges:
+    while not edges.isEmpty():
         leaders = scratch_table(_choose_leaders(edges, seed=len(contractions)))
         contractions.append(leaders)
         edges = scratch_table(_simplify(relabel(relabel(edges, "source", leaders), "target", leaders)))
 
-    node_type = edges.schema["source"].dataType.simpleString()
-    labels = edges.coalesce(1).mapInArrow(label_components, f"node {node_type}, component {node_type}")
+    labels = contractions.pop() if contractions else edges.toDF("node", "component")
     for leaders in reversed(contractions):
-        labels = scratch_table(relabel(leaders, "component", labels))
-    return labels
+        labels = relabel(leaders, "component", labels)
+    return scratch_table(labels) if contractions else labels
 
 
 def _simplify(edges: DataFrame) -> DataFrame:
@@ -39,9 +34,15 @@ def _simplify(edges: DataFrame) -> DataFrame:
 
 
 def _choose_leaders(edges: DataFrame, seed: int) -> DataFrame:
-    ranked = [F.struct(F.xxhash64(F.lit(seed), end).alias("rank"), F.col(end).alias("node")) for end in edges.columns]
-    offers = edges.select(F.explode(F.array("source", "target")).alias("node"), F.least(*ranked).alias("offer"))
-    return offers.groupBy("node").agg(F.min("offer")["node"].alias("component"))
+    """In the first pass a node with one neighbour always follows it, so a star of any size collapses at once."""
+
+    def ranked(end: str) -> str:
+        return f"struct(xxhash64({seed}, {end}) AS rank, {end} AS name)"
+
+    both_ways = "array(struct(source AS node, target AS other), struct(target AS node, source AS other))"
+    least = f"least(min({ranked('other')}), {ranked('node')}).name"
+    leader = f"if(count(*) = 1, min(other), {least})" if seed == 0 else least
+    return edges.selectExpr(f"inline({both_ways})").groupBy("node").agg(F.expr(leader).alias("component"))
 
 
 def relabel(frame: DataFrame, column: str, labels: DataFrame) -> DataFrame:

@@ -15,27 +15,6 @@ from pyspark import cloudpickle
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
-def label_components(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Union-find over edges (``source``, ``target``); names each component after its least node."""
-    parent = {}
-
-    def root(node):
-        while parent.setdefault(node, node) != node:
-            parent[node] = parent[parent[node]]
-            node = parent[node]
-        return node
-
-    node_type = None
-    for batch in batches:
-        node_type = batch["source"].type
-        for source, target in zip(batch["source"].to_pylist(), batch["target"].to_pylist()):
-            low, high = sorted((root(source), root(target)))
-            parent[high] = low
-    if parent:
-        nodes, components = list(parent), [root(node) for node in parent]
-        yield pa.record_batch({"node": pa.array(nodes, node_type), "component": pa.array(components, node_type)})
-
-
 def anchored_runs(
     batches: Iterator[pa.RecordBatch], radius_rad: float, max_gap_s: int, min_duration_s: int
 ) -> Iterator[pa.RecordBatch]:

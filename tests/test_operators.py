@@ -77,13 +77,12 @@ def test_ranks_split_into_equal_parts(spark, values):
     assert sorted((row.before + n + 1, row.part, row.value) for row in parts for n in range(row.copies)) == expected
 
 
-@pytest.mark.parametrize("single_task_edges", [0, 60, 1000])
-def test_components_of_chains_stars_and_loops(spark, single_task_edges):
+def test_components_of_chains_stars_and_loops(spark):
     rng = random.Random(1)
     edges = [(n, n + 1) for n in range(100)] + [(200, n) for n in range(201, 260)] + [(1, 0), (7, 7)]
     edges += [tuple(rng.sample(range(300, 400), 2)) for _ in range(60)]
 
-    labels = connected_components(spark.createDataFrame(edges, "source bigint, target bigint"), single_task_edges)
+    labels = connected_components(spark.createDataFrame(edges, "source bigint, target bigint"))
 
     assert groups_of(labels.collect()) == flood_fill({node for edge in edges for node in edge}, edges)
 
