@@ -27,6 +27,10 @@ class Folder:
     def has(self, name: str) -> bool:
         return self._file_system.exists(self._hadoop_path(self.child(name)))
 
+    def remove(self) -> None:
+        """Delete the folder. Only for working folders that the caller has just made itself."""
+        self._file_system.delete(self._hadoop_path(self.path), True)
+
     def holds_only(self, pattern: str) -> bool:
         """Whether this is absent, or a folder in which every entry matches a glob pattern."""
         is_file = self._file_system.isFile(self._hadoop_path(self.path))

@@ -2,11 +2,14 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from urllib.parse import urlparse
 
 from pyspark.sql import DataFrame, SparkSession
 
 from kilotrace.errors import InputError
+from kilotrace.sources.files import Folder
 
 
 def scratch_root(spark: SparkSession) -> str:
@@ -47,7 +50,49 @@ def scratch_table(frame: DataFrame) -> DataFrame:
     The table is compressed and has a known size. That suits point-level data, and loops of self-joins,
     whose size estimates would otherwise be multiplied from one pass to the next.
     """
+    return _save(frame, scratch_folder(frame.sparkSession, "table"))
+
+
+@contextmanager
+def temporary_table(frame: DataFrame) -> Iterator[DataFrame]:
+    """A :func:`scratch_table` that is removed when the block ends, for jobs that run for a long time."""
     spark = frame.sparkSession
     path = scratch_folder(spark, "table")
+    try:
+        yield _save(frame, path)
+    finally:
+        Folder(spark, path).remove()
+
+
+def _save(frame: DataFrame, path: str) -> DataFrame:
     frame.write.parquet(path)
-    return spark.read.schema(frame.schema).parquet(path)
+    return frame.sparkSession.read.schema(frame.schema).parquet(path)
+
+
+def bucketed_table(frame: DataFrame, key: str) -> DataFrame:
+    """A :func:`scratch_table` that Spark can group and join on ``key`` without shuffling it.
+
+    Every task writes a file per bucket that it has rows for, so a task should hold few distinct keys.
+    Buckets can only be declared through the catalog; the entry is dropped at once and the files stay.
+    """
+    spark = frame.sparkSession
+    name = f"kilotrace_{uuid.uuid4().hex}"
+    limits = ("spark.sql.shuffle.partitions", "spark.sql.sources.bucketing.maxBuckets")
+    writer = frame.write.bucketBy(min(int(spark.conf.get(limit)) for limit in limits), key)
+    writer.saveAsTable(name, format="parquet", path=scratch_folder(spark, "buckets"), compression="zstd")
+    table = spark.table(name)
+    spark.sql(f"DROP TABLE {name}")
+    return table
+
+
+@contextmanager
+def prompt_shuffle_cleanup(spark: SparkSession) -> Iterator[None]:
+    """Have Spark free each query's shuffle files when it ends, instead of at some later garbage collection."""
+    setting = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    was_on = spark.conf.get(setting) == "true"
+    spark.conf.set(setting, "true")
+    try:
+        yield
+    finally:
+        if not was_on:
+            spark.conf.set(setting, "false")

@@ -36,6 +36,8 @@ def spark():
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
     """A realistic study of about a hundred people."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds the sample data sf0.01", pytrace=False)
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
 
 
