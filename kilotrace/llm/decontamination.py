@@ -10,7 +10,8 @@ from string import ascii_lowercase, ascii_uppercase
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from kilotrace.llm.documents import IDENTITY, identified, materialize, measured, spread, without
+from kilotrace.functions.columns import with_column_once
+from kilotrace.llm.documents import IDENTITY, identified, materialize, measured, only, spread, without
 from kilotrace.operators.joins import lookup_join
 
 # Runs of ASCII letters and digits, and of anything outside ASCII.
@@ -43,19 +44,18 @@ def find_contamination(
     occurs = f"size(filter(sequence(0, size(c.words) - c.width), k -> {same_shingle})) >= c.needed"
     verified = f"struct(filter(c.starts, start -> {occurs}) AS starts, size(c.words) AS length, c.item_ids)"
     hit_words = "flatten(transform(h.starts, start -> sequence(start, start + h.length - 1)))"
+    suspects = only(texts, candidates).dropDuplicates(list(IDENTITY))
+    checked = with_column_once(lookup_join(suspects, candidates, IDENTITY), "words", _words())
+    hits = F.expr(f"filter(transform(candidates, c -> {verified}), h -> size(h.starts) > 0)")
+    findings = with_column_once(checked, "hits", hits).selectExpr(
+        *IDENTITY,
+        f"size(array_distinct(flatten(transform(hits, h -> {hit_words})))) AS n_hit",
+        "sort_array(array_distinct(flatten(hits.item_ids))) AS item_ids",
+    )
+    lengths = texts.select(*IDENTITY, F.regexp_count("text", F.lit(_WORD)).cast("long").alias("n_words"))
     return (
-        lookup_join(texts, measured(candidates), IDENTITY, "left")
-        .withColumn("n_words", F.regexp_count("text", F.lit(_WORD)).cast("long"))
-        .withColumn("words", F.when(F.col("candidates").isNotNull(), _words()))
-        .withColumn("hits", F.expr(f"filter(transform(candidates, c -> {verified}), h -> size(h.starts) > 0)"))
-        # A generator keeps Spark from copying the verification into every expression and filter that uses it.
-        .selectExpr(*IDENTITY, "inline(array(struct(n_words, coalesce(hits, array()) AS hits)))")
-        .selectExpr(
-            *IDENTITY,
-            "n_words",
-            f"bigint(size(array_distinct(flatten(transform(hits, h -> {hit_words}))))) AS n_hit",
-            "sort_array(array_distinct(flatten(hits.item_ids))) AS item_ids",
-        )
+        lookup_join(lengths, materialize(findings), IDENTITY, "left")
+        .selectExpr(*IDENTITY, "n_words", "coalesce(n_hit, 0L) AS n_hit", "coalesce(item_ids, array()) AS item_ids")
         .withColumn("contaminated", F.expr(f"n_hit > 0 AND 100 * n_hit >= {min_hit_percent} * n_words"))
     )
 
@@ -98,7 +98,7 @@ def _candidates(texts: DataFrame, windows: DataFrame) -> DataFrame:
     sizes = ("length", "n_shingles", "needed")
     tokens = windows.selectExpr("window", *sizes, f"posexplode({own_shingles}) AS (offset, shingle)")
 
-    worded = texts.select(*IDENTITY, F.explode(F.array(_words())).alias("words"))
+    worded = with_column_once(texts, "words", _words())
     shingled = worded.withColumn("n_words", F.size("words")).select(
         *IDENTITY, "n_words", F.posexplode(_shingles(widths)).alias("place", "shingle")
     )
