@@ -66,6 +66,12 @@ def from_binary(texts: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarr
     return np.frombuffer(data, np.uint8)[offsets[0] : offsets[-1]], offsets - offsets[0]
 
 
+def pack_ids(lists: pa.ListArray) -> pa.BinaryArray:
+    """Each list of token ids as little-endian unsigned 32-bit integers, the form that trainers map into memory."""
+    ids, offsets = from_lists(lists)
+    return to_binary(ids.astype("<u4").view(np.uint8), 4 * offsets)
+
+
 def portions(batches: Iterable[pa.RecordBatch], limit: int, column: str = "text") -> Iterator[pa.RecordBatch]:
     """Cut batches so that each has at most ``limit`` bytes or list items in a column, or else a single row."""
     for batch in batches:

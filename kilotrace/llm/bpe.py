@@ -11,7 +11,7 @@ import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame
 
-from kilotrace.llm.arrays import from_binary, from_lists, offsets_of, portions, rows_of, to_binary, to_lists
+from kilotrace.llm.arrays import from_binary, from_lists, offsets_of, pack_ids, portions, rows_of, to_binary, to_lists
 from kilotrace.llm.documents import identified, per_worker, spread
 from kilotrace.llm.pretokens import SPLIT_PATTERN, StretchEncoder
 
@@ -87,6 +87,19 @@ def decode(encoded: DataFrame, ranks_path: str) -> DataFrame:
     return lists.mapInArrow(decode_batches, "doc_id long, ids array<int>, decoded binary")
 
 
+def round_trip(documents: DataFrame, ranks_path: str, pattern: str = SPLIT_PATTERN) -> DataFrame:
+    """:func:`encode` and :func:`decode` in one pass: ``doc_id``, the ``ids`` packed as 32-bit integers, ``decoded``."""
+    codec = per_worker(documents.sparkSession, Codec, read_ranks(ranks_path), pattern)
+
+    def both_ways(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in portions(batches, _PORTION_BYTES):
+            ids = codec().encode(batch["text"])
+            yield pa.record_batch({"doc_id": batch["doc_id"], "ids": pack_ids(ids), "decoded": codec().decode(ids)})
+
+    texts = spread(identified(documents).drop("text_hash"))
+    return texts.mapInArrow(both_ways, "doc_id long, ids binary, decoded binary")
+
+
 def read_ranks(path: str) -> dict[bytes, int]:
     """The rank of each token in a vocabulary file. Ranks are both the order of merges and the ids."""
     lines = map(bytes.split, Path(path).read_bytes().splitlines())

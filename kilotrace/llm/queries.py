@@ -63,11 +63,11 @@ def text_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 def bpe_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Digests of each document's token ids and of the bytes that they decode to."""
     ranks = tokenizer_file(RANKS_FILE, tokenizer_dir)
-    return bpe.decode(bpe.encode(read_table(spark, data_dir, "documents"), ranks), ranks).select(
+    return bpe.round_trip(read_table(spark, data_dir, "documents"), ranks).selectExpr(
         "doc_id",
-        F.size("ids").cast("long").alias("n_tokens"),
-        _digest_of_ids(lambda ids: hashlib.sha256(ids).hexdigest(), "string").alias("ids_sha256"),
-        F.sha2("decoded", 256).alias("decoded_sha256"),
+        "length(ids) div 4 AS n_tokens",
+        "sha2(ids, 256) AS ids_sha256",
+        "sha2(decoded, 256) AS decoded_sha256",
     )
 
 
