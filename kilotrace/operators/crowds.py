@@ -7,14 +7,13 @@ a small sample, and nothing more happens unless it finds a crowded slice.
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kilotrace.functions.clock import period_number
 from kilotrace.operators.joins import broadcast_if_small, keep_listed, lookup_join
 from kilotrace.operators.paths import POINT
-from kilotrace.operators.ranking import first_rows
-from kilotrace.operators.slices import MAX_PIECES, SLICE_S
+from kilotrace.operators.slices import SLICE_S
 from kilotrace.sources.scratch import checkpoint
 
 CROWDED_ROWS = 200_000
@@ -22,6 +21,8 @@ CROWDED_ROWS = 200_000
 _SAMPLE_RATE = 2e-4
 # A row that is drawn this often has tens of thousands of copies.
 _MASS_DRAWS = 5
+# A slice that is just crowded is cut about this often, and a larger one in proportion.
+_CUTS_PER_CROWD = 64
 
 
 def draw_sample(rows: DataFrame) -> DataFrame:
@@ -50,12 +51,22 @@ def balance(fixes: DataFrame, sample: DataFrame | None = None, keys: Sequence[st
     thinned = lookup_join(fixes, broadcast_if_small(masses), fixes.columns, "left_anti").union(masses)
 
     point = F.struct(*(name for name in POINT if name in fixes.columns))
-    chosen = first_rows(crowd, group, [F.xxhash64(point)], MAX_PIECES - 1)
-    cuts = checkpoint(chosen.groupBy(*group).agg(F.collect_list(point).alias("cuts")))
-    passed = F.array_size(F.filter("cuts", lambda cut: cut <= point))
+    chosen = crowd.where(F.pmod(F.xxhash64(point), F.lit(int(limit))) < _CUTS_PER_CROWD)
+    cuts = checkpoint(chosen.groupBy(*group).agg(F.sort_array(F.collect_list(point)).alias("cuts")))
+    passed = _count_up_to(F.col("cuts"), point)
     with_cuts = lookup_join(thinned.withColumn("slice", slice_number), broadcast_if_small(cuts), group, "left")
     return with_cuts.select(*fixes.columns, F.coalesce(passed, F.lit(0)).alias("piece"))
 
 
+def _count_up_to(ascending: Column, value: Column) -> Column:
+    """How many elements are at most ``value``, by binary search."""
+
+    def advance(count: Column, bit: Column) -> Column:
+        further = count + F.pow(F.lit(2), bit).cast("int")
+        return F.when(F.get(ascending, further - 1) <= value, further).otherwise(count)
+
+    return F.aggregate(F.sequence(F.ceil(F.log2(F.array_size(ascending))), F.lit(0)), F.lit(0), advance)
+
+
 def _crowded_draws(all_draws: int, partitions: int) -> float:
     return max(CROWDED_ROWS * _SAMPLE_RATE, all_draws / partitions / 2)

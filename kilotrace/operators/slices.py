@@ -21,11 +21,10 @@ from kilotrace.functions.columns import ColumnOrName
 
 SLICE_S = 900
 LANES = 4096
-MAX_PIECES = 128
 
 SLICE_COLUMNS = ("slice", "lane", "piece")
 # A number that grows along the slices and pieces of a key.
-SLICE_ORDER = f"slice * {MAX_PIECES} + piece"
+SLICE_ORDER = "shiftleft(slice, 31) + piece"
 
 
 def with_slices(frame: DataFrame, slice_s: int = SLICE_S) -> DataFrame:
