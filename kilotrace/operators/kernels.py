@@ -14,23 +14,27 @@ from pyspark import cloudpickle
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+_LOOK_AHEAD = 64
+
 
 def anchored_runs(
-    batches: Iterator[pa.RecordBatch], radius_rad: float, max_gap_s: int, min_duration_s: int
+    batches: Iterator[pa.RecordBatch], radius_rad: float, min_duration_s: int
 ) -> Iterator[pa.RecordBatch]:
     """Cut sorted blocks of fixes into runs that stay within ``radius_rad`` of their first fix.
 
-    Rows come in as (id, block, anchor_s, lat, lon, last_s, point_count); runs go out with ``lat_sum``,
-    ``lon_sum`` and ``seeded`` added. An incoming row with a ``point_count`` of 0 is a *seed*: it stands
-    for a run that is still open. Seeds carry a run from batch to batch here, and from block to block
-    in the caller, which adds up the parts. Runs that are known to be too short are left out.
+    Rows come in as (id, block, stretch, anchor_s, lat, lon, last_s, point_count), and every stretch begins
+    a run. Runs go out without it, but with ``lat_sum``, ``lon_sum`` and ``seeded``.
+
+    An incoming row with a ``point_count`` of 0 is a *seed*: it stands for a run that is still open. Seeds
+    carry a run from batch to batch here, and from block to block in the caller, which adds up the parts.
+    Runs that are known to be too short are left out.
     """
     seed = []
     for batch in _without_repeats(batches):
         rows = pa.concat_batches([*seed, batch])
-        anchor_s, lat, lon, last_s, weight = (column.to_numpy() for column in rows.columns[2:])
+        anchor_s, lat, lon, last_s, weight = (column.to_numpy() for column in rows.columns[3:])
         opens_block = _differs_from_previous(rows.select(["id", "block"]))
-        starts = _run_starts(lat, lon, opens_block | (np.diff(last_s, prepend=0) > max_gap_s), radius_rad)
+        starts = _run_starts(lat, lon, opens_block | _differs_from_previous(rows.select(["stretch"])), radius_rad)
         ends = np.append(starts[1:], len(rows))
         anchors = rows.take(starts).drop_columns(["last_s", "point_count"])
         measures = {
@@ -43,7 +47,7 @@ def anchored_runs(
         runs = pa.record_batch({**dict(zip(anchors.column_names, anchors.columns)), **measures})
         seed = [pa.RecordBatch.from_pylist([{**runs[-1:].to_pylist()[0], "point_count": 0}], rows.schema)]
         partial = measures["seeded"] | np.append(opens_block, True)[ends]
-        yield runs.filter(partial | (measures["last_s"] - anchor_s[starts] >= min_duration_s))
+        yield runs.filter(partial | (measures["last_s"] - anchor_s[starts] >= min_duration_s)).drop_columns("stretch")
 
 
 def _differs_from_previous(rows: pa.RecordBatch) -> np.ndarray:
@@ -59,17 +63,36 @@ def _without_repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
 
 
 def _run_starts(lat: np.ndarray, lon: np.ndarray, forced: np.ndarray, radius_rad: float) -> np.ndarray:
-    lat, lon = np.radians(lat), np.radians(lon)
-    xs, ys, zs = np.cos(lat) * np.cos(lon), np.cos(lat) * np.sin(lon), np.sin(lat)
-    chord_squared = float(2 * np.sin(radius_rad / 2)) ** 2
-    starts = []
-    anchor_x = anchor_y = anchor_z = 0.0
-    for index, (x, y, z, restart) in enumerate(zip(xs.tolist(), ys.tolist(), zs.tolist(), forced.tolist())):
-        dx, dy, dz = x - anchor_x, y - anchor_y, z - anchor_z
-        if restart or dx * dx + dy * dy + dz * dz > chord_squared:
-            anchor_x, anchor_y, anchor_z = x, y, z
-            starts.append(index)
-    return np.array(starts)
+    """Every fix points to where a run anchored at it would end, and the anchors are found by pointer doubling.
+
+    Only runs of more than ``_LOOK_AHEAD`` fixes are followed up singly, and only if they really begin.
+    """
+    lat, lon, count = np.radians(lat), np.radians(lon), len(lat)
+    # Stretches lie far apart on a fourth axis, and so does a point after the last, which ends every run.
+    stretch = 4.0 * np.cumsum(forced)
+    points = np.pad([np.cos(lat) * np.cos(lon), np.cos(lat) * np.sin(lon), np.sin(lat), stretch], ((0, 0), (0, 1)))
+
+    def beyond(anchors: np.ndarray, others: np.ndarray) -> np.ndarray:
+        apart = points.take(anchors, axis=1) - points.take(others, axis=1)
+        return np.einsum("ij,ij->j", apart, apart) > (2 * np.sin(radius_rad / 2)) ** 2
+
+    following, undecided = np.arange(count + 1), np.arange(count)
+    for offset in range(1, _LOOK_AHEAD + 1):
+        left = beyond(undecided, undecided + offset)
+        following[undecided[left]] += offset
+        undecided = undecided[~left]
+
+    is_start = np.append(forced, False)
+    while True:
+        jump = following
+        for _ in range(count.bit_length()):
+            is_start[jump[is_start]] = True
+            jump = jump[jump]
+        long_runs, undecided = undecided[is_start[undecided]], undecided[~is_start[undecided]]
+        if not len(long_runs):
+            return np.flatnonzero(is_start[:-1])
+        for anchor in long_runs:
+            following[anchor] += beyond(np.array([anchor]), np.arange(anchor, count + 1)).argmax()
 
 
 def simplify_lines(batches: Iterator[pa.RecordBatch], tolerance: float) -> Iterator[pa.RecordBatch]:
@@ -109,26 +132,56 @@ def _douglas_peucker(points: np.ndarray, firsts: np.ndarray, lasts: np.ndarray,
         firsts, lasts = np.append(firsts[split], farthest[split]), np.append(farthest[split], lasts[split])
 
 
-def align_to_legs(scores: np.ndarray, skip_penalty: float) -> np.ndarray:
-    """The leg of each step, never going back, that maximises the summed ``scores[step, leg]``.
+def _leg_lattice(scores: np.ndarray, skip_penalty: float) -> tuple[np.ndarray, np.ndarray]:
+    """For a block's ``scores[step, leg]``, two arrays indexed by [entry, step, leg].
 
-    A leg may get no step at all, at the cost of ``skip_penalty``.
+    The *entry* is the number of legs that were begun before the block. The first array is the worth of
+    beginning a leg at a step, the second the best score up to a step that lies in a leg.
     """
     steps, legs = scores.shape
     gained = np.vstack([np.zeros(legs), scores.cumsum(axis=0)])
-    # best[leg][t] is the score of covering the first t steps with the legs up to and including leg.
-    best = [gained[:, 0] - skip_penalty * (np.arange(steps + 1) == 0)]
-    for leg in range(1, legs):
-        entered = np.append(-np.inf, np.maximum.accumulate(best[-1] - gained[:, leg])[:-1])
-        best.append(np.maximum(entered + gained[:, leg], best[-1] - skip_penalty))
-    assigned = np.zeros(steps, dtype=np.int32)
-    end = steps
-    for leg in range(legs - 1, 0, -1):
-        if best[leg][end] > best[leg - 1][end] - skip_penalty:
-            start = int(np.argmax((best[leg - 1] - gained[:, leg])[:end]))
-            assigned[start:end] = leg
-            end = start
-    return assigned
+    opening, best = np.empty((2, legs + 1, steps, legs))
+    ready = np.full((legs + 1, steps), -np.inf)
+    for leg in range(legs):
+        ready[leg : leg + 2, 0] = 0
+        opening[..., leg] = ready - gained[:-1, leg]
+        best[..., leg] = np.maximum.accumulate(opening[..., leg], axis=1) + gained[1:, leg]
+        ready -= skip_penalty
+        ready[:, 1:] = np.maximum(ready[:, 1:], best[:, :-1, leg])
+    return opening, best
+
+
+def leg_table(scores: np.ndarray, skip_penalty: float) -> np.ndarray:
+    """A block's best summed score for each entry and each leg that it can end in.
+
+    Legs never go back, and each one that gets no step costs ``skip_penalty``.
+    """
+    return _leg_lattice(scores, skip_penalty)[1][:, -1]
+
+
+def chain_leg_tables(tables: np.ndarray, skip_penalty: float) -> list[int]:
+    """On the best way through a track's block tables, the number of legs begun before each block and at the end."""
+    reached, entries = np.append(0, np.full(tables.shape[2], -np.inf)), []
+    for table in tables:
+        options = reached[:, None] + table
+        entries.append(options.argmax(axis=0))
+        reached = np.append(-np.inf, options.max(axis=0))
+    begun = [int(np.argmax(reached + skip_penalty * np.arange(len(reached))))]
+    for entry in reversed(entries):
+        begun.append(int(entry[begun[-1] - 1]))
+    return begun[::-1]
+
+
+def align_to_legs(scores: np.ndarray, skip_penalty: float, begun_before: int, begun_after: int) -> np.ndarray:
+    """The best leg for each step of a block, between the ends that :func:`chain_leg_tables` chose."""
+    opening, best = (array[begun_before] for array in _leg_lattice(scores, skip_penalty))
+    assigned, end, leg = np.empty(len(scores), np.int32), len(scores), begun_after - 1
+    while True:
+        start = opening[:end, leg].argmax()
+        assigned[start:end] = leg
+        if start == 0:
+            return assigned
+        end, leg = start, np.argmax(best[start - 1, :leg] + skip_penalty * np.arange(leg))
 
 
 def resampled_sums(values: np.ndarray, total: int, part: int, parts: int, replicates: int, seed: int) -> np.ndarray:

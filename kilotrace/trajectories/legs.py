@@ -5,25 +5,25 @@ each mode is learned from the trips with a single leg. A multi-modal track is th
 that make its speeds most likely under the declared sequence of modes.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kilotrace.assumptions import Assumptions
-from kilotrace.functions.clock import HOUR_S, seconds_between
+from kilotrace.functions.clock import HOUR_S, period_number
 from kilotrace.functions.columns import lookup, sums
 from kilotrace.functions.modes import LEG_MODES, emission_factor, filled_slots, mode_category
 from kilotrace.operators.joins import lookup_join
-from kilotrace.operators.kernels import align_to_legs
+from kilotrace.operators.kernels import align_to_legs, chain_leg_tables, leg_table
 from kilotrace.plans.emissions import with_segment_kind
 from kilotrace.plans.trips import TRIP, distinct_trips
 from kilotrace.sources.scratch import scratch_table
 
-# A track is reduced to at most this many equal time steps, so one row holds it whatever its length.
-MAX_STEPS = 120
-MIN_STEP_S = 45
+STEP_S = 45
+BLOCK_STEPS = 512
 
 # Speeds are modelled as ln(1 + km/h). The vague model serves modes that no single-leg trip shows.
 _VAGUE_MEAN, _VAGUE_SPREAD = 3.0, 1.0
@@ -33,7 +33,10 @@ _SKIP_PENALTY = 4.0
 
 
 def trip_leg_emissions(
-    segments: DataFrame, timed_trips: DataFrame, assumptions: Assumptions = Assumptions()
+    segments: DataFrame,
+    timed_trips: DataFrame,
+    assumptions: Assumptions = Assumptions(),
+    block_steps: int = BLOCK_STEPS,
 ) -> DataFrame:
     """One row per recorded leg of every measured multi-modal trip.
 
@@ -43,14 +46,14 @@ def trip_leg_emissions(
     """
     diary = scratch_table(
         distinct_trips(timed_trips, LEG_MODES)
-        .select(*TRIP, "start_ts", "end_ts", "trip_complexity", filled_slots().alias("legs"))
+        .select(*TRIP, "trip_complexity", filled_slots().alias("legs"))
         .where("trip_complexity = 'Multi' OR size(legs) = 1")
     )
     steps = scratch_table(_time_steps(segments, diary))
     fit = _learn_speeds(steps.where("size(legs) = 1"), list(assumptions.mode_categories))
     scored = steps.where("size(legs) > 1").withColumn("scores", F.transform("legs", fit))
     return (
-        _assign_legs(scored)
+        _assign_legs(scored, block_steps)
         .groupBy(*TRIP, "leg_no", "mode", mode_category("mode", assumptions.mode_categories).alias("category"))
         .agg(
             F.expr("min(start_ts) AS start_ts"),
@@ -64,21 +67,17 @@ def trip_leg_emissions(
 
 
 def _time_steps(segments: DataFrame, diary: DataFrame) -> DataFrame:
-    """Each trip's segments summed per ``step``. GPS jumps add distance but say nothing about speed."""
-    step_s = F.greatest(F.lit(MIN_STEP_S), seconds_between("start_ts", "end_ts") / MAX_STEPS)
-    clocks = diary.select(*TRIP, "start_ts", step_s.alias("step_s"))
-    elapsed = F.floor(seconds_between("start_ts", "local_ts") / F.col("step_s"))
+    """Each trip's segments summed per ``step`` of the clock. GPS jumps add distance but say nothing about speed."""
     speed = f"try_divide(sum(IF(kind = 'jump', 0, distance_km)), sum(IF(kind = 'jump', 0, duration_s)) / {HOUR_S})"
     return (
-        lookup_join(with_segment_kind(segments), clocks, TRIP)
-        .groupBy(F.least(elapsed, F.lit(MAX_STEPS)).alias("step"), *TRIP)
+        lookup_join(with_segment_kind(segments), diary.select(*TRIP, "legs"), TRIP)
+        .groupBy(period_number("local_ts", STEP_S).alias("step"), *TRIP, "legs")
         .agg(
             F.expr("min(prev_ts) AS start_ts"),
             F.expr("max(struct(local_ts, lat, lon)) AS finish"),
             F.expr(f"log1p({speed}) AS log_speed"),
             *sums("distance_km", "co2_g"),
         )
-        .join(diary.select(*TRIP, "legs"), list(TRIP))
     )
 
 
@@ -103,19 +102,45 @@ def _learn_speeds(single_leg_steps: DataFrame, modes: list[str]) -> Callable[[Co
     return fit
 
 
-def _assign_legs(scored_steps: DataFrame) -> DataFrame:
-    """Give each step its ``leg_no`` and ``mode``, from its ``scores`` under each of the trip's ``legs``."""
+def _assign_legs(scored_steps: DataFrame, block_steps: int) -> DataFrame:
+    """Give each step its ``leg_no`` and ``mode``, from its ``scores`` under each of the trip's ``legs``.
+
+    No row holds a whole track. Each block of steps is reduced to a small table, a trip's tables decide which
+    leg is current between its blocks, and the blocks are then aligned on their own.
+    """
+
+    def matrices(scores: pa.Array, leg_counts: pa.Array) -> Iterator[np.ndarray]:
+        return (row.values.to_numpy().reshape(-1, legs) for row, legs in zip(scores, leg_counts.to_pylist()))
+
+    @F.arrow_udf("array<double>")
+    def tabulate(scores: pa.Array, leg_counts: pa.Array) -> pa.Array:
+        return pa.array([leg_table(block, _SKIP_PENALTY).ravel() for block in matrices(scores, leg_counts)])
+
+    @F.arrow_udf("array<long>")
+    def chain(tables: pa.Array, leg_counts: pa.Array) -> pa.Array:
+        stacked = (rows.reshape(-1, rows.shape[1] + 1, rows.shape[1]) for rows in matrices(tables, leg_counts))
+        return pa.array([chain_leg_tables(track, _SKIP_PENALTY) for track in stacked])
 
     @F.arrow_udf("array<int>")
-    def best_legs(scores: pa.Array, leg_counts: pa.Array) -> pa.Array:
-        tables = (trip.values.to_numpy().reshape(-1, legs) for trip, legs in zip(scores, leg_counts.to_pylist()))
-        return pa.array([align_to_legs(table, _SKIP_PENALTY) for table in tables], pa.list_(pa.int32()))
+    def align(scores: pa.Array, leg_counts: pa.Array, before: pa.Array, after: pa.Array) -> pa.Array:
+        blocks = zip(matrices(scores, leg_counts), before.to_pylist(), after.to_pylist())
+        return pa.array([align_to_legs(block, _SKIP_PENALTY, *ends) for block, *ends in blocks])
 
     step = F.struct("step", "scores", "start_ts", "finish", "distance_km", "co2_g")
+    scores, leg_count = F.flatten("steps.scores"), F.size("legs")
+    by_block = scored_steps.groupBy(*TRIP, "legs", F.expr(f"step div {block_steps} AS block"))
+    blocks = scratch_table(
+        by_block.agg(F.sort_array(F.collect_list(step)).alias("steps")).withColumn("table", tabulate(scores, leg_count))
+    )
+    ends = (
+        blocks.groupBy(*TRIP, "legs")
+        .agg(F.sort_array(F.collect_list(F.struct("block", "table"))).alias("tables"))
+        .withColumn("begun", chain(F.flatten("tables.table"), leg_count))
+        .selectExpr(*TRIP, "inline(transform(tables, (t, i) -> (t.block, begun[i] AS before, begun[i + 1] AS after)))")
+    )
     return (
-        scored_steps.groupBy(*TRIP, "legs")
-        .agg(F.sort_array(F.collect_list(step)).alias("steps"))
-        .withColumn("leg", best_legs(F.flatten("steps.scores"), F.size("legs")))
+        blocks.join(ends, [*TRIP, "block"])
+        .withColumn("leg", align(scores, leg_count, "before", "after"))
         .selectExpr(*TRIP, "legs", "inline(arrays_zip(steps, leg))")
         .selectExpr(*TRIP, "leg + 1 AS leg_no", "legs[leg] AS mode", "steps.*")
     )

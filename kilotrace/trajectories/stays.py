@@ -7,15 +7,16 @@ from pyspark.sql import functions as F
 
 from kilotrace.functions.clock import HOUR_S, MINUTE_S, period_start, second_number
 from kilotrace.functions.columns import sums
-from kilotrace.functions.geo import EARTH_RADIUS_KM
-from kilotrace.operators.joins import broadcast_if_small, drop_listed, lookup_join
+from kilotrace.functions.geo import EARTH_RADIUS_KM, haversine_km
+from kilotrace.operators.joins import broadcast_if_small, drop_listed, keep_listed, lookup_join
 from kilotrace.operators.kernels import anchored_runs
-from kilotrace.operators.slices import SLICE_ORDER, with_slices
+from kilotrace.operators.slices import SLICE_ORDER, lagged, with_slices
 from kilotrace.sources.scratch import checkpoint, scratch_table
 
 BLOCK_FIXES = 250_000
 
 _BLOCK = ("id", "block")
+_ORDER = ("point_count", "last_s", "lat", "lon")
 _RUN_SCHEMA = (
     "id string, block bigint, anchor_s bigint, lat double, lon double, last_s bigint, point_count bigint, "
     "lat_sum double, lon_sum double, seeded boolean"
@@ -37,17 +38,16 @@ def stay_points(
     point is exactly the sequential result. Scans from different starts fall into step at the next real
     stop, so one repeat is usual, and only people with several blocks need it.
     """
-    kernel = partial(
-        anchored_runs, radius_rad=radius_km / EARTH_RADIUS_KM, max_gap_s=max_gap_s, min_duration_s=min_stay_s
-    )
+    kernel = partial(anchored_runs, radius_rad=radius_km / EARTH_RADIUS_KM, min_duration_s=min_stay_s)
 
     def scan(rows: DataFrame) -> DataFrame:
-        ordered = rows.repartition(*_BLOCK).sortWithinPartitions(*_BLOCK, "point_count", "last_s", "lat", "lon")
-        return ordered.mapInArrow(kernel, _RUN_SCHEMA)
+        stretches = _lasting_stretches(rows, radius_km, max_gap_s, min_stay_s)
+        return stretches.sortWithinPartitions(*_BLOCK, *_ORDER).mapInArrow(kernel, _RUN_SCHEMA)
 
     blocks = _cut_into_blocks(fixes, block_fixes)
-    runs = checkpoint(scan(blocks))
-    changed = seeds = checkpoint(_open_runs(runs))
+    runs = scratch_table(scan(blocks))
+    changed = seeds = scratch_table(_open_runs(runs))
+    settled, runs = drop_listed(runs, seeds, ["id"]), keep_listed(runs, seeds, ["id"])
     while not changed.isEmpty():
         stale = lookup_join(blocks, broadcast_if_small(changed.select(*_BLOCK)), _BLOCK, "left_semi")
         runs = checkpoint(drop_listed(runs, changed, _BLOCK).union(scan(stale.unionByName(changed))))
@@ -55,7 +55,8 @@ def stay_points(
         changed = checkpoint(seeds.subtract(used))
 
     return (
-        runs.groupBy("id", "anchor_s", "lat", "lon")
+        runs.union(settled)
+        .groupBy("id", "anchor_s", "lat", "lon")
         .agg(F.max("last_s").alias("last_s"), *sums("point_count", "lat_sum", "lon_sum"))
         .where(f"last_s - anchor_s >= {min_stay_s}")
         .select(
@@ -84,6 +85,26 @@ def _cut_into_blocks(fixes: DataFrame, block_fixes: int) -> DataFrame:
     )
 
 
+def _lasting_stretches(rows: DataFrame, radius_km: float, max_gap_s: int, min_stay_s: int) -> DataFrame:
+    """The fixes that have to be scanned, numbered by ``stretch``.
+
+    A long silence, or a step of more than twice the radius, begins a run wherever the anchor lies. A stretch
+    between two such cuts that is shorter than a stay can hold none, and never leaves the JVM.
+    """
+    in_order, whole_stretch = Window.partitionBy(*_BLOCK).orderBy(*_ORDER), Window.partitionBy(*_BLOCK, "stretch")
+    is_far = haversine_km("prev_lat", "prev_lon", "lat", "lon") > 2.0001 * radius_km
+    cuts = F.count_if(is_far | F.expr(f"last_s - prev_s > {max_gap_s}")).over(in_order)
+    at_an_end = F.col("prev_s").isNull() | F.lead("last_s").over(in_order).isNull()
+    duration_s = F.max("last_s").over(whole_stretch) - F.min("last_s").over(whole_stretch)
+    return (
+        rows.withColumns(lagged({"prev_s": "last_s", "prev_lat": "lat", "prev_lon": "lon"}, in_order))
+        .withColumns({"stretch": cuts, "at_an_end": at_an_end})
+        .withColumn("matters", F.max("at_an_end").over(whole_stretch) | (duration_s >= min_stay_s))
+        .where("matters")
+        .select(*_BLOCK, "stretch", "anchor_s", "lat", "lon", "last_s", "point_count")
+    )
+
+
 def _open_runs(runs: DataFrame) -> DataFrame:
     """For each block but a person's first, a seed row for the run that is open when the block begins.
 

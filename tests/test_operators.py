@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from kilotrace.operators.components import connected_components
 from kilotrace.operators.intervals import join_intervals
-from kilotrace.operators.kernels import align_to_legs, resampled_sums
+from kilotrace.operators.kernels import align_to_legs, chain_leg_tables, leg_table, resampled_sums
 from kilotrace.operators.pagerank import pagerank
 from kilotrace.operators.polygons import AreaIndex
 from kilotrace.operators.proximity import Reach, link_clusters, near_pairs, tight_cell
@@ -194,7 +194,8 @@ def test_logistic_fit_has_no_gradient_left(spark, noise):
     assert gradient == pytest.approx(0, abs=1e-5)
 
 
-def test_leg_alignment_is_the_best_of_all():
+@pytest.mark.parametrize("block_steps", [1, 2, 100])
+def test_leg_alignment_is_the_best_of_all(block_steps):
     def worth(scores, legs):
         return scores[np.arange(len(legs)), legs].sum() - 1.5 * (scores.shape[1] - len(set(legs)))
 
@@ -202,7 +203,10 @@ def test_leg_alignment_is_the_best_of_all():
     for _ in range(200):
         scores = rng.normal(0, 2, (rng.integers(1, 7), rng.integers(1, 5)))
         every = combinations_with_replacement(range(scores.shape[1]), scores.shape[0])
-        assert align_to_legs(scores, 1.5).tolist() == max(map(list, every), key=lambda legs: worth(scores, legs))
+        blocks = np.split(scores, range(block_steps, len(scores), block_steps))
+        begun = chain_leg_tables(np.array([leg_table(block, 1.5) for block in blocks]), 1.5)
+        found = np.hstack([align_to_legs(block, 1.5, *begun[n : n + 2]) for n, block in enumerate(blocks)])
+        assert found.tolist() == max(map(list, every), key=lambda legs: worth(scores, legs))
 
 
 def test_parts_of_a_resample_add_up_to_the_group_size():
