@@ -44,16 +44,3 @@ def period_start(number: ColumnOrName, length_s: int) -> Column:
 def week_start(time: ColumnOrName) -> Column:
     """The date of the Monday on or before ``time``."""
     return F.trunc(F.to_date(time), "week")
-
-
-def as_event_time(time: ColumnOrName) -> Column:
-    """A wall-clock time, to the second, in the form that a watermark needs.
-
-    Watermarks accept only zoned timestamps and drop anything before 1970, so the year 1 is put there.
-    """
-    return F.timestamp_seconds(second_number(time))
-
-
-def from_event_time(event_time: ColumnOrName) -> Column:
-    """The inverse of :func:`as_event_time`."""
-    return period_start(F.unix_seconds(event_time), 1)

@@ -7,7 +7,7 @@ from kilotrace.operators.ranking import first_rows
 from kilotrace.plans.corrections import CHANGE_COLUMNS, deciding_changes, newest_first
 from kilotrace.plans.trips import TRIP
 from kilotrace.sources.scratch import checkpoint
-from kilotrace.sources.stored_table import DEFAULT_BUCKETS, StoredTable, by_hash
+from kilotrace.sources.stored_table import DEFAULT_BUCKETS, KeyedTable, by_hash
 from kilotrace.sources.tables import SCHEMAS
 
 
@@ -18,19 +18,19 @@ class DiaryStore:
     """
 
     def __init__(self, spark: SparkSession, path: str, buckets: int = DEFAULT_BUCKETS):
-        self._table = StoredTable(spark, path, SCHEMAS["trip_corrections"], by_hash(TRIP, buckets))
+        self._table = KeyedTable(spark, path, SCHEMAS["trip_corrections"], TRIP, by_hash(TRIP, buckets))
 
     def initialize(self, trips: DataFrame) -> None:
         """Store the diary as first delivered; an existing store is left alone."""
         if not self._table.exists:
             unedited = ("bigint(NULL) AS change_id", "cast(NULL AS timestamp_ntz) AS edited_at")
-            self._table.commit(trips.selectExpr("*", *unedited, "'upsert' AS change_kind"))
+            self._table.upsert(trips.selectExpr("*", *unedited, "'upsert' AS change_kind"))
 
     def merge(self, corrections: DataFrame) -> dict[str, int]:
         """Apply corrections and return how many trips were ``inserted``, ``updated`` and ``deleted``."""
         changes = checkpoint(deciding_changes(corrections))
         report = self._count_effects(changes)
-        self._table.merge(changes, TRIP, newest_first())
+        self._table.merge(changes, newest_first())
         return report
 
     def read(self) -> DataFrame:

@@ -8,7 +8,7 @@ from kilotrace.plans.points import FIX, POINT_COLUMNS, POINT_SCHEMA
 from kilotrace.plans.uploads import rejected_uploads, uploaded_points
 from kilotrace.sources.datasets import write_stage
 from kilotrace.sources.scratch import checkpoint
-from kilotrace.sources.stored_table import StoredTable, by_week
+from kilotrace.sources.stored_table import KeyedTable, by_week
 
 # Of several rows for one fix, the greatest in these columns supplies the values.
 _PRECEDENCE = ("uploaded_at", "upload_id", "speed", "valid")
@@ -21,25 +21,25 @@ def ingest_uploads(uploads: DataFrame, quarantine_path: str) -> DataFrame:
 
 
 class PointStore:
-    """One row per fix, partitioned by week, so a late file rewrites only the weeks that it covers."""
+    """One row per fix, partitioned by week, so a late file reads only its weeks and writes only its fixes."""
 
     def __init__(self, spark: SparkSession, path: str):
         schema = f"{POINT_SCHEMA}, upload_id bigint, uploaded_at timestamp_ntz"
-        self._table = StoredTable(spark, path, schema, by_week("local_ts"))
+        self._table = KeyedTable(spark, path, schema, FIX, by_week("local_ts"))
         self._precedence = [F.desc_nulls_last(name) for name in _PRECEDENCE]
 
     def initialize(self, points: DataFrame) -> None:
         """Fill a new store from the live feed's points; an existing store is left alone."""
         if not self._table.exists:
             once = first_rows(points, FIX, [F.desc_nulls_last(name) for name in _PRECEDENCE if name in points.columns])
-            self._table.commit(
+            self._table.upsert(
                 once.selectExpr("*", "bigint(NULL) AS upload_id", "cast(NULL AS timestamp_ntz) AS uploaded_at")
             )
 
     def merge(self, uploaded: DataFrame) -> None:
         """Insert new points and update known ones. The latest upload wins, in any order of merging."""
         rows = checkpoint(uploaded.withColumnRenamed("received_at", "uploaded_at"))
-        self._table.merge(rows, FIX, self._precedence)
+        self._table.merge(rows, self._precedence)
 
     def read(self) -> DataFrame:
         return self._table.read().select(*POINT_COLUMNS, "upload_id")

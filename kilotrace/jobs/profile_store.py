@@ -3,14 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from kilotrace.operators.crowds import balance, draw_sample
-from kilotrace.operators.joins import keep_listed
+from kilotrace.operators.joins import narrow_to
 from kilotrace.plans import emissions, matching, points, trips
 from kilotrace.plans.corrections import apply_corrections
 from kilotrace.plans.emissions import METRICS_SCHEMA
 from kilotrace.plans.study import Study
 from kilotrace.plans.uploads import uploaded_points
-from kilotrace.sources.scratch import checkpoint
-from kilotrace.sources.stored_table import DEFAULT_BUCKETS, StoredTable, by_hash
+from kilotrace.sources.scratch import checkpoint, scratch_table
+from kilotrace.sources.stored_table import DEFAULT_BUCKETS, KeyedTable, by_hash
 
 _SCHEMA = f"id string, affected boolean, previous_co2_kg_per_week double, {METRICS_SCHEMA}"
 
@@ -19,14 +19,14 @@ class ProfileStore:
     """One row per cohort member: current metrics, and the CO2 figure from before any late data."""
 
     def __init__(self, spark: SparkSession, path: str, buckets: int = DEFAULT_BUCKETS):
-        self._table = StoredTable(spark, path, _SCHEMA, by_hash(["id"], buckets))
+        self._table = KeyedTable(spark, path, _SCHEMA, ["id"], by_hash(["id"], buckets))
 
     def initialize(self, study: Study) -> None:
         """Save the metrics of the data as first delivered; an existing store is left alone."""
         if not self._table.exists:
             days = study.assumptions.diary_days
             profiles = emissions.build_emission_profiles(study.stretches, study.cohort_ids, days)
-            self._table.commit(
+            self._table.upsert(
                 profiles.selectExpr("*", "false AS affected", "co2_kg_per_week AS previous_co2_kg_per_week")
             )
 
@@ -42,7 +42,7 @@ class ProfileStore:
             self._table.matching(changed, ["id"]).selectExpr("id", "true AS affected", "previous_co2_kg_per_week")
         )
         refreshed = emissions.attach_person_metrics(people, _recompute(study, people, late_fixes))
-        self._table.upsert(checkpoint(refreshed), ["id"])
+        self._table.upsert(refreshed)
 
     def read(self) -> DataFrame:
         return self._table.read()
@@ -50,9 +50,9 @@ class ProfileStore:
 
 def _recompute(study: Study, people: DataFrame, late_fixes: DataFrame) -> DataFrame:
     assumptions = study.assumptions
-    diary = apply_corrections(study.table("trips"), study.table("trip_corrections"))
+    diary = apply_corrections(narrow_to(study.table("trips"), people, ["id"]), study.table("trip_corrections"))
     timed = trips.build_timed_trips(diary, people, assumptions.mode_categories)
-    their_rows = keep_listed(study.table("gps_points"), people.selectExpr("id || '.csv' AS file_name"), ["file_name"])
+    their_rows = scratch_table(points.rows_of_people(study.table("gps_points"), people))
     all_fixes = points.valid_points(their_rows).select(*points.FIX).union(late_fixes)
     fixes = balance(all_fixes, sample=points.valid_points(draw_sample(their_rows)))
     summaries = emissions.summarize_trip_slices(matching.fixes_in_trips(fixes, timed))

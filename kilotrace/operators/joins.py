@@ -32,6 +32,11 @@ def drop_listed(rows: DataFrame, listing: DataFrame, keys: Sequence[str]) -> Dat
     return lookup_join(rows, listing.select(*keys).distinct(), keys, "left_anti")
 
 
+def narrow_to(rows: DataFrame, listing: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Like :func:`keep_listed`, but measures the listing first, so that a short one spares ``rows`` a shuffle."""
+    return lookup_join(rows, broadcast_if_small(listing.select(*keys).distinct()), keys, "left_semi")
+
+
 def broadcast_if_small(frame: DataFrame, limit_bytes: int = BROADCAST_LIMIT_BYTES) -> DataFrame:
     """Measure a join input with one Spark job; mark it for broadcast if it fits, else for a shuffle.
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from kilotrace.functions.columns import with_column_once
 from kilotrace.functions.parsing import parse_double, parse_local_timestamp, participant_of_file
 from kilotrace.operators.crowds import balance, draw_sample
+from kilotrace.operators.joins import narrow_to
 
 # A fix is a person's position at a time; a point is a fix with what the logger reported about it.
 FIX = ("id", "local_ts", "lat", "lon")
@@ -24,6 +25,8 @@ VALIDATION_RULES = {
     "speed": "parsed.speed >= 0",
 }
 
+_MAX_PUSHED_NAMES = 1000
+
 
 def cast_gps(raw: DataFrame) -> DataFrame:
     """Add the struct ``parsed`` with the typed fields of each row; the text stays for the quarantine."""
@@ -58,6 +61,18 @@ def rejected_rows(raw: DataFrame) -> DataFrame:
     return cast_gps(raw).withColumn("reason", reject_reason()).where("reason IS NOT NULL").drop("parsed")
 
 
+def rows_of_people(raw: DataFrame, people: DataFrame) -> DataFrame:
+    """The raw GPS rows of the ids in ``people``, chosen before anything is parsed.
+
+    A short list becomes a filter of the scan, which then skips the files and row groups of everyone else.
+    """
+    files = people.selectExpr("id || '.csv' AS file_name").distinct()
+    few = [name for (name,) in files.take(_MAX_PUSHED_NAMES + 1)]
+    if len(few) > _MAX_PUSHED_NAMES:
+        return narrow_to(raw, files, ["file_name"])
+    return raw.where(F.col("file_name").isin(few))
+
+
 def balanced_points(raw: DataFrame, columns: Sequence[str] = FIX, keys: Sequence[str] = ("id",)) -> DataFrame:
     """The given columns of the valid points, made safe for work per key and slice that ignores repeats."""
     return balance(valid_points(raw).select(*columns), valid_points(draw_sample(raw)), keys)

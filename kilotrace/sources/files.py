@@ -28,9 +28,13 @@ class Folder:
         return self._file_system.exists(self._hadoop_path(self.child(name)))
 
     def remove(self) -> None:
-        """Delete the folder. Only for working folders that the caller has just made itself."""
+        """Delete the folder. Only for working folders that the caller has made itself."""
         self._file_system.delete(self._hadoop_path(self.path), True)
 
+    def size(self, name: str) -> int:
+        """The bytes of all files under an entry."""
+        return self._file_system.getContentSummary(self._hadoop_path(self.child(name))).getLength()
+
     def holds_only(self, pattern: str) -> bool:
         """Whether this is absent, or a folder in which every entry matches a glob pattern."""
         is_file = self._file_system.isFile(self._hadoop_path(self.path))

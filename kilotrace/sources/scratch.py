@@ -4,6 +4,7 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 from urllib.parse import urlparse
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,6 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from kilotrace.errors import InputError
 from kilotrace.sources.files import Folder
 
+_scoped_tables: ContextVar[list[Folder] | None] = ContextVar("scoped_tables", default=None)
+
 
 def scratch_root(spark: SparkSession) -> str:
     """This application's folder under ``spark.checkpoint.dir``.
@@ -40,6 +43,8 @@ def output_folder(spark: SparkSession, output_dir: str | None) -> str:
 
 def checkpoint(frame: DataFrame) -> DataFrame:
     """Compute a frame now and keep it, for a result that several later steps read."""
+    if _scoped_tables.get() is not None:
+        return scratch_table(frame)
     scratch_root(frame.sparkSession)
     return frame.checkpoint()
 
@@ -50,23 +55,25 @@ def scratch_table(frame: DataFrame) -> DataFrame:
     The table is compressed and has a known size. That suits point-level data, and loops of self-joins,
     whose size estimates would otherwise be multiplied from one pass to the next.
     """
-    return _save(frame, scratch_folder(frame.sparkSession, "table"))
+    spark = frame.sparkSession
+    path = scratch_folder(spark, "table")
+    if (made := _scoped_tables.get()) is not None:
+        made.append(Folder(spark, path))
+    frame.write.parquet(path)
+    return spark.read.schema(frame.schema).parquet(path)
 
 
 @contextmanager
-def temporary_table(frame: DataFrame) -> Iterator[DataFrame]:
-    """A :func:`scratch_table` that is removed when the block ends, for jobs that run for a long time."""
-    spark = frame.sparkSession
-    path = scratch_folder(spark, "table")
+def scratch_scope() -> Iterator[None]:
+    """Remove the checkpoints and scratch tables that the block makes when it ends, as an endless job must."""
+    made = []
+    entered = _scoped_tables.set(made)
     try:
-        yield _save(frame, path)
+        yield
     finally:
-        Folder(spark, path).remove()
-
-
-def _save(frame: DataFrame, path: str) -> DataFrame:
-    frame.write.parquet(path)
-    return frame.sparkSession.read.schema(frame.schema).parquet(path)
+        _scoped_tables.reset(entered)
+        for table in made:
+            table.remove()
 
 
 def bucketed_table(frame: DataFrame, key: str) -> DataFrame:

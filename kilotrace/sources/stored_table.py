@@ -11,12 +11,11 @@ from pyspark.sql.types import StructType
 from kilotrace.errors import InputError
 from kilotrace.functions.clock import week_start
 from kilotrace.functions.columns import ColumnOrName
-from kilotrace.operators.joins import drop_listed, keep_listed
+from kilotrace.operators.joins import drop_listed, lookup_join, narrow_to
 from kilotrace.operators.ranking import first_rows
 from kilotrace.sources.files import Folder, Journal
 
 DEFAULT_BUCKETS = 16
-# A partition that appends have spread over this many folders is rewritten into one.
 _MAX_FOLDERS_PER_PARTITION = 16
 
 
@@ -28,7 +27,7 @@ class Partitioning(NamedTuple):
 
 
 def by_date(column: str) -> Partitioning:
-    return Partitioning(column, F.col(column))
+    return Partitioning(column, F.to_date(column))
 
 
 def by_week(time: str) -> Partitioning:
@@ -42,12 +41,11 @@ def by_hash(keys: Sequence[str], buckets: int = DEFAULT_BUCKETS) -> Partitioning
 class StoredTable:
     """A partitioned table for one writer at a time.
 
-    A change writes the partitions that it touches to a new folder under ``data``, then publishes the list
-    of current folders under ``_versions``. A job that stops in between has changed nothing. Files are
-    never deleted; :meth:`unused_folders` lists what may go.
+    A change writes its rows to a new folder under ``data``, then publishes the list of current folders under
+    ``_versions``. A job that stops in between has changed nothing. A writer that merges small folders later
+    removes those that it wrote itself; :meth:`unused_folders` lists what else may go.
 
-    Rows with equal keys must fall into the same partition. Methods read ``rows`` more than once, so
-    checkpoint them first if they are costly.
+    Methods read ``rows`` more than once, so checkpoint them first if they are costly.
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: str, partitioning: Partitioning):
@@ -57,6 +55,7 @@ class StoredTable:
         self._partition = F.coalesce(partitioning.value.cast("string"), F.lit("null"))
         self._data = Folder(spark, f"{path}/data")
         self._versions = Journal(spark, f"{path}/_versions")
+        self._own_writes: set[str] = set()
         stored_by = self._versions.latest.get("partitioning", partitioning.name)
         if stored_by != partitioning.name:
             raise InputError(f"{path} is partitioned by {stored_by}, not by {partitioning.name}")
@@ -78,11 +77,7 @@ class StoredTable:
         return batch_id <= self._versions.latest.get("batch_id", -1)
 
     def read(self, partitions: Iterable[str] | None = None) -> DataFrame:
-        wanted = self.partitions if partitions is None else partitions
-        paths = [self._data.child(folder) for name in wanted for folder in self._folders[name]]
-        if not paths:
-            return self._spark.createDataFrame([], self._schema).limit(0)
-        return self._spark.read.schema(self._schema).parquet(*paths)
+        return self._current(self._scan(self._folders_of(self.partitions if partitions is None else partitions)))
 
     def partitions_of(self, rows: DataFrame) -> list[str]:
         """The existing partitions into which any of ``rows`` fall."""
@@ -90,54 +85,125 @@ class StoredTable:
             return []
         return [name for (name,) in rows.select(self._partition).distinct().collect() if name in self._folders]
 
-    def matching(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-        """The stored rows that share their key with any of ``rows``; other partitions are not read."""
-        return keep_listed(self.read(self.partitions_of(rows)), rows, keys)
+    def matching(self, rows: DataFrame, keys: Sequence[str], partitions: Iterable[str] | None = None) -> DataFrame:
+        """The stored rows that share ``keys`` with any of ``rows``, by default from the partitions of those rows.
+
+        Other partitions are not read, and unless ``rows`` are many, no other stored row is shuffled.
+        """
+        folders = self._folders_of(self.partitions_of(rows) if partitions is None else partitions)
+        return self._current(narrow_to(self._scan(folders), rows, keys) if folders else self._scan([]))
 
-    def commit(self, rows: DataFrame, replacing: Iterable[str] = (), batch_id: int | None = None) -> None:
+    def commit(self, rows: DataFrame, replacing: Iterable[str] = ()) -> None:
         """Empty the partitions in ``replacing`` and add ``rows``, in one step."""
-        version = uuid.uuid4().hex
+        self._publish(rows, self._folders_of(replacing))
+
+    def add_new(self, rows: DataFrame) -> None:
+        """Append those of the distinct ``rows`` that the table does not hold yet."""
+        columns = self._schema.names
+        self._publish(drop_listed(rows.select(*columns), self.matching(rows, columns), columns))
+        self._compact()
+
+    def unused_folders(self) -> list[str]:
+        """Folders that the current version does not need. Remove them only while no job uses the table."""
+        used = set(self._folders_of(self.partitions))
+        found = [f"{write}/{name}" for write in self._data.names("*") for name in self._data.names(f"{write}/part=*")]
+        return [self._data.child(folder) for folder in found if folder not in used]
+
+    def _folders_of(self, partitions: Iterable[str]) -> list[str]:
+        return [folder for name in partitions for folder in self._folders[name]]
+
+    def _scan(self, folders: Sequence[str]) -> DataFrame:
+        if not folders:
+            return self._spark.createDataFrame([], self._schema).limit(0)
+        return self._spark.read.schema(self._schema).parquet(*map(self._data.child, folders))
+
+    def _current(self, stored: DataFrame) -> DataFrame:
+        """What readers see of some stored rows."""
+        return stored
+
+    def _condensed(self, stored: DataFrame, whole_partitions: list[str]) -> DataFrame:
+        """What has to be kept of the newest folders of some partitions, or of all folders of whole ones."""
+        return stored
+
+    def _publish(self, rows: DataFrame, outdated: Sequence[str] = (), **progress: int) -> None:
+        write = uuid.uuid4().hex
         parted = rows.select(*self._schema.names, self._partition.alias("part"))
         # Rebalancing gathers a small partition into one file and spreads a large one over many tasks.
-        parted.hint("rebalance", "part").write.partitionBy("part").parquet(self._data.child(version))
-
-        replaced = set(replacing)
-        folders = {name: list(found) for name, found in self._folders.items() if name not in replaced}
-        for written in self._data.names(f"{version}/part=*"):
-            folders.setdefault(written.removeprefix("part="), []).append(f"{version}/{written}")
-        progress = {} if batch_id is None else {"batch_id": batch_id}
+        parted.hint("rebalance", "part").write.partitionBy("part").parquet(self._data.child(write))
+        self._own_writes.add(write)
+
+        dropped, folders = set(outdated), {}
+        written = [f"{write}/{name}" for name in self._data.names(f"{write}/part=*")]
+        for folder in self._folders_of(self.partitions) + written:
+            if folder not in dropped:
+                folders.setdefault(folder.partition("/part=")[2], []).append(folder)
         layout = {"partitioning": self._partitioning, "folders": folders}
         self._versions.append({**self._versions.latest, **progress, **layout})
 
-    def add_new(self, rows: DataFrame) -> None:
-        """Append those of the distinct ``rows`` that the table does not hold yet."""
-        touched = self.partitions_of(rows)
-        new = drop_listed(rows.select(*self._schema.names), self.read(touched), self._schema.names)
-        scattered = [name for name in touched if len(self._folders[name]) >= _MAX_FOLDERS_PER_PARTITION]
-        self.commit(new.unionByName(self.read(scattered)), scattered)
-
-    def upsert(
-        self, rows: DataFrame, keys: Sequence[str], batch_id: int | None = None, removing: DataFrame | None = None
-    ) -> None:
-        """Replace all stored rows of each key in ``rows`` by those rows, and drop the keys in ``removing``."""
-        outdated = rows if removing is None else rows.unionByName(removing)
-        touched = self.partitions_of(outdated)
-        others = drop_listed(self.read(touched), outdated, keys)
-        self.commit(others.unionByName(rows.select(*self._schema.names)), touched, batch_id)
-
-    def merge(self, rows: DataFrame, keys: Sequence[str], precedence: Sequence[ColumnOrName]) -> None:
+    def _compact(self) -> None:
+        """Merge the newest folders of partitions that appends have scattered."""
+        scattered = [name for name, folders in self._folders.items() if len(folders) > _MAX_FOLDERS_PER_PARTITION]
+        if not scattered:
+            return
+        # What the previous merge replaced has been left until now for readers that were still using it.
+        spent = self._own_writes - {folder.partition("/")[0] for folder in self._folders_of(self.partitions)}
+        for write in spent:
+            Folder(self._spark, self._data.child(write)).remove()
+        self._own_writes -= spent
+
+        tails = {name: self._worth_merging(self._folders[name]) for name in scattered}
+        merged = [folder for tail in tails.values() for folder in tail]
+        whole = [name for name, tail in tails.items() if tail == self._folders[name]]
+        self._publish(self._condensed(self._scan(merged), whole), merged)
+
+    def _worth_merging(self, folders: list[str]) -> list[str]:
+        """An old folder takes part only once the newer ones outweigh it, so a row is rewritten but a few times."""
+        sizes = [self._data.size(folder) for folder in folders]
+        outweighed = (place for place, size in enumerate(sizes) if size <= sum(sizes[place + 1 :]))
+        return folders[next(outweighed, -2) :]
+
+
+class KeyedTable(StoredTable):
+    """A stored table whose rows are replaced by key, at a cost that follows the change and not the table.
+
+    A change is appended under a higher ``_revision``, and readers see each key's highest. The first rows of
+    a table, and those of a partition that has been merged as a whole, are at revision 0. A key may have
+    several rows, which must fall into one partition.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, schema: str, keys: Sequence[str], partitioning: Partitioning):
+        revised = partitioning._replace(name=f"{partitioning.name}, keyed by {', '.join(keys)}")
+        super().__init__(spark, path, f"{schema}, _revision bigint, _removed boolean", revised)
+        self._keys, self._columns = keys, self._schema.names[:-2]
+
+    def upsert(self, rows: DataFrame, batch_id: int | None = None, removing: DataFrame | None = None) -> None:
+        """Replace all stored rows of each key in ``rows`` by those rows, and drop the other keys in ``removing``."""
+        changes = rows.select(*self._columns, F.lit(False).alias("_removed"))
+        if removing is not None:
+            changes = changes.union(removing.select(*self._columns, F.lit(True)))
+        revision = self._versions.latest.get("revision", -1) + 1
+        progress = {} if batch_id is None else {"batch_id": batch_id}
+        self._publish(changes.withColumn("_revision", F.lit(revision).cast("long")), revision=revision, **progress)
+        self._compact()
+
+    def merge(self, rows: DataFrame, precedence: Sequence[ColumnOrName]) -> None:
         """Leave one row for each key in ``rows``: the first by ``precedence``, stored or new.
 
         The outcome is the same in whatever order, and however often, rows are merged.
         """
-        touched = self.partitions_of(rows)
-        stored = self.read(touched)
-        rivals = keep_listed(stored, rows, keys).unionByName(rows.select(*self._schema.names))
-        self.commit(drop_listed(stored, rows, keys).unionByName(first_rows(rivals, keys, precedence)), touched)
-
-    def unused_folders(self) -> list[str]:
-        """Folders that the current version does not need. Remove them only while no job uses the table."""
-        used = {folder for folders in self._folders.values() for folder in folders}
-        versions = self._data.names("*")
-        found = [f"{version}/{name}" for version in versions for name in self._data.names(f"{version}/part=*")]
-        return [self._data.child(folder) for folder in found if folder not in used]
+        rivals = self.matching(rows, self._keys).unionByName(rows.select(*self._columns))
+        self.upsert(first_rows(rivals, self._keys, precedence))
+
+    def _newest(self, stored: DataFrame) -> DataFrame:
+        if not self._versions.latest.get("revision"):
+            return stored
+        revised = stored.where("_revision > 0").groupBy(*self._keys).agg(F.max("_revision").alias("_newest"))
+        return lookup_join(stored, revised, self._keys, "left").where("_revision = coalesce(_newest, 0)")
+
+    def _current(self, stored: DataFrame) -> DataFrame:
+        return self._newest(stored).where("NOT _removed").select(*self._columns)
+
+    def _condensed(self, stored: DataFrame, whole_partitions: list[str]) -> DataFrame:
+        is_whole = self._partition.isin(whole_partitions)
+        kept = self._newest(stored).where(~(is_whole & F.col("_removed")))
+        return kept.withColumn("_revision", F.when(is_whole, 0).otherwise(F.col("_revision")))

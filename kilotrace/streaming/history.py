@@ -8,7 +8,7 @@ from kilotrace.operators.ranking import with_running_total
 from kilotrace.plans.corrections import known_changes
 from kilotrace.plans.trips import TRIP
 from kilotrace.sources.scratch import checkpoint
-from kilotrace.sources.stored_table import DEFAULT_BUCKETS, StoredTable, by_hash
+from kilotrace.sources.stored_table import DEFAULT_BUCKETS, KeyedTable, by_hash
 from kilotrace.sources.tables import SCHEMAS
 from kilotrace.streaming.feeds import MergeJob
 
@@ -44,12 +44,12 @@ class TripHistory(MergeJob):
 
     def __init__(self, spark: SparkSession, output_dir: str, buckets: int = DEFAULT_BUCKETS):
         super().__init__(spark, output_dir)
-        self._history = StoredTable(spark, self.path("history"), _SCHEMA, by_hash(TRIP, buckets))
+        self._history = KeyedTable(spark, self.path("history"), _SCHEMA, TRIP, by_hash(TRIP, buckets))
 
     def merge(self, batch: DataFrame, batch_id: int) -> None:
         arrived = known_changes(batch).withColumnRenamed("edited_at", "valid_from")
         earlier = self._history.matching(arrived, TRIP).select(*arrived.columns)
-        self._history.upsert(number_versions(checkpoint(arrived.union(earlier).distinct())), TRIP)
+        self._history.upsert(number_versions(checkpoint(arrived.union(earlier).distinct())))
 
     def result(self) -> DataFrame:
         return self._history.read()

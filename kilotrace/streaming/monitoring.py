@@ -2,14 +2,12 @@
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
 from kilotrace.functions.clock import (
     DAY_S,
     HOUR_S,
+    MINUTE_S,
     add_seconds,
-    as_event_time,
-    from_event_time,
     period_number,
     period_start,
     second_number,
@@ -18,77 +16,70 @@ from kilotrace.functions.clock import (
 )
 from kilotrace.functions.columns import sums
 from kilotrace.functions.geo import grid_cell
-from kilotrace.operators.joins import keep_listed
+from kilotrace.operators.joins import lookup_join
 from kilotrace.plans.points import cast_gps, reject_reason, valid_points
 from kilotrace.sources.scratch import checkpoint
-from kilotrace.sources.stored_table import StoredTable, by_week
-from kilotrace.streaming.feeds import MergeJob, StreamJob
+from kilotrace.sources.stored_table import KeyedTable, by_week
+from kilotrace.streaming.feeds import MergeJob
 
 # A point that takes longer than this to arrive is late.
 MAX_DELAY_S = DAY_S
 
 
-class CellSpeeds(StreamJob):
-    """Reported speeds per map cell and quarter hour. The feed must arrive in the order of ``received_at``.
+class CellSpeeds(MergeJob):
+    """Reported speeds per map cell and quarter hour.
 
-    Late points, and points from the future, are set aside in ``untimely``. No other point can fall behind
-    the watermark, so it bounds the state without dropping anything. Windows are published on every update
-    rather than when they close, so the table is live and includes the last ones.
+    Points received over a day late, or before their own time, are set aside in ``untimely``. The counts and
+    sums of all others are added to their stored windows, so files may arrive in any order.
     """
 
     _KEYS = ("window_start", "cell_y", "cell_x")
+    _WINDOW_S = 15 * MINUTE_S
 
     def __init__(self, spark: SparkSession, output_dir: str, cells_per_degree: int = 100):
         super().__init__(spark, output_dir)
         self._cells_per_degree = cells_per_degree
         schema = (
             "window_start timestamp_ntz, cell_y int, cell_x int, "
-            "point_count bigint, stopped_count bigint, avg_speed double, max_speed double"
+            "point_count bigint, stopped_count bigint, speed_sum double, max_speed double"
         )
-        self._windows = StoredTable(spark, self.path("cell_speeds"), schema, by_week("window_start"))
-
-    def writers(self, rows: DataFrame) -> dict[str, DataStreamWriter]:
-        points = valid_points(rows, "received_at")
-        timely = F.col("received_at").between(F.col("local_ts"), add_seconds("local_ts", MAX_DELAY_S))
-        measures = (
-            "count(*) AS point_count",
-            "count_if(speed = 0) AS stopped_count",
-            "avg(speed) AS avg_speed",
-            "max(speed) AS max_speed",
-        )
-        windows = (
-            points.where(timely)
-            .withColumn("event_time", as_event_time("local_ts"))
-            .withWatermark("event_time", f"{MAX_DELAY_S} seconds")
-            .groupBy(F.window("event_time", "15 minutes"), *grid_cell("lat", "lon", self._cells_per_degree))
-            .agg(*map(F.expr, measures))
-            .withColumn("window_start", from_event_time("window.start"))
-            .drop("window")
-        )
-        return {
-            "windows": windows.writeStream.outputMode("update").foreachBatch(self._publish),
-            "untimely": points.where(~timely).writeStream.format("parquet").option("path", self.path("untimely")),
-        }
+        self._windows = KeyedTable(spark, self.path("cell_speeds"), schema, self._KEYS, by_week("window_start"))
 
-    def _publish(self, changed: DataFrame, batch_id: int) -> None:
-        self._windows.upsert(checkpoint(changed), self._KEYS, batch_id)
+    def merge(self, batch: DataFrame, batch_id: int) -> None:
+        if self._windows.has_batch(batch_id):
+            return
+        points = checkpoint(valid_points(batch, "received_at"))
+        in_time = F.col("received_at").between(F.col("local_ts"), add_seconds("local_ts", MAX_DELAY_S))
+        timely = F.coalesce(in_time, F.lit(False))
+        points.where(~timely).write.parquet(self.path(f"untimely/batch={batch_id}"), mode="overwrite")
+
+        figures = points.where(timely).select(
+            period_start(period_number("local_ts", self._WINDOW_S), self._WINDOW_S).alias("window_start"),
+            *grid_cell("lat", "lon", self._cells_per_degree),
+            *map(F.expr, ("1 AS point_count", "int(speed = 0) AS stopped_count")),
+            *map(F.expr, ("speed AS speed_sum", "speed AS max_speed")),
+        )
+        totals = [*sums("point_count", "stopped_count", "speed_sum"), F.expr("max(max_speed) AS max_speed")]
+        known = self._windows.matching(figures, self._KEYS)
+        self._windows.upsert(figures.unionByName(known).groupBy(*self._KEYS).agg(*totals), batch_id)
 
     def result(self) -> DataFrame:
-        return self._windows.read()
+        measures = ("point_count", "stopped_count", "speed_sum / point_count AS avg_speed", "max_speed")
+        return self._windows.read().selectExpr(*self._KEYS, *measures)
 
 
 class LoggerSessions(MergeJob):
     """The spans in which each logger recorded with no silence above ``max_gap_s``.
 
     A batch is reduced to spans and merged with the stored sessions of its people, so a late point can
-    extend a session or join two. No points are kept, and only weeks with a changed session are rewritten.
+    extend a session or join two. No points are kept, and only the sessions that change are written.
     """
 
     def __init__(self, spark: SparkSession, output_dir: str, max_gap_s: int = 600):
         super().__init__(spark, output_dir)
         self._max_gap_s = max_gap_s
         schema = "id string, start_ts timestamp_ntz, end_ts timestamp_ntz, point_count bigint, max_speed double"
-        self._sessions = StoredTable(spark, self.path("sessions"), schema, by_week("end_ts"))
+        self._sessions = KeyedTable(spark, self.path("sessions"), schema, ["id", "end_ts"], by_week("end_ts"))
 
     def merge(self, batch: DataFrame, batch_id: int) -> None:
         if self._sessions.has_batch(batch_id):
@@ -100,10 +91,10 @@ class LoggerSessions(MergeJob):
         spans = checkpoint(_unite(instants.withColumn("group", period_number("start_ts", self._max_gap_s))))
         # A session that ended before this week is too far from every new point to be touched.
         horizon = spans.select(week_start(add_seconds(F.min("start_ts"), -self._max_gap_s)).cast("string")).first()[0]
-        recent = self._sessions.read(week for week in self._sessions.partitions if horizon and week >= horizon)
-        known = checkpoint(keep_listed(recent, spans, ["id"]))
+        recent = [week for week in self._sessions.partitions if horizon and week >= horizon]
+        known = checkpoint(self._sessions.matching(spans, ["id"], recent))
         merged = checkpoint(self._sessionize(spans.unionByName(known)))
-        self._sessions.upsert(merged.subtract(known), ["id", "end_ts"], batch_id, removing=known.subtract(merged))
+        self._sessions.upsert(merged.subtract(known), batch_id, removing=known.subtract(merged))
 
     def _sessionize(self, spans: DataFrame) -> DataFrame:
         in_order = Window.partitionBy("id").orderBy("start_ts", "end_ts")
@@ -129,9 +120,10 @@ class FeedHealth(MergeJob):
     """Volume, reporting loggers, rejects and lateness per hour of receipt.
 
     Figures are kept per hour and file, which makes the count of files exact across batches and shows
-    which logger is behind a bad hour. The hours that a batch touches are then summed again.
+    which logger is behind a bad hour. A batch adds its figures to both tables.
     """
 
+    _KEYS = ("hour_start", "file_name")
     _COUNTS = ("row_count", "rejected_rows", "late_rows")
     _FIGURES = "rejected_rows bigint, late_rows bigint, max_delay_s bigint"
 
@@ -140,19 +132,22 @@ class FeedHealth(MergeJob):
         week = by_week("hour_start")
         per_file = f"hour_start timestamp_ntz, file_name string, row_count bigint, {self._FIGURES}"
         per_hour = f"hour_start timestamp_ntz, row_count bigint, file_count bigint, {self._FIGURES}"
-        self._file_hours = StoredTable(spark, self.path("file_hours"), per_file, week)
-        self._hours = StoredTable(spark, self.path("hours"), per_hour, week)
+        self._file_hours = KeyedTable(spark, self.path("file_hours"), per_file, self._KEYS, week)
+        self._hours = KeyedTable(spark, self.path("hours"), per_hour, ["hour_start"], week)
 
     def merge(self, batch: DataFrame, batch_id: int) -> None:
-        keys = ("hour_start", "file_name")
+        if self._file_hours.has_batch(batch_id):
+            return
         totals = [*sums(*self._COUNTS), F.expr("max(max_delay_s) AS max_delay_s")]
-        arrived = checkpoint(_row_figures(batch).groupBy(*keys).agg(*totals))
-        if not self._file_hours.has_batch(batch_id):
-            summed = arrived.unionByName(self._file_hours.matching(arrived, keys)).groupBy(*keys).agg(*totals)
-            self._file_hours.upsert(checkpoint(summed), keys, batch_id)
-        files = self._file_hours.matching(arrived, ["hour_start"])
-        hours = files.groupBy("hour_start").agg(F.count("*").alias("file_count"), *totals)
-        self._hours.upsert(checkpoint(hours), ["hour_start"])
+        arrived = checkpoint(_row_figures(batch).groupBy(*self._KEYS).agg(*totals))
+        known = checkpoint(self._file_hours.matching(arrived, self._KEYS))
+        # The hours come first: they need to know which files are new, and a repeated batch must still see that.
+        if not self._hours.has_batch(batch_id):
+            seen = known.select(*self._KEYS, F.lit(0).alias("file_count"))
+            added = lookup_join(arrived, seen, self._KEYS, "left").fillna({"file_count": 1}).drop("file_name")
+            hours = added.unionByName(self._hours.matching(arrived, ["hour_start"]))
+            self._hours.upsert(hours.groupBy("hour_start").agg(*sums("file_count"), *totals), batch_id)
+        self._file_hours.upsert(arrived.unionByName(known).groupBy(*self._KEYS).agg(*totals), batch_id)
 
     def result(self) -> DataFrame:
         return self._hours.read()

@@ -6,14 +6,15 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from kilotrace.assumptions import Assumptions
 from kilotrace.functions.clock import week_start
+from kilotrace.functions.parsing import participant_of_file
 from kilotrace.operators.crowds import balance
-from kilotrace.operators.joins import lookup_join
+from kilotrace.operators.joins import lookup_join, narrow_to
 from kilotrace.operators.paths import POINT
-from kilotrace.operators.slices import drop_repeats, with_lane, with_pieces, with_whole_slices
+from kilotrace.operators.slices import drop_repeats, with_slices
 from kilotrace.plans import emissions, matching, points
 from kilotrace.plans.trips import TRIP, TRIP_LABELS
-from kilotrace.sources.scratch import checkpoint, scratch_table
-from kilotrace.sources.stored_table import StoredTable, by_date, by_week
+from kilotrace.sources.scratch import checkpoint
+from kilotrace.sources.stored_table import KeyedTable, StoredTable, by_date
 from kilotrace.streaming.feeds import MergeJob, StreamJob
 
 _TRIP_SLICE = "id string, tripkey string, main_mode_std string, trip_complexity string, slice bigint"
@@ -30,16 +31,16 @@ _MATCHED_SCHEMA = f"{points.POINT_SCHEMA}, tripkey string, trip_complexity strin
 class PointIngest(MergeJob):
     """Holds each valid point once, however much later it is sent again, and quarantines invalid rows.
 
-    A batch is compared only with the stored weeks that it has points in.
+    A batch is compared only with the stored days that it has points in.
     """
 
     def __init__(self, spark: SparkSession, output_dir: str):
         super().__init__(spark, output_dir)
-        self._points = StoredTable(spark, self.path("points"), points.POINT_SCHEMA, by_week("local_ts"))
+        self._points = StoredTable(spark, self.path("points"), points.POINT_SCHEMA, by_date("local_ts"))
 
     def merge(self, batch: DataFrame, batch_id: int) -> None:
         points.rejected_rows(batch).write.parquet(self.path(f"rejected/batch={batch_id}"), mode="overwrite")
-        self._points.add_new(points.valid_points(batch).distinct())
+        self._points.add_new(checkpoint(points.valid_points(batch).distinct()))
 
     def result(self) -> DataFrame:
         return self._points.read()
@@ -69,7 +70,7 @@ class PersonEmissions(MergeJob):
     than adds, so repeating any part of a batch is harmless.
 
     Summaries and metrics are partitioned by the week of each person's first trip. People report for about
-    a week, so a batch rewrites only the latest few partitions however long the study runs.
+    a week, so a batch reads only the latest few partitions however long the study runs.
     """
 
     def __init__(
@@ -78,29 +79,24 @@ class PersonEmissions(MergeJob):
         super().__init__(spark, output_dir)
         self._trips = checkpoint(matching.trip_intervals(timed_trips))
         self._assumptions = assumptions
-        self._fixes = StoredTable(spark, self.path("trip_fixes"), _FIX_SCHEMA, by_week("local_ts"))
-        self._summaries = StoredTable(spark, self.path("trip_slices"), _SUMMARY_SCHEMA, by_date("first_week"))
-        self._metrics = StoredTable(spark, self.path("metrics"), _METRICS_SCHEMA, by_date("first_week"))
+        cohorts = by_date("first_week")
+        self._fixes = StoredTable(spark, self.path("trip_fixes"), _FIX_SCHEMA, by_date("local_ts"))
+        self._summaries = KeyedTable(spark, self.path("trip_slices"), _SUMMARY_SCHEMA, [*TRIP, "slice"], cohorts)
+        self._metrics = KeyedTable(spark, self.path("metrics"), _METRICS_SCHEMA, ["id"], cohorts)
 
     def merge(self, batch: DataFrame, batch_id: int) -> None:
-        matched = matching.fixes_in_trips(points.balanced_points(batch), self._trips)
-        arrived = scratch_table(drop_repeats(matched, TRIP, (*POINT, *TRIP_LABELS)))
+        trips = checkpoint(narrow_to(self._trips, batch.select(participant_of_file("file_name").alias("id")), ["id"]))
+        first_weeks = trips.groupBy("id").agg(week_start(F.min("start_ts")).alias("first_week"))
+        matched = matching.fixes_in_trips(points.balanced_points(batch), trips)
+        arrived = checkpoint(drop_repeats(matched, TRIP, (*POINT, *TRIP_LABELS)))
         self._fixes.add_new(arrived)
 
-        changed = self._with_first_week(emissions.summarize_trip_slices(self._slices_touched_by(arrived)))
-        self._summaries.upsert(changed, [*TRIP, "slice"])
+        touched = with_slices(balance(checkpoint(self._fixes.matching(arrived, [*TRIP, "slice"]).drop("slice"))))
+        changed = checkpoint(lookup_join(emissions.summarize_trip_slices(touched), first_weeks, ["id"]))
+        self._summaries.upsert(changed)
 
         metrics = emissions.metrics_of_slices(self._summaries.matching(changed, ["id"]), self._assumptions)
-        self._metrics.upsert(self._with_first_week(metrics), ["id"])
-
-    def _slices_touched_by(self, arrived: DataFrame) -> DataFrame:
-        touched = with_lane(arrived.select(*TRIP, "slice").distinct())
-        stored = balance(self._fixes.read(self._fixes.partitions_of(arrived)).drop("slice"))
-        return with_pieces(with_whole_slices(stored).join(touched, touched.columns, "left_semi"))
-
-    def _with_first_week(self, rows: DataFrame) -> DataFrame:
-        first_weeks = self._trips.groupBy("id").agg(week_start(F.min("start_ts")).alias("first_week"))
-        return checkpoint(lookup_join(rows, first_weeks, ["id"]))
+        self._metrics.upsert(lookup_join(metrics, first_weeks, ["id"]))
 
     def result(self) -> DataFrame:
         return self._metrics.read().drop("first_week")

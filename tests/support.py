@@ -1,7 +1,9 @@
 """Builders for small studies, and ways to compare results."""
 
+import json
 import math
-from collections.abc import Iterable, Sequence
+from collections import Counter
+from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from datetime import datetime, timedelta
 from pathlib import Path
@@ -10,7 +12,7 @@ import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from kilotrace import catalog
 from kilotrace.operators import crowds
@@ -148,3 +150,28 @@ def crowded_everywhere():
         for name, value in {"_crowded_draws": lambda *sizes: 2, "_SAMPLE_RATE": 0.6, "_MASS_DRAWS": 2}.items():
             patch.setattr(crowds, name, value)
         yield
+
+
+@contextmanager
+def rows_moved(spark: SparkSession, folder: Path) -> Iterator[Counter]:
+    """The rows that all jobs of the block ``read``, ``shuffled`` and ``written``, from an event log in ``folder``."""
+    context, jvm, moved = spark.sparkContext._jsc.sc(), spark.sparkContext._jvm, Counter()
+    folder.mkdir()
+    settings = context.getConf().set("spark.eventLog.compress", "false").set("spark.eventLog.rolling.enabled", "false")
+    listener = jvm.org.apache.spark.scheduler.EventLoggingListener(
+        "events", jvm.scala.Option.empty(), jvm.java.net.URI(folder.as_uri()), settings
+    )
+    listener.start()
+    context.listenerBus().waitUntilEmpty()
+    context.addSparkListener(listener)
+    try:
+        yield moved
+    finally:
+        context.listenerBus().waitUntilEmpty()
+        context.removeSparkListener(listener)
+        listener.stop()
+    for line in (folder / "events").read_bytes().splitlines():
+        if task := json.loads(line).get("Task Metrics"):
+            moved["read"] += task["Input Metrics"]["Records Read"]
+            moved["shuffled"] += task["Shuffle Write Metrics"]["Shuffle Records Written"]
+            moved["written"] += task["Output Metrics"]["Records Written"]

@@ -42,7 +42,7 @@ def test_wall_clock_arithmetic_ignores_daylight_saving(spark):
     measures = F.struct(
         clock.seconds_between(parsing.parse_local_timestamp("'2025-03-30 01:00:00'"), skipped),
         clock.period_start(clock.period_number(skipped, 900), 900),
-        clock.from_event_time(clock.as_event_time(skipped)),
+        clock.period_start(clock.second_number(skipped), 1),
         clock.week_start(skipped),
     )
     assert evaluate(spark, "text string", ["2025-03-30 02:40:00"], measures) == [

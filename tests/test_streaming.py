@@ -1,5 +1,7 @@
 """Every streaming job is fed in three batches, stopped in the middle of the second, and resumed."""
 
+import os
+import time
 from itertools import batched
 
 import pytest
@@ -7,8 +9,8 @@ from pyspark.errors import StreamingQueryException
 
 from kilotrace import Study
 from kilotrace.cli import main
-from kilotrace.errors import VerificationError
-from kilotrace.sources.files import Journal
+from kilotrace.sources.files import Folder, Journal
+from kilotrace.sources.scratch import scratch_root
 from kilotrace.streaming.feeds import Feed
 from kilotrace.streaming.history import TripHistory
 from kilotrace.streaming.monitoring import CellSpeeds, FeedHealth, LoggerSessions
@@ -20,10 +22,8 @@ from tests.support import assert_same_rows, fix, sql_rows, write_table
 class Deliveries:
     """A folder into which a raw table is delivered a third at a time."""
 
-    def __init__(self, folder, table="gps_points", in_order=False):
+    def __init__(self, folder, table="gps_points"):
         rows = awkward_tables()[table]
-        if in_order:
-            rows.sort(key=lambda row: row["received_at"])
         self._thirds = enumerate(batched(rows, len(rows) // 3 + 1))
         self._folder, self._table = folder / "feed", table
 
@@ -91,7 +91,7 @@ def test_late_changes_renumber_the_history(spark, awkward_dir, tmp_path):
 
 
 def test_cell_speeds_count_or_set_aside_every_point(spark, awkward_dir, tmp_path):
-    table = run_with_a_stop(lambda: CellSpeeds(spark, tmp_path), Deliveries(tmp_path, in_order=True))
+    table = run_with_a_stop(lambda: CellSpeeds(spark, tmp_path), Deliveries(tmp_path))
 
     expected = sql_rows("stream_cell_speeds", awkward_dir)
     assert_same_rows(table, expected)
@@ -124,11 +124,15 @@ def test_a_continuous_job_picks_up_new_files(spark, tmp_path):
     assert job.result().select("point_count").collect() == [(3,)]
 
 
-def test_cell_speeds_report_a_feed_that_is_out_of_order(spark, tmp_path):
-    def deliver(day):
+def test_a_file_that_is_out_of_order_and_dated_1970_loses_no_row(spark, tmp_path):
+    def deliver(day, modified_s):
         write_table(tmp_path / "feed" / f"{day}.parquet", "gps_points", [fix("p", day * DAY, 1.0, 1.0)])
+        os.utime(tmp_path / "feed" / f"{day}.parquet", (modified_s, modified_s))
         return CellSpeeds(spark, tmp_path).run(Feed(tmp_path / "feed"))
 
-    deliver(9)
-    with pytest.raises(VerificationError, match="watermark"):
-        deliver(1)
+    scratch = Folder(spark, scratch_root(spark))
+    before = set(scratch.names("*"))
+    deliver(9, time.time())
+
+    assert deliver(1, 0).select("point_count").collect() == [(1,), (1,)]
+    assert set(scratch.names("*")) <= before
