@@ -7,7 +7,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kilotrace.assumptions import EMISSION_FACTORS
+from kilotrace.functions.clock import HOUR_S, add_seconds, seconds_between
 from kilotrace.functions.modes import emission_factor
+from kilotrace.operators.intervals import join_intervals
+from kilotrace.operators.joins import drop_listed
+from kilotrace.plans.emissions import MAX_GROUND_SPEED_KMH
+from kilotrace.sources.scratch import checkpoint
+
+# A trip whose times lie further apart has a slip in one date, and claims only this long beside each of them.
+_CLAIMED_S = 3 * HOUR_S
 
 
 def completed_emissions(
@@ -17,9 +25,12 @@ def completed_emissions(
 
     Declared trips without a track count with the ``predicted_km`` of ``imputed`` at the factor of their
     ``main_mode_std``. The mode of an undeclared journey is unknown, so its measured distance is charged at
-    the person's own mean rate over all declared trips.
+    the person's own mean rate over all declared trips. A journey at the time of a trip without a track, as when
+    its times were swapped, is that trip and is not added again. One that is impossibly fast is a GPS fault:
+    its distance is shown as ``jump_km`` and is not charged.
     """
     declared_g = F.coalesce("co2_g", F.col("predicted_km") * emission_factor("main_mode_std", factors))
+    too_fast = F.col("distance_km") * HOUR_S > MAX_GROUND_SPEED_KMH * seconds_between("start_ts", "end_ts")
     travel = [
         imputed.select(
             "id",
@@ -27,11 +38,13 @@ def completed_emissions(
             F.expr("coalesce(distance_km, predicted_km) AS km"),
             declared_g.alias("g"),
         ),
-        undeclared.selectExpr("id", "'undeclared'", "distance_km", "0"),
+        _beside_trips(undeclared, imputed.where("distance_km IS NULL")).select(
+            "id", F.when(too_fast, "jump").otherwise("undeclared"), "distance_km", F.lit(0)
+        ),
         cohort_ids.selectExpr("id", "'measured'", "0", "0"),
     ]
     totals = (
-        *(f"sum(IF(kind = '{kind}', km, 0)) AS {kind}_km" for kind in ("measured", "unlogged", "undeclared")),
+        *(f"sum(IF(kind = '{kind}', km, 0)) AS {kind}_km" for kind in ("measured", "unlogged", "undeclared", "jump")),
         *(f"sum(IF(kind = '{kind}', g, 0)) / 1000 AS {kind}_co2_kg" for kind in ("measured", "unlogged")),
     )
     own_rate = "coalesce(try_divide(measured_co2_kg + unlogged_co2_kg, measured_km + unlogged_km), 0)"
@@ -42,3 +55,14 @@ def completed_emissions(
         .withColumn("undeclared_co2_kg", F.expr(f"undeclared_km * {own_rate}"))
         .withColumn("completed_co2_kg", F.expr("measured_co2_kg + unlogged_co2_kg + undeclared_co2_kg"))
     )
+
+
+def _beside_trips(journeys: DataFrame, trips: DataFrame) -> DataFrame:
+    """The journeys that overlap none of the trips. Of two spans that overlap, one starts within the other."""
+    early, late = F.least("start_ts", "end_ts"), F.greatest("start_ts", "end_ts")
+    after_early, before_late = F.least(late, add_seconds(early, _CLAIMED_S)), add_seconds(late, -_CLAIMED_S)
+    spans = F.stack(F.lit(2), early, after_early, F.greatest(early, before_late), late).alias("start_ts", "end_ts")
+    journeys, claims = checkpoint(journeys), checkpoint(trips.select("id", spans).distinct())
+    entered = join_intervals(claims.selectExpr("id", "start_ts AS local_ts"), journeys).select("id", "start_ts")
+    inside = join_intervals(journeys.selectExpr("id", "start_ts AS local_ts"), claims, "left_semi")
+    return drop_listed(journeys, entered.union(inside.select("id", "local_ts")), ["id", "start_ts"])

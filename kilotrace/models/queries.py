@@ -70,7 +70,7 @@ def completed_emissions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each participant's measured CO2, completed by trips without a track and by undeclared travel."""
     study = Study.from_tables(spark, data_dir)
     imputed = distance_imputation.impute_trip_distance(
-        study.facts, study.cohort, study.table("areas"), carry=["main_mode_std", "co2_g"]
+        study.facts, study.cohort, study.table("areas"), carry=["main_mode_std", "co2_g", "start_ts", "end_ts"]
     )
     undeclared = undeclared_trips(study.fixes_with_speed, study.timed_trips, study.cohort_ids)
     return completion.completed_emissions(study.cohort_ids, imputed, undeclared)

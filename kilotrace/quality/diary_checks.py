@@ -7,7 +7,7 @@ from kilotrace.functions.clock import HOUR_S, period_number, second_number, seco
 from kilotrace.functions.columns import percent, sums
 from kilotrace.functions.parsing import parse_local_timestamp
 from kilotrace.operators.intervals import join_intervals
-from kilotrace.operators.joins import lookup_join
+from kilotrace.operators.joins import lookup_join, narrow_to
 from kilotrace.operators.ranking import value_ranks, with_running_total
 from kilotrace.operators.slices import SLICE_COLUMNS, SLICE_S, drop_repeats, within_slice
 from kilotrace.plans.trips import TRIP, restrict_to_cohort
@@ -129,14 +129,22 @@ def implausible_mode_trips(facts: DataFrame) -> DataFrame:
     return lookup_join(speeds, quartiles, ["main_mode"]).withColumn("verdict", verdict).where("verdict IS NOT NULL")
 
 
-def stay_at_home_check(trips: DataFrame, cohort: DataFrame, undeclared: DataFrame) -> DataFrame:
+def stay_at_home_check(trips: DataFrame, cohort: DataFrame, undeclared: DataFrame, points: DataFrame) -> DataFrame:
     """Each day that a cohort member declared without trips, with the undeclared travel that began on it.
 
-    Reporting no trip is the easiest way to skip a diary day, and it biases emissions downward.
+    Reporting no trip is the easiest way to skip a diary day, and it biases emissions downward. The ``verdict``
+    is ``contradicted`` by any journey, ``unobserved`` if the logger has no valid point that day, and else
+    ``confirmed``. ``fix_count`` counts the day's distinct times, to show how much that rests on.
     """
+    keys = ["id", "diary_date"]
     day = F.to_date(parse_local_timestamp("date_o || ' 00:00:00'")).alias("diary_date")
     declared = trips.where("id_trip_days = 'NoTrip'").select("id", day).where("diary_date IS NOT NULL").distinct()
+    declared = checkpoint(restrict_to_cohort(declared, cohort))
     travelled = undeclared.groupBy("id", F.to_date("start_ts").alias("diary_date")).agg(
         F.count("*").alias("journeys"), *sums("distance_km")
     )
-    return restrict_to_cohort(declared, cohort).join(travelled, ["id", "diary_date"], "left").fillna(0)
+    recorded = narrow_to(points.withColumn("diary_date", F.to_date("local_ts")), declared, keys)
+    observed = recorded.groupBy(*keys).agg(F.count_distinct("local_ts").alias("fix_count"))
+    verdict = "CASE WHEN journeys > 0 THEN 'contradicted' WHEN fix_count > 0 THEN 'confirmed' ELSE 'unobserved' END"
+    days = declared.join(travelled, keys, "left").join(observed, keys, "left").fillna(0)
+    return days.withColumn("verdict", F.expr(verdict))

@@ -75,7 +75,7 @@ def implausible_mode_trips(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stay_at_home_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Days declared as without trips, beside the travel that the logger recorded on them."""
+    """Days declared as without trips, each confirmed, contradicted or unobserved by the logger."""
     study = Study.from_tables(spark, data_dir)
     undeclared = undeclared_trips(study.fixes_with_speed, study.timed_trips, study.cohort_ids)
-    return diary_checks.stay_at_home_check(study.table("trips"), study.cohort_ids, undeclared)
+    return diary_checks.stay_at_home_check(study.table("trips"), study.cohort_ids, undeclared, study.points)

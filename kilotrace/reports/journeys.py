@@ -1,16 +1,18 @@
 """Trips in their context: between which areas, and in which chains."""
 
-from functools import reduce
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kilotrace.functions.clock import HOUR_S, MINUTE_S, period_number, seconds_between
-from kilotrace.functions.columns import sum_or_zero, sums
-from kilotrace.operators.joins import drop_listed, keep_listed, lookup_join
+from kilotrace.functions.columns import lookup, sum_or_zero, sums
+from kilotrace.operators.joins import keep_listed, lookup_join
 from kilotrace.operators.ranking import with_running_total
+from kilotrace.plans.emissions import MAX_GROUND_SPEED_KMH
 from kilotrace.sources.scratch import checkpoint
 
+# The highest believable mean speed from door to door, for the modes that are slower than ground travel can be.
+TOP_SPEEDS_KMH = {"BIKE": 30, "BUS": 80, "ELECT_BIKE": 35, "ELECT_SCOOTER": 30, "TRAMWAY": 60, "WALKING": 8}
+
 
 def od_matrix(facts: DataFrame) -> DataFrame:
     """Trips, expanded trips, distance, CO2 and the most frequent mode per declared origin and destination."""
@@ -62,7 +64,8 @@ def publishable_flows(facts: DataFrame, areas: DataFrame, min_people: int = 3) -
 
     A pair of areas is shown if at least ``min_people`` travel it. The other trips are pooled by pair of
     districts under the same rule, and what is then left forms one ``rest`` row without places. Every trip
-    is in exactly one row, so the rows add up and none can be uncovered by subtracting others.
+    is in exactly one row, so the rows add up and none can be uncovered by subtracting others. If the rest
+    has too few people, the smallest other row is folded into it; if there is none, nothing is published.
     """
     trips = facts.groupBy("id", "area_o", "area_d").agg(
         F.count("*").alias("trip_count"), *(sum_or_zero(name).alias(name) for name in ("distance_km", "co2_g"))
@@ -71,34 +74,50 @@ def publishable_flows(facts: DataFrame, areas: DataFrame, min_people: int = 3) -
         districts = areas.selectExpr(f"area_code AS area_{end}", f"district AS district_{end}")
         trips = lookup_join(trips, districts, [f"area_{end}"], "left")
 
-    measures = [F.expr("count(DISTINCT id) AS people"), *sums("trip_count", "distance_km", "co2_g")]
-    remaining, published = checkpoint(trips), []
+    flow = "struct({} AS level, {} AS origin, {} AS destination)"
+    rest = flow.format("'rest'", "string(NULL)", "string(NULL)")
+    flows = trips.withColumn("flow", F.expr(rest))
     for level in ("area", "district"):
-        pair = [f"{level}_o", f"{level}_d"]
-        inside_region = remaining.where("district_o IS NOT NULL AND district_d IS NOT NULL")
-        safe = checkpoint(inside_region.groupBy(*pair).agg(*measures).where(f"people >= {min_people}"))
-        published.append(safe.select(F.lit(level), "*"))
-        remaining = drop_listed(remaining, safe, pair)
-    unplaced = ("'rest' AS level", "string(NULL) AS origin", "string(NULL) AS destination")
-    return reduce(DataFrame.union, published, remaining.groupBy(*map(F.expr, unplaced)).agg(*measures))
+        pair, flows = [f"{level}_o", f"{level}_d"], checkpoint(flows)
+        unplaced = flows.where("flow.level = 'rest' AND district_o IS NOT NULL AND district_d IS NOT NULL")
+        safe = unplaced.groupBy(*pair).agg(F.expr(f"count(DISTINCT id) >= {min_people} AS safe"))
+        placed = f"IF(safe AND flow.level = 'rest', {flow.format(repr(level), *pair)}, flow)"
+        flows = lookup_join(flows, safe, pair, "left").withColumn("flow", F.expr(placed)).drop("safe")
+
+    measures = [F.expr("count(DISTINCT id) AS people"), *sums("trip_count", "distance_km", "co2_g")]
+    rows = checkpoint(flows.groupBy("flow").agg(*measures))
+    if not rows.where(f"people < {min_people}").isEmpty():
+        smallest = rows.where(f"people >= {min_people}").selectExpr("min(struct(trip_count, flow)).flow").scalar()
+        folded = F.when(F.col("flow") == smallest, F.expr(rest)).otherwise(F.col("flow"))
+        rows = flows.withColumn("flow", folded).groupBy("flow").agg(*measures)
+    return rows.where(f"people >= {min_people}").select("flow.*", *rows.columns[1:])
 
 
-def mode_shift_potential(facts: DataFrame, areas: DataFrame, max_slowdown: float = 1.5) -> DataFrame:
+def mode_shift_potential(
+    facts: DataFrame, areas: DataFrame, max_slowdown: float = 1.5, min_people: int = 2
+) -> DataFrame:
     """For each pair of areas travelled by car, the cleanest way in which others are seen to make that journey.
 
-    A category qualifies if it emits less per km and its mean declared duration is at most ``max_slowdown``
-    times the car's. ``avoidable_co2_kg`` is the saving if the car's distance were covered that way.
+    Only trips at a speed that is plausible for their mode count. A category qualifies if ``min_people`` use
+    it there, it emits less per km, and its median declared duration is at most ``max_slowdown`` times the
+    car's. ``avoidable_co2_kg`` is the saving if the car's distance were covered that way.
     """
-    trips = facts.where("distance_km IS NOT NULL AND start_ts < end_ts AND area_o <> area_d")
+    seconds = seconds_between("start_ts", "end_ts")
+    top_speed = F.coalesce(lookup("main_mode", TOP_SPEEDS_KMH), F.lit(MAX_GROUND_SPEED_KMH))
+    trips = facts.where("area_o <> area_d").where(F.col("distance_km") * HOUR_S <= top_speed * seconds)
     for end in ("area_o", "area_d"):
         trips = keep_listed(trips, areas.selectExpr(f"area_code AS {end}"), [end])
     per_category = trips.groupBy("area_o", "area_d", F.expr("main_mode_std AS category")).agg(
         F.count("*").alias("trips"),
-        (F.avg(seconds_between("start_ts", "end_ts")) / MINUTE_S).alias("minutes"),
+        F.count_distinct("id").alias("people"),
+        (F.median(seconds) / MINUTE_S).alias("minutes"),
         *sums("distance_km", "co2_g"),
     )
-    option = "struct(co2_g / distance_km AS g_per_km, category, trips, minutes, distance_km)"
-    qualifies = f"o.category IS NOT NULL AND o.g_per_km < car.g_per_km AND o.minutes <= {max_slowdown} * car.minutes"
+    option = "struct(co2_g / distance_km AS g_per_km, category, trips, people, minutes, distance_km)"
+    qualifies = (
+        f"o.category IS NOT NULL AND o.people >= {min_people} "
+        f"AND o.g_per_km < car.g_per_km AND o.minutes <= {max_slowdown} * car.minutes"
+    )
     return (
         per_category.groupBy("area_o", "area_d")
         .agg(F.expr(f"collect_list({option}) AS options"))
@@ -112,6 +131,7 @@ def mode_shift_potential(facts: DataFrame, areas: DataFrame, max_slowdown: float
             "car.distance_km * car.g_per_km / 1000 AS car_co2_kg",
             "best.category AS alternative",
             "best.trips AS alternative_trips",
+            "best.people AS alternative_people",
             "best.minutes AS alternative_minutes",
             "coalesce(car.distance_km * (car.g_per_km - best.g_per_km) / 1000, 0) AS avoidable_co2_kg",
         )

@@ -1,4 +1,4 @@
--- Each trip in the finest pair of places that at least three people share.
+-- Each trip in the finest pair of places that at least three people share; a small rest takes in the smallest row.
 WITH by_area AS (
     SELECT t.*, o.district AS district_o, d.district AS district_d,
         district_o IS NOT NULL AND district_d IS NOT NULL AS inside,
@@ -14,8 +14,18 @@ WITH by_area AS (
         ELSE ['rest', NULL, NULL]
     END AS flow
     FROM by_area
+), sized AS (
+    SELECT flow, count(*) AS size, count(DISTINCT id) >= 3 AS safe FROM placed GROUP BY flow
+), folded AS (
+    SELECT * REPLACE (CASE
+        WHEN flow = (SELECT flow FROM sized WHERE safe ORDER BY size, flow LIMIT 1)
+            AND EXISTS (FROM sized WHERE NOT safe) THEN ['rest', NULL, NULL]
+        ELSE flow
+    END AS flow)
+    FROM placed
 )
 SELECT flow[1] AS level, flow[2] AS origin, flow[3] AS destination, count(DISTINCT id) AS people,
     count(*) AS trip_count, coalesce(sum(distance_km), 0) AS distance_km, coalesce(sum(co2_g), 0) AS co2_g
-FROM placed
+FROM folded
 GROUP BY flow
+HAVING people >= 3

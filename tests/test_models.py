@@ -12,7 +12,7 @@ from kilotrace import Study
 from kilotrace.models import behaviour, completion, distance_imputation, mode_detection, queries, sampling
 from kilotrace.models.training import is_held_out
 from kilotrace.sources.scratch import checkpoint
-from tests.support import assert_same_rows, fix, person, rows_of, sql_rows, trip, write_tables
+from tests.support import assert_same_rows, at, fix, person, rows_of, sql_rows, trip, write_tables
 
 
 @pytest.fixture(scope="module")
@@ -187,14 +187,31 @@ def test_models_cope_with_one_training_trip_or_none(spark, tmp_path, id):
         assert (mode.predicted_category, distance.predicted_km) == ("Train", pytest.approx(distance.distance_km))
 
 
-def test_missing_travel_is_charged_at_its_mode_or_the_persons_own_rate(spark):
-    ids = spark.createDataFrame([("p",), ("idle",)], "id string")
-    imputed = spark.createDataFrame(
-        [("p", 10.0, 7.0, "Car", 1940.0), ("p", None, 10.0, "Train", None)],
-        "id string, distance_km double, predicted_km double, main_mode_std string, co2_g double",
+def completed(spark, trips: list[tuple], journeys: list[tuple]) -> dict:
+    """The figures per person. Trips and journeys begin with an id and two times in hours."""
+    spans = "id string, start_ts timestamp_ntz, end_ts timestamp_ntz, distance_km double"
+    estimates = f"{spans}, predicted_km double, main_mode_std string, co2_g double"
+    imputed, undeclared = (
+        spark.createDataFrame([(id, at(3600 * start), at(3600 * end), *rest) for id, start, end, *rest in rows], schema)
+        for rows, schema in [(trips, estimates), (journeys, spans)]
     )
-    undeclared = spark.createDataFrame([("p", 4.0), ("idle", 3.0)], "id string, distance_km double")
+    ids = spark.createDataFrame([("p",), ("idle",)], "id string")
+    return {id: figures for id, *figures in completion.completed_emissions(ids, imputed, undeclared).collect()}
+
+
+def test_missing_travel_is_charged_at_its_mode_or_the_persons_own_rate(spark):
+    trips = [("p", 1, 2, 10.0, 7.0, "Car", 1940.0), ("p", 3, 4, None, 10.0, "Train", None)]
+
+    found = completed(spark, trips, [("p", 5, 6, 4.0), ("idle", 3, 4, 3.0)])
+
+    assert found == {"p": pytest.approx([10, 10, 4, 0, 1.94, 0.61, 0.51, 3.06]), "idle": [0, 0, 3, 0, 0, 0, 0, 0]}
+
+
+def test_no_journey_counts_twice_and_jumps_are_not_charged(spark):
+    swapped, a_year_early = ("p", 9, 8, None, 10.0, "Car", None), ("p", 50, 51 - 8760, None, 10.0, "Car", None)
+    journeys = [("p", 7.9, 8.4, 5.0), ("p", 8.6, 9.1, 5.0), ("p", 50, 51, 9.0)]
+    journeys += [("p", 20, 21, 2.0), ("p", 30, 31, 900.0)]
 
-    found = {id: figures for id, *figures in completion.completed_emissions(ids, imputed, undeclared).collect()}
+    found = completed(spark, [swapped, a_year_early], journeys)
 
-    assert found == {"p": pytest.approx([10, 10, 4, 1.94, 0.61, 0.51, 3.06]), "idle": [0, 0, 3, 0, 0, 0, 0]}
+    assert found["p"] == pytest.approx([0, 20, 2, 900, 0, 3.88, 0.388, 4.268])
