@@ -1,7 +1,7 @@
-"""Dividing the region into basins within which most trips stay.
+"""Dividing the region into contiguous basins within which most trips stay.
 
 The method follows that of travel-to-work areas (Smart, 1974). Every cell starts as a basin. A basin that is
-too small, or does not hold most of its own trips, merges with the partner to which it is tied most
+too small, or does not hold most of its own trips, merges with the neighbour to which it is tied most
 strongly. All such basins merge at once, so their number at least halves with every pass.
 """
 
@@ -9,54 +9,50 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kilotrace.functions.columns import sums
-from kilotrace.functions.geo import cell_of_key, haversine_km
+from kilotrace.functions.geo import cell_key, cell_of_key
 from kilotrace.operators.components import connected_components, relabel
 from kilotrace.operators.joins import lookup_join
-from kilotrace.sources.scratch import checkpoint, scratch_table
+from kilotrace.sources.scratch import scratch_table
 from kilotrace.spatial.flows import cell_flows
 
-# Ties weaken in proportion to distance beyond about this, which keeps basins compact.
-_NEARBY_KM = 2.0
+_SIDES = ((0, 1), (1, 0), (0, -1), (-1, 0))
 
 
 def mobility_basins(
-    tracks: DataFrame, cells_per_degree: int = 50, min_containment: float = 0.5, min_share: float = 0.01
+    tracks: DataFrame,
+    cells_per_degree: int = 50,
+    min_containment: float = 0.5,
+    min_trip_ends: int = 50,
+    reach_cells: int = 2,
 ) -> DataFrame:
-    """One row per cell in which a track begins or ends, with its basin and the basin's figures.
+    """One row per cell within ``reach_cells`` of a track's start or end, with its basin and the basin's figures.
 
-    A basin is named by its busiest cell. Its ``containment``, the share of its trip ends whose other end
-    is in the basin too, exceeds ``min_containment``. It holds at least ``min_share`` of all trip ends,
-    unless no trip connects it to any other. Each trip's CO2 is split between the basins of its two ends.
+    A basin's cells are connected by their sides, and it is named by the busiest. Its ``containment``, the
+    share of its trip ends whose other end is in the basin too, exceeds ``min_containment``, and it has at
+    least ``min_trip_ends``. One that falls short but has no neighbour to merge with is an ``outlier``. Each
+    trip's CO2 is split between the basins of its two ends.
     """
     both_ways = "inline(array(struct(source, target), struct(target AS source, source AS target)))"
-    links = scratch_table(
-        cell_flows(tracks, cells_per_degree)
-        .selectExpr(both_ways, "trips AS trip_ends", "co2_g / 2000 AS co2_kg")
-        .select("*", *cell_of_key("source"))
-        .selectExpr("* EXCEPT (cell_y, cell_x)", "cell_y * trip_ends AS y_sum", "cell_x * trip_ends AS x_sum")
-    )
-    cells = links.groupBy(F.expr("source AS cell")).agg(*sums("trip_ends")).withColumn("source", F.col("cell"))
-    min_ends = min_share * links.selectExpr("coalesce(sum(trip_ends), 0)").first()[0]
+    measures = ("trips AS trip_ends", "co2_g / 2000 AS co2_kg", "0L AS border")
+    flows = scratch_table(cell_flows(tracks, cells_per_degree).selectExpr(both_ways, *measures))
+    cells = _with_gaps_filled(flows.groupBy(F.expr("source AS cell")).agg(*sums("trip_ends")), reach_cells)
+    borders = _beside(cells).join(cells.selectExpr("cell", "source AS target"), "cell")
+    links = flows.union(borders.selectExpr("source", "target", "0L", "0D", "1L"))
 
+    is_weak = f"(containment <= {min_containment} OR basin_trip_ends < {min_trip_ends})"
     while True:
-        basins = checkpoint(_describe_basins(links, cells_per_degree))
-        weak = basins.where(f"containment <= {min_containment} OR (trip_ends < {min_ends} AND containment < 1)")
-        if weak.isEmpty():
+        links = scratch_table(links.groupBy("source", "target").agg(*sums("trip_ends", "co2_kg", "border")))
+        basins = scratch_table(_describe_basins(links))
+        merged = connected_components(_strongest_ties(links, basins.where(is_weak), basins))
+        if merged.isEmpty():
             break
-        merged = checkpoint(connected_components(_strongest_ties(links, weak, basins)))
-        cells = relabel(cells, "source", merged)
-        links = scratch_table(
-            relabel(relabel(links, "source", merged), "target", merged)
-            .groupBy("source", "target")
-            .agg(*sums("trip_ends", "co2_kg", "y_sum", "x_sum"))
-        )
-
-    cells = checkpoint(cells)
+        cells, links = relabel(cells, "source", merged), relabel(relabel(links, "source", merged), "target", merged)
+
+    cells = scratch_table(cells)
     extents = cells.groupBy("source").agg(
         F.expr("max(struct(trip_ends, cell)).cell AS core"), F.expr("count(*) AS basin_cells")
     )
-    figures = basins.selectExpr("source", "trip_ends AS basin_trip_ends", "containment", "co2_kg AS basin_co2_kg")
-    return lookup_join(cells, extents.join(figures, "source"), ["source"]).select(
+    return lookup_join(cells, extents.join(basins, "source"), ["source"]).select(
         *cell_of_key("cell"),
         "trip_ends",
         *cell_of_key("core", "basin"),
@@ -64,23 +60,35 @@ def mobility_basins(
         "basin_trip_ends",
         "containment",
         "basin_co2_kg",
+        F.expr(f"{is_weak} AS outlier"),
     )
 
 
-def _describe_basins(links: DataFrame, cells_per_degree: int) -> DataFrame:
+def _beside(cells: DataFrame) -> DataFrame:
+    """Each ``cell`` that shares a side with a cell of the basin ``source``."""
+    around = [cell_key(F.col("cell_y") + dy, F.col("cell_x") + dx) for dy, dx in _SIDES]
+    return cells.select("source", *cell_of_key("cell")).select("source", F.explode(F.array(*around)).alias("cell"))
+
+
+def _with_gaps_filled(cells: DataFrame, reach_cells: int) -> DataFrame:
+    """Grow the cells into the empty ones around them, one ring at a time, so that each stays in one piece."""
+    cells = cells.withColumn("source", F.col("cell"))
+    for _ in range(reach_cells):
+        empty = _beside(cells).join(cells.select("cell"), "cell", "left_anti")
+        cells = scratch_table(cells.union(empty.groupBy("cell").agg(F.lit(0), F.min("source"))))
+    return cells
+
+
+def _describe_basins(links: DataFrame) -> DataFrame:
     return links.groupBy("source").agg(
-        *sums("trip_ends", "co2_kg"),
+        F.expr("sum(trip_ends) AS basin_trip_ends"),
         F.expr("sum(IF(source = target, trip_ends, 0)) / sum(trip_ends) AS containment"),
-        F.expr(f"sum(y_sum) / sum(trip_ends) / {cells_per_degree} AS lat"),
-        F.expr(f"sum(x_sum) / sum(trip_ends) / {cells_per_degree} AS lon"),
+        F.expr("sum(co2_kg) AS basin_co2_kg"),
     )
 
 
 def _strongest_ties(links: DataFrame, weak: DataFrame, basins: DataFrame) -> DataFrame:
     """Each weak basin's partner. Dividing by the partner's size keeps the centre from swallowing everything."""
-    outward = links.where("source <> target").select("source", "target", "trip_ends")
-    partners = basins.selectExpr("source AS target", "trip_ends AS partner_ends", "lat AS to_lat", "lon AS to_lon")
-    options = lookup_join(lookup_join(outward, weak.select("source", "lat", "lon"), ["source"]), partners, ["target"])
-    remoteness = F.hypot(haversine_km("lat", "lon", "to_lat", "to_lon"), F.lit(_NEARBY_KM))
-    tie = F.expr("trip_ends / partner_ends") / remoteness
-    return options.groupBy("source").agg(F.max(F.struct(tie, "target"))["target"].alias("target"))
+    adjacent = lookup_join(links.where("source <> target AND border > 0"), weak, ["source"], "left_semi")
+    options = lookup_join(adjacent, basins.selectExpr("source AS target", "basin_trip_ends"), ["target"])
+    return options.groupBy("source").agg(F.expr("max((trip_ends / basin_trip_ends, border, target)).target AS target"))

@@ -1,108 +1,88 @@
-"""Corridors: bundles of car tracks that follow the same route, in either direction."""
+"""Corridors: stretches of road that the car tracks of several people share, in either direction."""
 
-import math
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kilotrace.functions.geo import EARTH_RADIUS_KM
-from kilotrace.operators.joins import lookup_join
+from kilotrace.functions.columns import sums
+from kilotrace.operators.joins import keep_listed, lookup_join
 from kilotrace.operators.ranking import first_rows, log_block, with_running_total
+from kilotrace.plans.emissions import with_segment_kind
 from kilotrace.plans.trips import TRIP
-from kilotrace.sources.scratch import checkpoint
+from kilotrace.sources.scratch import checkpoint, scratch_table
 
-KM_PER_DEGREE = EARTH_RADIUS_KM * math.pi / 180
-# A route is described by its ends and the points that divide it into this many sections.
-SECTIONS = 4
+_LINK = ("link_lat", "link_lon")
 
 
 def route_corridors(
-    tracks: DataFrame,
-    track_points: DataFrame,
-    diary: DataFrame,
-    width_km: float = 2.0,
-    min_direct_km: float = 2.0,
-    min_trips: int = 2,
-    grids: int = 24,
+    segments: DataFrame, cells_per_degree: int = 100, min_links: int = 2, min_share: float = 0.25, min_people: int = 3
 ) -> DataFrame:
-    """One row per corridor of at least ``min_trips`` car trips, ranked by CO2, with its mean ``path``.
+    """Every measured car trip with its corridor, or with nulls if it is in none. Corridors are ranked by CO2.
 
-    Tracks are in one corridor if each of their waypoints falls in the same cell, ``width_km`` wide, of a
-    grid. Two roads between the same ends therefore stay apart. Since any one grid cuts through some
-    bundles, several shifted grids are tried and every track joins the largest bundle that it is part of.
-    This only counts; no two tracks are ever compared, so a motorway costs no more than its traffic.
+    A track is the set of *links* that it takes from one grid cell to the next. Every link belongs to the
+    track through it that meets the most traffic overall, its *guide*. A trip joins the guide along which it
+    runs longest, if that is at least ``min_links`` and ``min_share`` of its own links, wherever it begins and
+    ends. A corridor needs ``min_people``, and runs ``from`` and ``to`` the outermost links that so many share.
+    Links are only counted and no two tracks are compared, so a motorway costs no more than its traffic.
     """
-    by_car = diary.where("main_mode_std = 'Car'").select(*TRIP)
-    drives = tracks.where(F.col("direct_km") >= min_direct_km).join(by_car, list(TRIP))
-    routes = checkpoint(_routes(drives, track_points))
-
-    candidates = checkpoint(
-        routes.withColumn("grid", F.explode(F.sequence(F.lit(1), F.lit(grids))))
-        .withColumn("cells", _cells_of_waypoints(width_km))
-        .withColumn("returning", F.expr("cells > reverse(cells)"))
-        .selectExpr(*TRIP, "xxhash64(grid, least(cells, reverse(cells))) AS bundle", "returning")
+    drives = scratch_table(with_segment_kind(segments.where("main_mode_std = 'Car'")))
+    taken = scratch_table(_links_taken(drives.where("kind <> 'jump'"), cells_per_degree))
+    traffic = taken.groupBy(*_LINK).agg(F.count_distinct("id").alias("traffic"))
+    taken = scratch_table(lookup_join(taken, traffic, _LINK))
+    tracks = checkpoint(taken.groupBy(*TRIP).agg(F.expr("count(*) AS links"), F.expr("sum(traffic) AS met")))
+    claims = lookup_join(taken, tracks, TRIP).groupBy(*_LINK, "traffic")
+    guides = checkpoint(
+        claims.agg(F.expr("max(struct(met, struct(id, tripkey) AS guide, passed)) AS best")).select("*", "best.*")
     )
-    sizes = candidates.groupBy("bundle").count().where(f"count >= {min_trips}")
-    chosen = first_rows(lookup_join(candidates, sizes, ["bundle"]), TRIP, [F.desc("count"), "bundle"])
 
-    mean_path = ", ".join(
-        f"named_struct('lat', avg(outward[{i}].lat), 'lon', avg(outward[{i}].lon))" for i in range(SECTIONS + 1)
+    along = lookup_join(taken, guides.select(*_LINK, "guide"), _LINK).groupBy(*TRIP, "guide").count()
+    options = checkpoint(along.join(tracks, list(TRIP)).where(f"count >= greatest({min_links}, {min_share} * links)"))
+    people = F.count_distinct("id").alias("corridor_people")
+    viable = options.groupBy("guide").agg(people).where(f"corridor_people >= {min_people}")
+    chosen = first_rows(keep_listed(options, viable, ["guide"]), TRIP, [F.desc("count"), "guide"])
+    trips = checkpoint(
+        drives.groupBy(*TRIP)
+        .agg(*sums("distance_km"), F.expr("sum(co2_g) / 1000 AS co2_kg"))
+        .join(chosen.selectExpr(*TRIP, "guide", "100 * count / links AS shared_pct"), list(TRIP), "left")
     )
-    measures = (
-        "count(*) AS trip_count",
-        "count(DISTINCT id) AS people",
-        "sum(path_km) AS distance_km",
-        "sum(co2_g) / 1000 AS co2_kg",
-        f"array({mean_path}) AS path",
+
+    ends = guides.where(f"traffic >= {min_people}").groupBy("guide").agg(
+        *(F.min_by(f"link_{axis}", "passed").alias(f"from_{axis}") for axis in ("lat", "lon")),
+        *(F.max_by(f"link_{axis}", "passed").alias(f"to_{axis}") for axis in ("lat", "lon")),
     )
     corridors = checkpoint(
-        routes.join(chosen, list(TRIP))
-        .withColumn("outward", F.expr("IF(returning, reverse(waypoints), waypoints)"))
-        .groupBy("bundle")
-        .agg(*map(F.expr, measures))
-        .where(f"trip_count >= {min_trips}")
+        trips.where("guide IS NOT NULL")
+        .groupBy("guide")
+        .agg(F.expr("count(*) AS corridor_trips"), people, F.expr("sum(co2_kg) AS corridor_co2_kg"))
+        .where(f"corridor_people >= {min_people}")
+        .join(ends, "guide")
+    )
+    order = [F.desc("corridor_co2_kg"), "guide"]
+    ranked = with_running_total(corridors, [], order, -log_block("corridor_co2_kg"), F.lit(1))
+    return lookup_join(trips, ranked, ["guide"], "left").selectExpr(
+        *TRIP,
+        "distance_km",
+        "co2_kg",
+        "before + 1 AS corridor_rank",
+        "IF(before IS NULL, NULL, shared_pct) AS shared_pct",
+        *corridors.drop("guide").columns,
     )
-    ranked = with_running_total(corridors, [], [F.desc("co2_kg"), "bundle"], -log_block("co2_kg"), F.lit(1))
-    return ranked.selectExpr("before + 1 AS corridor_rank", "trip_count", "people", "distance_km", "co2_kg", "path")
 
 
-def _routes(tracks: DataFrame, track_points: DataFrame) -> DataFrame:
-    """Each track's ``waypoints``: evenly spaced points on the line between its ends, moved sideways onto it.
+def _links_taken(segments: DataFrame, cells_per_degree: int) -> DataFrame:
+    """Each track's links, as the midpoints of the cell borders that it crosses, and when it first ``passed`` them.
 
-    Each moves by the mean sideways offset of the fixes abreast of it. That ignores speed, stops and
-    direction, and fixes farther off than the trip is long are taken for GPS jumps. The ends must differ.
+    Crossings are computed along each segment, so they do not depend on how often a logger records.
     """
-    lines = tracks.withColumn("narrowing", F.expr("cos(radians((first_lat + last_lat) / 2))")).selectExpr(
-        *TRIP,
-        "path_km",
-        "co2_g",
-        "first_lat",
-        "first_lon",
-        "narrowing",
-        "last_lat - first_lat AS north",
-        "(last_lon - first_lon) * narrowing AS east",
-    )
-    up, right, squared = "(lat - first_lat)", "(lon - first_lon) * narrowing", "(north * north + east * east)"
-    mean_offsets = [f"avg(IF(waypoint = {i} AND abs(sideways) <= 1, sideways, NULL))" for i in range(1, SECTIONS)]
-    waypoints = f"""
-        transform(bends, (bend, i) -> named_struct(
-            'lat', first_lat + north * i / {SECTIONS} + east * coalesce(bend, 0),
-            'lon', first_lon + (east * i / {SECTIONS} - north * coalesce(bend, 0)) / narrowing))
-    """
-    return (
-        lookup_join(track_points, lines, TRIP)
-        .withColumn("waypoint", F.expr(f"rint({SECTIONS} * ({up} * north + {right} * east) / {squared})"))
-        .withColumn("sideways", F.expr(f"({up} * east - {right} * north) / {squared}"))
-        .groupBy(*lines.columns)
-        .agg(F.expr(f"array(0, {', '.join(mean_offsets)}, 0) AS bends"))
-        .selectExpr(*TRIP, "path_km", "co2_g", f"{waypoints} AS waypoints")
-    )
 
+    def crossings(axis: str, other: str) -> str:
+        start, end = (f"{name} * {cells_per_degree}" for name in (f"prev_{axis}", axis))
+        first, last = f"floor(least({start}, {end})) + 1", f"floor(greatest({start}, {end}))"
+        progress = f"(border - {start}) / ({end} - {start})"
+        beside = f"floor((prev_{other} + ({other} - prev_{other}) * {progress}) * {cells_per_degree}) + 0.5D"
+        place = {axis: "double(border)", other: beside}
+        link = ", ".join(f"({place[name]}) / {cells_per_degree} AS link_{name}" for name in ("lat", "lon"))
+        borders = f"IF({first} <= {last}, sequence({first}, {last}), array())"
+        return f"transform({borders}, border -> struct({link}, {progress} AS progress))"
 
-def _cells_of_waypoints(width_km: float) -> Column:
-    """The cell of each waypoint in grid number ``grid``; a cell's width is true at the latitude of its row."""
-    step = width_km / KM_PER_DEGREE
-    # Multiples of these two irrational numbers spread the shifts evenly over a cell.
-    row = f"floor(w.lat / {step}D + grid * 0.7548776662D % 1)"
-    column = f"floor(w.lon * cos(radians({row} * {step}D)) / {step}D + grid * 0.5698402910D % 1)"
-    return F.expr(f"transform(waypoints, w -> array({row}, {column}))")
+    crossed = segments.selectExpr(*TRIP, "local_ts", f"inline({crossings('lat', 'lon')} || {crossings('lon', 'lat')})")
+    return crossed.groupBy(*TRIP, *_LINK).agg(F.min(F.struct("local_ts", "progress", *_LINK)).alias("passed"))

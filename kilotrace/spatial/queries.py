@@ -76,6 +76,5 @@ def mobility_basins(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def route_corridors(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Bundles of car tracks on the same route, ranked by CO2, as candidates for transit or carpooling."""
-    study = Study.from_tables(spark, data_dir)
-    return corridors.route_corridors(study.tracks, study.track_points, study.diary)
+    """Every car trip with the corridor that it shares, ranked by CO2, as candidates for transit or carpooling."""
+    return corridors.route_corridors(Study.from_tables(spark, data_dir).segments)

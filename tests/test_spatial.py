@@ -9,13 +9,13 @@ from kilotrace.spatial import basins, corridors, flows, grids
 from tests.support import KM_PER_DEGREE, fix, person, rows_of, sql_rows, trip
 
 
-def travelling(journeys: list[tuple[str, list[tuple[float, float]]]]) -> dict[str, list[dict]]:
+def travelling(journeys: list[tuple[str, list[tuple[float, float]]]], step_s: int = 60) -> dict[str, list[dict]]:
     """Raw tables in which each journey, a mode and positions in km north and east, is made by another person."""
     return {
         "individuals": [person(f"p{n}") for n in range(len(journeys))],
         "trips": [trip(f"p{n}", "t", 0, 7200, mode) for n, (mode, _) in enumerate(journeys)],
         "gps_points": [
-            fix(f"p{n}", 60 * step, north / KM_PER_DEGREE, east / KM_PER_DEGREE)
+            fix(f"p{n}", step_s * step, north / KM_PER_DEGREE, east / KM_PER_DEGREE)
             for n, (_, path) in enumerate(journeys)
             for step, (north, east) in enumerate(path)
         ],
@@ -69,16 +69,16 @@ def test_basins_separate_towns_with_little_traffic_between_them(make_study):
         return rng.uniform(0, 4.4), 40.1 * town + rng.uniform(0, 2.1)
 
     rng = random.Random(1)
-    ends = [(town, town) for town in range(3) for _ in range(40)] + [(0, 1), (1, 2), (2, 0)] * 2
+    ends = [(town, town) for town in range(3) for _ in range(40)] + [(0, 1), (1, 2), (2, 0)] * 2 + [(0, 4)]
     study = make_study(**travelling([("TAXI", [somewhere(origin), somewhere(target)]) for origin, target in ends]))
 
     cells = basins.mobility_basins(study.tracks, min_containment=0.75)
 
-    found = cells.select("cell_x", "basin_x", "basin_cells").distinct().collect()
-    assert sorted(found) == [(0, 0, 2), (18, 18, 2), (36, 36, 2)]
+    found = cells.where("trip_ends > 0").select("cell_x", "basin_x", "basin_cells", "outlier").distinct().collect()
+    assert sorted(found) == [(0, 0, 18, False), (18, 18, 18, False), (36, 36, 18, False), (72, 72, 13, True)]
 
 
-def test_every_basin_holds_most_of_its_trips(spark, sample_dir):
+def test_every_basin_is_contiguous_and_holds_most_of_its_trips(spark, sample_dir):
     cells = rows_of(basins.mobility_basins(Study.from_tables(spark, sample_dir).tracks))
 
     basin = {(row["cell_y"], row["cell_x"]): (row["basin_y"], row["basin_x"]) for row in cells}
@@ -91,7 +91,18 @@ def test_every_basin_holds_most_of_its_trips(spark, sample_dir):
     for row in cells:
         name = row["basin_y"], row["basin_x"]
         assert row["basin_trip_ends"] == ends[name]
-        assert row["containment"] == inner_ends[name] / ends[name] > 0.5
+        assert row["containment"] == inner_ends[name] / ends[name]
+        assert row["outlier"] or (row["containment"] > 0.5 and ends[name] >= 50)
+    assert sum(row["trip_ends"] for row in cells if row["outlier"]) < 0.05 * ends.total()
+
+    reached, frontier = set(ends), list(ends)
+    while frontier:
+        y, x = cell = frontier.pop()
+        for beside in {(y + 1, x), (y - 1, x), (y, x + 1), (y, x - 1)} - reached:
+            if basin.get(beside) == basin[cell]:
+                reached.add(beside)
+                frontier.append(beside)
+    assert reached == basin.keys()
 
 
 def test_corridors_tell_routes_apart_and_join_directions(make_study):
@@ -109,7 +120,19 @@ def test_corridors_tell_routes_apart_and_join_directions(make_study):
     ]
     study = make_study(**travelling(journeys))
 
-    found = corridors.route_corridors(study.tracks, study.track_points, study.diary).orderBy("corridor_rank").collect()
+    found = corridors.route_corridors(study.segments)
+
+    ranks = {int(row.id[1:]): (row.corridor_rank, row.corridor_people) for row in found.collect()}
+    assert ranks == dict(enumerate([(1, 6)] * 6 + [(2, 3)] * 3 + [(3, 4)] * 4)) | {14: (None, None)}
+
+
+def test_trips_with_different_ends_share_the_corridor_of_their_road(make_study):
+    on_the_road = [("TAXI", [(3 * (-1) ** n, n), (0.5, n), (0.5, 20 + 2 * n), (n - 3, 22 + 2 * n)]) for n in range(5)]
+    study = make_study(**travelling([*on_the_road, ("TAXI", [(-3.0, 10.5), (0.0, 10.5), (3.0, 10.5)])], step_s=900))
+
+    found = corridors.route_corridors(study.segments).orderBy("id").collect()
 
-    assert [(row.corridor_rank, row.trip_count, row.people) for row in found] == [(1, 6, 6), (2, 3, 3), (3, 4, 4)]
-    assert [row.path[2].lat * KM_PER_DEGREE for row in found] == pytest.approx([4, -4, 30], abs=0.3)
+    assert [row.corridor_rank for row in found] == [1, 1, 1, 1, 1, None]
+    assert (found[0].to_lon - found[0].from_lon) * KM_PER_DEGREE > 15
+    all_cars_kg = study.trip_emissions.groupBy().sum("trip_co2_g").first()[0] / 1000
+    assert found[0].corridor_co2_kg + found[5].co2_kg == pytest.approx(all_cars_kg)
