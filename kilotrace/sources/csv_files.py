@@ -1,6 +1,7 @@
 """The CSV files that a travel survey delivers: participants, the trip diary and one GPS file per person."""
 
 import csv
+import logging
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 
@@ -9,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from kilotrace.errors import InputError
+from kilotrace.sources.files import Folder
 from kilotrace.sources.logger_text import LOGGER_HEADERS, header_layout, with_logger_fields
 from kilotrace.sources.tables import (
     INDIVIDUAL_COLUMNS,
@@ -27,7 +29,8 @@ CSV_DIALECT = {
     "ignoreTrailingWhiteSpace": "false",
 }
 # Spark binds the files of a folder by position; this makes it refuse a file with another header.
-_READ_OPTIONS = {**CSV_DIALECT, "enforceSchema": "false"}
+# An empty field is always null. With a null marker that is not a character, quoted empty text stays text.
+_READ_OPTIONS = {**CSV_DIALECT, "enforceSchema": "false", "nullValue": "\ufffe"}
 _GPS_FILES = {"pathGlobFilter": "*.csv", "recursiveFileLookup": "true"}
 
 _COLUMN_OF_HEADER = {
@@ -36,6 +39,8 @@ _COLUMN_OF_HEADER = {
     "key": "tripkey",
 }
 
+log = logging.getLogger(__name__)
+
 
 def with_file_name(rows: DataFrame) -> DataFrame:
     """Put ``file_name`` before the columns of a file scan."""
@@ -54,9 +59,23 @@ def read_survey_csv(spark: SparkSession, path: str, **options: str) -> DataFrame
     """Read participants or trips, from a file or a folder of files, with every column as text.
 
     Types are never inferred: inference would put ``08:00:00`` on today's date. Fields may hold line
-    breaks, which keeps a file in one task; pass ``multiLine="false"`` for a huge file that has none.
+    breaks, so one task has to parse a file; pass ``multiLine="false"`` for a huge file that has none.
     """
-    return name_columns(spark.read.options(**{**_READ_OPTIONS, "multiLine": "true", **options}).csv(path))
+    options = {**_READ_OPTIONS, "multiLine": "true", **options}
+    if options["multiLine"] == "true" and "lineSep" not in options:
+        # Left to detect the line ending itself, Spark would also rewrite the line breaks inside quotes.
+        header = spark.read.text(path, lineSep="\n").first()
+        options["lineSep"] = "\r\n" if header and header.value.endswith("\r") else "\n"
+    return name_columns(spark.read.options(**options).csv(path))
+
+
+def hidden_gps_files(spark: SparkSession, path: str) -> list[str]:
+    """The names of CSV files under a folder that Spark never reads, because they begin with ``_`` or ``.``."""
+    folder, level, names = Folder(spark, path), "", []
+    while folder.last_name(f"{level}*"):
+        names += folder.names(f"{level}[_.]*.csv")
+        level += "*/"
+    return names
 
 
 def read_gps_traces(spark: SparkSession, path: str, **options: str) -> DataFrame:
@@ -93,7 +112,7 @@ class CsvFiles:
     """A study's raw tables as CSV.
 
     ``options`` go to Spark's CSV reader, such as another ``sep``. Set ``mixed_gps_headers`` if
-    the loggers write different columns.
+    the loggers write different columns. The rows of a survey file that one task parses are spread out at once.
     """
 
     spark: SparkSession
@@ -112,11 +131,19 @@ class CsvFiles:
     def settings(self) -> dict:
         return {"options": dict(self.options), "mixed_gps_headers": self.mixed_gps_headers}
 
+    def skipped_files(self) -> list[str]:
+        names = hidden_gps_files(self.spark, self.location("gps_points"))
+        if names:
+            log.warning("%d GPS files are not read; rename them: %s", len(names), ", ".join(names))
+        return names
+
     def read(self, table: str) -> DataFrame:
         path = self.location(table)
         with expecting_input(table, path):
             if table != "gps_points":
                 frame = read_survey_csv(self.spark, path, **self.options)
+                if self.options.get("multiLine") != "false":
+                    frame = frame.hint("rebalance")
             elif self.mixed_gps_headers:
                 frame = read_mixed_gps_traces(self.spark, path)
             else:

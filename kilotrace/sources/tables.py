@@ -80,6 +80,9 @@ class Source(Protocol):
     def settings(self) -> dict:
         """Whatever, apart from the files, decides which rows are read."""
 
+    def skipped_files(self) -> list[str]:
+        """The names of GPS files that are present but cannot be read."""
+
     def read(self, table: str) -> DataFrame:
         """The table's rows; raises ``InputError`` if it or a required column is missing."""
 
@@ -97,6 +100,9 @@ class ParquetTables:
     def settings(self) -> dict:
         return {}
 
+    def skipped_files(self) -> list[str]:
+        return []
+
     def read(self, table: str) -> DataFrame:
         path = self.location(table)
         with expecting_input(table, path):
