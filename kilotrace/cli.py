@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from kilotrace import catalog
 from kilotrace.assumptions import Assumptions
 from kilotrace.errors import InputError, VerificationError
+from kilotrace.jobs.follow_up import ANALYSES, run_analyses
 from kilotrace.jobs.stages import EXPORT, Workspace
 from kilotrace.jobs.weekly import STAGES, WeeklyRun
 from kilotrace.plans.study import Study
@@ -69,6 +70,11 @@ def _parser() -> argparse.ArgumentParser:
     weekly.add_argument("--pool-unmatched", action="store_true", help="also measure between points outside trips")
     weekly.add_argument("--export-files", type=int, default=1, help="files per export (default: 1)")
 
+    analyse = add_command("analyse", _analyse)
+    analyse.add_argument("--output", required=True, help="the output folder of a finished weekly run")
+    analyse.add_argument("--tables", required=True, help="a folder with the table areas")
+    analyse.add_argument("--only", choices=list(ANALYSES), help="make just this analysis")
+
     load = add_command("load", _load)
     _add_csv_options(load)
     load.add_argument("--tables", required=True, help="the folder in which to save the raw tables")
@@ -96,11 +102,13 @@ def _add_csv_options(command: argparse.ArgumentParser) -> None:
     command.add_argument("--trips", help="the CSV file of the trip diary")
     command.add_argument("--gps", dest="gps_points", metavar="GPS", help="the folder of per-person GPS files")
     command.add_argument("--mixed-gps-headers", action="store_true", help="the GPS files differ in their columns")
+    command.add_argument("--split-files", action="store_true", help="parse in many tasks; no field has a line break")
 
 
 def _csv_files(options: argparse.Namespace) -> CsvFiles:
     paths = {table: getattr(options, table) for table in _CSV_TABLES}
-    return CsvFiles(build_session(), **paths, mixed_gps_headers=options.mixed_gps_headers)
+    splitting = {"multiLine": "false"} if options.split_files else {}
+    return CsvFiles(build_session(), **paths, options=splitting, mixed_gps_headers=options.mixed_gps_headers)
 
 
 def _read_assumptions(path: str | None) -> Assumptions:
@@ -132,6 +140,12 @@ def _weekly(options: argparse.Namespace) -> None:
                 print(f"{stage:<12}{rows:>14,} rows  {workspace.path(dataset, 'csv')}")
 
 
+def _analyse(options: argparse.Namespace) -> None:
+    """Answer follow-up questions from the saved stages of a weekly run, without its raw inputs."""
+    overview = run_analyses(Workspace(ParquetTables(build_session(), options.tables), options.output), options.only)
+    _show(overview.groupBy("analysis").agg({"*": "count", "co2_kg": "sum"}))
+
+
 def _load(options: argparse.Namespace) -> None:
     """Save CSV inputs, unchanged, as the raw Parquet tables that the queries read."""
     files = _csv_files(options)

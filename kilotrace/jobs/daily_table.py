@@ -4,7 +4,14 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from kilotrace.operators.crowds import balance
+from kilotrace.operators.intervals import join_intervals
+from kilotrace.operators.joins import narrow_to
+from kilotrace.plans import emissions, matching, points
+from kilotrace.plans.study import Study
+from kilotrace.plans.trips import TRIP
 from kilotrace.reports.periods import person_daily_emissions
+from kilotrace.sources.scratch import scratch_table
 from kilotrace.sources.stored_table import StoredTable, by_date
 
 _SCHEMA = "id string, travel_date date, trip_count bigint, distance_km double, co2_g double, co2_g_7_days double"
@@ -16,14 +23,22 @@ class DailyTable:
     def __init__(self, spark: SparkSession, path: str):
         self._table = StoredTable(spark, path, _SCHEMA, by_date("travel_date"))
 
-    def rebuild(self, stretches: DataFrame, first: date = date.min, last: date = date.max) -> None:
-        """Replace the dates from ``first`` to ``last``, also those that no longer have rows, and keep the rest.
-
-        ``stretches`` must include the six days before ``first``, which feed the trailing total.
-        """
-        first, last = first.isoformat(), last.isoformat()
+    def rebuild(self, study: Study, first: date = date.min, last: date = date.max) -> None:
+        """Replace the dates from ``first`` to ``last``, also those that no longer have rows, and keep the rest."""
+        stretches = study.stretches if (first, last) == (date.min, date.max) else _stretches_around(study, first, last)
         days = person_daily_emissions(stretches).where(f"travel_date BETWEEN DATE '{first}' AND DATE '{last}'")
-        self._table.commit(days, replacing=[day for day in self._table.partitions if first <= day <= last])
+        self._table.commit(days, replacing=[day for day in self._table.partitions if str(first) <= day <= str(last)])
 
     def read(self) -> DataFrame:
         return self._table.read()
+
+
+def _stretches_around(study: Study, first: date, last: date) -> DataFrame:
+    """Measure only the trips that touch the dates, or the six days before them that feed the trailing total."""
+    intervals = matching.trip_intervals(study.timed_trips)
+    touching = intervals.where(f"date(start_ts) <= DATE '{last}' AND date(end_ts) >= DATE '{first}' - 6")
+    trips = scratch_table(narrow_to(intervals, touching, TRIP))
+    theirs = points.valid_points(points.rows_of_people(study.table("gps_points"), trips))
+    fixes = scratch_table(join_intervals(theirs, trips, "left_semi", may_broadcast=True).select(*points.FIX))
+    summaries = emissions.summarize_trip_slices(matching.fixes_in_trips(balance(fixes), trips))
+    return emissions.trip_stretches(summaries, study.assumptions.emission_factors)

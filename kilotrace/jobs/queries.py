@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from kilotrace.jobs import stages
 from kilotrace.jobs.daily_table import DailyTable
 from kilotrace.jobs.diary_store import DiaryStore
+from kilotrace.jobs.follow_up import run_analyses
 from kilotrace.jobs.point_store import PointStore, ingest_uploads
 from kilotrace.jobs.profile_store import ProfileStore
 from kilotrace.jobs.stages import EXPORT, Workspace
@@ -76,7 +77,7 @@ def emission_profiles(spark: SparkSession, data_dir: str, output_dir: str | None
     """Weekly distance and CO2 per participant from saved matched points, with reports and exports."""
     study, workspace = _open(spark, data_dir, output_dir)
     workspace.save("individuals_clean", study.cohort)
-    workspace.save("gps_with_trip", study.matched_points)
+    workspace.save_matched(study.matched_points)
     workspace.publish("Stage measure", stages.measure(workspace))
     return workspace.load(EXPORT)
 
@@ -85,7 +86,7 @@ def inspect_matched_points(spark: SparkSession, data_dir: str, output_dir: str |
     """Schema, size and null counts of ``gps_with_trip``, which is saved first if the folder lacks it."""
     study, workspace = _open(spark, data_dir, output_dir)
     if not workspace.is_complete("gps_with_trip"):
-        workspace.save("gps_with_trip", study.matched_points)
+        workspace.save_matched(study.matched_points)
     saved = workspace.load("gps_with_trip")
     workspace.publish("gps_with_trip", {"sample": preview(saved, 10)})
     return profile_table(saved)
@@ -98,13 +99,20 @@ def trip_facts(spark: SparkSession, data_dir: str, output_dir: str | None = None
     return workspace.load("trip_facts")
 
 
+def analyses_from_stages(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Five follow-up analyses from the saved stages of a weekly run, which is brought up to date first."""
+    _, workspace = _open(spark, data_dir, output_dir)
+    WeeklyRun(workspace).run()
+    return run_analyses(workspace)
+
+
 def person_daily_emissions(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, first: date = date.min, last: date = date.max
 ) -> DataFrame:
     """Distance and CO2 per person and day with a seven-day total; a rerun replaces only the given dates."""
     study, workspace = _open(spark, data_dir, output_dir)
     table = DailyTable(spark, f"{workspace.output_dir}/person_days")
-    table.rebuild(study.stretches, first, last)
+    table.rebuild(study, first, last)
     return table.read()
 
 

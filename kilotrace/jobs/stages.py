@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from kilotrace.assumptions import Assumptions
 from kilotrace.errors import InputError
 from kilotrace.functions.modes import LEG_CATEGORIES, MODE_COLUMNS
+from kilotrace.operators.crowds import draw_sample
 from kilotrace.plans import emissions, individuals, matching, points, trips
 from kilotrace.quality import funnels
 from kilotrace.reporting import Report, preview, publish_report
@@ -60,28 +61,57 @@ class Workspace:
             raise InputError(f"{path} is missing or half-written; run the stage that saves {dataset} first")
         return require_columns(read_stage(self.source.spark, path), required, path)
 
+    def save_matched(self, matched: DataFrame) -> int:
+        """Save ``gps_with_trip``, and beside it the small sample from which later jobs learn of crowded slices.
+
+        An earlier sample is emptied first, so that a stop never leaves it beside other points.
+        """
+        self.save("gps_sample", matched.sparkSession.createDataFrame([], matched.schema).limit(0))
+        rows = self.save("gps_with_trip", matched)
+        self.save("gps_sample", draw_sample(self.load("gps_with_trip")).hint("rebalance"))
+        return rows
+
+    def load_matched(self) -> tuple[DataFrame, DataFrame]:
+        return self.load("gps_with_trip", matching.MATCHED_COLUMNS), self.load("gps_sample")
+
     def publish(self, title: str, report: Report) -> None:
         publish_report(self.source.spark, self.output_dir, title, report)
 
 
 def clean_people(workspace: Workspace) -> Report:
     """The first half of stage one: save the typed forms of the GPS cohort."""
-    raw = workspace.source.read("individuals")
-    rows = workspace.save("individuals_clean", individuals.clean_individuals(raw))
-    return {"rows": {"individuals_clean": rows}, "people": funnels.cohort_retention(raw).first().asDict()}
+    tally = Observation()
+    raw = workspace.source.read("individuals").observe(tally, F.count("*").alias("rows"))
+    kept = workspace.save("individuals_clean", individuals.clean_individuals(raw))
+    original = tally.get["rows"]
+    retention = {
+        "original_rows": original,
+        "kept_rows": kept,
+        "cohort_ids": individuals.cohort_ids(workspace.load("individuals_clean")).count(),
+        "removed_rows": original - kept,
+        "removed_pct": _percent(original - kept, original),
+    }
+    return {"rows": {"individuals_clean": kept}, "people": retention}
+
+
+def _percent(part: int, whole: int) -> float | None:
+    return 100 * part / whole if whole else None
 
 
 def clean(workspace: Workspace) -> Report:
-    """Stage one: save the GPS cohort and its complete trips."""
-    raw_trips = workspace.source.read("trips")
+    """Stage one: save the GPS cohort and its complete trips. Each file is read once, and counted on the way."""
+    raw_trips, tally = workspace.source.read("trips"), Observation()
     report = clean_people(workspace)
     cohort = workspace.load("individuals_clean")
-    rows = workspace.save("trips_clean", trips.clean_trips(raw_trips, cohort))
+    counted = funnels.with_cohort_flag(raw_trips, cohort).observe(tally, funnels.funnel_counts())
+    complete = trips.drop_incomplete_trips(trips.drop_placeholder_trips(counted.where(funnels.IN_COHORT)))
+    rows = workspace.save("trips_clean", trips.normalize_trips(complete.drop(funnels.IN_COHORT)))
     saved = workspace.load("trips_clean")
+    counts = saved.sparkSession.range(1).select(F.lit(list(tally.get["counts"])).alias("counts"))
     return {
         **report,
         "rows": {**report["rows"], "trips_clean": rows},
-        "funnel": preview(funnels.trip_cleaning_funnel(raw_trips, cohort), len(funnels.FUNNEL_STEPS)),
+        "funnel": preview(funnels.funnel_steps(counts), len(funnels.FUNNEL_STEPS)),
         "sample_individuals": preview(cohort, 5),
         "sample_trips": preview(saved, 5),
         "top_modes": preview(modes.top_modes(saved), 10),
@@ -104,23 +134,29 @@ def classify(workspace: Workspace) -> Report:
 
 def match(workspace: Workspace) -> Report:
     """Stage four: validate the GPS rows and attach them to trips. The raw files are read only once."""
-    tally = Observation()
+    tally, assigned = Observation(), Observation()
     parsed = points.cast_gps(workspace.source.read("gps_points")).select("parsed", "valid")
     typed = parsed.observe(
         tally, F.count("*").alias("raw_points"), F.count_if(points.reject_reason().isNull()).alias("valid_points")
     )
     timed = trips.time_trips(workspace.load("trips_complexity", (*trips.TRIP, *trips.TRIP_LABELS)))
-    rows = workspace.save("gps_with_trip", matching.build_matched_points(points.filter_valid_gps(typed), timed))
-    coverage = funnels.match_coverage(workspace.load("gps_with_trip")).first().asDict()
-    return {"rows": {"gps_with_trip": rows}, **tally.get, **coverage}
+    matched = matching.build_matched_points(points.filter_valid_gps(typed), timed)
+    rows = workspace.save_matched(matched.observe(assigned, F.count("tripkey").alias("assigned_rows")))
+    return {
+        "rows": {"gps_with_trip": rows},
+        **tally.get,
+        **assigned.get,
+        "assigned_pct": _percent(assigned.get["assigned_rows"], rows),
+        "skipped_files": workspace.source.skipped_files(),
+    }
 
 
 def measure(workspace: Workspace) -> Report:
     """Stage five: measure distance and CO2, export the profiles and report on them."""
     assumptions = workspace.assumptions
     cohort = workspace.load("individuals_clean", ("id", "age", "sex", "nb_car"))
-    matched = workspace.load("gps_with_trip", matching.MATCHED_COLUMNS)
-    stretches = emissions.stretches_of_matched(matched, assumptions.emission_factors, workspace.pool_unmatched)
+    matched, sample = workspace.load_matched()
+    stretches = emissions.stretches_of_matched(matched, sample, assumptions.emission_factors, workspace.pool_unmatched)
     measured = checkpoint(emissions.summarize_trips(stretches, F.expr("sum(segment_count) AS segments")))
     metrics = emissions.person_metrics(measured, assumptions.diary_days)
 
@@ -135,12 +171,16 @@ def measure(workspace: Workspace) -> Report:
         "rows": {EXPORT: rows},
         **measured.selectExpr(*counts).first().asDict(),
         "overall": people.population_emissions(profiles).first().asDict(),
-        "by_car_ownership": _breakdown(workspace, "by_car_ownership", people.emissions_by_car_ownership(profiles)),
-        "by_sex": _breakdown(workspace, "by_sex", people.emissions_by_sex(profiles)),
+        **_breakdown(workspace, "by_car_ownership", people.emissions_by_car_ownership(profiles)),
+        **_breakdown(workspace, "by_sex", people.emissions_by_sex(profiles)),
         "top_emitters": preview(people.top_emitters(profiles), 10),
     }
 
 
-def _breakdown(workspace: Workspace, name: str, groups: DataFrame) -> list[dict]:
-    write_csv(groups, workspace.path(f"emissions_{name}", "csv"))
-    return preview(groups, _REPORTED_GROUPS)
+def _breakdown(workspace: Workspace, name: str, groups: DataFrame) -> Report:
+    path = workspace.path(f"emissions_{name}", "csv")
+    write_csv(groups, path)
+    shown = preview(groups, _REPORTED_GROUPS + 1)
+    if len(shown) <= _REPORTED_GROUPS:
+        return {name: shown}
+    return {name: shown[:-1], f"{name}_note": f"These are the first {_REPORTED_GROUPS} groups; all are in {path}"}

@@ -5,8 +5,9 @@ import logging
 import time
 import uuid
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, fields
 
+from kilotrace.assumptions import Assumptions
 from kilotrace.errors import InputError
 from kilotrace.jobs import stages
 from kilotrace.jobs.stages import EXPORT, Workspace
@@ -35,7 +36,9 @@ STAGES = {
     ),
     "standardize": Stage(stages.standardize, ["trips_std"], after=["clean"], settings=["mode_categories"]),
     "classify": Stage(stages.classify, ["trips_complexity"], after=["standardize"]),
-    "match": Stage(stages.match, ["gps_with_trip"], tables=["gps_points"], after=["classify"], settings=["source"]),
+    "match": Stage(
+        stages.match, ["gps_with_trip", "gps_sample"], tables=["gps_points"], after=["classify"], settings=["source"]
+    ),
     "measure": Stage(
         stages.measure,
         [EXPORT],
@@ -72,6 +75,22 @@ class WeeklyRun:
                 log.info("Stage %s is up to date", name)
         return {name: self._journal.latest[name]["report"] for name in names}
 
+    def finished(self) -> tuple[str, Assumptions]:
+        """What identifies the last complete run, and its assumptions. Reads no raw input.
+
+        Raises ``InputError`` if a stage is unfinished or half-written, or older than one that it builds on.
+        """
+        entries, settings = self._journal.latest, {}
+        for name, stage in STAGES.items():
+            if name not in entries or not all(map(self._workspace.is_complete, stage.datasets)):
+                raise InputError(f"The stage {name} is missing or half-written in {self._workspace.output_dir}")
+            inputs = json.loads(entries[name]["inputs"])
+            if any(entries[earlier]["run_id"] != run_id for earlier, run_id in inputs["stages"].items()):
+                raise InputError(f"The stage {name} is out of date in {self._workspace.output_dir}; finish the run")
+            settings |= inputs["settings"]
+        used = {field.name: settings[field.name] for field in fields(Assumptions)}
+        return entries["measure"]["run_id"], Assumptions(**used)
+
     def _check_input(self, table: str) -> str:
         """Fail before any work if a raw table or one of its columns is missing; else return its fingerprint."""
         source = self._workspace.source

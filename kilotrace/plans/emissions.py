@@ -96,14 +96,20 @@ def pooled_stretches(fixes: DataFrame, factors: Mapping[str, float] = EMISSION_F
     return with_segment_emissions(connect_slices(summaries, ["tripkey"]), factors)
 
 
+def fixes_of_matched(matched: DataFrame, sample: DataFrame) -> DataFrame:
+    """The fixes of every trip, from points that were matched and saved earlier and from their saved sample."""
+    fixes, drawn = (rows.where("tripkey IS NOT NULL").select(*TRIP, *TRIP_LABELS, *POINT) for rows in (matched, sample))
+    return with_slices(balance(fixes, drawn))
+
+
 def stretches_of_matched(
-    matched: DataFrame, factors: Mapping[str, float] = EMISSION_FACTORS, pool_unmatched: bool = False
+    matched: DataFrame, sample: DataFrame, factors: Mapping[str, float] = EMISSION_FACTORS, pool_unmatched: bool = False
 ) -> DataFrame:
-    """Stretches from points that were matched and saved earlier. Those outside trips are ignored unless pooled."""
-    fixes = matched.select(*TRIP, *TRIP_LABELS, *POINT)
+    """Stretches from saved points. Those outside trips are ignored unless pooled."""
     if pool_unmatched:
-        return pooled_stretches(with_slices(balance(fixes, keys=["tripkey"])), factors)
-    return trip_stretches(summarize_trip_slices(with_slices(balance(fixes.where("tripkey IS NOT NULL")))), factors)
+        fixes = balance(matched.select(*TRIP, *TRIP_LABELS, *POINT), sample, keys=["tripkey"])
+        return pooled_stretches(with_slices(fixes), factors)
+    return trip_stretches(summarize_trip_slices(fixes_of_matched(matched, sample)), factors)
 
 
 def summarize_trips(stretches: DataFrame, *extra: Column) -> DataFrame:

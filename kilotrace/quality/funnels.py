@@ -3,7 +3,7 @@
 from collections.abc import Mapping
 from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from kilotrace.functions.columns import percent
@@ -15,7 +15,8 @@ from kilotrace.plans.points import cast_gps, reject_reason
 from kilotrace.plans.study import Study
 from kilotrace.plans.trips import CLEANING_RULES, with_trip_interval
 
-FUNNEL_STEPS = {"raw": "true", **CLEANING_RULES, "cohort": "in_cohort"}
+IN_COHORT = "_in_cohort"
+FUNNEL_STEPS = {"raw": "true", **CLEANING_RULES, "cohort": IN_COHORT}
 
 
 def cohort_retention(individuals: DataFrame) -> DataFrame:
@@ -34,16 +35,28 @@ def cohort_retention(individuals: DataFrame) -> DataFrame:
 
 def trip_cleaning_funnel(trips: DataFrame, cohort: DataFrame) -> DataFrame:
     """The diary rows left and removed after each cumulative cleaning step, from one pass."""
-    flagged = lookup_join(trips, cohort_ids(cohort).withColumn("in_cohort", F.lit(True)), ["id"], "left")
+    return funnel_steps(with_cohort_flag(trips, cohort).select(funnel_counts()))
+
+
+def with_cohort_flag(trips: DataFrame, cohort: DataFrame) -> DataFrame:
+    return lookup_join(trips, cohort_ids(cohort).withColumn(IN_COHORT, F.lit(True)), ["id"], "left")
+
+
+def funnel_counts() -> Column:
+    """The aggregate ``counts``: how many rows of :func:`with_cohort_flag` are left after each step."""
     rules = list(FUNNEL_STEPS.values())
     left = [f"count_if({' AND '.join(rules[: step + 1])})" for step in range(len(rules))]
+    return F.expr(f"array({', '.join(left)}) AS counts")
+
+
+def funnel_steps(counts: DataFrame) -> DataFrame:
+    """One row per step, from the single row of :func:`funnel_counts`."""
     rows = ", ".join(
         f"{step}, '{name}', counts[{step}], counts[{max(step - 1, 0)}] - counts[{step}]"
         for step, name in enumerate(FUNNEL_STEPS)
     )
     return (
-        flagged.selectExpr(f"array({', '.join(left)}) AS counts")
-        .selectExpr(f"stack({len(rules)}, {rows}) AS (step_no, step_name, rows_left, rows_removed)", "counts")
+        counts.selectExpr(f"stack({len(FUNNEL_STEPS)}, {rows}) AS (step_no, step_name, rows_left, rows_removed)", "*")
         .withColumn("retained_pct", percent("rows_left", F.expr("counts[0]")))
         .drop("counts")
     )

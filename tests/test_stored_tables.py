@@ -17,7 +17,7 @@ from kilotrace.plans.uploads import rejected_uploads, uploaded_points
 from kilotrace.quality.queries import gps_reject_reasons
 from kilotrace.sources import stored_table
 from kilotrace.sources.files import Journal
-from kilotrace.sources.stored_table import Partitioning, StoredTable, by_hash
+from kilotrace.sources.stored_table import KeyedTable, Partitioning, StoredTable, by_hash
 from tests.awkward_study import DAY, awkward_tables
 from tests.support import assert_same_rows, at, fix, person, sql_rows, trip, write_tables
 
@@ -43,13 +43,34 @@ def test_changes_rewrite_only_their_partitions(spark, tmp_path, monkeypatch):
 
     assert sorted(table.read().collect()) == [(n,) for n in range(16)]
     assert len(table.read().inputFiles()) == 2
-    assert [folder.rsplit("/", 1)[1] for folder in table.unused_folders()] == ["part=1", "part=1"]
+    assert [folder.rsplit("/", 1)[1] for folder in table.unused_folders()] == ["part=1"] * 3
     with pytest.raises(FileExistsError):
         rival.commit(spark.range(1))
     with pytest.raises(InputError, match="partitioned by tens"):
         StoredTable(spark, str(tmp_path), "id bigint", by_hash(["id"]))
 
 
+def test_revisions_survive_compaction_and_replaced_files_go(spark, tmp_path, monkeypatch):
+    def rows(ids: range, value: int):
+        return spark.range(ids.start, ids.stop).withColumn("value", F.lit(value))
+
+    monkeypatch.setattr(stored_table, "_MAX_FOLDERS_PER_PARTITION", 2)
+    table = KeyedTable(spark, str(tmp_path), "id bigint, value int", ["id"], by_hash(["id"], 1))
+    table.upsert(rows(range(3000), 0))
+    (first_file,) = table.read().inputFiles()
+    for value in (1, 2, 3):
+        table.upsert(rows(range(value, 4), value), removing=rows(range(10 + value, 11 + value), 0))
+
+    assert first_file in table.read().inputFiles()
+    assert sorted(table.read().where("value > 0").collect()) == [(1, 1), (2, 2), (3, 3)]
+
+    table.upsert(rows(range(13, 9000), 4))
+
+    assert len(table.read().inputFiles()) == 1
+    assert sorted(table.read().groupBy("value").count().collect()) == [(0, 8), (1, 1), (2, 1), (3, 1), (4, 8987)]
+    assert len(table.unused_folders()) == 3
+
+
 def test_uploads_merge_in_any_order_and_survive_a_stop(spark, awkward_dir, tmp_path):
     study = Study.from_tables(spark, awkward_dir)
     uploaded = uploaded_points(study.table("gps_uploads"))
@@ -124,7 +145,7 @@ def test_rerunning_dates_replaces_them_and_keeps_the_others(spark, make_study, t
             individuals=[person("p")],
             trips=[trip("p", f"t{day}", day * DAY, day * DAY + 60, mode) for day in days],
             gps_points=[fix("p", day * DAY + 60 * step, 0.0, float(step)) for day in days for step in (0, 1)],
-        ).stretches
+        )
 
     table = DailyTable(spark, str(tmp_path))
     table.rebuild(travelling_on([0, 1, 2, 3], "TAXI"))

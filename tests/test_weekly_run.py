@@ -12,13 +12,15 @@ from py4j.protocol import Py4JJavaError
 from kilotrace import Assumptions
 from kilotrace.cli import main
 from kilotrace.errors import InputError
+from kilotrace.jobs import stages
+from kilotrace.jobs.follow_up import SavedStudy, run_analyses
 from kilotrace.jobs.stages import EXPORT, Workspace
 from kilotrace.jobs.weekly import STAGES, WeeklyRun
 from kilotrace.plans.points import valid_points
 from kilotrace.sources.csv_files import CsvFiles, read_survey_csv
 from kilotrace.sources.datasets import export_csv, write_stage
 from tests.awkward_study import TEXTS
-from tests.support import KM_PER_DEGREE, rows_of
+from tests.support import KM_PER_DEGREE, rows_moved, rows_of
 
 # All valid points lie on the equator, a whole number of hundredths of a degree apart.
 STEP_KM = KM_PER_DEGREE / 100
@@ -186,7 +188,7 @@ def test_a_gps_file_with_another_header_is_never_misread(workspace, tmp_path):
 
 
 def test_csv_export_keeps_any_text_and_its_order(spark, tmp_path):
-    rows = [(f"{number:02d}", text) for number, text in enumerate(TEXTS) if text != ""]
+    rows = [(f"{number:02d}", text) for number, text in enumerate(TEXTS)]
 
     export_csv(spark.createDataFrame(rows[::-1], "id string, remarks string"), str(tmp_path / "export"), files=3)
 
@@ -195,6 +197,64 @@ def test_csv_export_keeps_any_text_and_its_order(spark, tmp_path):
     assert [row for part in parts for row in read_survey_csv(spark, str(part)).collect()] == rows
 
 
+@pytest.mark.parametrize("line_ending", ["\n", "\r\n"])
+def test_empty_text_and_line_breaks_survive_the_command_line(workspace, line_ending):
+    header = FILES["individuals.csv"].splitlines()[0]
+    lines = [header, '1,True,,"",,,,,,"a\r\nb\nc\r"', "2,True,,,,,,,,plain", '3,True,,,,,,,,""', "4,True,,,,,,,,", ""]
+    Path(workspace.source.individuals).write_bytes(line_ending.join(lines).encode())
+    inputs = ["--individuals", workspace.source.individuals, "--trips", workspace.source.trips]
+
+    assert main(["weekly", *inputs, "--output", workspace.output_dir, "--stage", "clean"]) == 0
+
+    saved = workspace.load("individuals_clean").orderBy("id").select("sex", "`Q1.note`")
+    assert saved.collect() == [("", "a\r\nb\nc\r"), (None, "plain"), (None, ""), (None, None)]
+
+
+def test_a_large_diary_is_read_once_and_then_spread(spark, configure, workspace, tmp_path):
+    sizes = ("advisoryPartitionSizeInBytes", "coalescePartitions.minPartitionSize")
+    configure({f"spark.sql.adaptive.{name}": "1k" for name in sizes})
+    header, *lines = FILES["trips.csv"].splitlines()
+    (tmp_path / "trips.csv").write_text("\n".join([header, *lines * 1000]))
+
+    with rows_moved(spark, tmp_path / "log") as moved:
+        report = stages.clean(workspace)
+
+    assert report["funnel"][0]["rows_left"] == 11_000
+    # The saved half is read back twice, to verify it and to report its modes.
+    assert moved["read"] < 11_000 + 2 * 5000 + 1000
+    assert len(workspace.load("trips_clean").inputFiles()) >= 8
+
+
+def test_follow_up_analyses_need_no_raw_input_and_follow_the_latest_run(spark, workspace, tmp_path):
+    without_raw = replace(workspace, source=CsvFiles(spark))
+
+    def grams_by_mode() -> dict:
+        rows = run_analyses(without_raw, "emissions_by_mode").collect()
+        return {row.group_a: pytest.approx(1000 * row.co2_kg / STEP_KM) for row in rows}
+
+    with pytest.raises(InputError, match="stage clean is missing"):
+        grams_by_mode()
+    WeeklyRun(workspace).run()
+    assert grams_by_mode() == {"Car": 388, "Train": 183, "Coach": 508}
+    with rows_moved(spark, tmp_path / "log") as moved:
+        assert SavedStudy(without_raw).stretches.groupBy().sum("segment_count").first() == (4,)
+    assert moved["read"] == workspace.load("gps_with_trip").count()
+
+    WeeklyRun(replace(workspace, assumptions=Assumptions(emission_factors={"Car": 1}))).run()
+    assert grams_by_mode() == {"Car": 2, "Train": 0, "Coach": 0}
+
+    WeeklyRun(workspace).run("classify")
+    with pytest.raises(InputError, match="stage match is out of date"):
+        grams_by_mode()
+
+
+def test_gps_files_that_spark_hides_are_reported(workspace, tmp_path):
+    (tmp_path / "gps" / "late").mkdir()
+    for name in ("_7.csv", "late/.8.csv"):
+        (tmp_path / "gps" / name).write_text(FILES["gps/1_2.csv"])
+    assert workspace.source.skipped_files() == ["_7.csv", ".8.csv"]
+
+
 def test_only_earlier_output_is_overwritten(spark, tmp_path):
     (tmp_path / "notes.txt").write_text("keep me")
 
