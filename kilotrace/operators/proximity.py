@@ -30,19 +30,44 @@ def near_pairs(rows: DataFrame, reaches: Sequence[Reach], keys: Sequence[str] =
     every ordered pair, including a row with itself, is found exactly once. The caller applies its exact
     test. Adaptive execution splits a crowded cell.
     """
-    limits = {axis: reach.limit * _MARGIN for reach in reaches for axis in reach.axes}
+    limits = _limits(reaches)
+    homes = _in_cells(rows.selectExpr("struct(*) AS b", *keys, *limits), limits).drop(*limits)
+    probes = _in_touched_cells(rows.withColumn("a", F.struct("*")), limits)
+    within = " AND ".join(f"abs(a.{axis} - b.{axis}) <= {limit}D" for axis, limit in limits.items())
+    cells = [f"_cell_{axis}" for axis in limits]
+    return probes.join(homes.hint("merge"), [*cells, *keys]).where(within).select("a", "b")
 
-    def cell(axis: str, shift: float = 0.0) -> str:
-        return f"floor(({axis} + {shift}D) / {limits[axis] * _CELL_REACHES}D)"
 
-    cells = [f"_cell_{axis}" for axis in limits]
-    homes = rows.selectExpr("struct(*) AS b", *keys, *(f"{cell(axis)} AS _cell_{axis}" for axis in limits))
-    probes = rows.withColumn("a", F.struct("*"))
+def drop_near(
+    rows: DataFrame, others: DataFrame, reaches: Sequence[Reach], is_near: Column, keys: Sequence[str] = ()
+) -> DataFrame:
+    """The rows for which none of the ``others`` with equal ``keys`` and within reach passes the test ``is_near``.
+
+    The test sees the row's columns and the struct ``other``. A row's search stops at the first that passes.
+    """
+    limits = _limits(reaches)
+    probes = _in_touched_cells(others, limits).select(F.struct("*").alias("other"))
+    same = " AND ".join(f"{name} = other.{name}" for name in (*keys, *(f"_cell_{axis}" for axis in limits)))
+    return _in_cells(rows, limits).join(probes.hint("merge"), F.expr(same) & is_near, "left_anti").select(*rows.columns)
+
+
+def _limits(reaches: Sequence[Reach]) -> dict[str, float]:
+    return {axis: reach.limit * _MARGIN for reach in reaches for axis in reach.axes}
+
+
+def _cell(axis: str, limit: float, shift: float = 0.0) -> str:
+    return f"floor(({axis} + {shift}D) / {limit * _CELL_REACHES}D)"
+
+
+def _in_cells(rows: DataFrame, limits: Mapping[str, float]) -> DataFrame:
+    return rows.withColumns({f"_cell_{axis}": F.expr(_cell(axis, limit)) for axis, limit in limits.items()})
+
+
+def _in_touched_cells(rows: DataFrame, limits: Mapping[str, float]) -> DataFrame:
     for axis, limit in limits.items():
-        touched = F.expr(f"explode(sequence({cell(axis, -limit)}, {cell(axis, limit)}))")
-        probes = probes.withColumn(f"_cell_{axis}", touched)
-    within = " AND ".join(f"abs(a.{axis} - b.{axis}) <= {limit}D" for axis, limit in limits.items())
-    return probes.join(homes.hint("merge"), [*cells, *keys]).where(within).select("a", "b")
+        touched = F.expr(f"explode(sequence({_cell(axis, limit, -limit)}, {_cell(axis, limit, limit)}))")
+        rows = rows.withColumn(f"_cell_{axis}", touched)
+    return rows
 
 
 def tight_cell(reaches: Sequence[Reach]) -> Column:

@@ -1,9 +1,14 @@
 """The track analyses, run on the raw tables in ``data_dir``."""
 
+import os
+import secrets
+
 from pyspark.sql import DataFrame, SparkSession
 
 from kilotrace.plans.study import Study
-from kilotrace.trajectories import legs, shapes, speeds, stays, unmatched
+from kilotrace.sources.datasets import read_stage, write_stage
+from kilotrace.sources.scratch import output_folder
+from kilotrace.trajectories import legs, shapes, sharing, speeds, stays, unmatched
 
 
 def resampled_tracks(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -22,6 +27,22 @@ def simplified_tracks(spark: SparkSession, data_dir: str) -> DataFrame:
     return shapes.simplify_tracks(Study.from_tables(spark, data_dir).track_points)
 
 
+def shareable_tracks(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, secret: str | None = None
+) -> DataFrame:
+    """Tracks for other researchers, saved without ids, exact times or the surroundings of anyone's trip ends.
+
+    For track codes that stay the same between releases, pass a ``secret`` or set ``KILOTRACE_RELEASE_SECRET``.
+    Otherwise a random one is used and discarded.
+    """
+    study, path = Study.from_tables(spark, data_dir), f"{output_folder(spark, output_dir)}/shareable_tracks.parquet"
+    secret = secret or os.environ.get("KILOTRACE_RELEASE_SECRET") or secrets.token_hex(32)
+    tracks = sharing.shareable_tracks(study.track_points, study.diary, secret)
+    # Sorted by code, the order of rows and files cannot tell which tracks belong to one person.
+    write_stage(tracks.orderBy("track_code", "point_no"), path)
+    return read_stage(spark, path)
+
+
 def stay_points(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where people stayed for twenty minutes or more, from GPS alone."""
     return stays.stay_points(Study.from_tables(spark, data_dir).fixes)

@@ -2,13 +2,14 @@ import math
 import random
 from bisect import bisect_left, bisect_right
 from collections import defaultdict
+from hashlib import sha256
 from itertools import pairwise
 from statistics import fmean
 
 import pytest
 
 from kilotrace import Study
-from kilotrace.trajectories import legs, shapes, speeds, stays
+from kilotrace.trajectories import legs, shapes, sharing, speeds, stays
 from tests.support import (
     KM_PER_DEGREE,
     assert_same_rows,
@@ -62,6 +63,32 @@ def test_stays_that_span_blocks_or_never_fall_into_step(make_study):
     assert_same_rows(stays.stay_points(fixes, block_fixes=10), sequential_stays(rows_of(fixes)))
 
 
+def test_fast_travel_never_reaches_the_sequential_scan(make_study):
+    fixes = make_study(gps_points=moving("p", (60, 100), (0, 30), (60, 100))).fixes
+
+    scanned = stays._lasting_stretches(stays._cut_into_blocks(fixes, stays.BLOCK_FIXES), 0.2, 6 * 3600, 1200)
+
+    assert scanned.count() == 31 + 2
+
+
+def test_shared_tracks_avoid_all_of_their_persons_trip_ends(spark, awkward_dir):
+    tracks, places, expected = defaultdict(list), defaultdict(list), []
+    for row in sorted(sql_rows("track_points", awkward_dir), key=lambda row: row["point_no"]):
+        tracks[row["id"], row["tripkey"]].append((row["local_ts"], row["lat"], row["lon"]))
+    for (id, _), track in tracks.items():
+        places[id] += [track[0][1:], track[-1][1:]]
+    modes = {(row["id"], row["tripkey"]): row["main_mode_std"] for row in sql_rows("trip_facts", awkward_dir)}
+    for (id, tripkey), track in tracks.items():
+        public = [point for point in track if all(haversine(*point[1:], *place) > 0.2 for place in places[id])]
+        code = sha256(b"made up" + sha256(f"made up{len(id)}:{id}{tripkey}".encode()).hexdigest().encode()).hexdigest()
+        for number, (time, lat, lon) in enumerate(public, start=1):
+            hour, elapsed_s = public[0][0].replace(minute=0, second=0), (time - public[0][0]).total_seconds()
+            expected.append((code, number, hour, elapsed_s, lat, lon, modes[id, tripkey]))
+    study = Study.from_tables(spark, awkward_dir)
+
+    assert sorted(sharing.shareable_tracks(study.track_points, study.diary, "made up").collect()) == sorted(expected)
+
+
 @pytest.mark.parametrize("block_points", [1, 7])
 def test_smoothing_does_not_depend_on_where_tracks_are_cut(spark, awkward_dir, block_points):
     smoothed = shapes.smooth_tracks(Study.from_tables(spark, awkward_dir).track_points, block_points)
@@ -102,15 +129,38 @@ def test_simplified_tracks_keep_their_shape_with_few_points(spark, request, data
     assert sum(map(len, kept.values())) <= 1.01 * plain_size
 
 
+def moving(id: str, *stages: tuple[float, int]) -> list[dict]:
+    """A fix every minute, through stages that each have a speed and a number of minutes."""
+    rng, km, points = random.Random(1), 0.0, [fix(id, 0, 0.0, 0.0)]
+    for speed_kmh in (speed for speed, minutes in stages for _ in range(minutes)):
+        km += speed_kmh / 60 * rng.uniform(0.9, 1.1)
+        points.append(fix(id, 60 * len(points), 0.0, km / KM_PER_DEGREE))
+    return points
+
+
+def test_legs_depend_neither_on_the_declared_end_nor_on_blocks(make_study):
+    ends = {"right": 1800, "a day late": 1800 + 86400, "a year late": 1800 + 365 * 86400}
+    study = make_study(
+        individuals=[person(id) for id in ("walker", "rider", *ends)],
+        trips=[
+            trip("walker", "t", 0, 1800, "WALKING"),
+            trip("rider", "t", 0, 1800, "TRAIN"),
+            *(trip(id, "t", 0, end_s, "TRAIN", "WALKING", "TRAIN", "WALKING") for id, end_s in ends.items()),
+        ],
+        gps_points=[
+            *moving("walker", (5, 30)),
+            *moving("rider", (80, 30)),
+            *(point for id in ends for point in moving(id, (5, 12), (80, 5), (5, 13))),
+        ],
+    )
+
+    found = legs.trip_leg_emissions(study.segments, study.timed_trips, block_steps=7)
+
+    expected = [(id, leg_no, at(60 * minute)) for id in ends for leg_no, minute in [(1, 12), (2, 17), (3, 30)]]
+    assert sorted(found.select("id", "leg_no", "end_ts").collect()) == sorted(expected)
+
+
 def test_legs_change_where_the_speed_does(make_study):
-    def moving(id, *stages):
-        km, points = 0.0, [fix(id, 0, 0.0, 0.0)]
-        for speed_kmh in (speed for speed, minutes in stages for _ in range(minutes)):
-            km += speed_kmh / 60 * rng.uniform(0.9, 1.1)
-            points.append(fix(id, 60 * len(points), 0.0, km / KM_PER_DEGREE))
-        return points
-
-    rng = random.Random(1)
     walk, bus, train, waiting = 5, 20, 80, 0.5
     study = make_study(
         individuals=[person(id) for id in "abcmn"],
