@@ -21,7 +21,7 @@ from kilotrace.llm.documents import materialize, measured
 from kilotrace.operators.ranking import first_rows
 
 _NO_CUTOFF = -(1 << 62)
-_EXACT_IN_DOUBLES = 1 << 53
+_EXACT_IN_DOUBLES = 1 << 52
 _QUERIES_AT_ONCE = 256
 _PAIRS_AT_ONCE = 4096
 
@@ -49,11 +49,11 @@ def exact_top_k(
     vectors, queries = (rows.groupBy("vec_id").agg(F.min("vector").alias("vector")) for rows in (vectors, queries))
     # Of equal vectors only the first k can win, and one more if the query is among them.
     vectors, queries = materialize(first_rows(vectors, ["vector"], ["vec_id"], k + 1)), materialize(queries)
-    (n_vectors, width, largest), (n_queries, query_width, largest_query) = _extent(vectors), _extent(queries)
-    width = max(width, query_width, 1)
-    if width * largest * largest_query >= -_NO_CUTOFF // (2 * slices):
+    (n_vectors, width, norm), (n_queries, query_width, query_norm) = _extent(vectors), _extent(queries)
+    width, score_bound = max(width, query_width, 1), norm * query_norm
+    if score_bound >= -_NO_CUTOFF / 2:
         raise ValueError("Vector components are too large for 64-bit scores; quantize with a smaller scale")
-    number_type = np.float64 if width * largest * largest_query < _EXACT_IN_DOUBLES else np.int64
+    number_type = np.float64 if score_bound < _EXACT_IN_DOUBLES else np.int64
     blocks, query_blocks = n_vectors // block_rows + 1, n_queries // block_rows + 1
 
     def best_of(asking: DataFrame, choose: Callable) -> DataFrame:
@@ -74,11 +74,10 @@ def exact_top_k(
     return best_of(informed, _above_threshold)
 
 
-def _extent(rows: DataFrame) -> tuple[int, int, int]:
-    """The number of rows, the most components, and the largest magnitude of any."""
-    found = rows.selectExpr("count(*)", "max(size(vector))", "min(array_min(vector))", "max(array_max(vector))").first()
-    count, width, low, high = (value or 0 for value in found)
-    return count, width, max(-low, high)
+def _extent(rows: DataFrame) -> list:
+    """The number of rows, the most components, and the greatest Euclidean norm."""
+    norm = "sqrt(aggregate(vector, 0D, (total, x) -> total + double(x) * x))"
+    return [value or 0 for value in rows.selectExpr("count(*)", "max(size(vector))", f"max({norm})").first()]
 
 
 def _block(blocks: int) -> Column:
