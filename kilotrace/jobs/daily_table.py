@@ -8,8 +8,9 @@ from kilotrace.operators.crowds import balance
 from kilotrace.operators.intervals import join_intervals
 from kilotrace.operators.joins import narrow_to
 from kilotrace.plans import emissions, matching, points
+from kilotrace.plans.individuals import select_gps_cohort
 from kilotrace.plans.study import Study
-from kilotrace.plans.trips import TRIP
+from kilotrace.plans.trips import TRIP, build_timed_trips, normalize_trips, time_trips
 from kilotrace.reports.periods import person_daily_emissions
 from kilotrace.sources.scratch import scratch_table
 from kilotrace.sources.stored_table import StoredTable, by_date
@@ -35,9 +36,11 @@ class DailyTable:
 
 def _stretches_around(study: Study, first: date, last: date) -> DataFrame:
     """Measure only the trips that touch the dates, or the six days before them that feed the trailing total."""
-    intervals = matching.trip_intervals(study.timed_trips)
-    touching = intervals.where(f"date(start_ts) <= DATE '{last}' AND date(end_ts) >= DATE '{first}' - 6")
-    trips = scratch_table(narrow_to(intervals, touching, TRIP))
+    timed = time_trips(normalize_trips(study.table("trips")))
+    touching = timed.where(f"date(start_ts) <= DATE '{last}' AND date(end_ts) >= DATE '{first}' - 6")
+    diary = scratch_table(narrow_to(study.table("trips"), touching, TRIP))
+    cohort = narrow_to(select_gps_cohort(study.table("individuals")), diary, ["id"])
+    trips = scratch_table(matching.trip_intervals(build_timed_trips(diary, cohort, study.assumptions.mode_categories)))
     theirs = points.valid_points(points.rows_of_people(study.table("gps_points"), trips))
     fixes = scratch_table(join_intervals(theirs, trips, "left_semi", may_broadcast=True).select(*points.FIX))
     summaries = emissions.summarize_trip_slices(matching.fixes_in_trips(balance(fixes), trips))
