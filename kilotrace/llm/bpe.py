@@ -87,17 +87,18 @@ def decode(encoded: DataFrame, ranks_path: str) -> DataFrame:
     return lists.mapInArrow(decode_batches, "doc_id long, ids array<int>, decoded binary")
 
 
-def round_trip(documents: DataFrame, ranks_path: str, pattern: str = SPLIT_PATTERN) -> DataFrame:
-    """:func:`encode` and :func:`decode` in one pass: ``doc_id``, the ``ids`` packed as 32-bit integers, ``decoded``."""
+def round_trip(documents: DataFrame, ranks_path: str, pattern: str = SPLIT_PATTERN, packed: bool = False) -> DataFrame:
+    """:func:`encode` and :func:`decode` in one pass. With ``packed``, ``ids`` are bytes: 32 bits for each."""
     codec = per_worker(documents.sparkSession, Codec, read_ranks(ranks_path), pattern)
 
     def both_ways(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in portions(batches, _PORTION_BYTES):
             ids = codec().encode(batch["text"])
-            yield pa.record_batch({"doc_id": batch["doc_id"], "ids": pack_ids(ids), "decoded": codec().decode(ids)})
+            columns = [batch["doc_id"], pack_ids(ids) if packed else ids, codec().decode(ids)]
+            yield pa.record_batch(columns, ["doc_id", "ids", "decoded"])
 
     texts = spread(identified(documents).drop("text_hash"))
-    return texts.mapInArrow(both_ways, "doc_id long, ids binary, decoded binary")
+    return texts.mapInArrow(both_ways, f"doc_id long, ids {'binary' if packed else 'array<int>'}, decoded binary")
 
 
 def read_ranks(path: str) -> dict[bytes, int]:

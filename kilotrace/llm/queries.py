@@ -63,7 +63,7 @@ def text_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 def bpe_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Digests of each document's token ids and of the bytes that they decode to."""
     ranks = tokenizer_file(RANKS_FILE, tokenizer_dir)
-    return bpe.round_trip(read_table(spark, data_dir, "documents"), ranks).selectExpr(
+    return bpe.round_trip(read_table(spark, data_dir, "documents"), ranks, packed=True).selectExpr(
         "doc_id",
         "length(ids) div 4 AS n_tokens",
         "sha2(ids, 256) AS ids_sha256",
