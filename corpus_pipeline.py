@@ -47,8 +47,9 @@ def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Each document's ``doc_id``, token ``ids`` and ``n_tokens``."""
-    return bpe.encode(docs, tokenizer_file(RANKS_FILE)).withColumn("n_tokens", F.size("ids").cast("long"))
+    """Each document's token ``ids``, and a digest of what they decode to, by which they can be audited."""
+    encoded = bpe.round_trip(docs, tokenizer_file(RANKS_FILE))
+    return encoded.selectExpr("doc_id", "ids", "bigint(size(ids)) AS n_tokens", "sha2(decoded, 256) AS decoded_sha256")
 
 
 STAGES = [
