@@ -1,4 +1,5 @@
 import random
+from hashlib import sha256
 
 import corpus_pipeline
 from kilotrace.llm.documents import read_table
@@ -30,6 +31,7 @@ def test_every_stage_takes_effect_and_clean_documents_pass(spark, tmp_path):
 
     decoded = [(row.doc_id, tiktoken_encoding().decode(row.ids)) for row in encoded]
     assert in_order(decoded) == in_order([*clean, (105, leaking.replace("password=notarealone", "[REDACTED]"))])
+    assert [row.decoded_sha256 for row in encoded] == [sha256(text.encode()).hexdigest() for _, text in decoded]
     saved = [read_table(spark, output, name) for name, _ in corpus_pipeline.STAGES[:-1]]
     assert [stage.count() for stage in saved] == [65, 63, 62, 62]
     assert all(stage.dtypes == read_table(spark, data_dir, "documents").dtypes for stage in saved)
