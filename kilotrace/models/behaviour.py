@@ -1,5 +1,6 @@
 """Explaining emissions and mode choice, and sorting people into types of traveller."""
 
+import logging
 from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -16,6 +17,8 @@ SHARES = (*SHARE_CATEGORIES, "other_share")
 _ACCESS_TERMS = {"licence": "driving_licence <=> 'Yes'", "transit_pass": "navigo_sub <=> 'Yes'"}
 _PERSON_TERMS = {**{name: name for name in ("age", "nb_car", "nbpers_house")}, "male": "sex <=> 'M'", **_ACCESS_TERMS}
 
+log = logging.getLogger(__name__)
+
 
 def emission_drivers(profiles: DataFrame) -> DataFrame:
     """A ridge regression of ln(1 + weekly kg) on the answers of people with a plausible age and a household size."""
@@ -66,12 +69,14 @@ def traveller_segments(trip_emissions: DataFrame, settled_share: float = 0.002,
     people = checkpoint(mode_shares(trip_emissions))
     segment = F.array_position(F.array(*SHARES), F.greatest(*SHARES)).cast("int")
     means = _segment_means(people, segment, segment)
-    for _ in range(max_iterations if means else 0):
+    for done in range(1, max_iterations + 1) if means else ():
         nearest = _nearest_segment(means)
         means = _segment_means(people, nearest, segment)
         if sum(row["moved"] for row in means) <= settled_share * sum(row["people"] for row in means):
             break
         segment = nearest
+        if done == max_iterations:
+            log.warning("The traveller segments had not settled after %d iterations", done)
     return people.withColumn("segment", segment)
 
 

@@ -7,13 +7,16 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from kilotrace.functions.columns import percent
+from kilotrace.operators.crowds import balance
 from kilotrace.operators.intervals import join_intervals
 from kilotrace.operators.joins import lookup_join
-from kilotrace.plans.emissions import summarize_trips
+from kilotrace.plans.emissions import summarize_trip_slices, summarize_trips, trip_stretches
 from kilotrace.plans.individuals import cohort_ids, in_gps_cohort
-from kilotrace.plans.points import cast_gps, reject_reason
+from kilotrace.plans.matching import fixes_in_trips
+from kilotrace.plans.points import FIX, cast_gps, reject_reason
 from kilotrace.plans.study import Study
 from kilotrace.plans.trips import CLEANING_RULES, with_trip_interval
+from kilotrace.sources.scratch import scratch_table
 
 IN_COHORT = "_in_cohort"
 FUNNEL_STEPS = {"raw": "true", **CLEANING_RULES, "cohort": IN_COHORT}
@@ -81,8 +84,9 @@ def count_matches(points: DataFrame, timed_trips: DataFrame) -> DataFrame:
 
 
 def stage_row_counts(study: Study) -> DataFrame:
-    """The number of rows at every stage. Stages that can share a pass over their input do."""
-    rows = "count(*)"
+    """The number of rows at every stage. The GPS rows are parsed once, and stages that can share a pass do."""
+    rows, fixes = "count(*)", scratch_table(study.points.select(*FIX))
+    summaries = summarize_trip_slices(fixes_in_trips(balance(fixes), study.timed_trips))
     counts = [
         _counts(study.table("individuals"), {"individuals": rows}),
         _counts(study.table("trips"), {"trips": rows}),
@@ -95,10 +99,10 @@ def stage_row_counts(study: Study) -> DataFrame:
                 "timed_trips": "count(start_ts, end_ts)",
             },
         ),
-        _counts(study.points, {"valid_points": rows}),
-        _counts(count_matches(study.points, study.timed_trips), {"matched_points": "sum(matched_rows)"}),
+        _counts(fixes, {"valid_points": rows}),
+        _counts(count_matches(fixes, study.timed_trips), {"matched_points": "sum(matched_rows)"}),
         _counts(
-            summarize_trips(study.stretches, F.expr("sum(segment_count) AS segments")),
+            summarize_trips(trip_stretches(summaries), F.expr("sum(segment_count) AS segments")),
             {"trip_segments": "sum(segments)", "trip_emissions": rows},
         ),
     ]
