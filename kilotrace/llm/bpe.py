@@ -2,6 +2,7 @@
 
 import base64
 from collections.abc import Iterator
+from itertools import islice, pairwise
 from pathlib import Path
 
 import duckdb
@@ -54,7 +55,7 @@ GROUP BY run
 _PORTION_BYTES = 2 * 1024**2
 _MERGE_ROWS = 256 * 1024
 _DECODE_ROWS = 256 * 1024
-_WINDOW_BYTES = 512
+_WINDOW_BYTES = 128
 
 
 def encode(documents: DataFrame, ranks_path: str, pattern: str = SPLIT_PATTERN) -> DataFrame:
@@ -170,8 +171,7 @@ class Codec:
         encoded = [to_lists(self._ids[found[known]], np.arange(len(known) + 1))]
         for _, ids, offsets in self._merge(words.take(short)):
             encoded.append(to_lists(ids, offsets))
-        long_words = words.take(long).to_pylist()
-        encoded.append(pa.array([self._merge_by_windows(word) for word in long_words], pa.list_(pa.int32())))
+        encoded.append(pa.array(self._merge_by_windows(words.take(long).to_pylist()), pa.list_(pa.int32())))
         return pa.concat_arrays(encoded).take(np.argsort(np.concatenate([known, short, long])))
 
     def _merge(self, words: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
@@ -184,26 +184,33 @@ class Codec:
             starts = tokens["start"].to_numpy()
             yield starts - offsets[owners[starts]], tokens["id"].to_numpy(), np.searchsorted(starts, offsets)
 
-    def _merge_by_windows(self, word: bytes, width: int = _WINDOW_BYTES) -> list[int]:
-        """Encode a very long word, which would take a step per byte, as overlapping windows side by side.
+    def _merge_by_windows(self, words: list[bytes], width: int = _WINDOW_BYTES) -> list[list[int]]:
+        """Encode very long words, which would take a step per byte, as overlapping windows side by side.
 
-        A token sequence is the encoding of its bytes exactly if each neighbouring pair is. So two windows
-        can be spliced at any token that both have at the same place. If they have none, they are widened.
+        Words whose windows cannot be spliced are tried again with wider ones.
         """
-        origins = range(0, max(len(word) - width // 2, 1), width // 2)
-        merged = self._merge(pa.array([word[origin : origin + width] for origin in origins]))
-        windows = (
-            zip(starts[first:last].tolist(), ids[first:last].tolist())
-            for starts, ids, offsets in merged
-            for first, last in zip(offsets, offsets[1:])
-        )
-        tokens: dict[int, int] = {}
-        for origin, window in zip(origins, windows):
-            placed = [(origin + start, token) for start, token in window]
-            shared = next((start for start, token in placed if tokens.get(start) == token), None) if origin else 0
-            if shared is None:
-                return self._merge_by_windows(word, 2 * width)
-            while tokens and next(reversed(tokens)) >= shared:
-                tokens.popitem()
-            tokens.update(pair for pair in placed if pair[0] >= shared)
-        return list(tokens.values())
+        if not words:
+            return []
+        origins = [range(0, max(len(word) - width // 2, 1), width // 2) for word in words]
+        texts = pa.array([word[origin : origin + width] for word, own in zip(words, origins) for origin in own])
+        windows = ((starts[a:b], ids[a:b]) for starts, ids, offsets in self._merge(texts) for a, b in pairwise(offsets))
+        spliced = [_splice(own, list(islice(windows, len(own)))) for own in origins]
+        retried = iter(self._merge_by_windows([word for word, ids in zip(words, spliced) if ids is None], 2 * width))
+        return [ids or next(retried) for ids in spliced]
+
+
+def _splice(origins: range, windows: list[tuple[np.ndarray, np.ndarray]]) -> list[int] | None:
+    """Join the starts and ids of overlapping windows at tokens that neighbours have in common, if they all have one.
+
+    The result is exact, since a token sequence is the encoding of its bytes exactly if each adjacent pair is.
+    """
+    tokens: dict[int, int] = {}
+    for origin, (starts, ids) in zip(origins, windows):
+        placed = list(zip((origin + starts).tolist(), ids.tolist()))
+        shared = next((start for start, token in placed if tokens.get(start) == token), None) if origin else 0
+        if shared is None:
+            return None
+        while tokens and next(reversed(tokens)) >= shared:
+            tokens.popitem()
+        tokens.update(pair for pair in placed if pair[0] >= shared)
+    return list(tokens.values())

@@ -27,7 +27,8 @@ def test_any_mix_of_characters_encodes_as_tiktoken_does(codec, texts):
 
 
 def test_very_long_words_are_spliced_exactly(codec):
-    texts = [" " + "a" * 5001, prose(random.Random(1), 400).replace(" ", ""), "x " + "=" * 1200]
+    texts = [" " + "a" * 5001, prose(random.Random(1), 400).replace(" ", ""), "x " + "=" * 400, "漢字かな" * 200]
+    texts += [" " * 3000 + "\n" * 3001, "".join(random.Random(2).choices("0123456789", k=3000))]
     assert codec.encode(pa.array(texts)).to_pylist() == [tiktoken_encoding().encode_ordinary(text) for text in texts]
 
 

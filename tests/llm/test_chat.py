@@ -65,7 +65,8 @@ def test_any_text_reads_back_unchanged_from_a_conversation_that_spans_tasks(spar
 
 
 def test_nulls_ties_and_repeated_rows(spark):
-    rows = [(None, None, "user", "z"), (None, 1, "a\nb", None), (None, 1, None, "y"), *[(None, 0, "assistant", "x")] * 2]
+    rows = [(None, None, "user", "z"), (None, 1, "a\nb", None), (None, 1, None, "y")]
+    rows += [(None, 0, "assistant", "x")] * 2
 
     (found,) = digest_conversations(format_conversations(table(spark, rows, SCHEMA))).collect()
 

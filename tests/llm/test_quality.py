@@ -71,7 +71,7 @@ def test_each_language_has_its_own_threshold(spark):
     varied = prose(rng, 300, syllables=styles["varied"])
     others = [(200, varied, "varied"), (200, varied, "varied"), (None, varied, None), (201, "ba 17.3", "plain")]
     # Deliberately corrupted text, made up for the test.
-    bad = [(202, varied, "plain"), (200, varied.replace(" ", "### "), "varied"), (203, None, "plain"), (204, "", "none")]
+    bad = [(202, varied, "plain"), (200, varied.replace(" ", "### "), "varied"), (203, None, "plain"), (204, "", "xx")]
     rows = [(doc_id, *pair) for doc_id, pair in enumerate(good)] + others
     documents = table(spark, rows + bad, SCHEMA)
 
