@@ -10,7 +10,7 @@ from kilotrace.functions.columns import sums
 from kilotrace.functions.geo import EARTH_RADIUS_KM, haversine_km
 from kilotrace.operators.joins import broadcast_if_small, drop_listed, keep_listed, lookup_join
 from kilotrace.operators.kernels import anchored_runs
-from kilotrace.operators.slices import SLICE_ORDER, lagged, with_slices
+from kilotrace.operators.slices import SLICE_ORDER, with_slices
 from kilotrace.sources.scratch import checkpoint, scratch_table
 
 BLOCK_FIXES = 250_000
@@ -88,16 +88,19 @@ def _cut_into_blocks(fixes: DataFrame, block_fixes: int) -> DataFrame:
 def _lasting_stretches(rows: DataFrame, radius_km: float, max_gap_s: int, min_stay_s: int) -> DataFrame:
     """The fixes that have to be scanned, numbered by ``stretch``.
 
-    A long silence, or a step of more than twice the radius, begins a run wherever the anchor lies. A stretch
-    between two such cuts that is shorter than a stay can hold none, and never leaves the JVM.
+    Some fixes begin a run wherever the anchor lies: those after a long silence, and those that are beyond the
+    radius of the fix before and beyond twice the radius of it or its predecessor. A stretch between two such
+    cuts that is shorter than a stay can hold none, and never leaves the JVM.
     """
     in_order, whole_stretch = Window.partitionBy(*_BLOCK).orderBy(*_ORDER), Window.partitionBy(*_BLOCK, "stretch")
-    is_far = haversine_km("prev_lat", "prev_lon", "lat", "lon") > 2.0001 * radius_km
+    earlier = {f"{axis}_{back}": F.lag(axis, back).over(in_order) for axis in ("lat", "lon") for back in (1, 2)}
+    one_back, two_back = (haversine_km(f"lat_{back}", f"lon_{back}", "lat", "lon") / radius_km for back in (1, 2))
+    is_far = (one_back > 1.0001) & (F.greatest(one_back, two_back) > 2.0001)
     cuts = F.count_if(is_far | F.expr(f"last_s - prev_s > {max_gap_s}")).over(in_order)
     at_an_end = F.col("prev_s").isNull() | F.lead("last_s").over(in_order).isNull()
     duration_s = F.max("last_s").over(whole_stretch) - F.min("last_s").over(whole_stretch)
     return (
-        rows.withColumns(lagged({"prev_s": "last_s", "prev_lat": "lat", "prev_lon": "lon"}, in_order))
+        rows.withColumns({"prev_s": F.lag("last_s").over(in_order), **earlier})
         .withColumns({"stretch": cuts, "at_an_end": at_an_end})
         .withColumn("matters", F.max("at_an_end").over(whole_stretch) | (duration_s >= min_stay_s))
         .where("matters")
