@@ -4,6 +4,7 @@ import json
 import math
 from collections import Counter
 from collections.abc import Iterable, Iterator, Sequence
+from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
 from datetime import datetime, timedelta
 from pathlib import Path
@@ -97,6 +98,13 @@ def haversine(lat1: float, lon1: float, lat2: float, lon2: float) -> float:
     return 2 * 6371 * math.asin(min(1.0, math.sqrt(square)))
 
 
+def run_all(spark: SparkSession, data_dir: str, names: Iterable[str]) -> dict[str, Future]:
+    """The result of each query as an Arrow table. Tiny jobs leave cores idle, so several run at once."""
+    queries = catalog.queries()
+    with ThreadPoolExecutor(4) as pool:
+        return {name: pool.submit(lambda query: query(spark, data_dir).toArrow(), queries[name]) for name in names}
+
+
 def sql_result(name: str, data_dir: str) -> pa.Table:
     """What a query's equivalent SQL returns in DuckDB."""
     with duckdb.connect(config={"threads": 2}) as connection:

@@ -10,8 +10,7 @@ from datetime import date
 import pytest
 
 from tests.awkward_study import DAY
-from tests.support import KM_PER_DEGREE, assert_same_rows, at, fix, person, trip, write_tables
-from tests.test_queries import run_all
+from tests.support import KM_PER_DEGREE, assert_same_rows, at, fix, person, run_all, trip, write_tables
 
 KM = KM_PER_DEGREE / 100
 EIGHT = 8 * 3600

@@ -1,11 +1,9 @@
 """Every named query against its equivalent SQL, on awkward and on empty tables."""
 
-from concurrent.futures import Future, ThreadPoolExecutor
-
 import pytest
 
 from kilotrace import catalog
-from tests.support import assert_same_rows, crowded_everywhere, sql_result
+from tests.support import assert_same_rows, crowded_everywhere, run_all, sql_result
 
 QUERIES = catalog.queries()
 # Reports that describe their input, and so have rows even if it has none.
@@ -34,12 +32,6 @@ SLICED = [
 ]
 
 
-def run_all(spark, data_dir: str, names) -> dict[str, Future]:
-    """The result of each query as an Arrow table. Tiny jobs leave cores idle, so several run at once."""
-    with ThreadPoolExecutor(4) as pool:
-        return {name: pool.submit(lambda query: query(spark, data_dir).toArrow(), QUERIES[name]) for name in names}
-
-
 def assert_equals_sql(result, name: str, data_dir: str) -> None:
     expected = sql_result(name, data_dir)
     assert result.column_names == expected.column_names
