@@ -1,15 +1,9 @@
 """The operators applied to the whole tables of a data folder, with compact results that are easy to compare."""
 
-import hashlib
-import zlib
-from collections.abc import Callable
-
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kilotrace.llm import bpe
-from kilotrace.llm.arrays import from_lists
 from kilotrace.llm.chat import digest_conversations, format_conversations
 from kilotrace.llm.decontamination import find_contamination
 from kilotrace.llm.documents import read_table
@@ -100,12 +94,8 @@ def token_files(
     path = f"{output_folder(spark, output_dir)}/tokens"
     documents = read_table(spark, data_dir, "documents")
     write_token_files(documents, path, tokenizer_file(TOKENIZER_FILE, tokenizer_dir), END_OF_DOCUMENT)
-    return read_token_files(spark, path).select(
-        "doc_id",
-        "start",
-        F.size("ids").cast("long").alias("n_tokens"),
-        _digest_of_ids(zlib.crc32, "long").alias("ids_crc32"),
-    )
+    stored = read_token_files(spark, path, packed=True)
+    return stored.selectExpr("doc_id", "start", "length(ids) div 4 AS n_tokens", "crc32(ids) AS ids_crc32")
 
 
 def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -124,13 +114,3 @@ def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sha2(listed(of_kinds(*PLAIN_KINDS)), 256).alias("base_sha256"),
         listed(F.col("spans")).alias("spans"),
     )
-
-
-def _digest_of_ids(digest: Callable, result_type: str) -> Column:
-    """A digest of the column ``ids``, as little-endian unsigned 32-bit integers."""
-
-    def digest_batch(lists: pa.Array) -> pa.Array:
-        ids, offsets = from_lists(lists)
-        return pa.array([digest(ids[start:stop].astype("<u4")) for start, stop in zip(offsets, offsets[1:])])
-
-    return F.arrow_udf(digest_batch, result_type)("ids")

@@ -17,6 +17,7 @@ import os
 import struct
 import zlib
 from collections.abc import Iterable, Iterator
+from functools import partial
 from itertools import batched
 from pathlib import Path
 
@@ -28,7 +29,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from kilotrace.llm.arrays import from_lists, offsets_of, portions, to_lists
+from kilotrace.llm.arrays import from_lists, offsets_of, pack_ids, portions, to_lists
 from kilotrace.llm.documents import identified, measured, per_worker
 from kilotrace.llm.pretokens import StretchEncoder
 from kilotrace.llm.range_coder import compress, decompress
@@ -66,24 +67,27 @@ def write_token_files(
     ordered.mapInArrow(to_blocks, _BLOCKS).write.options(**_CONTAINER).parquet(path)
 
 
-def read_token_files(spark: SparkSession, path: str) -> DataFrame:
+def read_token_files(spark: SparkSession, path: str, packed: bool = False) -> DataFrame:
     """Each written document's ``doc_id``, ``ids`` and ``start``, the number of ids of all documents before it.
 
-    Blocks are decoded independently, and a damaged one fails the job.
+    Blocks are decoded independently, and a damaged one fails the job. With ``packed``, ``ids`` are bytes: 32
+    bits for each.
     """
     blocks = spark.read.schema(_BLOCKS).parquet(path)
     earlier_files = Window.orderBy("shard").rowsBetween(Window.unboundedPreceding, -1)
     shards = blocks.groupBy("shard").agg(F.sum("n_tokens").alias("n_tokens"))
     bases = shards.select("shard", F.coalesce(F.sum("n_tokens").over(earlier_files), F.lit(0)).alias("base"))
     placed = blocks.join(measured(bases), "shard").selectExpr("base + offset AS start", "frame")
-    return placed.mapInArrow(_from_blocks, "doc_id long, ids array<int>, start long")
+    schema = f"doc_id long, ids {'binary' if packed else 'array<int>'}, start long"
+    return placed.mapInArrow(partial(_from_blocks, packed=packed), schema)
 
 
-def _from_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _from_blocks(batches: Iterator[pa.RecordBatch], packed: bool) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for start, frame in zip(batch["start"], batch["frame"]):
-            block = unpack_frame(frame.as_py())
-            yield block.append_column("start", pa.array(start.as_py() + from_lists(block["ids"])[1][:-1]))
+            doc_ids, ids = unpack_frame(frame.as_py()).columns
+            starts = start.as_py() + from_lists(ids)[1][:-1]
+            yield pa.record_batch({"doc_id": doc_ids, "ids": pack_ids(ids) if packed else ids, "start": starts})
 
 
 class _DocumentEncoder:
