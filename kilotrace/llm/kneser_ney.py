@@ -94,7 +94,7 @@ def _discounts(counts: DataFrame, order: int) -> list[list[float]]:
 def perplexities(texts: DataFrame, model: KneserNey, block_bytes: int = _BLOCK_BYTES) -> DataFrame:
     """Replace the column ``text``, which must not be null, by its ``n_bytes`` and its ``perplexity`` per byte.
 
-    Empty text has a null perplexity. Neither the model nor the texts are moved: texts are saved in
+    Empty text has a null perplexity. No task holds the model and no text is shuffled: texts are saved in
     bucketed blocks, each block asks for its distinct n-grams, and only the answers are sent to it.
     """
     order, others = model.order, texts.drop("text").schema

@@ -53,7 +53,8 @@ def table(spark: SparkSession, rows: Iterable[tuple], schema: str = "doc_id long
     """The rows, with further columns whose names an operator must not confuse with its own."""
     fields = to_arrow_schema(StructType.fromDDL(schema))
     local = pa.Table.from_pylist([dict(zip(fields.names, row)) for row in rows], fields)
-    return spark.createDataFrame(local).coalesce(3).withColumns(dict.fromkeys(CLASHING, F.lit("other")))
+    others = {name: F.lit("other") for name in CLASHING if name not in fields.names}
+    return spark.createDataFrame(local).coalesce(3).withColumns(others)
 
 
 def in_order(rows: Iterable[tuple]) -> list[tuple]:
