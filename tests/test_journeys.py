@@ -38,7 +38,7 @@ def test_no_published_row_has_fewer_than_three_people(spark, areas, travellers,
 
 def test_only_plausible_and_shared_alternatives_are_recommended(spark, areas):
     rows = [
-        *(fact("driver", route) for route in ("AB", "AC", "BC")),
+        *(fact("motorist", route) for route in ("AB", "AC", "BC")),
         *(fact(id, "AB", "WALKING", minutes=10) for id in "pqr"),
         *(fact(id, "AC", "BIKE") for id in "ppp"),
         *(fact(id, "BC", "TRAIN", minutes) for id, minutes in zip("pqr", (40, 45, 900))),
