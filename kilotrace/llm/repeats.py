@@ -28,7 +28,7 @@ from kilotrace.llm.arrays import (
     to_lists,
     true_runs,
 )
-from kilotrace.llm.documents import IDENTITY, identified, materialize, measured, spread
+from kilotrace.llm.documents import IDENTITY, identified, materialize, spread
 from kilotrace.llm.suffix_array import permuted_lcp, suffix_array
 from kilotrace.operators.joins import lookup_join
 
@@ -59,17 +59,16 @@ def remove_repeated_passages(documents: DataFrame, min_bytes: int = 100, shard_b
     anchor_lengths = sorted({max(_WORD, min_bytes * percent // 100) for percent in (32, 64, 88, 100)})
 
     suspects = materialize(_suspect_ranges(texts, min_bytes, anchor_lengths[0]))
-    texts = lookup_join(texts, measured(suspects), IDENTITY, "left")
-    passages = texts.where("suspect IS NOT NULL").mapInArrow(
-        partial(_extract, min_bytes=min_bytes), f"{_PLACE}, text binary"
-    )
+    suspect_texts = lookup_join(texts, suspects.hint("shuffle_hash"), IDENTITY)
+    passages = materialize(suspect_texts.mapInArrow(partial(_extract, min_bytes=min_bytes), f"{_PLACE}, text binary"))
     shards = _shard(passages, min_bytes, anchor_lengths, shard_bytes)
 
     def first_occurrences(shard: pa.Table) -> pa.Table:
         return _first_occurrences(shard, min_bytes)
 
     firsts = shards.groupBy("shard").applyInArrow(first_occurrences, f"{_PLACE}, stop int")
-    texts = lookup_join(texts, measured(materialize(_gather_ranges(firsts, "first"))), IDENTITY, "left")
+    findings = materialize(lookup_join(suspects, _gather_ranges(firsts, "first"), IDENTITY, "left"))
+    texts = lookup_join(texts, findings.hint("shuffle_hash"), IDENTITY, "left")
     schema = "doc_id long, n_bytes long, spans array<struct<start: long, stop: long>>, kept binary"
     return texts.mapInArrow(partial(_cut_out, min_bytes=min_bytes), schema)
 
