@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from kilotrace.llm.documents import materialize
+from kilotrace.llm.documents import materialize, measured
 from kilotrace.operators.joins import lookup_join
+from kilotrace.sources.scratch import bucketed_table, prompt_shuffle_cleanup
 
 _DIGESTS = (
     "conv_id long, n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string, "
@@ -116,33 +117,37 @@ def format_conversations(conversations: DataFrame, template: ChatTemplate = DEFA
 def _with_states(conversations: DataFrame) -> DataFrame:
     """Each turn with its ``position``, the ``state`` in which it finds the machine, and whether it ``is_last``.
 
-    The sorted rows are cut into pages, so a huge conversation spreads over many tasks. Only each page's
-    size and final state are passed along the conversation.
+    One sort cuts the rows into pages, so a huge conversation spreads over many tasks. Where it crosses from
+    one page to the next, only the number of turns so far and the state are handed over.
     """
     turns = conversations.selectExpr(
         "bigint(conv_id) AS conv_id", "turn", "coalesce(string(role), '') AS role", "coalesce(string(text), '') AS text"
     )
     ordered = turns.orderBy("conv_id", F.asc_nulls_last("turn"), "role", "text")
-    paged = materialize(ordered.withColumns({"page": F.spark_partition_id(), "row": F.monotonically_increasing_id()}))
+    numbered = ordered.withColumns({"page": F.spark_partition_id(), "row": F.monotonically_increasing_id()})
+    with prompt_shuffle_cleanup(turns.sparkSession):
+        paged = bucketed_table(numbered, "page")
 
     along = Window.partitionBy("conv_id").orderBy("page")
     pages = paged.groupBy("conv_id", "page").agg(F.count("*").alias("size"), F.max_by("role", "row").alias("exit"))
-    pages = pages.select(
-        "conv_id",
-        "page",
-        F.lag("exit").over(along).alias("entry"),
-        (F.sum("size").over(along) - F.col("size")).alias("before"),
-        F.sum("size").over(Window.partitionBy("conv_id")).alias("n_turns"),
+    pages = pages.withColumns(
+        {
+            "entry": F.lag("exit").over(along),
+            "before": F.sum("size").over(along) - F.col("size"),
+            "continues": F.lead("page").over(along).isNotNull(),
+        }
     )
+    handovers = measured(materialize(pages.where("before > 0 OR continues")))
     within = Window.partitionBy("conv_id", "page").orderBy("row")
-    stepped = paged.withColumns({"previous": F.lag("role").over(within), "step": F.row_number().over(within)})
-    return lookup_join(stepped, pages, ["conv_id", "page"]).selectExpr(
+    steps = {"previous": F.lag("role"), "next": F.lead("role"), "step": F.row_number()}
+    stepped = paged.withColumns({name: step.over(within) for name, step in steps.items()})
+    return lookup_join(stepped, handovers, ["conv_id", "page"], "left").selectExpr(
         "conv_id",
         "role",
         "text",
-        "before + step - 1 AS position",
+        "coalesce(before, 0) + step - 1 AS position",
         "coalesce(previous, entry) AS state",
-        "before + step = n_turns AS is_last",
+        "next IS NULL AND continues IS NOT TRUE AS is_last",
     )
 
 
