@@ -48,35 +48,47 @@ def find_secrets(documents: DataFrame) -> DataFrame:
 
 def redact_secrets(documents: DataFrame, mask: str = "[REDACTED]") -> DataFrame:
     """All rows and columns, with each run of overlapping spans in ``text`` replaced by ``mask``. Null stays null."""
-    text = F.col("text").cast("string")
-
-    def cover(done: Column, span: Column) -> Column:
-        between = F.substring(text, done["end"] + 1, span["start"] - done["end"])
-        parts = F.when(span["start"] < done["end"], done["parts"]).otherwise(F.array_append(done["parts"], between))
-        return F.struct(parts.alias("parts"), F.greatest(done["end"], span["end"]).alias("end"))
 
-    def finish(done: Column) -> Column:
-        return F.array_join(F.array_append(done["parts"], F.substr(text, done["end"] + 1)), mask)
+    def mask_batch(texts: pa.Array) -> pa.Array:
+        # Only the texts that change travel back from Python.
+        masked = [None] * len(texts)
+        for row, content, spans in _scan(texts):
+            masked[row] = mask.join(_outside(content, spans))
+        return pa.array(masked, pa.string())
 
-    nothing = F.struct(F.array().cast("array<string>").alias("parts"), F.lit(0).alias("end"))
-    masked = F.aggregate(secret_spans(text), nothing, cover, finish)
-    return documents.withColumn("text", F.when(text.isNotNull(), masked))
+    text = F.col("text").cast("string")
+    return documents.withColumn("text", F.coalesce(F.arrow_udf(mask_batch, "string")(text), text))
 
 
 def secret_spans(text: Column) -> Column:
     """The spans of :func:`find_secrets` for any column of text."""
 
     def scan_batch(texts: pa.Array) -> pa.Array:
-        spans = [[] for _ in range(len(texts))]
-        suspect = pc.match_substring_regex(texts, _WORTH_SCANNING).fill_null(False)
-        for row in np.flatnonzero(suspect.to_numpy(zero_copy_only=False)):
-            content = texts[row].as_py()
-            spans[row] = sorted([*_plain(content), *_confirmed(content, _WRAPPINGS)], key=lambda span: span[1])
-        return pa.array(spans, pa.list_(_SPAN))
+        found = {row: spans for row, _, spans in _scan(texts)}
+        return pa.array([found.get(row, []) for row in range(len(texts))], pa.list_(_SPAN))
 
     return F.arrow_udf(scan_batch, "array<struct<kind: string, start: int, end: int>>")(text)
 
 
+def _scan(texts: pa.Array) -> Iterator[tuple[int, str, list[tuple[str, int, int]]]]:
+    """The row, text and ordered spans of each text that has any."""
+    suspect = pc.match_substring_regex(texts, _WORTH_SCANNING).fill_null(False)
+    for row in np.flatnonzero(suspect.to_numpy(zero_copy_only=False)).tolist():
+        content = texts[row].as_py()
+        if spans := sorted([*_plain(content), *_confirmed(content, _WRAPPINGS)], key=lambda span: span[1]):
+            yield row, content, spans
+
+
+def _outside(text: str, spans: list[tuple[str, int, int]]) -> Iterator[str]:
+    """The parts of a text before, between and after its runs of overlapping spans."""
+    covered = 0
+    for _, start, end in spans:
+        if start >= covered:
+            yield text[covered:start]
+        covered = max(covered, end)
+    yield text[covered:]
+
+
 def _plain(text: str) -> Iterator[tuple[str, int, int]]:
     for kind, pattern in zip(PLAIN_KINDS, (_ASSIGNMENT, _ACCESS_KEY, _HEX)):
         for match in pattern.finditer(text):

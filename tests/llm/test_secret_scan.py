@@ -107,3 +107,13 @@ def test_query_on_the_sample(spark, sample_dir):
         counts = [sum(span[0] == kind for span in spans) for kind in PLAIN_KINDS]
         expected.append((row["doc_id"], *counts, sha256(listed.encode()).hexdigest(), listed))
     assert sorted(queries.secret_findings(spark, sample_dir).collect()) == sorted(expected)
+
+
+def test_a_long_list_of_secrets_is_masked_in_one_pass(spark):
+    # The digests are made up for the test.
+    lines = 100_000
+    listing = "".join(f"{n:032x} été.txt\n" for n in range(lines))
+
+    (masked,) = redact_secrets(table(spark, [(1, listing)]), mask="*").select("text").first()
+
+    assert masked == "* été.txt\n" * lines
