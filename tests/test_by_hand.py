@@ -3,12 +3,15 @@
 Everyone moves along the equator in steps of a hundredth of a degree. Ann and Bob take the same taxi for two
 steps at eight on Monday. Ann goes on by train, three steps, from the very second at which the taxi arrives.
 Bob's bus, four steps, crosses midnight, and on Wednesday he travels without declaring it. Cy never moves.
+The taxi stops on the border between the areas X and Y, and the train ends beyond both.
 """
 
 from datetime import date
 
 import pytest
 
+from kilotrace.quality.queries import implausible_mode_trips
+from kilotrace.spatial.queries import destination_hotspots
 from tests.awkward_study import DAY
 from tests.support import KM_PER_DEGREE, assert_same_rows, at, fix, person, run_all, trip, write_tables
 
@@ -28,10 +31,17 @@ def at_home(id: str, day: int) -> dict:
     return {"id": id, "id_trip_days": "NoTrip", "date_o": str(at(day * DAY).date())}
 
 
+def area(code: str, district: str, west: float, east: float) -> dict:
+    corners = [(-1.0, west), (-1.0, east), (1.0, east), (1.0, west)]
+    return {"area_code": code, "district": district, "boundary": [{"lat": lat, "lon": lon} for lat, lon in corners]}
+
+
+BORDER = 2 / 100 + 0.0025
 TABLES = {
+    "areas": [area("X", "West", 0.0, BORDER), area("Y", "East", BORDER, 0.045)],
     "individuals": [
-        person("ann"),
-        person("bob", sex="f", nb_car=None, gps_record="TRUE"),
+        person("ann", home_area="X"),
+        person("bob", sex="f", nb_car=None, gps_record="TRUE", home_area="X", weight_indiv="300"),
         *[person("cy", sex=None)] * 2,
         person("dee", gps_record=" True"),
     ],
@@ -123,6 +133,100 @@ EXPECTED = {
     "occupancy_adjusted_emissions": ("tripkey occupants", [("a1", 2), ("b1", 2)]),
     "nearest_trip_for_unmatched": ("tripkey offset_s", [("a1", -300)] + [(None, None)] * 7),
     "undeclared_trips": ("id start_ts point_count distance_km", [("bob", at(2 * DAY), 5, 4 * KM)]),
+    "weekly_emissions": (
+        "id total_trips_week co2_kg_per_day",
+        [("ann", 2, ANN_KG / 7), ("bob", 2, BOB_KG / 7), ("cy", 0, 0.0), ("cy", 0, 0.0)],
+    ),
+    "emission_profiles_pooled": (
+        "id total_trips_week total_distance_km_week avg_trip_distance_km",
+        [("ann", 2, 5 * KM, 5 * KM / 2), ("bob", 2, 10 * KM, 10 * KM / 3), *[("cy", 0, 0.0, 0.0)] * 2],
+    ),
+    "clean_trips": ("tripkey duration", [(key, 0) for key in ("a1", "a2", "b1", "b2", "c1")]),
+    "standardized_trips": (
+        "mode_1_std mode_2_std mode_3_std",
+        [*[("Car", None, None)] * 2, ("Zero emission", None, "Train"), ("Coach", "Coach", None), (None, None, None)],
+    ),
+    "trip_segments": (
+        "tripkey distance_km",
+        [*[("a1", KM)] * 2, *[("a2", KM)] * 3, ("b1", 2 * KM), ("b2", KM), ("b2", 3 * KM)],
+    ),
+    "stream_trip_matching": ("tripkey", [("a1",)] * 3 + [("a2",)] * 4 + [("b1",)] * 2 + [("b2",)] * 3 + [(None,)] * 9),
+    "stage_row_counts": (
+        "stage row_count",
+        [
+            *{"individuals": 5, "clean_individuals": 4, "emission_profiles": 4, "trips": 11}.items(),
+            *((f"{state}_trips", 5) for state in ("clean", "standardized", "classified", "timed")),
+            *{"gps_points": 20, "valid_points": 20, "matched_points": 21}.items(),
+            *{"trip_segments": 8, "trip_emissions": 4}.items(),
+        ],
+    ),
+    "source_reconciliation": (
+        "id person_rows trip_rows point_rows timed_trip_rows assigned_rows status",
+        [
+            ("ann", 1, 2, 8, 2, 7, "ok"),
+            ("bob", 1, 3, 10, 2, 5, "ok"),
+            ("cy", 2, 5, 2, 1, 0, "no_match"),
+            ("dee", 1, 1, 0, 0, 0, "not_in_cohort"),
+        ],
+    ),
+    "mode_distribution": (
+        "mode_column raw_mode category trip_count",
+        [
+            *((column, "TAXI", "Car", 2) for column in ("main_mode", "mode_1")),
+            *((column, "BUS", "Coach", 1) for column in ("main_mode", "mode_1")),
+            *((column, "bus", None, 1) for column in ("main_mode", "mode_1")),
+            *((column, "TRAIN", "Train", 1) for column in ("main_mode", "mode_3")),
+            ("mode_1", "WALKING", "Zero emission", 1),
+            ("mode_2", "TRAMWAY", "Coach", 1),
+        ],
+    ),
+    "demographic_emissions_cube": (
+        "rolled_up person_count",
+        [
+            *((by_sex, people) for by_sex in range(8) for people in (1, 1, 2)),
+            *((by_cars, people) for by_cars in (8, 9, 12, 13) for people in (1, 3)),
+            *((by_neither, 4) for by_neither in (10, 11, 14, 15)),
+        ],
+    ),
+    "weighted_emissions_by_district": (
+        "district person_count population avg_co2_kg_week effective_sample",
+        [("West", 2, 400.0, (ANN_KG + 3 * BOB_KG) / 4, 1.6), (None, 2, 200.0, 0.0, 2.0)],
+    ),
+    "calendar_week_emissions": (
+        "week_start people person_days co2_kg_per_person_week previous_week_ratio",
+        [(date(2025, 3, 24), 3, 5, 7 * ALL_KG / 5, None)],
+    ),
+    "area_emissions": (
+        "area_code main_mode_std segment_count people co2_g",
+        [
+            ("X", "Car", 3, 2, 2 * TAXI_G),
+            ("X", "Coach", 1, 1, BUS_G / 4),
+            ("Y", "Coach", 1, 1, 3 * BUS_G / 4),
+            ("Y", "Train", 2, 1, 2 * TRAIN_G / 3),
+            (None, "Train", 1, 1, TRAIN_G / 3),
+        ],
+    ),
+    "declared_area_check": (
+        "tripkey gps_area_o gps_area_d origin_agrees destination_agrees",
+        [
+            *((key, "X", "X", True, False) for key in ("a1", "b1")),
+            ("a2", "X", None, None, None),
+            ("b2", "X", "Y", None, None),
+        ],
+    ),
+    "home_cells": ("id cell_x nights point_count observed_nights", [("bob", 1, 2, 2, 2), ("cy", 1, 1, 1, 1)]),
+    "approx_busy_links": (
+        "from_x to_x passages total_passages",
+        [(0, 1, 2, 8), *((*link, 1, 8) for link in [(1, 2), (2, 3), (3, 4), (4, 5), (0, 2), (1, 4)])],
+    ),
+    "approx_cell_visitors": (
+        "period cell_x point_count people",
+        [
+            (period, *cell)
+            for period in ("2025-03", "all")
+            for cell in [(0, 8, 3), (1, 3, 2), (2, 3, 2), (3, 2, 2), (4, 3, 2), (5, 1, 1)]
+        ],
+    ),
     "stay_at_home_check": (
         "id diary_date fix_count verdict",
         [
@@ -143,3 +247,32 @@ def results(spark, tmp_path_factory):
 def test_query_returns_what_was_worked_out(results, name):
     columns, rows = EXPECTED[name][0].split(), EXPECTED[name][1]
     assert_same_rows(results[name].result().select(columns).to_pylist(), [dict(zip(columns, row)) for row in rows])
+
+
+def test_speeds_beyond_the_fences_of_their_mode_are_flagged(spark, tmp_path):
+    # The quartiles are 10 and 12 steps an hour, which puts the fences at 2.5 and 18.
+    lengths = dict(zip("abcdefgh", (2, 10, 10, 10, 12, 12, 17, 19)))
+    data_dir = write_tables(
+        tmp_path,
+        individuals=[person(id) for id in lengths],
+        trips=[trip(id, id, 0, 3600) for id in lengths],
+        gps_points=[point for id, length in lengths.items() for point in steps(id, (0, 0), (3600, length))],
+    )
+
+    flagged = implausible_mode_trips(spark, data_dir).select("id", "verdict")
+
+    assert sorted(flagged.collect()) == [("a", "too_slow"), ("h", "too_fast")]
+
+
+def test_hotspots_join_at_corners_but_not_across_a_cell_of_two_people(spark, tmp_path):
+    arrivals = [(id, cell) for cell, ids in enumerate(["abc", "abca", "aba", "abc"]) for id in ids]
+    data_dir = write_tables(
+        tmp_path,
+        individuals=[person(id) for id in "abc"],
+        trips=[trip(id, str(n), 100 * n, 100 * n + 10) for n, (id, _) in enumerate(arrivals)],
+        gps_points=[fix(id, 100 * n, *[(cell + 0.5) / 200] * 2) for n, (id, cell) in enumerate(arrivals)],
+    )
+
+    cells = destination_hotspots(spark, data_dir).select("cell_x", "hotspot_x", "hotspot_cells", "hotspot_arrivals")
+
+    assert sorted(cells.collect()) == [(0, 0, 2, 7), (1, 0, 2, 7), (3, 3, 1, 3)]
