@@ -45,15 +45,24 @@ _STRETCHES_PER_CALL = 256
 
 
 def write_token_files(
-    documents: DataFrame, path: str, tokenizer_path: str, end_id: int, block_tokens: int = 1 << 21
+    documents: DataFrame,
+    path: str,
+    tokenizer_path: str,
+    end_id: int,
+    block_tokens: int = 1 << 21,
+    special_as_text: bool = False,
 ) -> None:
     """Encode every text, append ``end_id``, and write the ids to a new folder in ascending ``doc_id`` order.
 
     ``tokenizer_path`` is a JSON file of the tokenizers library. No special tokens are added. A block holds
     whole documents and closes once it has ``block_tokens`` ids. Null text is empty, null ids come first,
     rows that share an id are ordered by a hash of their text, and repeated rows are all written.
+
+    The string of a special token inside a text gets that token's id. With ``special_as_text`` it is encoded
+    like any other text, so that no document can imitate a boundary.
     """
-    encoder = per_worker(documents.sparkSession, _DocumentEncoder, Path(tokenizer_path).read_text("utf-8"), end_id)
+    definition = Path(tokenizer_path).read_text("utf-8")
+    encoder = per_worker(documents.sparkSession, _DocumentEncoder, definition, end_id, special_as_text)
 
     def to_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shard, offset = pa.array([TaskContext.get().partitionId()], pa.int32()), 0
@@ -93,12 +102,13 @@ def _from_blocks(batches: Iterator[pa.RecordBatch], packed: bool) -> Iterator[pa
 class _DocumentEncoder:
     """Turns a batch of texts into their ``doc_id`` and ``ids``, each closed by the end id."""
 
-    def __init__(self, definition: str, end_id: int):
+    def __init__(self, definition: str, end_id: int, special_as_text: bool):
         # Spark already runs a task on every core.
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._tokenizer, self._end_id = Tokenizer.from_str(definition), end_id
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
+        self._tokenizer.encode_special_tokens = special_as_text
         self._by_stretches = StretchEncoder(self._encode)
         self.vocabulary = max(self._tokenizer.get_vocab_size(), end_id + 1)
 

@@ -85,3 +85,14 @@ def test_query_on_the_sample(spark, sample_dir):
         (doc_id, start, len(ids), zlib.crc32(np.array(ids, "<u4")))
         for doc_id, ids, start in library_ids(sorted(zip(*rows.values())), queries.TOKENIZER_FILE)
     ]
+
+
+@pytest.mark.parametrize(("special_as_text", "boundaries"), [(False, 2), (True, 1)])
+def test_a_text_can_be_kept_from_imitating_a_boundary(spark, tmp_path, special_as_text, boundaries):
+    path, vocabulary, text = str(tmp_path / "tokens"), tokenizer_file(queries.TOKENIZER_FILE), "ka<|endoftext|> lo"
+    write_token_files(table(spark, [(1, text)]), path, vocabulary, 50256, special_as_text=special_as_text)
+
+    ids = read_token_files(spark, path).first().ids
+
+    assert ids.count(50256) == boundaries
+    assert Tokenizer.from_file(vocabulary).decode(ids[:-1], skip_special_tokens=False) == text
