@@ -6,6 +6,7 @@ import json
 import logging
 import sys
 from collections.abc import Sequence
+from datetime import datetime
 from pathlib import Path
 
 from pyspark.sql import DataFrame
@@ -14,6 +15,7 @@ from kilotrace import catalog
 from kilotrace.assumptions import Assumptions
 from kilotrace.errors import InputError, VerificationError
 from kilotrace.jobs.follow_up import ANALYSES, run_analyses
+from kilotrace.jobs.retention import RetainedPoints
 from kilotrace.jobs.stages import EXPORT, Workspace
 from kilotrace.jobs.weekly import STAGES, WeeklyRun
 from kilotrace.plans.study import Study
@@ -75,6 +77,10 @@ def _parser() -> argparse.ArgumentParser:
     analyse.add_argument("--tables", required=True, help="a folder with the table areas")
     analyse.add_argument("--only", choices=list(ANALYSES), help="make just this analysis")
 
+    expire = add_command("expire", _expire)
+    expire.add_argument("store", help="the folder retained_points that the query expire_gps_points has saved")
+    expire.add_argument("--cutoff", required=True, type=datetime.fromisoformat, help="the first local time to keep")
+
     load = add_command("load", _load)
     _add_csv_options(load)
     load.add_argument("--tables", required=True, help="the folder in which to save the raw tables")
@@ -146,6 +152,16 @@ def _analyse(options: argparse.Namespace) -> None:
     _show(overview.groupBy("analysis").agg({"*": "count", "co2_kg": "sum"}))
 
 
+def _expire(options: argparse.Namespace) -> None:
+    """Expire a store's points before a cutoff. Lists the old folders that are yet to be removed, and fails if any."""
+    store = RetainedPoints(build_session(), options.store)
+    if not store.exists:
+        raise InputError(f"There is no store of points at {options.store}")
+    if left_over := store.expire(options.cutoff):
+        print("\n".join(left_over))
+        raise VerificationError("The listed folders are no longer used, but hold positions until you remove them")
+
+
 def _load(options: argparse.Namespace) -> None:
     """Save CSV inputs, unchanged, as the raw Parquet tables that the queries read."""
     files = _csv_files(options)

@@ -4,7 +4,7 @@ Output goes to ``output_dir``, by default a new folder in the cluster's working
 folder again to restart or update a job.
 """
 
-from datetime import date
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -14,6 +14,7 @@ from kilotrace.jobs.diary_store import DiaryStore
 from kilotrace.jobs.follow_up import run_analyses
 from kilotrace.jobs.point_store import PointStore, ingest_uploads
 from kilotrace.jobs.profile_store import ProfileStore
+from kilotrace.jobs.retention import RetainedPoints
 from kilotrace.jobs.stages import EXPORT, Workspace
 from kilotrace.jobs.weekly import WeeklyRun
 from kilotrace.plans import uploads
@@ -147,3 +148,14 @@ def refresh_emission_profiles(spark: SparkSession, data_dir: str, output_dir: st
     store.initialize(study)
     store.refresh(study)
     return store.read()
+
+
+def expire_gps_points(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, cutoff: datetime = datetime(2025, 1, 1)
+) -> DataFrame:
+    """Each person's rows and CO2 after the saved points before a cutoff have given way to their trips' totals."""
+    study, workspace = _open(spark, data_dir, output_dir)
+    store = RetainedPoints(spark, f"{workspace.output_dir}/retained_points")
+    store.initialize(study.matched_points)
+    workspace.publish("Retention", {"cutoff": str(cutoff), "folders_left_to_remove": store.expire(cutoff)})
+    return store.balance_sheet()

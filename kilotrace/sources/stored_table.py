@@ -125,7 +125,7 @@ class StoredTable:
         """What has to be kept of the newest folders of some partitions, or of all folders of whole ones."""
         return stored
 
-    def _publish(self, rows: DataFrame, outdated: Sequence[str] = (), **progress: int) -> None:
+    def _publish(self, rows: DataFrame, outdated: Sequence[str] = (), **progress: int | list[str]) -> None:
         write = uuid.uuid4().hex
         parted = rows.select(*self._schema.names, self._partition.alias("part"))
         # Rebalancing gathers a small partition into one file and spreads a large one over many tasks.
