@@ -3,11 +3,12 @@
 A *window* is a string of ``min_bytes`` bytes. Its *anchor* is the least hash among its shorter substrings of
 a fixed length, so equal windows have equal anchors. A *piece* is a run of consecutive windows with one
 anchor. Pieces are sharded by anchor, which brings all occurrences of a window into one suffix array.
-Hashes only route pieces; whether two windows are equal is always decided on their bytes.
+Hashes only route pieces and rule out windows that cannot repeat; that two are equal is decided on their bytes.
 """
 
 from collections.abc import Iterator
 from functools import partial, reduce
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -24,23 +25,40 @@ from kilotrace.llm.arrays import (
     rows_of,
     run_starts,
     scramble,
+    take_ranges,
     to_binary,
     to_lists,
     true_runs,
 )
-from kilotrace.llm.documents import IDENTITY, identified, materialize, spread
+from kilotrace.llm.blocks import BLOCK_BYTES, PACKET, desk_of, reply, save_blocks, to_packets, unpack
+from kilotrace.llm.documents import IDENTITY, identified, materialize
 from kilotrace.llm.suffix_array import permuted_lcp, suffix_array
 from kilotrace.operators.joins import lookup_join
 
-_PORTION_BYTES = 256 * 1024
+_PORTION_BYTES = 2 * 1024**2
+# The hashes of this many windows fit the processor's cache.
+_HASHED_AT_ONCE = 32 * 1024
 _WINDOWS_PER_PIECE = 256
 _WORD = 8
 _SEPARATOR = 1
+_HASH_BASE = 0xD6E8FEB86659FD93
 _PLACE = "doc_id long, text_hash int, start int"
-_PIECE = f"{_PLACE}, stop int, anchor long"
+_PIECE = f"{_PLACE}, stop int, text binary, anchor long"
 
 
-def remove_repeated_passages(documents: DataFrame, min_bytes: int = 100, shard_bytes: int = 1 << 20) -> DataFrame:
+class _Pieces(NamedTuple):
+    """Ranges of windows in concatenated texts. A piece can repeat itself only if its anchor ``recurs`` in it."""
+
+    rows: np.ndarray
+    starts: np.ndarray
+    stops: np.ndarray
+    anchors: np.ndarray
+    recurs: np.ndarray
+
+
+def remove_repeated_passages(
+    documents: DataFrame, min_bytes: int = 100, shard_bytes: int = 1 << 20, block_bytes: int = BLOCK_BYTES
+) -> DataFrame:
     """Remove every byte covered by a string of ``min_bytes`` UTF-8 bytes that also starts earlier.
 
     Earlier means in a document with a smaller ``doc_id``, or at an earlier start in the same one. Matches
@@ -51,35 +69,117 @@ def remove_repeated_passages(documents: DataFrame, min_bytes: int = 100, shard_b
     Null text is empty. A null id comes before all others. Rows with the same id and text are one document
     and get the same result; different texts under one id are ordered by their hash.
 
-    A shard holds about ``shard_bytes``, and its task needs some 60 times that in memory.
+    A shard holds about ``shard_bytes``, and its task needs some 60 times that in memory. Whole texts are
+    never shuffled: they wait in blocks of ``block_bytes`` for what is found about them.
     """
     if min_bytes < _WORD:
         raise ValueError(f"min_bytes must be at least {_WORD}")
-    texts = spread(identified(documents))
+    blocks, n_blocks = save_blocks(identified(documents, F.monotonically_increasing_id().alias("row")), block_bytes)
     anchor_lengths = sorted({max(_WORD, min_bytes * percent // 100) for percent in (32, 64, 88, 100)})
 
-    suspects = materialize(_suspect_ranges(texts, min_bytes, anchor_lengths[0]))
-    suspect_texts = lookup_join(texts, suspects.hint("shuffle_hash"), IDENTITY)
-    passages = materialize(suspect_texts.mapInArrow(partial(_extract, min_bytes=min_bytes), f"{_PLACE}, text binary"))
-    shards = _shard(passages, min_bytes, anchor_lengths, shard_bytes)
+    max_uses = block_bytes // (8 * min_bytes)
+    suspects = materialize(_suspect_ranges(blocks.drop("row"), n_blocks, min_bytes, anchor_lengths[0], max_uses))
+    shards = _shard(suspects.where("text IS NOT NULL"), min_bytes, anchor_lengths, shard_bytes)
 
     def first_occurrences(shard: pa.Table) -> pa.Table:
         return _first_occurrences(shard, min_bytes)
 
+    def cut_out(block: pa.Table, found: pa.Table) -> pa.Table:
+        own = found.take(pc.index_in(block["row"], found["row"]))
+        marked = block.append_column("suspect", own["suspect"]).append_column("first", own["first"])
+        return pa.Table.from_batches(_cut_out(marked.to_batches(), min_bytes))
+
+    # Shards are small but slow to sort, so Spark must not merge their tasks by size.
+    shards = shards.repartition(max(n_blocks, documents.sparkSession.sparkContext.defaultParallelism), "shard")
     firsts = shards.groupBy("shard").applyInArrow(first_occurrences, f"{_PLACE}, stop int")
-    findings = materialize(lookup_join(suspects, _gather_ranges(firsts, "first"), IDENTITY, "left"))
-    texts = lookup_join(texts, findings.hint("shuffle_hash"), IDENTITY, "left")
+    findings = lookup_join(_gather_ranges(suspects, "suspect"), _gather_ranges(firsts, "first"), IDENTITY, "left")
+    findings = materialize(lookup_join(blocks.drop("text"), findings, IDENTITY).drop(*IDENTITY))
     schema = "doc_id long, n_bytes long, spans array<struct<start: long, stop: long>>, kept binary"
-    return texts.mapInArrow(partial(_cut_out, min_bytes=min_bytes), schema)
+    return blocks.groupBy("block").cogroup(findings.groupBy("block")).applyInArrow(cut_out, schema)
 
 
-def _suspect_ranges(texts: DataFrame, min_bytes: int, anchor_bytes: int) -> DataFrame:
-    """The windows whose anchor occurs more than once. No other window can repeat, so no other text is sharded."""
-    cut = partial(_cut, min_bytes=min_bytes, anchor_bytes=anchor_bytes, with_text=False)
-    pieces = texts.withColumn("start", F.lit(0)).mapInArrow(cut, f"{_PIECE}, occurrences int")
-    repeated = pieces.groupBy("anchor").agg(F.sum("occurrences").alias("total")).where("total > 1").select("anchor")
-    suspects = lookup_join(pieces.drop("occurrences"), materialize(repeated), ["anchor"], "left_semi")
-    return _gather_ranges(suspects, "suspect")
+def _suspect_ranges(blocks: DataFrame, n_desks: int, min_bytes: int, anchor_bytes: int, max_uses: int) -> DataFrame:
+    """The ranges of windows that may repeat, with their ``text`` unless they are copies of an earlier piece.
+
+    Only pieces whose anchor occurs more than once leave their block. They meet at the anchor's desk, except
+    that those of a crowded anchor, which has over ``max_uses``, are dealt over all desks.
+    """
+
+    def count(block: pa.Table) -> pa.Table:
+        pieces = _pieces(*from_binary(block["text"]), min_bytes, anchor_bytes)
+        anchors, uses = np.unique(np.append(pieces.anchors, pieces.anchors[pieces.recurs]), return_counts=True)
+        return to_packets(block, n_desks, anchors, uses.astype(np.int32))
+
+    def add_up(packets: pa.Table) -> pa.Table:
+        _, slots = np.unique(unpack(packets["keys"]), return_inverse=True)
+        uses = np.bincount(slots, unpack(packets["numbers"], np.int32))[slots]
+        return reply(packets, uses > max_uses, uses > 1)
+
+    def send(block: pa.Table, packets: pa.Table) -> pa.Table:
+        data, offsets = from_binary(block["text"])
+        pieces = _pieces(data, offsets, min_bytes, anchor_bytes)
+        slots = pc.index_in(pieces.anchors, pa.array(unpack(packets["keys"]))).fill_null(-1).to_numpy()
+        pieces = _Pieces(*(values[slots >= 0] for values in pieces))
+        whole = block.append_column("start", pa.array(np.zeros(len(block), np.int32)))
+        sent = _passages(whole, data, offsets, pieces.rows, pieces.starts, pieces.stops, min_bytes)
+        crowded = unpack(packets["numbers"], bool)[slots[slots >= 0]]
+        desks = desk_of(np.where(crowded, sent["text_hash"].to_numpy() + sent["start"], pieces.anchors), n_desks)
+        return pa.table(sent | {"anchor": pieces.anchors, "recurs": pieces.recurs, "crowded": crowded, "desk": desks})
+
+    def sift(pieces: pa.Table) -> pa.Table:
+        return _sift(pieces, min_bytes)
+
+    counted = blocks.select("block", "text").groupBy("block").applyInArrow(count, PACKET)
+    repeated = materialize(counted.groupBy("desk").applyInArrow(add_up, PACKET))
+    schema = f"{_PIECE}, recurs boolean, crowded boolean, desk long"
+    sent = blocks.groupBy("block").cogroup(repeated.groupBy("block")).applyInArrow(send, schema)
+    by_desk = sent.repartition(max(n_desks, 1), "desk").groupBy("desk")
+    return by_desk.applyInArrow(sift, f"{_PLACE}, stop int, text binary")
+
+
+def _sift(pieces: pa.Table, min_bytes: int) -> pa.Table:
+    """Of one desk's pieces: the later copies, without text, and what may still repeat in the others."""
+    pieces = _in_corpus_order(pieces)
+    # Rows with the same id and text are one document, whose pieces must not pass for copies of themselves.
+    place = [pieces["doc_id"].is_null(), pieces["doc_id"].fill_null(0), pieces["text_hash"], pieces["start"]]
+    is_new = reduce(np.logical_or, (run_starts(column.to_numpy()) for column in place))
+    kinds = pieces["text"].combine_chunks().dictionary_encode().indices.to_numpy()
+    is_earliest = np.zeros(len(pieces), bool)
+    is_earliest[np.unique(kinds, return_index=True)[1]] = True
+
+    columns, crowded = [*IDENTITY, "start", "stop"], pieces["crowded"].to_numpy()
+    _, slots, rivals = np.unique(pieces["anchor"].to_numpy()[is_earliest], return_inverse=True, return_counts=True)
+    contested = is_earliest & ~crowded
+    contested[is_earliest] &= (rivals[slots] > 1) | pieces["recurs"].to_numpy()[is_earliest]
+    found = [pieces.select([*columns, "text"]).filter(is_earliest & crowded)]
+    if contested.any():
+        others = pieces.filter(contested)
+        data, offsets = from_binary(others["text"])
+        starts, stops = true_runs(_may_repeat(data, offsets, min_bytes))
+        rows = np.searchsorted(offsets, starts, "right") - 1
+        found.append(pa.table(_passages(others, data, offsets, rows, starts, stops, min_bytes)))
+    return pa.concat_tables([*found, pieces.select(columns).filter(is_new & ~is_earliest)], promote_options="default")
+
+
+def _in_corpus_order(pieces: pa.Table) -> pa.Table:
+    keys = [(name, "ascending") for name in (*IDENTITY, "start")]
+    return pieces.take(pc.sort_indices(pieces, keys, null_placement="at_start"))
+
+
+def _may_repeat(data: np.ndarray, offsets: np.ndarray, min_bytes: int) -> np.ndarray:
+    """Whether a window starts at each byte of some pieces and has the same hash as another of their windows."""
+    windows = ranges(offsets[:-1], np.diff(offsets) - min_bytes + 1)
+    position_mask = np.uint64((1 << len(data).bit_length()) - 1)
+    # Each hash carries its position in its lowest bits, so a plain sort brings equal ones together.
+    tagged = windows.astype(np.uint64)
+    for first, stretch in _stretches(data, min_bytes):
+        low, high = np.searchsorted(windows, [first, first + _HASHED_AT_ONCE])
+        tagged[low:high] |= _substring_hashes(stretch, min_bytes)[windows[low:high] - first] & ~position_mask
+    tagged.sort()
+    alike, flags = np.flatnonzero((tagged[1:] ^ tagged[:-1]) <= position_mask), np.zeros(len(data), bool)
+    for side in (alike, alike + 1):
+        flags[(tagged[side] & position_mask).view(np.int64)] = True
+    return flags
 
 
 def _gather_ranges(windows: DataFrame, name: str) -> DataFrame:
@@ -96,8 +196,8 @@ def _shard(passages: DataFrame, min_bytes: int, anchor_lengths: list[int], shard
     """
     fitting, total_bytes = [], 0
     for anchor_bytes in anchor_lengths:
-        cut = partial(_cut, min_bytes=min_bytes, anchor_bytes=anchor_bytes, with_text=True)
-        copies = passages.mapInArrow(cut, f"{_PIECE}, text binary").groupBy("anchor", "text")
+        cut = partial(_cut, min_bytes=min_bytes, anchor_bytes=anchor_bytes)
+        copies = passages.mapInArrow(cut, _PIECE).groupBy("anchor", "text")
         earliest = copies.agg(F.min(F.struct(*IDENTITY, "start")).alias("place"))
         pieces = materialize(earliest.select("place.*", "anchor", "text"))
 
@@ -113,45 +213,55 @@ def _shard(passages: DataFrame, min_bytes: int, anchor_lengths: list[int], shard
     return reduce(DataFrame.union, fitting).select(shard.alias("shard"), *IDENTITY, "start", "text")
 
 
-def _cut(
-    batches: Iterator[pa.RecordBatch], min_bytes: int, anchor_bytes: int, with_text: bool
-) -> Iterator[pa.RecordBatch]:
-    """Cut texts into pieces, each with its bytes or else with how often it holds its own anchor."""
+def _cut(batches: Iterator[pa.RecordBatch], min_bytes: int, anchor_bytes: int) -> Iterator[pa.RecordBatch]:
+    """Cut passages into pieces, each with its bytes."""
     for batch in portions(batches, _PORTION_BYTES):
         data, offsets = from_binary(batch["text"])
-        n_windows = np.maximum(np.diff(offsets) - min_bytes + 1, 0)
-        if not n_windows.any():
-            continue
-        hashes = _substring_hashes(data, anchor_bytes)
-        anchors = _sliding_minimum(hashes, min_bytes - anchor_bytes + 1)
-        begins = run_starts(anchors)
-        begins[offsets[:-1][n_windows > 0]] = True
+        rows, starts, stops, anchors, _ = _pieces(data, offsets, min_bytes, anchor_bytes)
+        yield pa.record_batch(_passages(batch, data, offsets, rows, starts, stops, min_bytes) | {"anchor": anchors})
+
+
+def _pieces(data: np.ndarray, offsets: np.ndarray, min_bytes: int, anchor_bytes: int) -> _Pieces:
+    n_windows, width = np.maximum(np.diff(offsets) - min_bytes + 1, 0), min_bytes - anchor_bytes + 1
+    text_starts, previous = offsets[:-1][n_windows > 0], None
+    found = [(np.zeros(0, np.int64),) * 3]
+    for first, stretch in _stretches(data, min_bytes):
+        hashes = _substring_hashes(stretch, anchor_bytes).view(np.int64)
+        least = _sliding_minimum(hashes, width)
+        begins = run_starts(least)
+        begins[0], previous = least[0] != previous, least[-1]
+        low, high = np.searchsorted(text_starts, [first, first + len(least)])
+        begins[text_starts[low:high] - first] = True
         starts = np.flatnonzero(begins)
-        rows = np.searchsorted(offsets, starts, "right") - 1
-        stops = np.minimum(np.append(starts[1:], len(anchors)), (offsets[:-1] + n_windows)[rows])
+        found.append((first + starts, least[starts], first + np.flatnonzero((hashes[width - 1 :] == least) & ~begins)))
+    starts, anchors, recurrences = map(np.concatenate, zip(*found))
+    rows = np.searchsorted(offsets, starts, "right") - 1
+    stops = np.minimum(np.append(starts, len(data))[1:], (offsets[:-1] + n_windows)[rows])
 
-        # Runs that start beyond a text's last window have no parts; runs in periodic text have several.
-        parts = np.maximum(-((starts - stops) // _WINDOWS_PER_PIECE), 0)
-        starts = np.repeat(starts, parts) + ranges(np.zeros_like(parts), parts) * _WINDOWS_PER_PIECE
-        stops, rows = np.minimum(np.repeat(stops, parts), starts + _WINDOWS_PER_PIECE), np.repeat(rows, parts)
+    # Runs that start beyond a text's last window have no parts; runs in periodic text have several.
+    parts = np.maximum(-((starts - stops) // _WINDOWS_PER_PIECE), 0)
+    runs = rows_of(offsets_of(parts))
+    starts = starts[runs] + ranges(np.zeros_like(parts), parts) * _WINDOWS_PER_PIECE
+    stops = np.minimum(stops[runs], starts + _WINDOWS_PER_PIECE)
+    recurs = np.searchsorted(recurrences, stops) > np.searchsorted(recurrences, starts)
+    return _Pieces(rows[runs], starts, stops, anchors[runs], recurs)
 
-        pieces = _places(batch, offsets, rows, starts, stops) | {"anchor": anchors[starts].view(np.int64)}
-        if with_text:
-            lengths = stops - starts + min_bytes - 1
-            pieces["text"] = to_binary(data[ranges(starts, lengths)], offsets_of(lengths))
-        else:
-            lengths = stops - starts + min_bytes - anchor_bytes
-            is_anchor = hashes[ranges(starts, lengths)] == np.repeat(anchors[starts], lengths)
-            pieces["occurrences"] = np.add.reduceat(is_anchor, offsets_of(lengths)[:-1], dtype=np.int32)
-        yield pa.record_batch(pieces)
+
+def _stretches(data: np.ndarray, min_bytes: int) -> Iterator[tuple[int, np.ndarray]]:
+    """Overlapping parts of the data, each after its position, that hold every window once."""
+    for first in range(0, len(data) - min_bytes + 1, _HASHED_AT_ONCE):
+        yield first, data[first : first + _HASHED_AT_ONCE + min_bytes - 1]
 
 
 def _substring_hashes(data: np.ndarray, length: int) -> np.ndarray:
-    words = np.ndarray(len(data) - _WORD + 1, "<u8", data, strides=(1,)).copy()
-    hashes = np.zeros(len(data) - length + 1, np.uint64)
-    for offset in [*range(0, length - _WORD, _WORD), length - _WORD]:
-        hashes = scramble(hashes + words[offset : offset + len(hashes)])
-    return scramble(hashes)
+    """The hash of every substring of a length, built from those of half that length."""
+    hashes, covered = scramble(np.ndarray(len(data) - _WORD + 1, "<u8", data, strides=(1,)).copy()), _WORD
+    while covered < length:
+        step = min(covered, length - covered)
+        longer = hashes[:-step] * np.uint64(pow(_HASH_BASE, covered + 1, 1 << 64))
+        longer += hashes[step:]
+        hashes, covered = longer, covered + step
+    return hashes
 
 
 def _sliding_minimum(values: np.ndarray, width: int) -> np.ndarray:
@@ -171,33 +281,44 @@ def _places(
     return {name: texts[name].take(rows) for name in IDENTITY} | edges
 
 
-def _ranges_in_batch(edges: pa.Array, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The row, start and stop of a batch's gathered ranges, as positions in its concatenated texts."""
-    values, edge_offsets = from_lists(edges)
-    rows = rows_of(edge_offsets)[::2]
-    return rows, values[::2] + offsets[rows], values[1::2] + offsets[rows]
+def _passages(
+    texts: pa.RecordBatch | pa.Table,
+    data: np.ndarray,
+    offsets: np.ndarray,
+    rows: np.ndarray,
+    starts: np.ndarray,
+    stops: np.ndarray,
+    min_bytes: int,
+) -> dict:
+    """The :func:`_places` of ranges of windows, with the ``text`` under each."""
+    lengths = stops - starts + min_bytes - 1
+    text = to_binary(take_ranges(data, starts, lengths), offsets_of(lengths))
+    return _places(texts, offsets, rows, starts, stops) | {"text": text}
 
 
-def _extract(batches: Iterator[pa.RecordBatch], min_bytes: int) -> Iterator[pa.RecordBatch]:
-    for batch in portions(batches, 4 * _PORTION_BYTES):
-        data, offsets = from_binary(batch["text"])
-        rows, starts, stops = _ranges_in_batch(batch["suspect"], offsets)
-        lengths = stops - starts + min_bytes - 1
-        yield pa.record_batch(
-            {name: batch[name].take(rows) for name in IDENTITY}
-            | {"start": (starts - offsets[rows]).astype(np.int32)}
-            | {"text": to_binary(data[ranges(starts, lengths)], offsets_of(lengths))}
-        )
+def _edges_in_batch(edges: pa.Array, offsets: np.ndarray) -> np.ndarray:
+    """The edges of a batch's gathered ranges, as positions in its concatenated texts."""
+    values, edge_offsets = from_lists(edges)
+    return values + offsets[rows_of(edge_offsets)]
 
 
 def _first_occurrences(shard: pa.Table, min_bytes: int) -> pa.Table:
-    """The ranges of windows that no earlier window of the shard equals.
+    """The ranges of windows that no earlier window of the shard equals. Pieces that cannot repeat are not sorted."""
+    data, offsets = from_binary(shard["text"])
+    contested = np.logical_or.reduceat(_may_repeat(data, offsets, min_bytes), offsets[:-1])
+    found = [shard.select([*IDENTITY, "start"]).filter(~contested)]
+    stops = found[0]["start"].to_numpy() + np.diff(offsets)[~contested] - min_bytes + 1
+    found[0] = found[0].append_column("stop", pa.array(stops, pa.int32()))
+    if contested.any():
+        found.append(_first_in_suffix_array(_in_corpus_order(shard.filter(contested)), min_bytes))
+    return pa.concat_tables(found, promote_options="default")
+
 
-    Equal windows are neighbours in the suffix array. Pieces are laid out in corpus order, so the least
-    position among such neighbours is the first occurrence.
+def _first_in_suffix_array(shard: pa.Table, min_bytes: int) -> pa.Table:
+    """The first occurrences among pieces in corpus order.
+
+    Equal windows are neighbours in the suffix array, and the least position among such neighbours is the first.
     """
-    order = pc.sort_indices(shard, [(name, "ascending") for name in (*IDENTITY, "start")], null_placement="at_start")
-    shard = shard.take(order)
     data, offsets = from_binary(shard["text"])
     symbols = np.insert(data.astype(np.uint16) + _SEPARATOR + 1, offsets[1:], _SEPARATOR)
     symbols[-1] = 0
@@ -214,14 +335,11 @@ def _first_occurrences(shard: pa.Table, min_bytes: int) -> pa.Table:
 
 def _cut_out(batches: Iterator[pa.RecordBatch], min_bytes: int) -> Iterator[pa.RecordBatch]:
     """Remove the bytes under the suspect windows that are not first occurrences."""
-    for batch in portions(batches, 4 * _PORTION_BYTES):
+    for batch in portions(batches, _PORTION_BYTES):
         data, offsets = from_binary(batch["text"])
-        repeated = np.zeros(len(data), bool)
-        for column, value in (("suspect", True), ("first", False)):
-            _, starts, stops = _ranges_in_batch(batch[column], offsets)
-            repeated[ranges(starts, stops - starts)] = value
-
-        starts, stops = true_runs(repeated)
+        # First occurrences lie within suspect ranges, so the rest begins or ends where just one of the two does.
+        edges = np.setxor1d(*(_edges_in_batch(batch[name], offsets) for name in ("suspect", "first")), True)
+        starts, stops = edges[::2], edges[1::2]
         stops, rows = stops + min_bytes - 1, np.searchsorted(offsets, starts, "right") - 1
         opens = run_starts(rows) | (starts > np.roll(stops, 1))
         starts, stops, rows = starts[opens], stops[np.roll(opens, -1)], rows[opens]
@@ -229,11 +347,13 @@ def _cut_out(batches: Iterator[pa.RecordBatch], min_bytes: int) -> Iterator[pa.R
         spans = pa.StructArray.from_arrays([starts - offsets[rows], stops - offsets[rows]], ["start", "stop"])
         span_offsets = offsets_of(np.bincount(rows, minlength=len(batch)))
         kept_offsets = offsets - offsets_of(stops - starts)[span_offsets]
+        resumes = np.append(0, stops)
+        kept = take_ranges(data, resumes, np.append(starts, len(data)) - resumes)
         yield pa.record_batch(
             {
                 "doc_id": batch["doc_id"],
                 "n_bytes": np.diff(offsets),
                 "spans": to_lists(spans, span_offsets),
-                "kept": to_binary(np.delete(data, ranges(starts, stops - starts)), kept_offsets),
+                "kept": to_binary(kept, kept_offsets),
             }
         )

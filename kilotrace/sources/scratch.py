@@ -76,7 +76,7 @@ def scratch_scope() -> Iterator[None]:
             table.remove()
 
 
-def bucketed_table(frame: DataFrame, key: str) -> DataFrame:
+def bucketed_table(frame: DataFrame, key: str, min_buckets: int = 1) -> DataFrame:
     """A :func:`scratch_table` that Spark can group and join on ``key`` without shuffling it.
 
     Every task writes a file per bucket that it has rows for, so a task should hold few distinct keys.
@@ -84,8 +84,8 @@ def bucketed_table(frame: DataFrame, key: str) -> DataFrame:
     """
     spark = frame.sparkSession
     name = f"kilotrace_{uuid.uuid4().hex}"
-    limits = ("spark.sql.shuffle.partitions", "spark.sql.sources.bucketing.maxBuckets")
-    writer = frame.write.bucketBy(min(int(spark.conf.get(limit)) for limit in limits), key)
+    buckets = max(min_buckets, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    writer = frame.write.bucketBy(min(buckets, int(spark.conf.get("spark.sql.sources.bucketing.maxBuckets"))), key)
     writer.saveAsTable(name, format="parquet", path=scratch_folder(spark, "buckets"), compression="zstd")
     table = spark.table(name)
     spark.sql(f"DROP TABLE {name}")

@@ -14,6 +14,7 @@ from kilotrace.llm import queries, repeats
 from kilotrace.llm.repeats import remove_repeated_passages
 from kilotrace.llm.suffix_array import permuted_lcp, suffix_array
 from tests.llm.support import UNUSUAL_TEXTS, edited, in_order, prose, table
+from tests.support import rows_moved
 
 
 def every_window(rows: list[tuple], size: int) -> list[tuple]:
@@ -68,6 +69,30 @@ def test_a_line_in_every_document_does_not_fill_one_shard(spark):
     assert max(size for _, size in sizes.collect()) < 40_000
 
 
+def test_text_that_cannot_repeat_is_not_shuffled_piece_by_piece(spark, tmp_path):
+    rng = random.Random(3)
+    rows = [(n, rng.randbytes(20_000).hex()) for n in range(20)]
+    rows.append((20, rows[0][1][500:700]))
+
+    with rows_moved(spark, tmp_path / "log") as moved:
+        found = sorted(remove_repeated_passages(table(spark, rows)).collect())
+
+    assert found == every_window(rows, 100)
+    assert moved["shuffled"] < 1000
+
+
+def test_matches_between_small_blocks_and_crowded_anchors(spark):
+    rng = random.Random(4)
+    base, line = prose(rng, 200), prose(rng, 30)
+    texts = [*(edited(rng, base, 5) for _ in range(4)), base, base, "ab" * 70, "c" * 40_000, "", "short"]
+    texts += [f"{prose(rng, 20)}{line[: rng.randint(60, 150)]}{prose(rng, 20)}" for _ in range(80)]
+    rows = list(zip(rng.sample(range(-200, 200), len(texts)), texts))
+
+    found = remove_repeated_passages(table(spark, rows * 2), block_bytes=10_000)
+
+    assert sorted(found.collect()) == sorted(every_window(rows, 100) * 2)
+
+
 def test_null_and_repeated_ids(spark):
     first, second = (prose(random.Random(seed), 40)[:150] for seed in range(2))
     rows = [(None, first), (-1, first), (2, second), (2, second), (3, second), (3, None)]
