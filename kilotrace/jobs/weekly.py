@@ -94,7 +94,7 @@ class WeeklyRun:
     def _check_input(self, table: str) -> str:
         """Fail before any work if a raw table or one of its columns is missing; else return its fingerprint."""
         source = self._workspace.source
-        source.read(table)
+        source.check(table)
         return fingerprint(source.spark, source.location(table))
 
     def _describe_inputs(self, stage: Stage, fingerprints: dict[str, str]) -> str:

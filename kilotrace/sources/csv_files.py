@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from kilotrace.errors import InputError
-from kilotrace.sources.files import Folder
+from kilotrace.sources.files import Folder, listing_without_locations
 from kilotrace.sources.logger_text import LOGGER_HEADERS, header_layout, with_logger_fields
 from kilotrace.sources.tables import (
+    GPS_COLUMNS,
     INDIVIDUAL_COLUMNS,
     REQUIRED_COLUMNS,
     TRIP_COLUMNS,
@@ -84,15 +85,21 @@ def read_gps_traces(spark: SparkSession, path: str, **options: str) -> DataFrame
     The files must share one header, in any column order. One that differs stops the read.
     """
     # Spark's own search for the header, and its default buffer per file, are slow on very many small files.
-    first_line = spark.read.options(**_GPS_FILES).text(path).where("value <> ''").first()
-    if first_line is None:
-        raise InputError(f"The input gps_points is missing: there are no CSV files with a header at {path}")
-    (headers,) = csv.reader([first_line.value], delimiter=options.get("sep", ","))
     reader = spark.read.options(**{**_READ_OPTIONS, **_GPS_FILES, "inputBufferSize": "65536", **options})
-    rows = reader.schema(StructType([StructField(header, StringType()) for header in headers])).csv(path)
+    with listing_without_locations(spark):
+        rows = reader.schema(_gps_header(spark, path, options)).csv(path)
     return name_columns(with_file_name(rows))
 
 
+def _gps_header(spark: SparkSession, path: str, options: Mapping[str, str]) -> StructType:
+    """The columns that one of the GPS files names. The others are not listed."""
+    first_line = Folder(spark, path).first_line(".csv")
+    if first_line is None:
+        raise InputError(f"The input gps_points is missing: there are no CSV files with a header at {path}")
+    (headers,) = csv.reader([first_line], delimiter=options.get("sep", ","))
+    return StructType([StructField(header, StringType()) for header in headers])
+
+
 def read_mixed_gps_traces(spark: SparkSession, path: str) -> DataFrame:
     """Like :func:`read_gps_traces`, for unquoted files that each have a header of their own.
 
@@ -137,6 +144,15 @@ class CsvFiles:
             log.warning("%d GPS files are not read; rename them: %s", len(names), ", ".join(names))
         return names
 
+    def check(self, table: str) -> None:
+        if table != "gps_points":
+            self.read(table)
+            return
+        path = self.location(table)
+        header = _gps_header(self.spark, path, self.options)
+        if not self.mixed_gps_headers:
+            require_columns(name_columns(self.spark.createDataFrame([], header)), GPS_COLUMNS, path)
+
     def read(self, table: str) -> DataFrame:
         path = self.location(table)
         with expecting_input(table, path):

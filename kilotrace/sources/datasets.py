@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from kilotrace.errors import InputError, VerificationError
 from kilotrace.sources.csv_files import CSV_DIALECT
-from kilotrace.sources.files import Folder
+from kilotrace.sources.files import Folder, listing_without_locations
 from kilotrace.sources.tables import expecting_input
 
 _SPARK_OUTPUT = "{part-*,_SUCCESS,_temporary,.*.crc}"
@@ -59,6 +59,7 @@ def export_csv(profiles: DataFrame, path: str, files: int = 1) -> None:
 
 def fingerprint(spark: SparkSession, path: str) -> str:
     """A digest of the names, sizes and modification times of all files under a path. Reads no content."""
-    files = spark.read.option("recursiveFileLookup", "true").load(path, format="binaryFile")
+    with listing_without_locations(spark):
+        files = spark.read.option("recursiveFileLookup", "true").load(path, format="binaryFile")
     digest = "concat_ws('-', count(*), hex(bit_xor(xxhash64(path, length, modificationTime))))"
     return files.selectExpr(digest).first()[0]

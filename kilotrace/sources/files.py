@@ -2,11 +2,25 @@
 
 import json
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
 
+@contextmanager
+def listing_without_locations(spark: SparkSession) -> Iterator[None]:
+    """Keep the hosts of each file's blocks out of Spark's listings, which all end up on the driver."""
+    setting = "spark.sql.sources.ignoreDataLocality"
+    was_on = spark.conf.get(setting) == "true"
+    spark.conf.set(setting, "true")
+    try:
+        yield
+    finally:
+        if not was_on:
+            spark.conf.set(setting, "false")
+
+
 class Folder:
     """A folder that holds datasets and small JSON documents. It need not exist yet."""
 
@@ -51,6 +65,29 @@ class Folder:
     def _glob(self, pattern: str) -> Sequence:
         return self._file_system.globStatus(self._hadoop_path(self.child(pattern))) or []
 
+    def first_line(self, ending: str) -> str | None:
+        """The first line that is not empty in some visible file with that ending, at any depth. Stops at that file."""
+        java = self._jvm.java.io
+        for file in self._visible_files(self._file_system.globStatus(self._hadoop_path(self.path)) or []):
+            if not file.getName().endswith(ending):
+                continue
+            reader = java.BufferedReader(java.InputStreamReader(self._file_system.open(file), "UTF-8"))
+            try:
+                for line in iter(reader.readLine, None):
+                    if text := line.removeprefix("\ufeff"):
+                        return text
+            finally:
+                reader.close()
+        return None
+
+    def _visible_files(self, statuses: Iterable) -> Iterator:
+        for status in statuses:
+            if status.isFile():
+                yield status.getPath()
+            else:
+                children = self._file_system.listStatus(status.getPath())
+                yield from self._visible_files(each for each in children if each.getPath().getName()[0] not in "_.")
+
     def read_json(self, name: str) -> dict:
         stream = self._file_system.open(self._hadoop_path(self.child(name)))
         try:

@@ -83,6 +83,9 @@ class Source(Protocol):
     def skipped_files(self) -> list[str]:
         """The names of GPS files that are present but cannot be read."""
 
+    def check(self, table: str) -> None:
+        """Raise what :meth:`read` would for a missing table or column, at less cost if possible."""
+
     def read(self, table: str) -> DataFrame:
         """The table's rows; raises ``InputError`` if it or a required column is missing."""
 
@@ -103,6 +106,9 @@ class ParquetTables:
     def skipped_files(self) -> list[str]:
         return []
 
+    def check(self, table: str) -> None:
+        self.read(table)
+
     def read(self, table: str) -> DataFrame:
         path = self.location(table)
         with expecting_input(table, path):

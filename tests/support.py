@@ -162,7 +162,7 @@ def crowded_everywhere():
 
 @contextmanager
 def rows_moved(spark: SparkSession, folder: Path) -> Iterator[Counter]:
-    """The rows that all jobs of the block ``read``, ``shuffled`` and ``written``, from an event log in ``folder``."""
+    """The block's ``tasks`` and its rows ``read``, ``shuffled`` and ``written``, from an event log in ``folder``."""
     context, jvm, moved = spark.sparkContext._jsc.sc(), spark.sparkContext._jvm, Counter()
     folder.mkdir()
     settings = context.getConf().set("spark.eventLog.compress", "false").set("spark.eventLog.rolling.enabled", "false")
@@ -180,6 +180,7 @@ def rows_moved(spark: SparkSession, folder: Path) -> Iterator[Counter]:
         listener.stop()
     for line in (folder / "events").read_bytes().splitlines():
         if task := json.loads(line).get("Task Metrics"):
+            moved["tasks"] += 1
             moved["read"] += task["Input Metrics"]["Records Read"]
             moved["shuffled"] += task["Shuffle Write Metrics"]["Shuffle Records Written"]
             moved["written"] += task["Output Metrics"]["Records Written"]
