@@ -39,16 +39,30 @@ def near_pairs(rows: DataFrame, reaches: Sequence[Reach], keys: Sequence[str] =
 
 
 def drop_near(
-    rows: DataFrame, others: DataFrame, reaches: Sequence[Reach], is_near: Column, keys: Sequence[str] = ()
+    rows: DataFrame,
+    others: DataFrame,
+    reaches: Sequence[Reach],
+    is_near: Column,
+    keys: Sequence[str] = (),
+    spot: Column | None = None,
 ) -> DataFrame:
     """The rows for which none of the ``others`` with equal ``keys`` and within reach passes the test ``is_near``.
 
     The test sees the row's columns and the struct ``other``. A row's search stops at the first that passes.
+    A row in the same ``spot``, a :func:`tight_cell`, as one of the others is dropped without any search.
+    Both steps share one shuffle of the rows.
     """
     limits = _limits(reaches)
-    probes = _in_touched_cells(others, limits).select(F.struct("*").alias("other"))
-    same = " AND ".join(f"{name} = other.{name}" for name in (*keys, *(f"_cell_{axis}" for axis in limits)))
-    return _in_cells(rows, limits).join(probes.hint("merge"), F.expr(same) & is_near, "left_anti").select(*rows.columns)
+    cell = [*keys, *(f"_cell_{axis}" for axis in limits)]
+    same = F.expr(" AND ".join(f"{name} = other.{name}" for name in cell))
+    remaining, probes = _in_cells(rows, limits), _in_touched_cells(others, limits)
+    searches = [(probes, is_near)]
+    if spot is not None:
+        spots = probes.groupBy(*cell).agg(F.collect_set(spot).alias("spots"))
+        searches.insert(0, (spots, F.array_contains("other.spots", spot)))
+    for side, test in searches:
+        remaining = remaining.join(side.select(F.struct("*").alias("other")).hint("merge"), same & test, "left_anti")
+    return remaining.select(*rows.columns)
 
 
 def _limits(reaches: Sequence[Reach]) -> dict[str, float]:
@@ -70,10 +84,13 @@ def _in_touched_cells(rows: DataFrame, limits: Mapping[str, float]) -> DataFrame
     return rows
 
 
-def tight_cell(reaches: Sequence[Reach]) -> Column:
-    """The name of a grid cell so small that any two rows in it are within every reach of each other."""
-    indexes = [f"floor({axis} / {limit / _MARGIN / len(axes) ** 0.5}D)" for axes, limit in reaches for axis in axes]
-    return F.expr(f"concat_ws(',', {', '.join(indexes)})")
+def tight_cell(reaches: Sequence[Reach], position: Callable[[str], Column] = F.col) -> Column:
+    """The name of a grid cell so small that any two rows in it are within every reach of each other.
+
+    ``position`` gives a row's value on an axis, by default the column of that name.
+    """
+    widths = {axis: limit / _MARGIN / len(axes) ** 0.5 for axes, limit in reaches for axis in axes}
+    return F.concat_ws(",", *(F.floor(position(axis) / width) for axis, width in widths.items()))
 
 
 def link_clusters(

@@ -30,12 +30,14 @@ def with_running_total(
     block: Column,
     weight: Column,
     minima: Mapping[str, Column] | None = None,
+    labels: DataFrame | None = None,
 ) -> DataFrame:
     """Add ``before``, the summed ``weight`` of the earlier rows of the key, and the key's ``total``.
 
     ``block`` cuts a key into consecutive pieces, so it must never decrease along ``order``. Rows are
     summed within their block, and the blocks of a key by their totals alone. Keys and blocks must not
     be null. ``minima`` adds the key's least value of further expressions. ``frame`` is read twice.
+    ``labels``, with one row per key, is joined to the blocks' totals, which spares ``frame`` a further shuffle.
     """
     minima = minima or {}
     whole_key = Window.partitionBy(*keys)
@@ -52,11 +54,13 @@ def with_running_total(
             *(F.min(name).over(whole_key).alias(name) for name in minima),
         )
     )
+    if labels is not None:
+        offsets = offsets.join(labels, list(keys))
     in_block = _weight_before(Window.partitionBy("_block", *keys).orderBy(*order))
     return (
         blocked.join(offsets, ["_block", *keys])
         .withColumn("before", F.col("_offset") + in_block)
-        .select(*frame.columns, "before", "total", *minima)
+        .select(*frame.columns, "before", *offsets.drop("_block", "_offset", *keys).columns)
     )
 
 

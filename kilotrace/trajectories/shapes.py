@@ -51,10 +51,11 @@ def resample_tracks(fixes: DataFrame, timed_trips: DataFrame, max_gap_s: int = 3
     return minutes.select(*TRIP, period_start("minute", MINUTE_S).alias("minute_ts"), *position, "interpolated")
 
 
-def number_points(track_points: DataFrame, **minima: Column) -> DataFrame:
-    """Add each point's ``point_no`` in its track, from 1, the track's ``total`` and any track-wide minima."""
-    counted = with_running_total(track_points, TRIP, POINT, F.expr(SLICE_ORDER), F.lit(1), minima)
-    return counted.selectExpr(*TRIP, "before + 1 AS point_no", *POINT, "total", *minima)
+def number_points(track_points: DataFrame, labels: DataFrame | None = None, **minima: Column) -> DataFrame:
+    """Add each point's ``point_no`` in its track, from 1, the track's ``total``, track-wide minima and ``labels``."""
+    counted = with_running_total(track_points, TRIP, POINT, F.expr(SLICE_ORDER), F.lit(1), minima, labels)
+    added = counted.drop(*track_points.columns, "before").columns
+    return counted.selectExpr(*TRIP, "before + 1 AS point_no", *POINT, *added)
 
 
 def smooth_tracks(track_points: DataFrame, block_points: int = BLOCK_POINTS) -> DataFrame:

@@ -5,11 +5,9 @@ from pyspark.sql import functions as F
 
 from kilotrace.functions.clock import HOUR_S, period_number, period_start, seconds_between
 from kilotrace.functions.geo import cartesian_km, haversine_km
-from kilotrace.operators.joins import drop_listed, lookup_join
 from kilotrace.operators.paths import POINT
 from kilotrace.operators.proximity import Reach, drop_near, tight_cell
 from kilotrace.plans.trips import TRIP
-from kilotrace.sources.scratch import scratch_table
 from kilotrace.trajectories.shapes import number_points
 
 _AXES = ("x", "y", "z")
@@ -24,20 +22,16 @@ def shareable_tracks(track_points: DataFrame, diary: DataFrame, secret: str, rad
     position = dict(zip(_AXES, cartesian_km("lat", "lon")))
     reaches = [Reach(_AXES, radius_km)]
 
-    def located(rows: DataFrame) -> DataFrame:
-        return rows.withColumns(position).withColumn("spot", tight_cell(reaches))
-
-    points = scratch_table(track_points)
-    ends = points.groupBy(*TRIP).agg(F.array(F.min(F.struct(*POINT)), F.max(F.struct(*POINT))).alias("ends"))
-    places = scratch_table(located(ends.select("id", F.inline("ends")).drop("local_ts").distinct()))
+    ends = track_points.groupBy(*TRIP).agg(F.array(F.min(F.struct(*POINT)), F.max(F.struct(*POINT))).alias("ends"))
+    places = ends.select("id", F.inline("ends")).drop("local_ts").distinct().withColumns(position)
     # A point in the same small cell as a place needs no search, which settles a depot with countless visits.
-    unsettled = drop_listed(located(points), places, ["id", "spot"])
+    # Its cell is worked out from latitude and longitude after the shuffle, so that the points travel light.
+    spot = tight_cell(reaches, position.get)
     is_near = haversine_km("lat", "lon", "other.lat", "other.lon") <= radius_km
-    public = scratch_table(drop_near(unsettled, places, reaches, is_near, ["id"]).select(*points.columns))
+    public = drop_near(track_points.withColumns(position), places, reaches, is_near, ["id"], spot)
 
     trip = F.concat(F.length("id"), F.lit(":"), *TRIP)
-    numbered = number_points(public, first_ts=F.col("local_ts"))
-    return lookup_join(numbered, diary.select(*TRIP, "main_mode_std"), TRIP).select(
+    return number_points(public, diary.select(*TRIP, "main_mode_std"), first_ts=F.col("local_ts")).select(
         F.sha2(F.concat(F.lit(secret), F.sha2(F.concat(F.lit(secret), trip), 256)), 256).alias("track_code"),
         "point_no",
         period_start(period_number("first_ts", HOUR_S), HOUR_S).alias("start_hour"),
