@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kilotrace.operators.ranking import first_rows
 from kilotrace.plans.points import FIX, POINT_COLUMNS, POINT_SCHEMA
 from kilotrace.plans.uploads import rejected_uploads, uploaded_points
 from kilotrace.sources.datasets import write_stage
@@ -30,11 +29,8 @@ class PointStore:
 
     def initialize(self, points: DataFrame) -> None:
         """Fill a new store from the live feed's points; an existing store is left alone."""
-        if not self._table.exists:
-            once = first_rows(points, FIX, [F.desc_nulls_last(name) for name in _PRECEDENCE if name in points.columns])
-            self._table.upsert(
-                once.selectExpr("*", "bigint(NULL) AS upload_id", "cast(NULL AS timestamp_ntz) AS uploaded_at")
-            )
+        rows = points.selectExpr("*", "bigint(NULL) AS upload_id", "cast(NULL AS timestamp_ntz) AS uploaded_at")
+        self._table.fill(rows, self._precedence)
 
     def merge(self, uploaded: DataFrame) -> None:
         """Insert new points and update known ones. The latest upload wins, in any order of merging."""

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 BROADCAST_LIMIT_BYTES = 64 * 1024**2
 _FIELD_BYTES = 16
+_FILTER_WORDS = 1 << 20
 
 
 def lookup_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -33,8 +34,32 @@ def drop_listed(rows: DataFrame, listing: DataFrame, keys: Sequence[str]) -> Dat
 
 
 def narrow_to(rows: DataFrame, listing: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Like :func:`keep_listed`, but measures the listing first, so that a short one spares ``rows`` a shuffle."""
-    return lookup_join(rows, broadcast_if_small(listing.select(*keys).distinct()), keys, "left_semi")
+    """Like :func:`keep_listed`, but measures the listing first, so that a short one spares ``rows`` a shuffle.
+
+    With a long one, only the rows that may be listed are shuffled.
+    """
+    wanted = listing.select(*keys).distinct()
+    if _measure(wanted) <= BROADCAST_LIMIT_BYTES:
+        return lookup_join(rows, wanted.hint("broadcast"), keys, "left_semi")
+    candidates, _ = split_unlisted(rows, listing, keys)
+    return lookup_join(candidates, wanted.hint("merge"), keys, "left_semi")
+
+
+def split_unlisted(rows: DataFrame, listing: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """The rows whose key may occur in ``listing``, and those whose key surely does not. Neither is shuffled.
+
+    A Bloom filter of bounded size decides. The longer the listing, the more unlisted rows are among the first.
+    """
+    if rows.select(*keys).dtypes != listing.select(*keys).dtypes:
+        # Equal values of different types have different hashes.
+        return rows, rows.limit(0)
+    digest = f"xxhash64({', '.join(f'`{key}`' for key in keys)})"
+    word = F.expr(f"pmod({digest}, {_FILTER_WORDS})")
+    bits = f"shiftleft(1L, int(({digest} >> 40) & 63)) | shiftleft(1L, int(({digest} >> 46) & 63))"
+    words = listing.groupBy(word.alias("_word")).agg(F.expr(f"bit_or({bits}) AS _set"))
+    probed = rows.join(words.hint("broadcast"), word == F.col("_word"), "left")
+    passes = F.expr(f"(({bits}) & ~coalesce(_set, 0L)) = 0")
+    return probed.where(passes).drop("_word", "_set"), probed.where(~passes).drop("_word", "_set")
 
 
 def broadcast_if_small(frame: DataFrame, limit_bytes: int = BROADCAST_LIMIT_BYTES) -> DataFrame:
@@ -42,9 +67,12 @@ def broadcast_if_small(frame: DataFrame, limit_bytes: int = BROADCAST_LIMIT_BYTE
 
     Meant for exploded frames, whose size Spark's own estimate understates.
     """
+    return frame.hint("broadcast" if _measure(frame) <= limit_bytes else "merge")
+
+
+def _measure(frame: DataFrame) -> int:
     row_bytes = [f"{_FIELD_BYTES * len(frame.columns)}L"]
     for name, kind in frame.dtypes:
         if kind.startswith(("string", "array", "map", "struct")):
             row_bytes.append(f"coalesce(octet_length(string(`{name}`)), 0)")
-    size = frame.selectExpr(f"coalesce(sum({' + '.join(row_bytes)}), 0)").first()[0]
-    return frame.hint("broadcast" if size <= limit_bytes else "merge")
+    return frame.selectExpr(f"coalesce(sum({' + '.join(row_bytes)}), 0)").first()[0]

@@ -11,7 +11,7 @@ from pyspark.sql.types import StructType
 from kilotrace.errors import InputError
 from kilotrace.functions.clock import week_start
 from kilotrace.functions.columns import ColumnOrName
-from kilotrace.operators.joins import drop_listed, lookup_join, narrow_to
+from kilotrace.operators.joins import drop_listed, lookup_join, narrow_to, split_unlisted
 from kilotrace.operators.ranking import first_rows
 from kilotrace.sources.files import Folder, Journal
 
@@ -125,11 +125,14 @@ class StoredTable:
         """What has to be kept of the newest folders of some partitions, or of all folders of whole ones."""
         return stored
 
-    def _publish(self, rows: DataFrame, outdated: Sequence[str] = (), **progress: int | list[str]) -> None:
+    def _publish(
+        self, rows: DataFrame, outdated: Sequence[str] = (), spread_by: Sequence[str] = (), **progress: int | list[str]
+    ) -> None:
         write = uuid.uuid4().hex
         parted = rows.select(*self._schema.names, self._partition.alias("part"))
         # Rebalancing gathers a small partition into one file and spreads a large one over many tasks.
-        parted.hint("rebalance", "part").write.partitionBy("part").parquet(self._data.child(write))
+        parted = parted.sortWithinPartitions("part", *spread_by) if spread_by else parted.hint("rebalance", "part")
+        parted.write.partitionBy("part").parquet(self._data.child(write))
         self._own_writes.add(write)
 
         dropped, folders = set(outdated), {}
@@ -176,6 +179,25 @@ class KeyedTable(StoredTable):
         super().__init__(spark, path, f"{schema}, _revision bigint, _removed boolean", revised)
         self._keys, self._columns = keys, self._schema.names[:-2]
 
+    def read(self, partitions: Iterable[str] | None = None) -> DataFrame:
+        """The current rows. Those whose key has surely never been revised are not shuffled."""
+        stored = self._scan(self._folders_of(self.partitions if partitions is None else partitions))
+        if not self._versions.latest.get("revision"):
+            return self._current(stored)
+        revised = stored.where("_revision > 0")
+        doubtful, untouched = split_unlisted(stored.where("_revision = 0 AND NOT _removed"), revised, self._keys)
+        unrevised = untouched.union(drop_listed(doubtful, revised, self._keys))
+        return unrevised.select(*self._columns).union(self._current(revised))
+
+    def fill(self, rows: DataFrame, precedence: Sequence[ColumnOrName]) -> None:
+        """Start a new table with the first of each key's ``rows`` by ``precedence``; an existing one is left alone.
+
+        The rows are written by the tasks that chose them, without a second shuffle.
+        """
+        if not self.exists:
+            chosen = first_rows(rows, self._keys, precedence).selectExpr("*", "0L AS _revision", "false AS _removed")
+            self._publish(chosen, spread_by=self._keys, revision=0)
+
     def upsert(self, rows: DataFrame, batch_id: int | None = None, removing: DataFrame | None = None) -> None:
         """Replace all stored rows of each key in ``rows`` by those rows, and drop the other keys in ``removing``."""
         changes = rows.select(*self._columns, F.lit(False).alias("_removed"))
