@@ -14,10 +14,10 @@ from pyspark.sql import functions as F
 
 from kilotrace.assumptions import Assumptions
 from kilotrace.functions.clock import HOUR_S, period_number
-from kilotrace.functions.columns import lookup, sums
+from kilotrace.functions.columns import lookup, sums, with_column_once
 from kilotrace.functions.modes import LEG_MODES, emission_factor, filled_slots, mode_category
-from kilotrace.operators.joins import lookup_join
 from kilotrace.operators.kernels import align_to_legs, chain_leg_tables, leg_table
+from kilotrace.operators.slices import LANES
 from kilotrace.plans.emissions import with_segment_kind
 from kilotrace.plans.trips import TRIP, distinct_trips
 from kilotrace.sources.scratch import scratch_table
@@ -44,16 +44,12 @@ def trip_leg_emissions(
     ``end_lat`` and ``end_lon`` are where the mode changes or the trip ends. The distances of a trip's legs
     add up to its measured distance, and ``main_mode_co2_g`` is what the weekly figures charge for the leg.
     """
-    diary = scratch_table(
-        distinct_trips(timed_trips, LEG_MODES)
-        .select(*TRIP, "trip_complexity", filled_slots().alias("legs"))
-        .where("trip_complexity = 'Multi' OR size(legs) = 1")
-    )
-    steps = scratch_table(_time_steps(segments, diary))
-    fit = _learn_speeds(steps.where("size(legs) = 1"), list(assumptions.mode_categories))
-    scored = steps.where("size(legs) > 1").withColumn("scores", F.transform("legs", fit))
+    blocks = scratch_table(_blocks(_time_steps(segments), timed_trips, block_steps))
+    single_leg_steps = blocks.where("size(legs) = 1").select("legs", F.explode("log_speeds").alias("log_speed"))
+    fit = _learn_speeds(single_leg_steps, list(assumptions.mode_categories))
+    scores = F.flatten(F.transform("log_speeds", lambda speed: F.transform("legs", lambda mode: fit(mode, speed))))
     return (
-        _assign_legs(scored, block_steps)
+        _assign_legs(with_column_once(blocks.where("size(legs) > 1"), "scores", scores))
         .groupBy(*TRIP, "leg_no", "mode", mode_category("mode", assumptions.mode_categories).alias("category"))
         .agg(
             F.expr("min(start_ts) AS start_ts"),
@@ -66,12 +62,12 @@ def trip_leg_emissions(
     )
 
 
-def _time_steps(segments: DataFrame, diary: DataFrame) -> DataFrame:
+def _time_steps(segments: DataFrame) -> DataFrame:
     """Each trip's segments summed per ``step`` of the clock. GPS jumps add distance but say nothing about speed."""
     speed = f"try_divide(sum(IF(kind = 'jump', 0, distance_km)), sum(IF(kind = 'jump', 0, duration_s)) / {HOUR_S})"
     return (
-        lookup_join(with_segment_kind(segments), diary.select(*TRIP, "legs"), TRIP)
-        .groupBy(period_number("local_ts", STEP_S).alias("step"), *TRIP, "legs")
+        with_segment_kind(segments)
+        .groupBy(*TRIP, period_number("local_ts", STEP_S).alias("step"))
         .agg(
             F.expr("min(prev_ts) AS start_ts"),
             F.expr("max(struct(local_ts, lat, lon)) AS finish"),
@@ -81,8 +77,35 @@ def _time_steps(segments: DataFrame, diary: DataFrame) -> DataFrame:
     )
 
 
-def _learn_speeds(single_leg_steps: DataFrame, modes: list[str]) -> Callable[[Column], Column]:
-    """A function from a mode to the log-likelihood of a step's speed under that mode."""
+def _blocks(steps: DataFrame, timed_trips: DataFrame, block_steps: int) -> DataFrame:
+    """The ``log_speeds`` of each block of a trip's steps, its ``legs`` and, if these are several, the ``steps``.
+
+    A trip goes to the lanes that it crosses, so one shuffle both brings steps to their trip and gathers them.
+    A block is ``whole`` if its trip reaches into no other.
+    """
+    first, last = (period_number(end, STEP_S * block_steps) for end in (F.min("start_ts"), F.max("end_ts")))
+    spans = timed_trips.groupBy(*TRIP).agg(first.alias("first"), last.alias("last")).where("first <= last")
+    diary = (
+        distinct_trips(timed_trips, LEG_MODES)
+        .select(*TRIP, "trip_complexity", filled_slots().alias("legs"))
+        .where("trip_complexity = 'Multi' OR size(legs) = 1")
+        .join(spans, list(TRIP))
+        .withColumn("block", F.expr(f"explode(sequence(first, least(last, first + {LANES - 1})))"))
+    )
+    lane = F.expr(f"pmod(block, {LANES}) AS lane")
+    step = F.expr("IF(size(legs) > 1, struct(step, start_ts, finish, distance_km, co2_g), NULL) AS detail")
+    return (
+        steps.withColumn("block", F.expr(f"step div {block_steps}"))
+        .select("*", lane)
+        .join(diary.select(*TRIP, lane, "legs", F.expr("first = last AS whole")).hint("shuffle_hash"), [*TRIP, "lane"])
+        .groupBy(*TRIP, "lane", "block", "whole", "legs")
+        .agg(F.sort_array(F.collect_list(F.struct("step", "log_speed", step))).alias("steps"))
+        .selectExpr(*TRIP, "block", "whole", "legs", "steps.log_speed AS log_speeds", "steps.detail AS steps")
+    )
+
+
+def _learn_speeds(single_leg_steps: DataFrame, modes: list[str]) -> Callable[[Column, Column], Column]:
+    """A function from a mode and a step's speed to the log-likelihood of that speed under that mode."""
     learned = (
         single_leg_steps.selectExpr("get(legs, 0) AS mode", "log_speed")
         .where(F.col("mode").isin(modes) & F.col("log_speed").isNotNull())
@@ -93,20 +116,21 @@ def _learn_speeds(single_leg_steps: DataFrame, modes: list[str]) -> Callable[[Co
     for mode, mean, spread in learned.collect():
         means[mode], spreads[mode] = mean, max(spread, _MIN_SPREAD)
 
-    def fit(mode: Column) -> Column:
+    def fit(mode: Column, log_speed: Column) -> Column:
         spread = F.coalesce(lookup(mode, spreads), F.lit(_VAGUE_SPREAD))
-        deviation = (F.col("log_speed") - F.coalesce(lookup(mode, means), F.lit(_VAGUE_MEAN))) / spread
+        deviation = (log_speed - F.coalesce(lookup(mode, means), F.lit(_VAGUE_MEAN))) / spread
         # Student's t with four degrees of freedom: a bus waiting at a stop must not pass for a walk.
         return F.coalesce(-F.ln(spread) - F.log1p(F.pow(deviation, 2) / 4) * 2.5, F.lit(0.0))
 
     return fit
 
 
-def _assign_legs(scored_steps: DataFrame, block_steps: int) -> DataFrame:
+def _assign_legs(blocks: DataFrame) -> DataFrame:
     """Give each step its ``leg_no`` and ``mode``, from its ``scores`` under each of the trip's ``legs``.
 
     No row holds a whole track. Each block of steps is reduced to a small table, a trip's tables decide which
-    leg is current between its blocks, and the blocks are then aligned on their own.
+    leg is current between its blocks, and the blocks are then aligned on their own. A block that is
+    ``whole`` needs nothing from others, and is not shuffled.
     """
 
     def matrices(scores: pa.Array, leg_counts: pa.Array) -> Iterator[np.ndarray]:
@@ -121,25 +145,27 @@ def _assign_legs(scored_steps: DataFrame, block_steps: int) -> DataFrame:
         stacked = (rows.reshape(-1, rows.shape[1] + 1, rows.shape[1]) for rows in matrices(tables, leg_counts))
         return pa.array([chain_leg_tables(track, _SKIP_PENALTY) for track in stacked])
 
+    def align_block(block: np.ndarray, before: int | None, after: int | None) -> np.ndarray:
+        if before is None:
+            before, after = chain_leg_tables(leg_table(block, _SKIP_PENALTY)[np.newaxis], _SKIP_PENALTY)
+        return align_to_legs(block, _SKIP_PENALTY, before, after)
+
     @F.arrow_udf("array<int>")
     def align(scores: pa.Array, leg_counts: pa.Array, before: pa.Array, after: pa.Array) -> pa.Array:
-        blocks = zip(matrices(scores, leg_counts), before.to_pylist(), after.to_pylist())
-        return pa.array([align_to_legs(block, _SKIP_PENALTY, *ends) for block, *ends in blocks])
-
-    step = F.struct("step", "scores", "start_ts", "finish", "distance_km", "co2_g")
-    scores, leg_count = F.flatten("steps.scores"), F.size("legs")
-    by_block = scored_steps.groupBy(*TRIP, "legs", F.expr(f"step div {block_steps} AS block"))
-    blocks = scratch_table(
-        by_block.agg(F.sort_array(F.collect_list(step)).alias("steps")).withColumn("table", tabulate(scores, leg_count))
-    )
+        return pa.array(list(map(align_block, matrices(scores, leg_counts), before.to_pylist(), after.to_pylist())))
+
+    scores, leg_count = F.col("scores"), F.size("legs")
+    parts = blocks.where("NOT whole")
     ends = (
-        blocks.groupBy(*TRIP, "legs")
+        parts.withColumn("table", tabulate(scores, leg_count))
+        .groupBy(*TRIP, "legs")
         .agg(F.sort_array(F.collect_list(F.struct("block", "table"))).alias("tables"))
         .withColumn("begun", chain(F.flatten("tables.table"), leg_count))
         .selectExpr(*TRIP, "inline(transform(tables, (t, i) -> (t.block, begun[i] AS before, begun[i + 1] AS after)))")
     )
     return (
-        blocks.join(ends, [*TRIP, "block"])
+        parts.join(ends, [*TRIP, "block"])
+        .unionByName(blocks.where("whole"), allowMissingColumns=True)
         .withColumn("leg", align(scores, leg_count, "before", "after"))
         .selectExpr(*TRIP, "legs", "inline(arrays_zip(steps, leg))")
         .selectExpr(*TRIP, "leg + 1 AS leg_no", "legs[leg] AS mode", "steps.*")
