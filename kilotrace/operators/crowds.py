@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from kilotrace.functions.clock import period_number
 from kilotrace.operators.joins import broadcast_if_small, keep_listed, lookup_join
 from kilotrace.operators.paths import POINT
-from kilotrace.operators.slices import SLICE_S
+from kilotrace.operators.slices import SLICE_S, with_row_estimate
 from kilotrace.sources.scratch import checkpoint
 
 CROWDED_ROWS = 200_000
@@ -44,7 +44,7 @@ def balance(fixes: DataFrame, sample: DataFrame | None = None, keys: Sequence[st
     largest, total = sizes.selectExpr("coalesce(max(count), 0)", "coalesce(sum(count), 0)").first()
     limit = _crowded_draws(total, int(fixes.sparkSession.conf.get("spark.sql.shuffle.partitions")))
     if largest < limit:
-        return fixes
+        return with_row_estimate(fixes, total / _SAMPLE_RATE)
 
     crowd = checkpoint(keep_listed(drawn, sizes.where(f"count >= {limit}"), group).groupBy(*drawn.columns).count())
     masses = crowd.where(f"count >= {_MASS_DRAWS}").select(*fixes.columns)

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from kilotrace.functions.clock import period_number
 from kilotrace.operators.joins import broadcast_if_small
-from kilotrace.operators.slices import LANES, SLICE_S, with_lane, with_pieces, with_whole_slices
+from kilotrace.operators.slices import LANES, SLICE_S, tasks_needed, with_lane, with_pieces, with_whole_slices
 
 
 def join_intervals(
@@ -20,7 +20,8 @@ def join_intervals(
     compared only with the intervals that cross its lane. An event has one lane, so no pair appears twice.
 
     By default both sides are shuffled, which costs nothing extra when work per slice follows. With
-    ``may_broadcast`` the intervals are measured first and broadcast if they are small.
+    ``may_broadcast`` the intervals are measured first and broadcast if they are small. Otherwise balanced
+    events get as many tasks as their number needs, so what one task sorts does not grow with the input.
     """
     first, last = period_number("start_ts", SLICE_S), period_number("end_ts", SLICE_S)
     crossed = F.explode(F.sequence(first, F.least(last, first + (LANES - 1))))
@@ -29,6 +30,10 @@ def join_intervals(
         .drop("slice")
         .withColumnsRenamed({"id": "_id", "lane": "_lane"})
     )
+    events = with_whole_slices(events)
+    if not may_broadcast and (tasks := tasks_needed(events)):
+        events = events.withMetadata("local_ts", {"tasks": 0}).repartition(tasks, "lane", "id")
+        by_lane = by_lane.repartition(tasks, "_lane", "_id")
     by_lane = broadcast_if_small(by_lane) if may_broadcast else by_lane.hint("merge")
     inside = F.expr("lane = _lane AND id = _id AND local_ts >= start_ts AND local_ts <= end_ts")
-    return with_pieces(with_whole_slices(events).join(by_lane, inside, how).drop("_id", "_lane"))
+    return with_pieces(events.join(by_lane, inside, how).drop("_id", "_lane"))

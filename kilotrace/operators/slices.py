@@ -11,6 +11,7 @@ A slice that is too crowded for one task is cut further into *pieces*, which the
 own; see :mod:`kilotrace.operators.crowds`.
 """
 
+import math
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
@@ -21,6 +22,7 @@ from kilotrace.functions.columns import ColumnOrName
 
 SLICE_S = 900
 LANES = 4096
+ROWS_PER_TASK = 500_000
 
 SLICE_COLUMNS = ("slice", "lane", "piece")
 # A number that grows along the slices and pieces of a key.
@@ -52,6 +54,19 @@ def is_cut(fixes: DataFrame) -> bool:
     return "piece" in fixes.columns
 
 
+def with_row_estimate(fixes: DataFrame, rows: float) -> DataFrame:
+    """Note on ``local_ts`` how many tasks so many rows need, if a task per core would get too many of them."""
+    tasks = math.ceil(rows / ROWS_PER_TASK)
+    if tasks <= fixes.sparkSession.sparkContext.defaultParallelism:
+        return fixes
+    return fixes.withMetadata("local_ts", {"tasks": tasks})
+
+
+def tasks_needed(fixes: DataFrame) -> int | None:
+    """What :func:`with_row_estimate` has noted, if anything."""
+    return fixes.schema["local_ts"].metadata.get("tasks")
+
+
 def within_slice(keys: Sequence[str], order: Sequence[ColumnOrName]) -> WindowSpec:
     """The rows of one key in one slice. After an interval join this window needs no new shuffle."""
     return Window.partitionBy(*SLICE_COLUMNS, *keys).orderBy(*order)
