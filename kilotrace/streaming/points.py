@@ -88,15 +88,27 @@ class PersonEmissions(MergeJob):
         trips = checkpoint(narrow_to(self._trips, batch.select(participant_of_file("file_name").alias("id")), ["id"]))
         first_weeks = trips.groupBy("id").agg(week_start(F.min("start_ts")).alias("first_week"))
         matched = matching.fixes_in_trips(points.balanced_points(batch), trips)
-        arrived = checkpoint(drop_repeats(matched, TRIP, (*POINT, *TRIP_LABELS)))
-        self._fixes.add_new(arrived)
+        arrived = drop_repeats(matched, TRIP, (*POINT, *TRIP_LABELS))
 
-        touched = with_slices(balance(checkpoint(self._fixes.matching(arrived, [*TRIP, "slice"]).drop("slice"))))
+        touched = with_slices(balance(self._store_fixes(arrived).drop("slice")))
         changed = checkpoint(lookup_join(emissions.summarize_trip_slices(touched), first_weeks, ["id"]))
         self._summaries.upsert(changed)
 
         metrics = emissions.metrics_of_slices(self._summaries.matching(changed, ["id"]), self._assumptions)
         self._metrics.upsert(lookup_join(metrics, first_weeks, ["id"]))
 
+    def _store_fixes(self, arrived: DataFrame) -> DataFrame:
+        """Add fixes to the store, and return all fixes of the slices that they fall into, some perhaps twice.
+
+        Only what was stored before is searched, so a large batch is not joined with itself.
+        """
+        if not self._fixes.partitions:
+            self._fixes.commit(arrived)
+            return self._fixes.read()
+        arrived = checkpoint(arrived)
+        earlier = checkpoint(self._fixes.matching(arrived, [*TRIP, "slice"]))
+        self._fixes.add_new(arrived)
+        return earlier.union(arrived.select(*earlier.columns))
+
     def result(self) -> DataFrame:
         return self._metrics.read().drop("first_week")
