@@ -11,14 +11,13 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kilotrace.llm.arrays import from_binary, portions
+from kilotrace.llm.arrays import from_binary, portions, run_starts
+from kilotrace.llm.blocks import BLOCK_BYTES, PACKET, desk_of, reply, save_blocks, to_packets, unpack
 from kilotrace.llm.documents import materialize, spread
 from kilotrace.operators.joins import lookup_join
-from kilotrace.sources.scratch import bucketed_table
 
 MAX_ORDER = 7
 
@@ -26,7 +25,9 @@ _SYMBOLS = 256
 # A byte that UTF-8 never uses stands for the start of a text.
 _START = 0xFF
 _PORTION_BYTES = 2 * 1024**2
-_BLOCK_BYTES = 16 * 1024**2
+# The n-grams of this much text fit the processor's cache.
+_CACHED_BYTES = 128 * 1024
+_MULTIPLIER = 0x9E3779B97F4A7C15
 
 
 @dataclass(frozen=True)
@@ -91,38 +92,79 @@ def _discounts(counts: DataFrame, order: int) -> list[list[float]]:
     return discounts
 
 
-def perplexities(texts: DataFrame, model: KneserNey, block_bytes: int = _BLOCK_BYTES) -> DataFrame:
+def perplexities(texts: DataFrame, model: KneserNey, block_bytes: int = BLOCK_BYTES) -> DataFrame:
     """Replace the column ``text``, which must not be null, by its ``n_bytes`` and its ``perplexity`` per byte.
 
     Empty text has a null perplexity. No task holds the model and no text is shuffled: texts are saved in
     bucketed blocks, each block asks for its distinct n-grams, and only the answers are sent to it.
     """
     order, others = model.order, texts.drop("text").schema
-    blocked = spread(texts).mapInArrow(partial(_number_blocks, size=block_bytes), f"{texts.schema.toDDL()}, block long")
-    blocks = bucketed_table(blocked, "block")
+    blocks, n_desks = save_blocks(texts, block_bytes)
 
     def ask(block: pa.Table) -> pa.Table:
-        distinct = [pc.unique(_grams(part["text"], order)) for part in portions(block.to_batches(), _PORTION_BYTES)]
-        grams = np.sort(pc.unique(pa.chunked_array(distinct)).to_numpy())
-        return pa.table({"block": np.full(len(grams), block["block"][0].as_py()), "gram": grams})
+        return to_packets(block, n_desks, _distinct_grams(block, order))
 
-    def score(block: pa.Table, answers: pa.Table) -> pa.Table:
-        parts = portions(block.drop_columns("block").to_batches(), _PORTION_BYTES)
-        return pa.Table.from_batches([_score(part, answers, order) for part in parts])
+    def gather(packets: pa.Table) -> pa.Table:
+        return pa.table({"gram": _distinct(unpack(packets["keys"]))})
+
+    def answer(packets: pa.Table, known: pa.Table) -> pa.Table:
+        return reply(packets, known["log"].take(pc.index_in(unpack(packets["keys"]), known["gram"])).to_numpy())
 
-    asked = materialize(blocks.select("block", "text").groupBy("block").applyInArrow(ask, "block long, gram long"))
-    known = model.probabilities(asked.select("gram").distinct())
-    known = materialize(known.selectExpr("gram", "float(ln(probability)) AS log_probability"))
-    answers = materialize(asked.join(known.hint("shuffle_hash"), "gram"))
+    def score(block: pa.Table, answers: pa.Table) -> pa.Table:
+        logs = _GramTable(unpack(answers["keys"]), unpack(answers["numbers"], np.float32))
+        parts = portions(block.drop_columns("block").to_batches(), _CACHED_BYTES)
+        return pa.Table.from_batches([_score(part, logs, order) for part in parts]).combine_chunks()
+
+    asked = materialize(blocks.select("block", "text").groupBy("block").applyInArrow(ask, PACKET)).groupBy("desk")
+    known = model.probabilities(materialize(asked.applyInArrow(gather, "gram long")))
+    known = materialize(known.selectExpr("gram", "float(ln(probability)) AS log"))
+    known = known.withColumn("desk", desk_of(F.col("gram"), n_desks)).groupBy("desk")
+    answers = asked.cogroup(known).applyInArrow(answer, PACKET)
     schema = f"{others.toDDL()}, n_bytes long, perplexity double"
     return blocks.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(score, schema)
 
 
-def _number_blocks(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
-    first, passed = TaskContext.get().partitionId() << 32, 0
-    for batch in portions(batches, min(size, _PORTION_BYTES)):
-        yield batch.append_column("block", pa.array(np.full(len(batch), first + passed // size)))
-        passed += batch.nbytes
+class _GramTable:
+    """Values by n-gram, for n-grams that are all listed. Those that find their slot taken go to a smaller table."""
+
+    def __init__(self, grams: np.ndarray, values: np.ndarray, level: int = 1):
+        bits = len(grams).bit_length() + 1
+        self._slots = partial(_slots, bits=bits, level=level)
+        self._grams, self._values = np.zeros(1 << bits, np.int64), np.zeros(1 << bits, values.dtype)
+        slots = self._slots(grams)
+        self._grams[slots] = grams
+        placed = self._grams[slots] == grams
+        self._values[slots[placed]] = values[placed]
+        self._rest = None if placed.all() else _GramTable(grams[~placed], values[~placed], level + 1)
+
+    def __getitem__(self, grams: np.ndarray) -> np.ndarray:
+        slots = self._slots(grams)
+        values, displaced = self._values.take(slots), np.flatnonzero(self._grams.take(slots) != grams)
+        if len(displaced):
+            values[displaced] = self._rest[grams[displaced]]
+        return values
+
+
+def _slots(grams: np.ndarray, bits: int, level: int = 1) -> np.ndarray:
+    slots = grams.view(np.uint64) * np.uint64(pow(_MULTIPLIER, level, 1 << 64))
+    slots >>= np.uint64(64 - bits)
+    return slots.view(np.int64)
+
+
+def _distinct_grams(block: pa.Table, order: int) -> np.ndarray:
+    """Most n-grams are found in a table of those seen lately, so only the others have to be sorted."""
+    bits = min(block["text"].nbytes.bit_length(), 20)
+    lately, found = np.zeros(1 << bits, np.int64), []
+    for part in portions(block.to_batches(), _CACHED_BYTES):
+        grams = _grams(part["text"], order).to_numpy()
+        found.append(grams[lately.take(_slots(grams, bits)) != grams])
+        lately[_slots(found[-1], bits)] = found[-1]
+    return _distinct(np.concatenate(found))
+
+
+def _distinct(grams: np.ndarray) -> np.ndarray:
+    ascending = np.sort(grams)
+    return ascending[run_starts(ascending)]
 
 
 def _grams(texts: pa.Array, order: int) -> pa.Array:
@@ -139,12 +181,14 @@ def _grams(texts: pa.Array, order: int) -> pa.Array:
 
 
 def _count_grams(batches: Iterator[pa.RecordBatch], order: int) -> Iterator[pa.RecordBatch]:
-    for batch in portions(batches, _PORTION_BYTES):
-        yield pa.record_batch(pc.value_counts(_grams(batch["text"], order)).flatten(), ["gram", "count"])
+    for batch in portions(batches, BLOCK_BYTES):
+        counts = [pc.value_counts(_grams(part["text"], order)) for part in portions([batch], _PORTION_BYTES)]
+        by_gram = pa.table(pa.chunked_array(counts).flatten(), ["gram", "count"]).group_by("gram", use_threads=False)
+        yield from by_gram.aggregate([("count", "sum")]).rename_columns({"count_sum": "count"}).to_batches()
 
 
-def _score(batch: pa.RecordBatch, answers: pa.Table, order: int) -> pa.RecordBatch:
-    logs = answers["log_probability"].to_numpy()[pc.index_in(_grams(batch["text"], order), answers["gram"]).to_numpy()]
+def _score(batch: pa.RecordBatch, gram_logs: _GramTable, order: int) -> pa.RecordBatch:
+    logs = gram_logs[_grams(batch["text"], order).to_numpy()]
     offsets = from_binary(batch["text"])[1]
     lengths, means = np.diff(offsets), np.zeros(len(batch))
     filled = lengths > 0

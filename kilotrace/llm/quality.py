@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from kilotrace.llm.documents import IDENTITY, identified, materialize, measured, without
 from kilotrace.llm.kneser_ney import perplexities, train
-from kilotrace.operators.joins import lookup_join
+from kilotrace.operators.joins import lookup_join, narrow_to
 
 _HELD_OUT = "pmod(text_hash, 5) = 0"
 
@@ -28,12 +28,12 @@ def classify_quality(
 
     Null and empty texts have no perplexity and are rejected. Copies count once towards the quantiles.
     """
-    trusted = measured(trusted_ids.selectExpr("bigint(doc_id) AS doc_id", "true AS trusted").dropna().distinct())
+    trusted = trusted_ids.selectExpr("bigint(doc_id) AS doc_id", "true AS trusted").dropna().distinct()
     texts = identified(documents, F.col("lang").cast("string").alias("lang"))
-    model = train(lookup_join(texts, trusted, ["doc_id"], "left_semi").where(f"NOT {_HELD_OUT}"), order)
+    model = train(narrow_to(texts, trusted, ["doc_id"]).where(f"NOT {_HELD_OUT}"), order)
     scores = materialize(perplexities(texts, model))
 
-    samples = lookup_join(scores, trusted, ["doc_id"], "left").selectExpr(
+    samples = lookup_join(scores, measured(trusted), ["doc_id"], "left").selectExpr(
         "lang", "text_hash", "perplexity", f"if(trusted AND {_HELD_OUT}, perplexity, NULL) AS held_out"
     )
     usual = F.coalesce(F.percentile_approx("held_out", quantile), F.percentile_approx("perplexity", 0.5))

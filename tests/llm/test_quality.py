@@ -10,6 +10,7 @@ from kilotrace.llm.documents import read_table
 from kilotrace.llm.kneser_ney import perplexities, train
 from kilotrace.llm.quality import classify_quality, drop_low_quality
 from tests.llm.support import UNUSUAL_TEXTS, in_order, prose, table
+from tests.support import rows_moved
 
 SCHEMA = "doc_id long, text string, lang string"
 
@@ -64,6 +65,18 @@ def test_perplexities_equal_the_textbook_formula_and_probabilities_sum_to_one(sp
     assert model.probabilities(grams).groupBy().sum("probability").first()[0] == pytest.approx(len(contexts))
 
 
+def test_shuffled_rows_do_not_grow_with_each_blocks_vocabulary(spark, tmp_path):
+    text = prose(random.Random(3), 2000)
+    model, costs = train(table(spark, [(0, text)])), []
+    for copies in (1, 12):
+        texts = table(spark, enumerate([text] * copies)).select("doc_id", "text")
+        with rows_moved(spark, tmp_path / f"log-{copies}") as moved:
+            assert len({row.perplexity for row in perplexities(texts, model, block_bytes=100).collect()}) == 1
+        costs.append(moved["shuffled"])
+
+    assert costs[1] - costs[0] < 2 * len(set(grams_of(text, 5)))
+
+
 def test_each_language_has_its_own_threshold(spark):
     rng = random.Random(2)
     styles = {"plain": "ba be", "varied": " ".join(a + b for a in "dgkmnprstz" for b in "aeiou")}
