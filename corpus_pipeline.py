@@ -1,7 +1,8 @@
 """From raw documents to token ids: filter by quality, deduplicate, decontaminate, mask secrets, encode.
 
 ``sf_dir`` is a folder with the Parquet tables ``documents``, ``labels`` and ``benchmark``. Every stage but the
-last returns the columns of the documents that it was given.
+last returns the columns of the documents that it was given. Stages that send texts to Python limit the size of
+the session's Arrow batches. Their results are lazy, so the limit stays; :func:`run` lifts it when it ends.
 
     spark-submit corpus_pipeline.py TABLES OUTPUT
 """
@@ -15,6 +16,7 @@ from kilotrace import build_session
 from kilotrace.llm import bpe
 from kilotrace.llm.decontamination import drop_contaminated
 from kilotrace.llm.documents import read_table
+from kilotrace.llm.memory import limit_batches, limited_batches
 from kilotrace.llm.minhash import Similarity, drop_near_duplicates
 from kilotrace.llm.pretokens import tokenizer_file
 from kilotrace.llm.quality import drop_low_quality
@@ -25,11 +27,13 @@ from kilotrace.sources.scratch import output_folder
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that a model of the trusted ones finds too surprising, and those without text."""
+    limit_batches(spark)
     return drop_low_quality(docs, trusted_ids(spark, sf_dir))
 
 
 def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the document with the smallest id from each group of exact or near copies."""
+    limit_batches(spark)
     return drop_near_duplicates(docs, Similarity(shingle_words=5, threshold=0.8))
 
 
@@ -40,6 +44,7 @@ def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Mask credentials. All documents stay, and ``n_chars``, if present, follows the new text."""
+    limit_batches(spark)
     masked = redact_secrets(docs)
     if "n_chars" not in docs.columns:
         return masked
@@ -48,6 +53,7 @@ def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each document's token ``ids``, and a digest of what they decode to, by which they can be audited."""
+    limit_batches(spark)
     encoded = bpe.round_trip(docs, tokenizer_file(RANKS_FILE))
     return encoded.selectExpr("doc_id", "ids", "bigint(size(ids)) AS n_tokens", "sha2(decoded, 256) AS decoded_sha256")
 
@@ -64,9 +70,10 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
     """Apply the stages to ``documents``. Each is saved in a new folder under its name, which the next one reads."""
     folder, docs = output_folder(spark, output_dir), read_table(spark, sf_dir, "documents")
-    for name, stage in STAGES:
-        stage(spark, docs, sf_dir).write.parquet(f"{folder}/{name}.parquet")
-        docs = read_table(spark, folder, name)
+    with limited_batches(spark):
+        for name, stage in STAGES:
+            stage(spark, docs, sf_dir).write.parquet(f"{folder}/{name}.parquet")
+            docs = read_table(spark, folder, name)
     return docs
 
 

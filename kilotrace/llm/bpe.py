@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 
 from kilotrace.llm.arrays import from_binary, from_lists, offsets_of, pack_ids, portions, rows_of, to_binary, to_lists
 from kilotrace.llm.documents import identified, per_worker, spread
+from kilotrace.llm.memory import releasing
 from kilotrace.llm.pretokens import SPLIT_PATTERN, StretchEncoder
 
 # A row is a token that covers the bytes from start to stop. Each step contracts one pair in every word:
@@ -54,8 +55,10 @@ GROUP BY run
 
 _PORTION_BYTES = 2 * 1024**2
 _MERGE_ROWS = 256 * 1024
-_DECODE_ROWS = 256 * 1024
+_DECODE_ROWS = 64 * 1024
 _WINDOW_BYTES = 128
+# By default DuckDB keeps freed memory unless 512 MB are freed at once.
+_DATABASE_SETTINGS = {"threads": 1, "temp_directory": "", "allocator_bulk_deallocation_flush_threshold": "1MB"}
 
 
 def encode(documents: DataFrame, ranks_path: str, pattern: str = SPLIT_PATTERN) -> DataFrame:
@@ -127,13 +130,15 @@ class Codec:
             "merges": {"pair": list(merges), "id": np.array(list(merges.values()), np.int32)},
             "byte_tokens": {"byte": np.arange(256, dtype=np.uint8), "id": byte_ids},
         }
-        self._database = duckdb.connect(config={"threads": 1, "temp_directory": ""})
+        self._database = duckdb.connect(config=_DATABASE_SETTINGS)
         for name, columns in tables.items():
             self._database.from_arrow(pa.table(columns)).create(name)
 
+    @releasing
     def encode(self, texts: pa.Array) -> pa.ListArray:
         return self._by_stretches(texts, np.full(len(texts), not self._usual_pattern))
 
+    @releasing
     def decode(self, lists: pa.ListArray) -> pa.BinaryArray:
         """Aggregate the pieces of each run of ids, which is a row or a bounded part of a very long one."""
         ids, offsets = from_lists(lists)
@@ -152,7 +157,9 @@ class Codec:
 
     def _query(self, sql: str, table: str, columns: dict) -> pa.Table:
         self._database.register(table, pa.table(columns))
-        return self._database.sql(sql).to_arrow_table()
+        result = self._database.sql(sql).to_arrow_table()
+        self._database.unregister(table)
+        return result
 
     def _encode_stretches(self, stretches: pa.Array) -> pa.ListArray:
         words, offsets = [], [0]

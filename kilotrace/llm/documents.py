@@ -10,6 +10,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from kilotrace.llm.memory import Held
 from kilotrace.operators.joins import broadcast_if_small
 from kilotrace.sources.scratch import prompt_shuffle_cleanup, scratch_table
 from kilotrace.sources.tables import ParquetTables
@@ -46,13 +47,16 @@ def materialize(frame: DataFrame) -> DataFrame:
 
 
 def per_worker[T](spark: SparkSession, build: Callable[..., T], *arguments) -> Callable[[], T]:
-    """A function by which tasks get ``build(*arguments)``, built once in each Python worker and then reused."""
+    """A function by which tasks get ``build(*arguments)``, built once in each Python worker and then reused.
+
+    A worker gives its memory back when it moves on to a task that does not use it.
+    """
     shared = spark.sparkContext.broadcast({"arguments": arguments})
 
     def built() -> T:
         if "built" not in shared.value:
-            shared.value["built"] = build(*shared.value["arguments"])
-        return shared.value["built"]
+            shared.value["built"] = Held(build(*shared.value["arguments"]))
+        return shared.value["built"].value
 
     return built
 

@@ -15,6 +15,7 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 # The first UTF-8 bytes of the white space characters outside ASCII.
 _WIDE_SPACE_LEADS = (0xC2, 0xE1, 0xE2, 0xE3)
 _REMEMBERED_BYTES = 48 * 1024**2
+_PAGE_BYTES = 4 * 1024**2
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -44,15 +45,13 @@ def safe_cuts(data: np.ndarray) -> np.ndarray:
 class StretchEncoder:
     """Encodes texts stretch by stretch, and remembers a bounded number of stretches with their ids.
 
-    ``encode`` turns an array of strings into a list of 32-bit ids for each.
+    ``encode`` turns an array of strings into a list of 32-bit ids for each. What is remembered lies in
+    pages, so that adding to it or searching it needs room for one page, not for a copy of the whole.
     """
 
     def __init__(self, encode: Callable[[pa.Array], pa.ListArray]):
         self._encode = encode
-        self._forget()
-
-    def _forget(self) -> None:
-        self._known, self._ids = pa.array([], pa.binary()), pa.array([], pa.list_(pa.int32()))
+        self._pages: list[pa.RecordBatch] = []
 
     def __call__(self, texts: pa.Array, whole: np.ndarray) -> pa.ListArray:
         """The ids of each text. Texts marked in ``whole`` are passed on uncut."""
@@ -65,15 +64,22 @@ class StretchEncoder:
         return to_lists(ids, id_offsets[np.searchsorted(edges, offsets)])
 
     def _look_up(self, distinct: pa.Array) -> pa.ListArray:
-        if self._known.nbytes + self._ids.nbytes > _REMEMBERED_BYTES:
-            self._forget()
-        wanted_at = pc.index_in(self._known, distinct).fill_null(-1).to_numpy()
-        slots = np.full(len(distinct), -1)
-        slots[wanted_at[wanted_at >= 0]] = np.flatnonzero(wanted_at >= 0)
-        new = np.flatnonzero(slots < 0)
+        if sum(page.nbytes for page in self._pages) > _REMEMBERED_BYTES:
+            self._pages.clear()
+        places, ids = [np.zeros(0, np.int32)], [pa.array([], pa.list_(pa.int32()))]
+        for page in self._pages:
+            wanted_at = pc.index_in(page["stretch"], distinct)
+            wanted = pc.indices_nonzero(wanted_at.is_valid())
+            places.append(wanted_at.take(wanted).to_numpy())
+            ids.append(page["ids"].take(wanted))
+        new = np.delete(np.arange(len(distinct)), np.concatenate(places))
         if len(new):
-            slots[new] = len(self._known) + np.arange(len(new))
             stretches = distinct.take(new)
-            self._ids = pa.concat_arrays([self._ids, self._encode(stretches.cast(pa.string()))])
-            self._known = pa.concat_arrays([self._known, stretches])
-        return self._ids.take(slots)
+            ids.append(self._encode(stretches.cast(pa.string())))
+            self._remember(pa.record_batch({"stretch": stretches, "ids": ids[-1]}))
+        return pa.concat_arrays(ids).take(np.argsort(np.concatenate([*places, new])))
+
+    def _remember(self, page: pa.RecordBatch) -> None:
+        if self._pages and self._pages[-1].nbytes < _PAGE_BYTES:
+            page = pa.concat_batches([self._pages.pop(), page])
+        self._pages.append(page)
