@@ -56,6 +56,12 @@ def from_lists(lists: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarra
     return pc.list_flatten(lists).to_numpy(zero_copy_only=False), offsets_of(lengths.to_numpy())
 
 
+def interleave(chosen: np.ndarray, if_chosen: pa.Array, otherwise: pa.Array) -> pa.Array:
+    """Put rows that were parted by the mask ``chosen`` back in their order."""
+    places = np.where(chosen, np.cumsum(chosen), len(if_chosen) + np.cumsum(~chosen)) - 1
+    return pa.concat_arrays([if_chosen, otherwise]).take(places)
+
+
 def to_binary(data: np.ndarray, offsets: np.ndarray) -> pa.BinaryArray:
     buffers = [None, pa.py_buffer(offsets.astype(np.int32)), pa.py_buffer(data)]
     return pa.Array.from_buffers(pa.binary(), len(offsets) - 1, buffers)

@@ -7,7 +7,8 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from kilotrace.llm.arrays import from_binary, from_lists, to_binary, to_lists
+from kilotrace.llm.arrays import from_binary, from_lists, interleave, offsets_of, ranges, to_binary, to_lists
+from kilotrace.llm.stretch_table import MAX_STRETCH_BYTES, StretchTable
 
 # The split pattern of the public 50k byte-level vocabularies. Merges never cross its matches.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -16,6 +17,8 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 _WIDE_SPACE_LEADS = (0xC2, 0xE1, 0xE2, 0xE3)
 _REMEMBERED_BYTES = 48 * 1024**2
 _PAGE_BYTES = 4 * 1024**2
+_INDEXED_STRETCHES = 1_500_000
+_SCAN_BYTES = 64 * 1024
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -42,6 +45,20 @@ def safe_cuts(data: np.ndarray) -> np.ndarray:
     return cuts
 
 
+def word_edges(data: np.ndarray) -> np.ndarray:
+    """Mark further safe cuts, which part ASCII letters from the ASCII digits, signs and line feeds around them.
+
+    None follows an apostrophe, which may begin a contraction, or white space other than a lone line feed.
+    """
+    letter, plain = (data | 0x20) - ord("a") < 26, data < 0x80
+    solid = plain & (data > ord(" "))
+    parts = solid & ~letter & (data != ord("'"))
+    parts[1:] |= solid[:-1] & (data[1:] == ord("\n"))
+    cuts = np.zeros(len(data), bool)
+    cuts[1:] = (letter[:-1] & plain[1:] & ~letter[1:]) | (parts[:-1] & letter[1:])
+    return cuts
+
+
 class StretchEncoder:
     """Encodes texts stretch by stretch, and remembers a bounded number of stretches with their ids.
 
@@ -56,13 +73,19 @@ class StretchEncoder:
     def __call__(self, texts: pa.Array, whole: np.ndarray) -> pa.ListArray:
         """The ids of each text. Texts marked in ``whole`` are passed on uncut."""
         data, offsets = from_binary(texts)
-        cuts = np.append(safe_cuts(data) & np.repeat(~whole, np.diff(offsets)), False)
+        cuts = np.append(self._cuts(data) & np.repeat(~whole, np.diff(offsets)), False)
         cuts[offsets] = True
         edges = np.flatnonzero(cuts)
-        stretches = to_binary(data, edges).dictionary_encode()
-        ids, id_offsets = from_lists(self._look_up(stretches.dictionary).take(stretches.indices))
+        ids, id_offsets = self._ids_between(data, edges)
         return to_lists(ids, id_offsets[np.searchsorted(edges, offsets)])
 
+    def _cuts(self, data: np.ndarray) -> np.ndarray:
+        return safe_cuts(data)
+
+    def _ids_between(self, data: np.ndarray, edges: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        stretches = to_binary(data, edges).dictionary_encode()
+        return from_lists(self._look_up(stretches.dictionary).take(stretches.indices))
+
     def _look_up(self, distinct: pa.Array) -> pa.ListArray:
         if sum(page.nbytes for page in self._pages) > _REMEMBERED_BYTES:
             self._pages.clear()
@@ -83,3 +106,37 @@ class StretchEncoder:
         if self._pages and self._pages[-1].nbytes < _PAGE_BYTES:
             page = pa.concat_batches([self._pages.pop(), page])
         self._pages.append(page)
+
+
+class IndexedStretchEncoder(StretchEncoder):
+    """Trades memory for speed: short stretches lie in a hash table of about 80 MB, and only long ones in pages.
+
+    Pages are searched from end to end for every batch, whereas the table costs the same however much it holds.
+    Texts are also cut more finely, so that more stretches are short and fewer are new.
+    """
+
+    def __init__(self, encode: Callable[[pa.Array], pa.ListArray], capacity: int = _INDEXED_STRETCHES):
+        super().__init__(encode)
+        self._table = StretchTable(capacity)
+
+    def _cuts(self, data: np.ndarray) -> np.ndarray:
+        # A part fits in the processor's cache. A cut that is missed between two parts only makes a stretch longer.
+        parts = np.split(data, range(_SCAN_BYTES, len(data), _SCAN_BYTES))
+        return np.concatenate([safe_cuts(part) | word_edges(part) for part in parts])
+
+    def _ids_between(self, data: np.ndarray, edges: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        entries = self._table.find(data, edges)
+        missing = np.flatnonzero(entries == 0)
+        others = to_binary(data, edges).take(missing).dictionary_encode()
+        short = pc.binary_length(others.dictionary).to_numpy() <= MAX_STRETCH_BYTES
+        new = others.dictionary.filter(short)
+        new_ids, long_ids = self._encode(new.cast(pa.string())), self._look_up(others.dictionary.filter(~short))
+        other_ids, other_offsets = from_lists(interleave(short, new_ids, long_ids).take(others.indices))
+
+        counts = self._table.id_counts(entries)
+        counts[missing] = np.diff(other_offsets)
+        offsets = offsets_of(counts)
+        ids = self._table.ids(entries, offsets)
+        ids[ranges(offsets[missing], counts[missing])] = other_ids
+        self._table.add(new, new_ids)
+        return ids, offsets

@@ -20,6 +20,8 @@ _CONFIDENCE_BITS = 3
 _MAX_CONFIDENCE = (1 << _CONFIDENCE_BITS) - 1
 _ORDER_2_SLOTS = 1 << 18
 _REFRESH_STEPS = 128
+# So few that their digits stay in the processor's cache while they are added up.
+_LANES_AT_ONCE = 256
 
 
 class _Model:
@@ -28,6 +30,8 @@ class _Model:
     A context guesses the id that has been winning the vote among its successors, with its lead as
     confidence. The weights are learned separately for each *situation*: the confidence of both guesses
     and whether they agree.
+
+    Every figure of a lane fits in 32 bits and is kept so, since processors handle several of those at once.
     """
 
     def __init__(self, vocabulary: int, lanes: int):
@@ -44,45 +48,51 @@ class _Model:
         if self._unseen:
             self._counts += np.bincount(np.concatenate(self._unseen), minlength=len(self._counts))
         smoothed, spare = 64 * self._counts + 1, (1 << _FREQUENCY_BITS) - len(self._counts)
-        self._below = offsets_of(smoothed) * spare // smoothed.sum() + np.arange(len(smoothed) + 1)
+        self._below = (offsets_of(smoothed) * spare // smoothed.sum() + np.arange(len(smoothed) + 1)).astype(np.int32)
         self._frequency = np.diff(self._below)
+        self._order_0 = np.column_stack([self._below[:-1], self._frequency])
         self._unseen, self._owners = [], None
 
     def predict(self) -> None:
-        self._held = self._votes.take(self._contexts)
-        self._guesses, self._confidence = self._held >> _CONFIDENCE_BITS, self._held & _MAX_CONFIDENCE
+        held = self._votes.take(self._contexts)
+        self._guesses, self._confidence = held >> _CONFIDENCE_BITS, held & _MAX_CONFIDENCE
         agree = self._guesses[0] == self._guesses[1]
         self._situation = ((self._confidence[0] << _CONFIDENCE_BITS | self._confidence[1]) << 1 | agree).astype(np.intp)
         shares = self._outcomes[1:] * ((1 << _WEIGHT_BITS) - 1) // self._outcomes.sum(axis=0)
-        weights = shares.take(self._situation, axis=1)
+        weights = shares.astype(np.int32).take(self._situation, axis=1)
         self._base_weight = (1 << _WEIGHT_BITS) - weights[0] - weights[1]
         self._bonus = weights << _FREQUENCY_BITS
 
     def interval(self, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The start and width of each lane's id within the mixed distribution."""
         before, own = self._bonus * (self._guesses < ids), self._bonus * (self._guesses == ids)
-        start = self._base_weight * self._below.take(ids) + before[0] + before[1]
-        return start, self._base_weight * self._frequency.take(ids) + own[0] + own[1]
+        below, frequency = self._order_0.take(ids, axis=0).T
+        return self._base_weight * below + before[0] + before[1], self._base_weight * frequency + own[0] + own[1]
 
     def locate(self, points: np.ndarray) -> np.ndarray:
         """The ids whose intervals hold ``points``, found by taking the guesses' bonuses out again."""
         if self._owners is None:
-            self._owners = np.repeat(np.arange(len(self._frequency), dtype=np.int32), self._frequency)
+            vocabulary = len(self._frequency)
+            self._owners = np.repeat(np.arange(vocabulary, dtype=np.min_scalar_type(vocabulary)), self._frequency)
         starts = self._base_weight * self._below.take(self._guesses)
         in_order = self._guesses[0] <= self._guesses[1]
         starts[1] += self._bonus[0] * in_order
         starts[0] += self._bonus[1] * ~in_order
-        passed = np.minimum(np.maximum(points - starts, 0), self._bonus)
-        return self._owners.take((points - passed[0] - passed[1]) // self._base_weight)
+        passed = np.minimum(np.maximum(points, starts) - starts, self._bonus)
+        ranks = (points - passed[0] - passed[1]).view(np.uint32) // self._base_weight.view(np.uint32)
+        return self._owners.take(ranks).astype(np.int32)
 
     def learn(self, ids: np.ndarray) -> None:
         hits = self._guesses == ids
-        outcome = np.maximum(hits[0], 2 * hits[1]) * self._outcomes.shape[1] + self._situation
+        order_1, order_2 = hits.view(np.uint8)
+        outcome = np.maximum(order_1, 2 * order_2).astype(np.int16) * self._outcomes.shape[1] + self._situation
         self._outcomes += np.bincount(outcome, minlength=self._outcomes.size).reshape(self._outcomes.shape)
 
-        votes = self._held + (hits & (self._confidence < _MAX_CONFIDENCE)) - ~hits
-        self._votes[self._contexts] = np.where(hits | (self._confidence > 0), votes, ids << _CONFIDENCE_BITS)
-        pair = (self._contexts[0] * 0x9E3779B1 >> 7) + ids
+        tied = self._confidence == 0
+        change = (hits & (self._confidence < _MAX_CONFIDENCE)).view(np.int8) - (~(hits | tied)).view(np.int8)
+        winners = self._guesses + (ids - self._guesses) * tied
+        self._votes[self._contexts.ravel()] = (winners << _CONFIDENCE_BITS | self._confidence + change).ravel()
+        pair = (self._contexts[0].astype(np.uint32) * 0x9E3779B1 >> 7).view(np.int32) + ids
         self._contexts[1], self._contexts[0] = len(self._counts) + (pair & (_ORDER_2_SLOTS - 1)), ids
 
         self._unseen.append(ids)
@@ -98,7 +108,8 @@ def _layout(count: int) -> tuple[int, int]:
 
 
 def _digits_to_shift(span: np.ndarray) -> np.ndarray:
-    return (span <= _FULL_RANGE >> _DIGIT_BITS).astype(np.int64) + (span <= _FULL_RANGE >> 2 * _DIGIT_BITS)
+    one, two = span <= _FULL_RANGE >> _DIGIT_BITS, span <= _FULL_RANGE >> 2 * _DIGIT_BITS
+    return one.view(np.uint8) + two.view(np.uint8)
 
 
 def compress(ids: np.ndarray, vocabulary: int) -> bytes:
@@ -122,8 +133,10 @@ def compress(ids: np.ndarray, vocabulary: int) -> bytes:
     lengths = shifted[-1] + _RANGE_DIGITS
     offsets = offsets_of(lengths)
     sums = np.zeros(offsets[-1], np.int64)
-    for step in range(steps):
-        sums[offsets[:-1] + shifted[step] + (_RANGE_DIGITS - 1)] += addends[step]
+    first_ends = offsets[:-1] + (_RANGE_DIGITS - 1)
+    for lane in range(0, lanes, _LANES_AT_ONCE):
+        some = slice(lane, lane + _LANES_AT_ONCE)
+        np.add.at(sums, (first_ends[some] + shifted[:-1, some]).ravel(), addends[:, some].ravel())
     return lengths.astype(">u2").tobytes() + _carry(sums)
 
 
@@ -150,7 +163,7 @@ def decompress(payload: bytes, count: int, vocabulary: int) -> np.ndarray:
     for step in range(steps):
         model.predict()
         unit = span >> _TOTAL_BITS
-        by_step[step] = current = model.locate(code // unit)
+        by_step[step] = current = model.locate((code // unit).astype(np.int32))
         start, width = model.interval(current)
         model.learn(current)
         span = unit * width

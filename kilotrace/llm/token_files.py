@@ -28,10 +28,22 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
-
-from kilotrace.llm.arrays import from_lists, offsets_of, pack_ids, portions, to_lists
+from tokenizers.models import BPE
+from tokenizers.pre_tokenizers import ByteLevel
+
+from kilotrace.llm.arrays import (
+    from_binary,
+    from_lists,
+    interleave,
+    offsets_of,
+    pack_ids,
+    portions,
+    to_binary,
+    to_lists,
+)
 from kilotrace.llm.documents import identified, measured, per_worker
-from kilotrace.llm.pretokens import StretchEncoder
+from kilotrace.llm.memory import limited_batches
+from kilotrace.llm.pretokens import IndexedStretchEncoder
 from kilotrace.llm.range_coder import compress, decompress
 
 _MARK = b"KTB1"
@@ -42,6 +54,11 @@ _BLOCKS = "shard int, offset long, n_tokens long, frame binary"
 _CONTAINER = {"compression": "none", "parquet.block.size": 16 * 1024**2, "parquet.page.size.row.check.min": 1}
 _PORTION_BYTES = 4 * 1024**2
 _STRETCHES_PER_CALL = 256
+_WORDS_PER_TEXT = 128
+# One whole match of the split pattern: digits, or what counts as Latin, Greek or Cyrillic letters in any Unicode table.
+_ONE_WORD = "^ ?([0-9]+|[A-Za-zÀ-ÖØ-öø-ʯΑ-ΡΣ-ώЀ-ҁ]+)$"
+# A zero byte, and how byte-level vocabularies spell it.
+_SEPARATOR, _SEPARATOR_TOKEN = "\0", "Ā"
 
 
 def write_token_files(
@@ -73,7 +90,8 @@ def write_token_files(
             offset += n_tokens
 
     ordered = identified(documents).orderBy("doc_id", "text_hash")
-    ordered.mapInArrow(to_blocks, _BLOCKS).write.options(**_CONTAINER).parquet(path)
+    with limited_batches(documents.sparkSession):
+        ordered.mapInArrow(to_blocks, _BLOCKS).write.options(**_CONTAINER).parquet(path)
 
 
 def read_token_files(spark: SparkSession, path: str, packed: bool = False) -> DataFrame:
@@ -109,24 +127,68 @@ class _DocumentEncoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._tokenizer.encode_special_tokens = special_as_text
-        self._by_stretches = StretchEncoder(self._encode)
+        self._by_words = _WordEncoder(self._tokenizer) if _keeps_words_apart(self._tokenizer) else None
+        self._by_stretches = IndexedStretchEncoder(self._encode)
         self.vocabulary = max(self._tokenizer.get_vocab_size(), end_id + 1)
 
     def __call__(self, batch: pa.RecordBatch) -> pa.RecordBatch:
-        whole = np.full(len(batch), not _splits_by_pattern(self._tokenizer))
-        for added in self._tokenizer.get_added_tokens_decoder().values():
-            whole |= pc.match_substring_regex(batch["text"], rf"\Q{added.content}\E").to_numpy(zero_copy_only=False)
+        whole = self._has_added_token(batch["text"]) | (not _splits_by_pattern(self._tokenizer))
         ids, offsets = from_lists(self._by_stretches(batch["text"], whole))
         ended = to_lists(np.insert(ids, offsets[1:], self._end_id), offsets + np.arange(len(offsets)))
         return pa.record_batch({"doc_id": batch["doc_id"], "ids": ended})
 
+    def _has_added_token(self, texts: pa.Array) -> np.ndarray:
+        found = np.zeros(len(texts), bool)
+        for added in self._tokenizer.get_added_tokens_decoder().values():
+            found |= pc.match_substring_regex(texts, rf"\Q{added.content}\E").to_numpy(zero_copy_only=False)
+        return found
+
     def _encode(self, stretches: pa.Array) -> pa.ListArray:
-        ids, offsets = [], [0]
-        for texts in batched(stretches.to_numpy(zero_copy_only=False), _STRETCHES_PER_CALL):
-            for encoding in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False):
-                ids += encoding.ids
-                offsets.append(len(ids))
-        return to_lists(np.array(ids, np.int32), np.array(offsets))
+        if self._by_words is None:
+            return _encode_each(self._tokenizer, stretches, _STRETCHES_PER_CALL)
+        is_word = pc.match_substring_regex(stretches, _ONE_WORD).to_numpy(zero_copy_only=False)
+        is_word = is_word & ~self._has_added_token(stretches)
+        others = _encode_each(self._tokenizer, stretches.filter(~is_word), _STRETCHES_PER_CALL)
+        return interleave(is_word, self._by_words(stretches.filter(is_word)), others)
+
+
+class _WordEncoder:
+    """Gives the library many words as one text, since it takes longer to set up and split a text than to merge a word.
+
+    Each word is followed by a separator that merges with nothing, and whose id shows where the word's ids end.
+    """
+
+    def __init__(self, tokenizer: Tokenizer):
+        self._tokenizer = Tokenizer(tokenizer.model)
+        self._tokenizer.pre_tokenizer = ByteLevel(add_prefix_space=False, use_regex=False)
+        self._separator_id = tokenizer.model.token_to_id(_SEPARATOR_TOKEN)
+
+    def __call__(self, words: pa.Array) -> pa.ListArray:
+        data, offsets = from_binary(pc.binary_join_element_wise(words, "", _SEPARATOR))
+        texts = to_binary(data, np.append(offsets[:-1:_WORDS_PER_TEXT], len(data))).cast(pa.string())
+        ids, _ = from_lists(_encode_each(self._tokenizer, texts, _STRETCHES_PER_CALL // _WORDS_PER_TEXT))
+        ends = np.flatnonzero(ids == self._separator_id)
+        return to_lists(np.delete(ids, ends), np.append(0, ends - np.arange(len(ends))))
+
+
+def _encode_each(tokenizer: Tokenizer, texts: pa.Array, texts_per_call: int) -> pa.ListArray:
+    ids, offsets = [], [0]
+    for some in batched(texts.to_numpy(zero_copy_only=False), texts_per_call):
+        for encoding in tokenizer.encode_batch_fast(some, add_special_tokens=False):
+            ids += encoding.ids
+            offsets.append(len(ids))
+    return to_lists(np.array(ids, np.int32), np.array(offsets))
+
+
+def _keeps_words_apart(tokenizer: Tokenizer) -> bool:
+    """Whether a word between separators gets the same ids as it does alone."""
+    model = tokenizer.model
+    if not _splits_by_pattern(tokenizer) or not isinstance(model, BPE):
+        return False
+    if model.continuing_subword_prefix or model.end_of_word_suffix or model.ignore_merges:
+        return False
+    tokens = tokenizer.get_vocab(with_added_tokens=False)
+    return [token for token in tokens if _SEPARATOR_TOKEN in token] == [_SEPARATOR_TOKEN] and not model.unk_token
 
 
 def _splits_by_pattern(tokenizer: Tokenizer) -> bool:
