@@ -28,6 +28,11 @@ def ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     return np.repeat(starts - offsets[:-1], lengths) + np.arange(offsets[-1])
 
 
+def pick(values: np.ndarray, places: np.ndarray, out: np.ndarray | None = None) -> np.ndarray:
+    """``values[places]`` for places that are known to be in range, without the cost of checking each."""
+    return values.take(places, 0, out, "clip")
+
+
 def take_ranges(values: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     """The values at the positions of :func:`ranges`, copied a range at a time."""
     return pa.LargeListViewArray.from_arrays(starts, lengths, values).flatten().to_numpy()

@@ -7,7 +7,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from kilotrace.llm.arrays import from_binary, from_lists, interleave, offsets_of, ranges, to_binary, to_lists
+from kilotrace.llm.arrays import from_binary, from_lists, interleave, to_binary, to_lists
 from kilotrace.llm.stretch_table import MAX_STRETCH_BYTES, StretchTable
 
 # The split pattern of the public 50k byte-level vocabularies. Merges never cross its matches.
@@ -46,11 +46,15 @@ def safe_cuts(data: np.ndarray) -> np.ndarray:
 
 
 def word_edges(data: np.ndarray) -> np.ndarray:
-    """Mark further safe cuts, which part ASCII letters from the ASCII digits, signs and line feeds around them.
+    """Mark further safe cuts, which part Latin-1 letters from the ASCII digits, signs and line feeds around them.
 
     None follows an apostrophe, which may begin a contraction, or white space other than a lone line feed.
     """
     letter, plain = (data | 0x20) - ord("a") < 26, data < 0x80
+    # The characters from À to ÿ share their first byte, and all but × and ÷ are letters.
+    accented = (data[:-1] == 0xC3) & (data[1:] | 0x20 != 0xB7)
+    letter[:-1] |= accented
+    letter[1:] |= accented
     solid = plain & (data > ord(" "))
     parts = solid & ~letter & (data != ord("'"))
     parts[1:] |= solid[:-1] & (data[1:] == ord("\n"))
@@ -131,12 +135,6 @@ class IndexedStretchEncoder(StretchEncoder):
         short = pc.binary_length(others.dictionary).to_numpy() <= MAX_STRETCH_BYTES
         new = others.dictionary.filter(short)
         new_ids, long_ids = self._encode(new.cast(pa.string())), self._look_up(others.dictionary.filter(~short))
-        other_ids, other_offsets = from_lists(interleave(short, new_ids, long_ids).take(others.indices))
-
-        counts = self._table.id_counts(entries)
-        counts[missing] = np.diff(other_offsets)
-        offsets = offsets_of(counts)
-        ids = self._table.ids(entries, offsets)
-        ids[ranges(offsets[missing], counts[missing])] = other_ids
+        ids, offsets = self._table.ids(entries, interleave(short, new_ids, long_ids), others.indices.to_numpy())
         self._table.add(new, new_ids)
         return ids, offsets

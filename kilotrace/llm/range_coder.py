@@ -5,9 +5,11 @@ one step is a handful of array operations. All lanes share one model, which star
 block and learns after every step. The arithmetic is integer only, so any machine decodes alike.
 """
 
+from itertools import batched
+
 import numpy as np
 
-from kilotrace.llm.arrays import offsets_of
+from kilotrace.llm.arrays import offsets_of, pick
 
 MAX_VOCABULARY = 1 << 19
 
@@ -18,10 +20,13 @@ _TOTAL_BITS = _FREQUENCY_BITS + _WEIGHT_BITS
 _DIGIT_BITS, _RANGE_DIGITS, _FULL_RANGE = 16, 4, (1 << 62) - 1
 _CONFIDENCE_BITS = 3
 _MAX_CONFIDENCE = (1 << _CONFIDENCE_BITS) - 1
+_SITUATIONS = 2 << 2 * _CONFIDENCE_BITS
 _ORDER_2_SLOTS = 1 << 18
 _REFRESH_STEPS = 128
-# So few that their digits stay in the processor's cache while they are added up.
-_LANES_AT_ONCE = 256
+# Neighbouring points of the order-0 distribution mostly belong to one id, so one entry serves a bucket of them.
+_BUCKET_BITS = 5
+# So few that their ids or digits stay in the processor's cache while they are moved or added up.
+_LANES_AT_ONCE, _STEPS_AT_ONCE = 64, 16
 
 
 class _Model:
@@ -31,74 +36,112 @@ class _Model:
     confidence. The weights are learned separately for each *situation*: the confidence of both guesses
     and whether they agree.
 
-    Every figure of a lane fits in 32 bits and is kept so, since processors handle several of those at once.
+    Every figure of a lane is kept in the narrowest type that holds it, since processors handle more of those at once.
     """
 
     def __init__(self, vocabulary: int, lanes: int):
         self._counts = np.zeros(vocabulary, np.int64)
         self._unseen: list[np.ndarray] = []
         self._votes = np.zeros(vocabulary + _ORDER_2_SLOTS, np.int32)
-        self._outcomes = np.tile(np.array([[30], [1], [1]]), 2 << 2 * _CONFIDENCE_BITS)
+        self._outcomes = np.tile(np.array([[30], [1], [1]]), _SITUATIONS)
         self._contexts = np.tile(np.array([[0], [vocabulary]]), lanes)
+        self._previous = np.zeros(lanes, np.uint32)
+        self._bonus = np.empty((2, lanes), np.int32)
         self._step = 0
-        self._refresh()
 
     def _refresh(self) -> None:
         """Rescale the order-0 counts to a fixed total in which every id has a share."""
-        if self._unseen:
-            self._counts += np.bincount(np.concatenate(self._unseen), minlength=len(self._counts))
-        smoothed, spare = 64 * self._counts + 1, (1 << _FREQUENCY_BITS) - len(self._counts)
-        self._below = (offsets_of(smoothed) * spare // smoothed.sum() + np.arange(len(smoothed) + 1)).astype(np.int32)
-        self._frequency = np.diff(self._below)
-        self._order_0 = np.column_stack([self._below[:-1], self._frequency])
+        for some in batched(self._unseen, _STEPS_AT_ONCE):
+            self._counts += np.bincount(np.concatenate(some, dtype=np.intp), minlength=len(self._counts))
+        earlier_ids, spare = np.arange(len(self._counts) + 1), (1 << _FREQUENCY_BITS) - len(self._counts)
+        smoothed = 64 * offsets_of(self._counts) + earlier_ids
+        self._below = (smoothed * spare // smoothed[-1] + earlier_ids).astype(np.int32)
         self._unseen, self._owners = [], None
 
     def predict(self) -> None:
-        held = self._votes.take(self._contexts)
-        self._guesses, self._confidence = held >> _CONFIDENCE_BITS, held & _MAX_CONFIDENCE
-        agree = self._guesses[0] == self._guesses[1]
-        self._situation = ((self._confidence[0] << _CONFIDENCE_BITS | self._confidence[1]) << 1 | agree).astype(np.intp)
-        shares = self._outcomes[1:] * ((1 << _WEIGHT_BITS) - 1) // self._outcomes.sum(axis=0)
-        weights = shares.astype(np.int32).take(self._situation, axis=1)
-        self._base_weight = (1 << _WEIGHT_BITS) - weights[0] - weights[1]
-        self._bonus = weights << _FREQUENCY_BITS
-
-    def interval(self, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The start and width of each lane's id within the mixed distribution."""
-        before, own = self._bonus * (self._guesses < ids), self._bonus * (self._guesses == ids)
-        below, frequency = self._order_0.take(ids, axis=0).T
-        return self._base_weight * below + before[0] + before[1], self._base_weight * frequency + own[0] + own[1]
+        if self._step % _REFRESH_STEPS == 0 or self._step.bit_count() == 1:
+            self._refresh()
+        self._held = pick(self._votes, self._contexts)
+        self._guesses = self._held >> _CONFIDENCE_BITS
+        self._confidence = self._held.astype(np.uint8) & _MAX_CONFIDENCE
+        both = self._confidence[0] * (_MAX_CONFIDENCE + 1) + self._confidence[1]
+        self._situation = both + both + (self._guesses[0] == self._guesses[1]).view(np.uint8)
+
+        shares = (self._outcomes[1:] * ((1 << _WEIGHT_BITS) - 1) // np.add.reduce(self._outcomes)).astype(np.int32)
+        weights, situation = self._bonus, self._situation.astype(np.intp)
+        pick(shares[0], situation, weights[0])
+        pick(shares[1], situation, weights[1])
+        self._base_weight = (1 << _WEIGHT_BITS) - weights[0]
+        self._base_weight -= weights[1]
+        weights <<= _FREQUENCY_BITS
 
     def locate(self, points: np.ndarray) -> np.ndarray:
         """The ids whose intervals hold ``points``, found by taking the guesses' bonuses out again."""
-        if self._owners is None:
-            vocabulary = len(self._frequency)
-            self._owners = np.repeat(np.arange(vocabulary, dtype=np.min_scalar_type(vocabulary)), self._frequency)
-        starts = self._base_weight * self._below.take(self._guesses)
+        starts = pick(self._below, self._guesses)
+        starts *= self._base_weight
         in_order = self._guesses[0] <= self._guesses[1]
-        starts[1] += self._bonus[0] * in_order
-        starts[0] += self._bonus[1] * ~in_order
-        passed = np.minimum(np.maximum(points, starts) - starts, self._bonus)
-        ranks = (points - passed[0] - passed[1]).view(np.uint32) // self._base_weight.view(np.uint32)
-        return self._owners.take(ranks).astype(np.int32)
-
-    def learn(self, ids: np.ndarray) -> None:
-        hits = self._guesses == ids
+        starts[1] += self._bonus[0] * in_order.astype(np.int32)
+        starts[0] += self._bonus[1] * (~in_order).astype(np.int32)
+        passed = np.maximum(points, starts)
+        passed -= starts
+        np.minimum(passed, self._bonus, out=passed)
+        ranks = (points - passed[0] - passed[1]).astype(np.float64)
+        # Doubles divide faster than integers, and for numbers this small never round up to the next integer.
+        ranks /= self._base_weight.astype(np.float64)
+        return self._owners_of(ranks.astype(np.int32))
+
+    def _owners_of(self, ranks: np.ndarray) -> np.ndarray:
+        """The id at each point of the order-0 distribution. Only shared buckets need the table of all points."""
+        vocabulary = len(self._counts)
+        if self._owners is None:
+            self._owners = np.repeat(np.arange(vocabulary, dtype=np.min_scalar_type(vocabulary)), np.diff(self._below))
+            buckets = self._owners.reshape(-1, 1 << _BUCKET_BITS)
+            self._sole_owners = np.where(buckets[:, 0] == buckets[:, -1], buckets[:, 0], vocabulary)
+        ids = pick(self._sole_owners, ranks >> _BUCKET_BITS)
+        (shared,) = (ids == vocabulary).nonzero()
+        ids[shared] = pick(self._owners, ranks[shared])
+        return ids
+
+    def advance(self, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The start and width of each lane's id within the mixed distribution, which then learns from the ids."""
+        places, gaps = ids.astype(np.intp), ids - self._guesses
+        hits = gaps == 0
+        start, width = pick(self._below, places), pick(self._below[1:], places)
+        width -= start
+        for figure, counted in ((start, gaps > 0), (width, hits)):
+            bonus = counted.astype(np.int32)
+            bonus *= self._bonus
+            figure *= self._base_weight
+            figure += bonus[0]
+            figure += bonus[1]
+
         order_1, order_2 = hits.view(np.uint8)
-        outcome = np.maximum(order_1, 2 * order_2).astype(np.int16) * self._outcomes.shape[1] + self._situation
+        outcome = np.maximum(order_1, order_2 + order_2).astype(np.int16) * _SITUATIONS + self._situation
         self._outcomes += np.bincount(outcome, minlength=self._outcomes.size).reshape(self._outcomes.shape)
+        self._unseen.append(ids)
+        self._vote(gaps, hits)
+        self._move_contexts(ids)
+        self._step += 1
+        return start.astype(np.int64), width.astype(np.int64)
 
+    def _vote(self, gaps: np.ndarray, hits: np.ndarray) -> None:
+        """A hit adds to a guess's lead and a miss takes from it. Without a lead, it moves by its gap to the id."""
         tied = self._confidence == 0
         change = (hits & (self._confidence < _MAX_CONFIDENCE)).view(np.int8) - (~(hits | tied)).view(np.int8)
-        winners = self._guesses + (ids - self._guesses) * tied
-        self._votes[self._contexts.ravel()] = (winners << _CONFIDENCE_BITS | self._confidence + change).ravel()
-        pair = (self._contexts[0].astype(np.uint32) * 0x9E3779B1 >> 7).view(np.int32) + ids
-        self._contexts[1], self._contexts[0] = len(self._counts) + (pair & (_ORDER_2_SLOTS - 1)), ids
+        moves = tied.astype(np.int32)
+        moves *= gaps
+        moves <<= _CONFIDENCE_BITS
+        self._held += moves
+        self._held += change.astype(np.int32)
+        self._votes[self._contexts.ravel()] = self._held.ravel()
 
-        self._unseen.append(ids)
-        self._step += 1
-        if self._step % _REFRESH_STEPS == 0 or self._step.bit_count() == 1:
-            self._refresh()
+    def _move_contexts(self, ids: np.ndarray) -> None:
+        pair, self._previous = self._previous * 0x9E3779B1, ids.view(np.uint32)
+        pair >>= 7
+        pair += self._previous
+        pair &= _ORDER_2_SLOTS - 1
+        pair += len(self._counts)
+        self._contexts[0], self._contexts[1] = ids, pair
 
 
 def _layout(count: int) -> tuple[int, int]:
@@ -107,6 +150,10 @@ def _layout(count: int) -> tuple[int, int]:
     return lanes, -(-count // lanes)
 
 
+def _lane_groups(lanes: int) -> list[slice]:
+    return [slice(lane, lane + _LANES_AT_ONCE) for lane in range(0, lanes, _LANES_AT_ONCE)]
+
+
 def _digits_to_shift(span: np.ndarray) -> np.ndarray:
     one, two = span <= _FULL_RANGE >> _DIGIT_BITS, span <= _FULL_RANGE >> 2 * _DIGIT_BITS
     return one.view(np.uint8) + two.view(np.uint8)
@@ -117,42 +164,67 @@ def compress(ids: np.ndarray, vocabulary: int) -> bytes:
     if not 0 < vocabulary <= MAX_VOCABULARY or ids.min(initial=0) < 0 or ids.max(initial=0) >= vocabulary:
         raise ValueError(f"Ids must lie within the vocabulary, which may have at most {MAX_VOCABULARY} entries")
     lanes, steps = _layout(len(ids))
-    by_step = np.pad(ids.astype(np.int32), (0, lanes * steps - len(ids))).reshape(lanes, steps).T.copy()
+    by_lane = np.pad(ids, (0, lanes * steps - len(ids))).reshape(lanes, steps)
+    by_step = np.empty((steps, lanes), np.int32)
+    for some in _lane_groups(lanes):
+        by_step[:, some] = by_lane[some].T
+
     model, span = _Model(vocabulary, lanes), np.full(lanes, _FULL_RANGE)
     addends, shifted = np.empty((steps, lanes), np.int64), np.zeros((steps + 1, lanes), np.int16)
     for step, current in enumerate(by_step):
         model.predict()
-        start, width = model.interval(current)
-        model.learn(current)
-        unit = span >> _TOTAL_BITS
-        addends[step], span = unit * start, unit * width
+        start, width = model.advance(current)
+        span >>= _TOTAL_BITS
+        np.multiply(span, start, out=addends[step])
+        span *= width
         digits = _digits_to_shift(span)
-        span <<= _DIGIT_BITS * digits
-        shifted[step + 1] = shifted[step] + digits
+        span <<= (_DIGIT_BITS * digits).astype(np.int64)
+        np.add(shifted[step], digits, out=shifted[step + 1])
 
     lengths = shifted[-1] + _RANGE_DIGITS
-    offsets = offsets_of(lengths)
-    sums = np.zeros(offsets[-1], np.int64)
-    first_ends = offsets[:-1] + (_RANGE_DIGITS - 1)
-    for lane in range(0, lanes, _LANES_AT_ONCE):
-        some = slice(lane, lane + _LANES_AT_ONCE)
-        np.add.at(sums, (first_ends[some] + shifted[:-1, some]).ravel(), addends[:, some].ravel())
-    return lengths.astype(">u2").tobytes() + _carry(sums)
+    groups = (_add_up(addends[:, some], shifted[:, some]) for some in _lane_groups(lanes))
+    return b"".join([lengths.astype(">u2").tobytes(), *groups])
+
+
+def _add_up(addends: np.ndarray, shifted: np.ndarray) -> bytes:
+    """The digits of lanes: each is the sum of its addends, moved on by the digits shifted before their step."""
+    offsets = offsets_of(shifted[-1] + _RANGE_DIGITS)
+    sums = np.zeros(offsets[-1], "<i8")
+    np.add.at(sums, (offsets[:-1] + (_RANGE_DIGITS - 1) + shifted[:-1]).ravel(), addends.ravel())
+    parts = sums.view("<u2").reshape(-1, _RANGE_DIGITS)
+    digits = parts[:, 0].astype(np.int32)
+    for lag in range(1, _RANGE_DIGITS):
+        digits[:-lag] += parts[lag:, lag]
+    return _carry(digits).astype(">u2").tobytes()
 
 
-def _carry(sums: np.ndarray) -> bytes:
-    """Add up 64-bit numbers of which the n-th ends at digit n. Those four digits apart do not overlap."""
-    total = 0
-    for lag in range(_RANGE_DIGITS):
-        apart = sums[: len(sums) - lag][::-_RANGE_DIGITS]
-        total += int.from_bytes(apart.astype("<u8").tobytes(), "little") << _DIGIT_BITS * lag
-    return total.to_bytes(2 * len(sums), "big")
+def _carry(digits: np.ndarray) -> np.ndarray:
+    """Pass what is too much for a digit on to the one before: once for all, then only where one runs over again."""
+    mask = (1 << _DIGIT_BITS) - 1
+    carried = digits & mask
+    carried[:-1] += digits[1:] >> _DIGIT_BITS
+    over = np.flatnonzero(carried > mask)
+    while len(over):
+        carried[over] &= mask
+        carried[over - 1] += 1
+        over = over[carried[over - 1] > mask] - 1
+    return carried
+
+
+def _quotients(code: np.ndarray, unit: np.ndarray) -> np.ndarray:
+    """``code // unit`` where that fits in 31 bits: the nearest integer by doubles, less one if that is too many."""
+    estimate = code.astype(np.float64)
+    estimate /= unit.astype(np.float64)
+    estimate += 0.5
+    quotients = estimate.astype(np.int32)
+    quotients -= (quotients.astype(np.int64) * unit > code).astype(np.int32)
+    return quotients
 
 
 def decompress(payload: bytes, count: int, vocabulary: int) -> np.ndarray:
     """The ``count`` ids that :func:`compress` coded."""
     lanes, steps = _layout(count)
-    stream = np.pad(np.frombuffer(payload, ">u2").astype(np.uint32), (0, 2))
+    stream = np.frombuffer(payload + bytes(4), ">u2").astype(np.uint32)
     digit_pairs = stream[:-1] << _DIGIT_BITS | stream[1:]
     position = lanes + offsets_of(stream[:lanes])[:-1]
     code = digit_pairs[position].astype(np.int64) << 2 * _DIGIT_BITS | digit_pairs[position + 2]
@@ -160,16 +232,25 @@ def decompress(payload: bytes, count: int, vocabulary: int) -> np.ndarray:
 
     model, span = _Model(vocabulary, lanes), np.full(lanes, _FULL_RANGE)
     by_step = np.empty((steps, lanes), np.int32)
-    for step in range(steps):
+    for current in by_step:
         model.predict()
-        unit = span >> _TOTAL_BITS
-        by_step[step] = current = model.locate((code // unit).astype(np.int32))
-        start, width = model.interval(current)
-        model.learn(current)
-        span = unit * width
+        span >>= _TOTAL_BITS
+        current[:] = model.locate(_quotients(code, span))
+        start, width = model.advance(current)
+        start *= span
+        code -= start
+        span *= width
         digits = _digits_to_shift(span)
         bits = _DIGIT_BITS * digits
-        code = (code - unit * start) << bits | digit_pairs.take(position) >> (2 * _DIGIT_BITS - bits)
+        incoming = pick(digit_pairs, position)
+        incoming >>= (2 * _DIGIT_BITS - bits).astype(np.uint32)
+        bits = bits.astype(np.int64)
         span <<= bits
-        position += digits
-    return by_step.T.ravel()[:count]
+        code <<= bits
+        code |= incoming.astype(np.int64)
+        position += digits.astype(np.int64)
+
+    by_lane = np.empty((lanes, steps), np.int32)
+    for some in _lane_groups(lanes):
+        by_lane[some] = by_step[:, some].copy().T
+    return by_lane.ravel()[:count]

@@ -3,7 +3,7 @@
 import numpy as np
 import pyarrow as pa
 
-from kilotrace.llm.arrays import from_binary, from_lists, ranges, scramble
+from kilotrace.llm.arrays import from_binary, from_lists, pick, scramble
 
 # A key is 16 bytes: the stretch, padded with zeros, and then its length. Equal keys thus mean equal stretches.
 _KEY_BYTES = 16
@@ -34,17 +34,27 @@ class StretchTable:
             entries[start:stop] = self._find_keys(_keys_of(data, offsets[start : stop + 1]))
         return entries
 
-    def id_counts(self, entries: np.ndarray) -> np.ndarray:
-        return self._offsets[1:].take(entries) - self._offsets.take(entries)
-
-    def ids(self, entries: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-        """The ids of the entries, laid out at ``offsets``. Room left for an entry 0 is the caller's to fill."""
-        ids = np.empty(offsets[-1], np.int32)
-        for start in range(0, len(entries), _STRETCHES_AT_ONCE):
-            stop = min(start + _STRETCHES_AT_ONCE, len(entries))
-            places = ranges(self._offsets.take(entries[start:stop]), np.diff(offsets[start : stop + 1]))
-            self._ids.take(places, mode="clip", out=ids[offsets[start] : offsets[stop]])
-        return ids
+    def ids(self, entries: np.ndarray, others: pa.ListArray, choices: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of the entries, as a ragged array. The n-th entry 0 gets those of ``others[choices[n]]``."""
+        other_ids, other_offsets = from_lists(others)
+        used = self._offsets[self._next]
+        values = _followed_by(self._ids, used, other_ids)
+        bounds = _followed_by(self._offsets, self._next, used + other_offsets)
+        rows = entries.copy()
+        rows[entries == 0] = self._next + choices
+
+        ids, offsets = [values[:0]], np.zeros(len(rows) + 1, np.int64)
+        for first in range(0, len(rows), _STRETCHES_AT_ONCE):
+            some = rows[first : first + _STRETCHES_AT_ONCE].astype(np.intp)
+            starts, stops = pick(bounds, some).astype(np.intp), pick(bounds[1:], some).astype(np.intp)
+            ends = np.cumsum(stops - starts)
+            # Each id lies one place after the last, except for the jump from one stretch to the next.
+            steps = np.ones(ends[-1] + 1, np.intp)
+            steps[0] = starts[0]
+            np.add.at(steps, ends[:-1], starts[1:] - stops[:-1])
+            ids.append(pick(values, np.cumsum(steps[:-1])))
+            np.add(ends, offsets[first], out=offsets[first + 1 : first + 1 + len(some)])
+        return np.concatenate(ids), offsets
 
     def add(self, stretches: pa.Array, ids: pa.ListArray) -> None:
         """Keep as many as fit of distinct stretches of at most ``MAX_STRETCH_BYTES``. A full table starts afresh."""
@@ -71,20 +81,28 @@ class StretchTable:
 
     def _find_keys(self, keys: np.ndarray) -> np.ndarray:
         slots = self._first_slots(keys)
-        entries = self._slots.take(slots)
+        entries = pick(self._slots, slots)
         unfound = self._mismatches(entries, keys)
         for probe in range(1, _PROBES):
             unfound = unfound[entries[unfound] != 0]
             if not len(unfound):
                 break
-            entries[unfound] = self._slots.take(slots[unfound] + probe)
-            unfound = unfound[self._mismatches(entries[unfound], keys.take(unfound, axis=0))]
+            entries[unfound] = pick(self._slots, slots[unfound] + probe)
+            unfound = unfound[self._mismatches(entries[unfound], pick(keys, unfound))]
         entries[unfound] = 0
         return entries
 
     def _mismatches(self, entries: np.ndarray, keys: np.ndarray) -> np.ndarray:
-        differs = self._keys.take(entries, axis=0) != keys
-        return np.flatnonzero(differs[:, 0] | differs[:, 1])
+        halves_differ = pick(self._keys, entries) != keys
+        return np.flatnonzero(halves_differ.view(np.uint16) != 0)
+
+
+def _followed_by(store: np.ndarray, used: int, tail: np.ndarray) -> np.ndarray:
+    """The first ``used`` values of ``store`` and then ``tail``, which is put in the unused room if it fits."""
+    if used + len(tail) > len(store):
+        return np.concatenate([store[:used], tail])
+    store[used : used + len(tail)] = tail
+    return store[: used + len(tail)]
 
 
 def _keys_of(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
@@ -93,6 +111,6 @@ def _keys_of(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     windows = np.ndarray(len(padded) - _KEY_BYTES + 1, f"V{_KEY_BYTES}", padded, strides=(1,))
     lengths = np.minimum(np.diff(offsets), _KEY_BYTES)
     keys = windows[offsets[:-1] - offsets[0]].view(np.uint64).reshape(-1, 2)
-    keys &= _MASKS.take(lengths, axis=0)
+    keys &= pick(_MASKS, lengths)
     keys.view(np.uint8)[:, -1] = lengths
     return keys

@@ -18,7 +18,7 @@ import struct
 import zlib
 from collections.abc import Iterable, Iterator
 from functools import partial
-from itertools import batched
+from itertools import batched, pairwise
 from pathlib import Path
 
 import numpy as np
@@ -29,18 +29,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 from tokenizers.models import BPE
-from tokenizers.pre_tokenizers import ByteLevel
-
-from kilotrace.llm.arrays import (
-    from_binary,
-    from_lists,
-    interleave,
-    offsets_of,
-    pack_ids,
-    portions,
-    to_binary,
-    to_lists,
-)
+
+from kilotrace.llm.arrays import from_binary, from_lists, interleave, offsets_of, pack_ids, pick, portions, to_lists
 from kilotrace.llm.documents import identified, measured, per_worker
 from kilotrace.llm.memory import limited_batches
 from kilotrace.llm.pretokens import IndexedStretchEncoder
@@ -145,10 +135,10 @@ class _DocumentEncoder:
 
     def _encode(self, stretches: pa.Array) -> pa.ListArray:
         if self._by_words is None:
-            return _encode_each(self._tokenizer, stretches, _STRETCHES_PER_CALL)
+            return _encode_each(self._tokenizer, stretches.to_pylist(), _STRETCHES_PER_CALL)
         is_word = pc.match_substring_regex(stretches, _ONE_WORD).to_numpy(zero_copy_only=False)
         is_word = is_word & ~self._has_added_token(stretches)
-        others = _encode_each(self._tokenizer, stretches.filter(~is_word), _STRETCHES_PER_CALL)
+        others = _encode_each(self._tokenizer, stretches.filter(~is_word).to_pylist(), _STRETCHES_PER_CALL)
         return interleave(is_word, self._by_words(stretches.filter(is_word)), others)
 
 
@@ -156,28 +146,37 @@ class _WordEncoder:
     """Gives the library many words as one text, since it takes longer to set up and split a text than to merge a word.
 
     Each word is followed by a separator that merges with nothing, and whose id shows where the word's ids end.
+    Bytes are already spelled as in the vocabulary, which spares the library from tracking their places in the text.
     """
 
     def __init__(self, tokenizer: Tokenizer):
-        self._tokenizer = Tokenizer(tokenizer.model)
-        self._tokenizer.pre_tokenizer = ByteLevel(add_prefix_space=False, use_regex=False)
+        self._tokenizer, self._characters = Tokenizer(tokenizer.model), _byte_characters()
         self._separator_id = tokenizer.model.token_to_id(_SEPARATOR_TOKEN)
 
     def __call__(self, words: pa.Array) -> pa.ListArray:
         data, offsets = from_binary(pc.binary_join_element_wise(words, "", _SEPARATOR))
-        texts = to_binary(data, np.append(offsets[:-1:_WORDS_PER_TEXT], len(data))).cast(pa.string())
+        spelled = pick(self._characters, data).tobytes().decode("utf-16-le")
+        texts = (spelled[start:stop] for start, stop in pairwise([*offsets[:-1:_WORDS_PER_TEXT], len(data)]))
         ids, _ = from_lists(_encode_each(self._tokenizer, texts, _STRETCHES_PER_CALL // _WORDS_PER_TEXT))
         ends = np.flatnonzero(ids == self._separator_id)
         return to_lists(np.delete(ids, ends), np.append(0, ends - np.arange(len(ends))))
 
 
-def _encode_each(tokenizer: Tokenizer, texts: pa.Array, texts_per_call: int) -> pa.ListArray:
+def _byte_characters() -> np.ndarray:
+    """How byte-level vocabularies spell each byte: visible Latin-1 characters stay, the others count up from 256."""
+    characters = np.arange(256, dtype="<u2")
+    invisible = np.r_[0x00:0x21, 0x7F:0xA1, 0xAD]
+    characters[invisible] = 256 + np.arange(len(invisible))
+    return characters
+
+
+def _encode_each(tokenizer: Tokenizer, texts: Iterable[str], texts_per_call: int) -> pa.ListArray:
     ids, offsets = [], [0]
-    for some in batched(texts.to_numpy(zero_copy_only=False), texts_per_call):
+    for some in batched(texts, texts_per_call):
         for encoding in tokenizer.encode_batch_fast(some, add_special_tokens=False):
             ids += encoding.ids
             offsets.append(len(ids))
-    return to_lists(np.array(ids, np.int32), np.array(offsets))
+    return to_lists(np.fromiter(ids, np.int32, len(ids)), np.array(offsets))
 
 
 def _keeps_words_apart(tokenizer: Tokenizer) -> bool:

@@ -14,7 +14,7 @@ from tokenizers import Tokenizer
 from tokenizers.models import BPE
 from tokenizers.pre_tokenizers import ByteLevel
 
-from kilotrace.llm import pretokens, queries, token_files
+from kilotrace.llm import pretokens, queries, range_coder, token_files
 from kilotrace.llm.range_coder import MAX_VOCABULARY, compress, decompress
 from tests.llm.support import UNUSUAL_TEXTS, prose
 
@@ -129,3 +129,47 @@ def test_ids_are_coded_as_in_existing_files(vocabulary, checksum):
     payload = compress(ids, vocabulary)
     assert zlib.crc32(payload) == checksum
     assert np.array_equal(decompress(payload, len(ids), vocabulary), ids)
+
+
+def test_a_block_of_many_lanes_is_coded_as_in_existing_files():
+    ids = np.array([zlib.crc32(b"%d" % (n % 11 if n % 3 else n)) % 50_257 >> n % 13 for n in range(100_001)])
+    payload = compress(ids, 50_257)
+    assert zlib.crc32(payload) == 0xC71086F5
+    assert np.array_equal(decompress(payload, len(ids), 50_257), ids)
+
+
+def test_a_carry_runs_through_full_digits():
+    digits = np.array([1, 0xFFFF, 0xFFFF, 0xFFFE, 0x3FFFF, 0x10005], np.int32)
+    assert range_coder._carry(digits).tolist() == [2, 0, 0, 2, 0, 5]
+
+
+def test_quotients_are_exact_where_doubles_are_not():
+    units, quotients = [1 << 16, 0x9E3779B1, (1 << 32) - 1], [1, 0x2545F491, (1 << 30) - 1]
+    code, unit = np.array([(q * u + off, u) for q, u, off in product(quotients, units, (-1, 0, 1))]).T
+    assert np.array_equal(range_coder._quotients(code, unit), code // unit)
+
+
+def test_known_accented_words_are_not_encoded_again_beside_other_signs(monkeypatch, definition):
+    encode, text = encoder_for(definition), "été, ça (été) café!ça"
+    expected = Tokenizer.from_str(definition).encode(text, add_special_tokens=False).ids + [2]
+    encode(["été", " ça", "ça", " café", ",", " (", ")", "!"])
+    monkeypatch.delattr(Tokenizer, "encode_batch_fast")
+    assert encode([text]) == [expected]
+
+
+def test_latin_1_letters_and_signs_get_the_librarys_ids(definition):
+    around = ["", "a", "é", "×", "÷", "!", "1", "'", " ", "\n", ".\n"]
+    assert_encodes_as_the_library(definition, list(map("".join, product(around, map(chr, range(0xA0, 0x102)), around))))
+
+
+def test_stretches_without_ids_leave_the_others_in_place():
+    def vowels(text: str) -> list[int]:
+        return [ord(letter) for letter in text if letter in "aeiou"]
+
+    def encode(stretches: pa.Array) -> pa.ListArray:
+        return pa.array(map(vowels, stretches.to_pylist()), pa.list_(pa.int32()))
+
+    encoder = pretokens.IndexedStretchEncoder(encode, 100)
+    texts = ["k", "k kalo r r mi n" * 5000, " r" * 40_000, "tu k"]
+    for _ in range(2):
+        assert encoder(pa.array(texts), np.zeros(4, bool)).to_pylist() == list(map(vowels, texts))
