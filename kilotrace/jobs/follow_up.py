Reuse the run's measured trips in analyses_from_stages

Symptom: analyses_from_stages measured every trip twice, in the last stage of the weekly run and again for the trip-level analyses.
Evidence: On 8.0 million GPS rows the same scan, 155 MB shuffle and window ran twice; in all 50,892,898 rows read, 844 MB shuffled, 70 exchanges and 1,577 CPU seconds a GB.
Fix: The last stage saves its trips as trip_emissions instead of a throwaway checkpoint, and the analyses read that. After a pooled or older run they measure the trips as before.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 2126 -> 1838 s, shuffle 8.61 -> 6.80 GB, spill 0.00 -> 0.00 GB, read 8.82 -> 7.03 GB, longest task 21 -> 19 s, peak JVM execution memory of a task 476 -> 476 MB; at 6 GB of input CPU 9338 -> 7293 s, shuffle 51.64 -> 40.84 GB, spill 0.00 -> 0.00 GB, read 53.57 -> 42.61 GB, longest task 21 -> 17 s, peak JVM execution memory of a task 408 -> 408 MB; with hot keys, at 1 GB of input CPU 1771 -> 1750 s, shuffle 7.17 -> 5.86 GB, spill 0.00 -> 0.00 GB, read 8.80 -> 7.02 GB, longest task 18 -> 21 s, peak JVM execution memory of a task 476 -> 476 MB.

@@ -7,7 +7,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 
 from kilotrace.errors import InputError
-from kilotrace.jobs.stages import EXPORT, Workspace
+from kilotrace.jobs.stages import EXPORT, MEASURED, Workspace
 from kilotrace.jobs.weekly import WeeklyRun
 from kilotrace.operators.crowds import balance
 from kilotrace.plans import emissions
@@ -23,13 +23,14 @@ from kilotrace.spatial.territory import area_emissions
 class SavedStudy(Study):
     """A study that starts from a finished weekly run, under the assumptions of that run.
 
-    The workspace's source supplies only side tables such as ``areas``. Measured trips are saved on first use
-    as ``trip_emissions`` and ``trip_facts``, and are reused until the next weekly run into the folder.
+    The workspace's source supplies only side tables such as ``areas``. ``trip_facts`` is saved on first use, as is
+    ``trip_emissions`` if the run has not saved it. Both are reused until the next weekly run into the folder.
     """
 
     def __init__(self, workspace: Workspace):
         self._workspace = workspace
-        self._run_id, assumptions = WeeklyRun(workspace).finished()
+        self._run = WeeklyRun(workspace)
+        self._run_id, assumptions = self._run.finished()
         super().__init__(workspace.source, assumptions)
 
     def table(self, name: str) -> DataFrame:
@@ -75,7 +76,9 @@ class SavedStudy(Study):
 
     @cached_property
     def trip_emissions(self) -> DataFrame:
-        return self._saved("trip_emissions", lambda: emissions.summarize_trips(self.stretches))
+        if self._run.report("measure").get("trips_saved") and self._workspace.is_complete(MEASURED):
+            return self._workspace.load(MEASURED)
+        return self._saved(MEASURED, lambda: emissions.summarize_trips(self.stretches))
 
     @cached_property
     def facts(self) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from kilotrace.assumptions import Assumptions
 from kilotrace.errors import InputError
+from kilotrace.functions.columns import sum_or_zero
 from kilotrace.functions.modes import LEG_CATEGORIES, MODE_COLUMNS
 from kilotrace.operators.crowds import draw_sample
 from kilotrace.plans import emissions, individuals, matching, points, trips
@@ -20,6 +21,7 @@ from kilotrace.sources.scratch import checkpoint
 from kilotrace.sources.tables import Source, require_columns
 
 EXPORT = "individuals_with_co2"
+MEASURED = "trip_emissions"
 # A breakdown is saved in full; this many of its groups are repeated in the stage's report.
 _REPORTED_GROUPS = 20
 
@@ -157,7 +159,7 @@ def measure(workspace: Workspace) -> Report:
     cohort = workspace.load("individuals_clean", ("id", "age", "sex", "nb_car"))
     matched, sample = workspace.load_matched()
     stretches = emissions.stretches_of_matched(matched, sample, assumptions.emission_factors, workspace.pool_unmatched)
-    measured = checkpoint(emissions.summarize_trips(stretches, F.expr("sum(segment_count) AS segments")))
+    measured, trips_report = _measure_trips(workspace, stretches)
     metrics = emissions.person_metrics(measured, assumptions.diary_days)
 
     rows = export_parquet(
@@ -166,10 +168,10 @@ def measure(workspace: Workspace) -> Report:
     profiles = workspace.load(EXPORT)
     export_csv(profiles, workspace.path(EXPORT, "csv"), workspace.export_files)
 
-    counts = ("coalesce(sum(segments), 0) AS segments", "count(*) AS trips", "count(DISTINCT id) AS people")
     return {
         "rows": {EXPORT: rows},
-        **measured.selectExpr(*counts).first().asDict(),
+        **trips_report,
+        **measured.selectExpr("count(DISTINCT id) AS people").first().asDict(),
         "overall": people.population_emissions(profiles).first().asDict(),
         **_breakdown(workspace, "by_car_ownership", people.emissions_by_car_ownership(profiles)),
         **_breakdown(workspace, "by_sex", people.emissions_by_sex(profiles)),
@@ -177,6 +179,22 @@ def measure(workspace: Workspace) -> Report:
     }
 
 
+def _measure_trips(workspace: Workspace, stretches: DataFrame) -> tuple[DataFrame, Report]:
+    """Sum up the trips once, and save them for follow-up analyses. Pooled paths would give those other figures."""
+    tally = Observation()
+    measured = (
+        emissions.summarize_trips(stretches, F.expr("sum(segment_count) AS segments"))
+        .observe(tally, sum_or_zero("segments").alias("segments"), F.count("*").alias("trips"))
+        .drop("segments")
+    )
+    if workspace.pool_unmatched:
+        kept = checkpoint(measured)
+    else:
+        workspace.save(MEASURED, measured)
+        kept = workspace.load(MEASURED)
+    return kept, {**tally.get, "trips_saved": not workspace.pool_unmatched}
+
+
 def _breakdown(workspace: Workspace, name: str, groups: DataFrame) -> Report:
     path = workspace.path(f"emissions_{name}", "csv")
     write_csv(groups, path)

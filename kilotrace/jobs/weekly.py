@@ -73,7 +73,11 @@ class WeeklyRun:
                 self._run_stage(name, inputs)
             else:
                 log.info("Stage %s is up to date", name)
-        return {name: self._journal.latest[name]["report"] for name in names}
+        return {name: self.report(name) for name in names}
+
+    def report(self, stage: str) -> Report:
+        """The report of a finished stage."""
+        return self._journal.latest[stage]["report"]
 
     def finished(self) -> tuple[str, Assumptions]:
         """What identifies the last complete run, and its assumptions. Reads no raw input.
