@@ -68,10 +68,15 @@ class Workspace:
 
         An earlier sample is emptied first, so that a stop never leaves it beside other points.
         """
-        self.save("gps_sample", matched.sparkSession.createDataFrame([], matched.schema).limit(0))
-        rows = self.save("gps_with_trip", matched)
-        self.save("gps_sample", draw_sample(self.load("gps_with_trip")).hint("rebalance"))
-        return rows
+        if self.is_complete("gps_sample"):
+            self.save("gps_sample", matched.sparkSession.createDataFrame([], matched.schema).limit(0))
+        return write_stage(matched, self.path("gps_with_trip"), first_read=self._save_sample)
+
+    def _save_sample(self, saved: DataFrame) -> int:
+        """Save ``gps_sample``, and return the number of rows that it was drawn from."""
+        tally = Observation()
+        self.save("gps_sample", draw_sample(saved, tally).hint("rebalance"))
+        return tally.get["rows"]
 
     def load_matched(self) -> tuple[DataFrame, DataFrame]:
         return self.load("gps_with_trip", matching.MATCHED_COLUMNS), self.load("gps_sample")

@@ -7,7 +7,7 @@ a small sample, and nothing more happens unless it finds a crowded slice.
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from kilotrace.functions.clock import period_number
@@ -25,9 +25,13 @@ _MASS_DRAWS = 5
 _CUTS_PER_CROWD = 64
 
 
-def draw_sample(rows: DataFrame) -> DataFrame:
-    """A repeatable sample at the rate that :func:`balance` expects."""
-    return rows.sample(_SAMPLE_RATE, seed=0)
+def draw_sample(rows: DataFrame, tally: Observation | None = None) -> DataFrame:
+    """A repeatable sample at the rate that :func:`balance` expects. ``tally`` counts the ``rows`` it is drawn from."""
+    if tally is None:
+        return rows.sample(_SAMPLE_RATE, seed=0)
+    # Spark builds every row that it observes, so those that are not drawn are counted without their fields.
+    drawn = rows.select(F.when(F.rand(seed=0) < _SAMPLE_RATE, F.struct("*")).alias("drawn"))
+    return drawn.observe(tally, F.count("*").alias("rows")).where("drawn IS NOT NULL").select("drawn.*")
 
 
 def balance(fixes: DataFrame, sample: DataFrame | None = None, keys: Sequence[str] = ("id",)) -> DataFrame:

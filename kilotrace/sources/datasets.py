@@ -1,5 +1,7 @@
 """Datasets that a job overwrites as a whole: stage outputs and final exports."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, DataFrameWriter, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,16 +26,21 @@ def read_stage(spark: SparkSession, path: str) -> DataFrame:
         return spark.read.parquet(path)
 
 
-def write_stage(frame: DataFrame, path: str) -> int:
+def write_stage(frame: DataFrame, path: str, first_read: Callable[[DataFrame], int] | None = None) -> int:
     """Overwrite a Snappy Parquet dataset, check that it reads back complete, and return its row count.
 
-    Rows are counted while they are written, and the check reads only the file footers.
+    Rows are counted while they are written, and the check reads only the file footers. ``first_read`` is a job
+    that has to read the saved rows anyway and returns their number. If that agrees, it serves as the check.
+    If not, the footers decide, since a task that is repeated after a lost executor counts its rows twice.
     """
     written = Observation()
     _overwriting(frame.observe(written, F.count("*").alias("rows")), path).parquet(path, compression="snappy")
-    found = frame.sparkSession.read.schema(frame.schema).parquet(path).count()
-    if found != written.get["rows"]:
-        raise VerificationError(f"{path} holds {found} rows, but {written.get['rows']} were written")
+    rows, saved = written.get["rows"], frame.sparkSession.read.schema(frame.schema).parquet(path)
+    if first_read and first_read(saved) == rows:
+        return rows
+    found = saved.count()
+    if found != rows:
+        raise VerificationError(f"{path} holds {found} rows, but {rows} were written")
     return found
 
 

@@ -6,9 +6,13 @@ from pathlib import Path
 import pytest
 
 from kilotrace import Assumptions, Study
+from kilotrace.errors import VerificationError
+from kilotrace.jobs import stages
 from kilotrace.jobs.follow_up import SavedStudy, run_analyses
 from kilotrace.jobs.stages import Workspace
 from kilotrace.jobs.weekly import WeeklyRun
+from kilotrace.operators import crowds
+from kilotrace.sources.datasets import write_stage
 from kilotrace.sources.files import Journal
 from tests.support import KM_PER_DEGREE, assert_same_rows, fix, person, rows_moved, rows_of, sql_rows, trip
 
@@ -64,3 +68,55 @@ def test_measured_trips_and_their_counts_hold_on_null_repeated_and_no_rows(spark
 
     WeeklyRun(replace(workspace, pool_unmatched=True)).run()
     assert_same_rows(SavedStudy(workspace).trip_emissions, expected)
+
+
+def test_matched_points_are_read_back_once_to_check_and_sample_them(spark, workspace, tmp_path, monkeypatch):
+    monkeypatch.setattr(crowds, "_SAMPLE_RATE", 0.05)
+    workspace.save("trips_complexity", Study(workspace.source).classified_trips)
+
+    with rows_moved(spark, tmp_path / "log") as moved:
+        report = stages.match(workspace)
+
+    matched, sample = workspace.load_matched()
+    assert report["rows"] == {"gps_with_trip": POINTS}
+    assert moved["read"] < 2.1 * POINTS
+    assert sample.schema == matched.schema and sample.exceptAll(matched).isEmpty()
+    assert sample.count() == pytest.approx(0.05 * POINTS, rel=0.3)
+
+
+@pytest.mark.parametrize("tables", ["awkward_dir", "empty_dir"])
+def test_matched_points_hold_on_null_repeated_and_no_rows(spark, request, tmp_path, tables):
+    folder = request.getfixturevalue(tables)
+    workspace = Workspace(Study.from_tables(spark, folder).source, str(tmp_path))
+    workspace.save("trips_complexity", Study(workspace.source).classified_trips)
+    expected = sql_rows("matched_points", folder)
+
+    assert stages.match(workspace)["rows"] == {"gps_with_trip": len(expected)}
+    assert_same_rows(workspace.load_matched()[0], expected)
+
+
+def test_a_stop_leaves_no_earlier_sample_beside_new_points(workspace, monkeypatch):
+    def stop(*arguments):
+        raise KeyboardInterrupt
+
+    matched = Study(workspace.source).matched_points
+    monkeypatch.setattr(crowds, "_SAMPLE_RATE", 1.0)
+    assert workspace.save_matched(matched) == workspace.load("gps_sample").count() == POINTS
+
+    monkeypatch.setattr(stages, "draw_sample", stop)
+    with pytest.raises(KeyboardInterrupt):
+        workspace.save_matched(matched.limit(1))
+    assert workspace.load("gps_sample").isEmpty()
+
+
+def test_rows_counted_twice_pass_the_check_and_lost_rows_do_not(spark, configure, tmp_path):
+    def lose_a_file(saved) -> int:
+        next((tmp_path / "lost").glob("part-*")).unlink()
+        return saved.count()
+
+    configure({"spark.sql.files.ignoreMissingFiles": "true"})
+    rows = spark.range(0, 4, numPartitions=2)
+
+    assert write_stage(rows, str(tmp_path / "twice"), first_read=lambda saved: 2 * saved.count()) == 4
+    with pytest.raises(VerificationError, match="holds 2 rows, but 4 were written"):
+        write_stage(rows, str(tmp_path / "lost"), first_read=lose_a_file)
