@@ -11,6 +11,8 @@ from kilotrace.sources.files import Folder, listing_without_locations
 from kilotrace.sources.tables import expecting_input
 
 _SPARK_OUTPUT = "{part-*,_SUCCESS,_temporary,.*.crc}"
+# Spark sizes the splits of a scan for reading their files. A task that only looks the files up can take many.
+_SPLITS_PER_LOOKUP_TASK = 100
 
 
 def _overwriting(frame: DataFrame, path: str) -> DataFrameWriter:
@@ -68,5 +70,6 @@ def fingerprint(spark: SparkSession, path: str) -> str:
     """A digest of the names, sizes and modification times of all files under a path. Reads no content."""
     with listing_without_locations(spark):
         files = spark.read.option("recursiveFileLookup", "true").load(path, format="binaryFile")
+    tasks = max(spark.sparkContext.defaultParallelism, files.rdd.getNumPartitions() // _SPLITS_PER_LOOKUP_TASK)
     digest = "concat_ws('-', count(*), hex(bit_xor(xxhash64(path, length, modificationTime))))"
-    return files.selectExpr(digest).first()[0]
+    return files.coalesce(tasks).selectExpr(digest).first()[0]

@@ -4,6 +4,7 @@ import pytest
 
 from kilotrace.errors import InputError
 from kilotrace.sources.csv_files import CsvFiles
+from kilotrace.sources.datasets import fingerprint
 from tests.support import rows_moved
 
 HEADER = "LOCAL DATETIME,LATITUDE,LONGITUDE,SPEED,VALID"
@@ -34,3 +35,21 @@ def test_the_header_comes_from_a_file_that_spark_reads(spark, tmp_path):
     (tmp_path / "c.csv").write_text(HEADER.replace("SPEED", "PACE"))
     with pytest.raises(InputError, match="lacks the required columns: speed"):
         source.check("gps_points")
+
+
+def test_a_fingerprint_takes_few_tasks_and_notices_every_file(spark, configure, tmp_path):
+    configure({"spark.sql.files.maxPartitionBytes": "1m"})
+    cores, folder = spark.sparkContext.defaultParallelism, tmp_path / "gps"
+    folder.mkdir()
+    assert fingerprint(spark, str(folder)) == "0"
+    for n in range(20 * cores):
+        (folder / f"{n}.csv").write_text(f"{HEADER}\n")
+
+    with rows_moved(spark, tmp_path / "log") as moved:
+        before = fingerprint(spark, str(folder))
+    assert moved["read"] == 20 * cores
+    assert moved["tasks"] <= cores + 1
+
+    assert fingerprint(spark, str(folder)) == before
+    (folder / "7.csv").write_text(f"{HEADER}\n2025-03-24 08:00:00,1,2,3,Y\n")
+    assert fingerprint(spark, str(folder)) != before
