@@ -3,8 +3,10 @@
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from kilotrace.assumptions import Assumptions
 from kilotrace.errors import InputError
@@ -201,9 +203,12 @@ def _measure_trips(workspace: Workspace, stretches: DataFrame) -> tuple[DataFram
 
 
 def _breakdown(workspace: Workspace, name: str, groups: DataFrame) -> Report:
+    """Report the first groups and save them all. If there are no others, they need not be computed again."""
     path = workspace.path(f"emissions_{name}", "csv")
-    write_csv(groups, path)
     shown = preview(groups, _REPORTED_GROUPS + 1)
     if len(shown) <= _REPORTED_GROUPS:
+        table = pa.Table.from_pylist(shown, to_arrow_schema(groups.schema))
+        write_csv(groups.sparkSession.createDataFrame(table).coalesce(1), path)
         return {name: shown}
+    write_csv(groups, path)
     return {name: shown[:-1], f"{name}_note": f"These are the first {_REPORTED_GROUPS} groups; all are in {path}"}

@@ -12,8 +12,10 @@ from kilotrace.jobs.follow_up import SavedStudy, run_analyses
 from kilotrace.jobs.stages import Workspace
 from kilotrace.jobs.weekly import WeeklyRun
 from kilotrace.operators import crowds
-from kilotrace.sources.datasets import write_stage
+from kilotrace.reports.people import emissions_by_car_ownership, emissions_by_sex
+from kilotrace.sources.datasets import write_csv, write_stage
 from kilotrace.sources.files import Journal
+from tests.awkward_study import TEXTS
 from tests.support import KM_PER_DEGREE, assert_same_rows, fix, person, rows_moved, rows_of, sql_rows, trip
 
 POINTS = 3000
@@ -120,3 +122,29 @@ def test_rows_counted_twice_pass_the_check_and_lost_rows_do_not(spark, configure
     assert write_stage(rows, str(tmp_path / "twice"), first_read=lambda saved: 2 * saved.count()) == 4
     with pytest.raises(VerificationError, match="holds 2 rows, but 4 were written"):
         write_stage(rows, str(tmp_path / "lost"), first_read=lose_a_file)
+
+
+@pytest.mark.parametrize(
+    ("breakdown", "column", "answers", "scans"),
+    [
+        (emissions_by_car_ownership, "nb_car int", [2, None, 0, 2, -1], 1),
+        (emissions_by_car_ownership, "nb_car int", range(25), 2),
+        (emissions_by_sex, "sex string", [None, "", *TEXTS, *TEXTS], 1),
+        (emissions_by_sex, "sex string", [], 1),
+    ],
+)
+def test_a_short_breakdown_is_computed_once(spark, workspace, tmp_path, breakdown, column, answers, scans):
+    # These answers are made up for the test.
+    rows = [(answer, number / 3) for number, answer in enumerate(answers)]
+    workspace.save("profiles", spark.createDataFrame(rows, f"{column}, co2_kg_per_week double").coalesce(1))
+    groups = breakdown(workspace.load("profiles"))
+    write_csv(groups, str(tmp_path / "expected"))
+
+    with rows_moved(spark, tmp_path / "log") as moved:
+        report = stages._breakdown(workspace, "groups", groups)
+
+    (saved,) = Path(workspace.path("emissions_groups", "csv")).glob("*.csv")
+    (expected,) = (tmp_path / "expected").glob("*.csv")
+    assert saved.read_bytes() == expected.read_bytes()
+    assert_same_rows(report["groups"], rows_of(groups)[:20])
+    assert moved["read"] == scans * len(rows)
